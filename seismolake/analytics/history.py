@@ -16,7 +16,6 @@ from seismolake.operators.ordered import slice_in_order, with_preceding
 from seismolake.operators.place_index import PlaceIndex
 from seismolake.operators.revisions import dated_revisions, first_and_latest, revision_of
 from seismolake.operators.rollups import KPI_KEYS
-from seismolake.storage import materialize
 
 # A revision that changes none of these is not a new version.
 _VERSIONED = ("time_ms", "longitude", "latitude", "depth_km", "mag", "sig")
@@ -52,7 +51,7 @@ def event_versions(reports: DataFrame) -> DataFrame:
     compared = with_preceding(
         slice_in_order(revisions, keys, order), keys, order, maxima={"last": F.struct(*order, "state")}
     )
-    openings = materialize(compared.where("state IS DISTINCT FROM last.state").drop("last"))
+    openings = compared.where("state IS DISTINCT FROM last.state").drop("last")
     numbered = with_preceding(openings, keys, order, sums={"earlier": F.lit(1)})
     # The complement reverses the order, so its maximum belongs to the next opening.
     following = {"next": F.bitwise_not("updated_ms")}

@@ -56,7 +56,7 @@ def network_duplicates(
     best = "min(struct(abs(time_diff_ms), match_id, time_diff_ms, match_lat, match_lon)) AS best"
     distance = great_circle_km(*epicentre(), F.col("best.match_lat"), F.col("best.match_lon"))
     return (
-        reduce_matches(probes, materialize(alike), _closest_of_other_networks, _CLOSEST)
+        reduce_matches(probes, materialize(alike), _closest_of_other_networks, _CLOSEST, 10 * radius_km)
         .groupBy("event_id", "latitude", "longitude")
         .agg(F.expr("sum(matches) AS match_count"), F.expr(best))
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seismolake import schemas
 from seismolake.functions.geo import epicentre, on_globe
-from seismolake.functions.json_text import json_type
+from seismolake.functions.json_text import feature_fields, json_type
 from seismolake.functions.numbers import to_number
 from seismolake.functions.significance import HIGH_SIG, LOW_SIG, sig_class_left, sig_class_right
 from seismolake.functions.times import event_date, in_calendar, millis_to_second_ts
@@ -18,17 +18,17 @@ from seismolake.operators.revisions import latest_revision, run_events
 
 def audit_payloads(responses: DataFrame) -> DataFrame:
     """Tell for each response what JSON it holds, and whether it has the features it declares."""
-    count = "try_variant_get(document, '$.metadata.count')"
-    declared = f"if(schema_of_variant({count}) = 'BIGINT', try_cast({count} AS bigint), NULL)"
+    count = "if(shape = 'object', try_variant_get(try_parse_json(body), '$.metadata.count'), NULL)"
+    declared = "if(schema_of_variant(count) = 'BIGINT', try_cast(count AS bigint), NULL)"
     audited = parse_payloads(responses).withColumns(
-        {"feature_count": count_features(), "declared_count": F.expr(declared), "usable": is_usable()}
+        {"feature_count": count_features(), "count": F.expr(count), "usable": is_usable()}
     )
     return audited.selectExpr(
         "response_id",
         "shape",
         "feature_count",
-        "declared_count",
-        "feature_count = declared_count AS count_matches",
+        f"{declared} AS declared_count",
+        f"feature_count = {declared} AS count_matches",
         "usable",
     )
 
@@ -56,7 +56,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """List each property name and JSON type in bronze lines, with its first and last run."""
     properties = object_lines(lines).selectExpr(
         "run_date",
-        "explode(try_variant_get(document, '$.properties', 'map<string, variant>')) "
+        "explode(try_variant_get(parse_json(line_text), '$.properties', 'map<string, variant>')) "
         "AS (property, value)",
     )
     return properties.groupBy("property", json_type(F.to_json("value")).alias("json_type")).agg(
@@ -69,8 +69,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def compare_class_rules(lines: DataFrame, low: float = LOW_SIG, high: float = HIGH_SIG) -> DataFrame:
     """Classify each bronze line's score, fraction and all, under both threshold rules."""
-    score = to_number(F.try_variant_get("document", "$.properties.sig", "string"))
-    scored = object_lines(lines).select("line_id", score.alias("sig"))
+    text = feature_fields(F.col("line_text"))["properties"]["sig"].alias("sig")
+    scored = object_lines(lines).select("line_id", text).withColumn("sig", to_number(F.col("sig")))
     return scored.select(
         "*",
         sig_class_right(F.col("sig"), low, high).alias("class_inclusive"),

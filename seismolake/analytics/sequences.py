@@ -102,7 +102,7 @@ def trigger_forest(events: DataFrame, radius_km: float = 50, hours: int = 168) -
     probes = as_probes(guessed, radius_km, F.coalesce("parent_ms", earliest), latest)
     parent = "min(struct(-parent_ms, parent_id)) FILTER (WHERE parent_id IS NOT NULL).parent_id"
     forest = follow_to_roots(
-        reduce_matches(probes, events, _find_parent, schema)
+        reduce_matches(probes.drop("parent_ms"), events, _find_parent, schema, 10 * radius_km)
         .groupBy(F.col("event_id").alias("node"))
         .agg(F.expr(f"{parent} AS parent"))
     )

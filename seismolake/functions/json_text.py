@@ -1,4 +1,4 @@
-"""Strict JSON parsing, and the conversions between JSON and typed features."""
+"""Strict JSON checks, and the conversions between JSON text and typed features."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,58 +9,62 @@ from seismolake.functions.numbers import to_number, typed_cast
 _NUMERIC_PROPERTIES = {"time": "bigint", "updated": "bigint", "mag": "double", "sig": "int"}
 
 
-def is_blank(text: Column) -> Column:
-    """Tell whether text is null or only white space."""
-    return text.isNull() | ~text.rlike(r"(?U)\S")
-
-
-def parse_strictly(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant; anything else gives null.
+def is_json(text: Column) -> Column:
+    """Tell whether text is exactly one JSON value.
 
     Spark's parsers stop after the first value and ignore what follows it. So the text is parsed
     as the first of two list elements, and counts only if the second, its own hash, is reached.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    parsed = F.array(F.try_parse_json(wrapped))
-    sealed = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal)
 
 
 def json_type(text: Column) -> Column:
     """Name the type of valid JSON text: object, array, string, boolean, null or number."""
-    first = F.regexp_extract(text, r"\S", 0)
+    types = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    by_first_letter = F.expr(f"map({', '.join(f'{k!r}, {v!r}' for k, v in types.items())})")
+    return F.coalesce(by_first_letter[F.regexp_extract(text, r"\S", 0)], F.lit("number"))
+
+
+def json_shape(text: Column) -> Column:
+    """Sort any text into ``object``, ``array``, ``scalar``, ``empty`` or ``invalid``."""
     return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .when(first.isNotNull(), "number")
+        F.when(text.isNull() | ~text.rlike(r"(?U)\S"), "empty")
+        .when(~is_json(text), "invalid")
+        .when(text.rlike(r"\A\s*\{"), "object")
+        .when(text.rlike(r"\A\s*\["), "array")
+        .otherwise("scalar")
     )
 
 
-def json_list(document: Column, path: str) -> Column:
-    """Return the elements of the list at a path of a variant; null if there is no list."""
-    return F.try_variant_get(document, path, "array<variant>")
+def json_elements(text: Column) -> Column:
+    """Return the elements of a JSON array, each as one line of JSON."""
+    return F.from_json(text, "array<string>")
 
 
-def feature_text_fields(document: Column) -> Column:
-    """Read a variant with the declared feature schema; a part of the wrong shape is null."""
-    return F.try_variant_get(document, "$", schemas.FEATURE_JSON)
+def payload_features(text: Column) -> Column:
+    """Return the elements of a JSON object's ``features`` list; null if it has no such list."""
+    return F.from_json(text, "features array<string>")["features"]
 
 
-def typed_feature(fields: Column) -> list[Column]:
-    """Turn ``feature_text_fields`` into typed ``id``, ``geometry`` and ``properties`` columns."""
-    properties = {name: fields["properties"][name] for name in schemas.READ_PROPERTIES}
+def feature_fields(text: Column) -> Column:
+    """Read a JSON object with the declared feature schema; a part of the wrong shape is null."""
+    return F.from_json(text, schemas.FEATURE_JSON)
+
+
+def typed_feature(fields: Column) -> Column:
+    """Turn ``feature_fields`` into a struct of typed ``id``, ``geometry`` and ``properties``."""
+    texts = fields["properties"]
+    properties = {name: texts[name] for name in schemas.READ_PROPERTIES}
     for name, data_type in _NUMERIC_PROPERTIES.items():
         properties[name] = typed_cast(properties[name], data_type)
     coordinates = F.transform(fields["geometry"]["coordinates"], to_number)
-    return [
+    return F.struct(
         fields["id"].alias("id"),
         F.struct(coordinates.alias("coordinates")).alias("geometry"),
         F.struct(*(v.alias(name.lower()) for name, v in properties.items())).alias("properties"),
-    ]
+    )
 
 
 def feature_to_json(feature: Column) -> Column:

@@ -40,6 +40,11 @@ _POWERS = {
 
 _REGIONS = Tiling(80)
 
+# Per term, the rate of one event that is spread over the box, per day and per area of a region.
+_DENSITIES = np.array(
+    [(_REGIONS.side_km / km) ** 2 * DAY_MS / (_STEPS * step_ms) for km, step_ms, _ in _TERMS]
+)
+
 
 @dataclass(frozen=True)
 class TriggeringModel:
@@ -57,7 +62,7 @@ class TriggeringModel:
         """Return each event's background rate, and its triggered rate term by term."""
         steady = self.background.reindex(excited["region"].to_numpy(), fill_value=0).to_numpy()
         excitation = excited["excitation"].flatten().to_numpy().reshape(-1, len(_TERMS))
-        return steady + 1e-12, excitation * self.offspring
+        return steady + 1e-12, excitation * (self.offspring * _DENSITIES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the kernel and the background map as two Parquet tables."""
@@ -96,30 +101,34 @@ def measure_excitations(events: DataFrame) -> Excitations:
     events = materialize(events.select("event_id", "time_ms", "latitude", "longitude", "mag"))
     start, end = _observed_period(events)
     events = events.withColumn("observed", F.col("time_ms").between(start, end))
-    sources = _in_boxes(events)
-
-    # A tile has at most one total per step, so the calendar bounds this window.
-    recent = Window.partitionBy("box", "tile").orderBy("step").rangeBetween(-_STEPS, -1)
-    raised = (
-        sources.groupBy("box", "tile", "step")
-        .agg(*(F.sum(power).alias(power) for power in _POWERS))
-        .withColumns({power: F.sum(power).over(recent) for power in _POWERS})
-        .dropna()
-    )
-    terms = (
-        f"sum(if(box = {box}, {power}, 0)) * {_density(*size)}D"
-        for box, size in enumerate(_BOXES)
-        for power in _POWERS
+    tiles = F.array(*(Tiling(km).tile() for km in _TILE_KM))
+    sources = events.withColumns({name: F.expr(sql) for name, sql in _POWERS.items()}).select(
+        "*",
+        F.posexplode(tiles).alias("scale", "tile"),
+        F.expr(f"floor(time_ms / {_STEP_MS[0]}) AS tick"),
     )
+    by_scale = (F.first(F.when(F.col("scale") == n, F.col("raised")), True) for n in range(len(_TILE_KM)))
     excited = (
-        sources.select("event_id", "box", "tile", "step")
-        .join(raised, ["box", "tile", "step"])
-        .groupBy("event_id")
-        .agg(F.expr(f"array({', '.join(terms)}) AS excitation"))
+        sources.join(_raised_rates(sources), ["scale", "tile", "tick"])
+        .groupBy(*events.columns)
+        .agg(F.concat(*by_scale).alias("excitation"))
+        .withColumn("region", _REGIONS.tile())
+    )
+    return Excitations(materialize(excited), _exposure(events, end), max((end - start) / DAY_MS, 1))
+
+
+def _raised_rates(sources: DataFrame) -> DataFrame:
+    """Sum, for each tile and shortest step with events, the powers in the boxes that reach it."""
+    totals = sources.groupBy("scale", "tile", "tick").agg(*(F.sum(p).alias(p) for p in _POWERS))
+    # A tile has at most one total per tick, so the calendar bounds these windows.
+    sums = (
+        f"nvl(sum({power}) OVER (PARTITION BY tile, scale "
+        f"ORDER BY floor(tick / {step_ms // _STEP_MS[0]}) "
+        f"RANGE BETWEEN {_STEPS} PRECEDING AND 1 PRECEDING), 0)"
+        for step_ms in _STEP_MS
+        for power in _POWERS
     )
-    rows = events.withColumn("region", _REGIONS.tile()).join(excited, "event_id", "left")
-    rows = rows.withColumn("excitation", F.expr(f"nvl(excitation, array_repeat(0D, {len(_TERMS)}))"))
-    return Excitations(materialize(rows), _exposure(events, end), max((end - start) / DAY_MS, 1))
+    return totals.selectExpr("scale", "tile", "tick", f"array({', '.join(sums)}) AS raised")
 
 
 def _observed_period(events: DataFrame) -> tuple[int, int]:
@@ -130,21 +139,6 @@ def _observed_period(events: DataFrame) -> tuple[int, int]:
     return sane.selectExpr("nvl(min(time_ms), 0)", "nvl(max(time_ms), 0)").first()
 
 
-def _in_boxes(events: DataFrame) -> DataFrame:
-    """Repeat each event for every ``box``, with its ``tile``, ``step`` and triggering powers."""
-    tiles = {f"tile_{km}": Tiling(km).tile() for km in _TILE_KM}
-    boxes = (f"{n}, tile_{km}, floor(time_ms / {step_ms})" for n, (km, step_ms) in enumerate(_BOXES))
-    return (
-        events.withColumns(tiles | {name: F.expr(sql) for name, sql in _POWERS.items()})
-        .selectExpr("event_id", *_POWERS, f"stack({len(_BOXES)}, {', '.join(boxes)}) AS (box, tile, step)")
-    )
-
-
-def _density(tile_km: float, step_ms: int) -> float:
-    """Return the rate, per day and per area of a region, of one event spread over a box."""
-    return (_REGIONS.side_km / tile_km) ** 2 * DAY_MS / (_STEPS * step_ms)
-
-
 def _exposure(events: DataFrame, end: int) -> np.ndarray:
     """Sum the events' powers per term, less the part of a box that lies after the period."""
 

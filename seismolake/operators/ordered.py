@@ -7,19 +7,24 @@ inside a slice, and what a group gathered in its earlier slices is carried in fr
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seismolake.storage import materialize
 
 
 def slice_in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``slice`` number that never falls along ``order`` within a group.
+    """Add ``slice``, which never falls along ``order`` and is null in groups that were not cut.
 
-    Range borders come from a sample, so the result is stored: every later use sees the same cut.
+    Range borders come from a sample, so the cut is stored: every later use sees the same one.
     """
     ranged = frame.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    ranged = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    # A group that was cut is the first of some slice, so there is at most one per slice.
+    group = F.struct(*keys)
+    leading = ranged.groupBy("slice").agg(F.min(group).alias("cut")).select("cut").distinct()
+    marked = ranged.join(F.broadcast(materialize(leading)), group == F.col("cut"), "left")
+    return marked.withColumn("slice", F.expr("nvl2(cut, slice, NULL)")).drop("cut")
 
 
 def with_preceding(
@@ -36,30 +41,28 @@ def with_preceding(
     ``maxima`` map new column names to values; a group's first row gets 0 and null.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: (F.sum, value) for name, value in sums.items()}
-    aggregates |= {name: (F.max, value) for name, value in maxima.items()}
-    direction = F.desc if descending else F.asc
+    combiners = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    aggregates = {name: combiners[name](value) for name, value in {**sums, **maxima}.items()}
 
-    def before(partition: Sequence[str], ordering: Sequence[str]):
-        window = Window.partitionBy(*partition).orderBy(*map(direction, ordering))
+    def before(partition: Sequence[str], ordering: Sequence[str]) -> WindowSpec:
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, ordering))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    # As a struct, a null key joins with itself.
-    part = F.struct(*keys, "slice").alias("part")
-    earlier_slices, earlier_rows = before(keys, ["slice"]), before(["part"], order)
-    totals = sliced.groupBy(*keys, "slice").agg(
-        *(combine(value).alias(name) for name, (combine, value) in aggregates.items())
+    # Inside a struct, a null key joins with itself.
+    piece = F.struct(*keys, "slice")
+    earlier_slices, earlier_rows = before(keys, ["slice"]), before([*keys, "slice"], order)
+    carried = (combine(name).over(earlier_slices).alias(name) for name, combine in combiners.items())
+    carry = (
+        sliced.where("slice IS NOT NULL")
+        .groupBy(*keys, "slice")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(piece.alias("piece"), F.struct(*carried).alias("carried"))
     )
-    carried = F.struct(
-        *(combine(n).over(earlier_slices).alias(n) for n, (combine, _) in aggregates.items())
+    merged = {name: F.expr(f"nvl({name}, 0) + nvl(carried.{name}, 0)") for name in sums}
+    merged |= {name: F.expr(f"greatest({name}, carried.{name})") for name in maxima}
+    return (
+        sliced.withColumns({name: total.over(earlier_rows) for name, total in aggregates.items()})
+        .join(F.broadcast(carry), piece == F.col("piece"), "left")  # two rows per slice at most
+        .withColumns(merged)
+        .drop("piece", "carried")
     )
-    continued = F.count("*").over(earlier_slices) > 0
-    carry = totals.select(part, F.when(continued, carried).alias("carried")).dropna()
-
-    local = sliced.select("*", part).withColumns(
-        {name: combine(value).over(earlier_rows) for name, (combine, value) in aggregates.items()}
-    )
-    merged = {name: F.zeroifnull(name) + F.zeroifnull(f"carried.{name}") for name in sums}
-    merged |= {name: F.greatest(name, f"carried.{name}") for name in maxima}
-    # Only the group that straddles a slice's border is carried: one row per slice at most.
-    return local.join(F.broadcast(carry), "part", "left").withColumns(merged).drop("part", "carried")

@@ -1,85 +1,76 @@
-"""From the text that the feed sends to typed features."""
+"""From the text that the feed sends to typed features.
+
+Parsed values are passed through a one-element ``explode``. Spark would otherwise push later
+filters below the parse, and so repeat it for every condition.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.json_text import (
-    feature_text_fields,
-    is_blank,
-    json_list,
-    json_type,
-    parse_strictly,
+    feature_fields,
+    json_elements,
+    json_shape,
+    payload_features,
     typed_feature,
 )
 
 
-def with_document(frame: DataFrame, column: str) -> DataFrame:
-    """Parse a text column into a variant ``document`` and name its ``shape``.
-
-    The shape is ``object``, ``array``, ``scalar``, ``empty`` or ``invalid``.
-    """
-    text = F.col(column)
-    kind = json_type(text)
-    shape = (
-        F.when(F.col("document").isNull(), F.when(is_blank(text), "empty").otherwise("invalid"))
-        .when(text.startswith("{"), "object")
-        .when(kind.isin("object", "array"), kind)
-        .otherwise("scalar")
-    )
-    # Behind a generator the text is parsed once; a filter on a plain column would parse it again.
-    parsed = frame.withColumn("document", F.explode(F.array(parse_strictly(text))))
-    return parsed.withColumn("shape", shape)
+def with_shape(frame: DataFrame, column: str) -> DataFrame:
+    """Add the ``shape`` of a text column, as ``json_shape`` names it."""
+    return frame.withColumn("shape", F.explode(F.array(json_shape(F.col(column)))))
 
 
 def parse_payloads(responses: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``document``, ``shape``, ``rejection`` and ``features`` to feed responses.
+    """Add ``shape``, ``rejection`` and ``features``, a list of JSON lines, to feed responses.
 
     A response is usable if its status is 200 and its body a JSON object. Then ``rejection`` is
     null; otherwise it gives the reason and ``features`` is null. With ``strict`` an unusable
     response fails the job instead.
     """
-    status = F.col("http_status")
-    rejection = (
-        F.when(status.isNull(), "no_answer")
-        .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
-        .when(F.col("shape") != "object", F.concat(F.col("shape"), F.lit("_body")))
-    )
-    payloads = with_document(responses, "body").withColumn("rejection", rejection)
+    rejection = """CASE
+        WHEN http_status IS NULL THEN 'no_answer'
+        WHEN http_status != 200 THEN 'http_' || http_status
+        WHEN shape != 'object' THEN shape || '_body'
+    END"""
+    payloads = with_shape(responses, "body").withColumn("rejection", F.expr(rejection))
     if strict:
-        message = F.concat(F.lit("unusable feed response: "), F.col("rejection"))
+        message = F.concat(F.lit("unusable feed response: "), "rejection")
         payloads = payloads.where(F.assert_true(is_usable(), message).isNull())
-    features = json_list(F.col("document"), "$.features")
-    return payloads.withColumn("features", F.when(is_usable(), features))
+    return payloads.withColumn("features", F.when(is_usable(), payload_features(F.col("body"))))
 
 
 def is_usable() -> Column:
     """Tell whether a row of ``parse_payloads`` is an accepted response."""
-    return F.col("rejection").isNull()
+    return F.isnull("rejection")
 
 
 def count_features() -> Column:
-    """Return the length of a ``document``'s features list, or of a top-level list, else 0."""
-    document = F.col("document")
-    features = F.coalesce(json_list(document, "$.features"), json_list(document, "$"))
+    """Count the features of a row of ``parse_payloads``, usable or not; a bare list counts too."""
+    body, shape = F.col("body"), F.col("shape")
+    features = F.when(shape == "object", payload_features(body)).when(shape == "array", json_elements(body))
     return F.zeroifnull(F.array_size(features)).cast("bigint")
 
 
-def explode_features(payloads: DataFrame, *keep: str | Column) -> DataFrame:
-    """Give each feature of each usable payload a row: ``keep``, ``feature_index``, ``document``."""
-    return payloads.select(*keep, F.posexplode("features").alias("feature_index", "document"))
+def explode_features(payloads: DataFrame, *keep: str) -> DataFrame:
+    """Give each feature of a usable payload a row: ``keep``, ``feature_index``, ``line_text``."""
+    return payloads.select(*keep, F.posexplode_outer("features").alias("feature_index", "line_text")).where(
+        "feature_index IS NOT NULL"
+    )
 
 
-def with_feature(documents: DataFrame) -> DataFrame:
-    """Replace a variant ``document`` by the typed ``id``, ``geometry`` and ``properties``."""
-    fields = documents.withColumn("document", feature_text_fields(F.col("document")))
-    return fields.select("*", *typed_feature(F.col("document"))).drop("document")
+def with_feature(lines: DataFrame, text: Column | None = None) -> DataFrame:
+    """Add the typed ``id``, ``geometry`` and ``properties`` of text known to be a JSON object."""
+    fields = feature_fields(F.col("line_text") if text is None else text)
+    typed = F.inline(F.array(typed_feature(F.col("fields"))))
+    return lines.withColumn("fields", fields).select("*", typed).drop("fields")
 
 
-def object_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:
-    """Keep the lines that are one JSON object, as a variant ``document``."""
-    return with_document(lines, column).where(F.col("shape") == "object").drop(column, "shape")
+def object_lines(lines: DataFrame) -> DataFrame:
+    """Keep the rows whose ``line_text`` is one JSON object."""
+    return with_shape(lines, "line_text").where("shape = 'object'").drop("shape")
 
 
-def parse_features(lines: DataFrame, column: str = "line_text") -> DataFrame:
-    """Turn JSON Lines into typed features, skipping lines that are not one JSON object."""
-    return with_feature(object_lines(lines, column))
+def parse_features(lines: DataFrame) -> DataFrame:
+    """Add typed features to JSON Lines, skipping the lines that are not one JSON object."""
+    return with_feature(object_lines(lines))

@@ -8,8 +8,10 @@ A place is only ever dropped because of other real places. Therefore any share o
 be pruned by itself, and no task needs more of the gazetteer than one bounded list.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,12 @@ from seismolake.functions.vectors import as_lists, ranges
 from seismolake.operators.sizing import parallelism
 from seismolake.storage import materialize
 
-ROOT_DEGREES = 256.0
+ROOT_DEGREES = 64
 FAN_OUT = 4
 
 # The most places that one row is meant to hold.
 LIST_LIMIT = 50_000
 
-# Cells of this size are the pieces of work that are dealt out to the cores.
-_REGION_DEGREES = 16.0
-
 _CELL = ["south", "west", "size"]
 
 
@@ -94,37 +93,42 @@ def build_grid(
     """Cover the globe with cells: ``south``, ``west``, ``size`` and a list of ``places`` rows."""
     if place_count == 0:
         raise ValueError("the gazetteer is empty")
-    members = places.selectExpr(
-        "-90D AS south",
-        f"explode(array(-180D, {ROOT_DEGREES - 180}D)) AS west",
-        f"{ROOT_DEGREES}D AS size",
-        f"ceil({place_count} / {list_limit}) AS shares",
-        "struct(*) AS place",
+    shares = math.ceil(place_count / list_limit)
+    roots = (
+        _pack(places.selectExpr(f"{shares} AS shares", "struct(*) AS place"), [])
+        .selectExpr("*", f"explode(sequence(-90, 90, {ROOT_DEGREES})) AS y")
+        .selectExpr("*", f"explode(sequence(-180, 180, {ROOT_DEGREES})) AS x")
+        .selectExpr("double(y) south", "double(x) west", f"{ROOT_DEGREES}D size", "whole", "places")
     )
-    size, shared = _REGION_DEGREES, place_count > list_limit
-    rows = _refine(_pack(members).repartition(parallelism(places)), rule, size)
-    while shared and size > rule.smallest_degrees:
+    whole = roots if shares == 1 else _cut_until_whole(roots, rule, list_limit)
+    return _refine(whole, rule, rule.smallest_degrees).drop("whole")
+
+
+def _cut_until_whole(shared: DataFrame, rule: Rule, list_limit: int) -> DataFrame:
+    """Cut cells whose list is shared among rows, level by level, until each fits one row."""
+    size, whole = ROOT_DEGREES, []
+    while size > rule.smallest_degrees and not shared.isEmpty():
         size /= FAN_OUT
-        repacked = materialize(_repack(materialize(rows), list_limit))
-        shared = not repacked.where("NOT whole").isEmpty()
-        rows = _refine(repacked, rule, size)
-    if shared:
-        merged = rows.groupBy(*_CELL, F.lit(True).alias("whole"))
-        rows = merged.agg(F.flatten(F.collect_list("places")).alias("places"))
-    return _refine(rows.repartition(parallelism(rows)), rule, rule.smallest_degrees).drop("whole")
+        rows = materialize(_repack(materialize(_refine(shared, rule, size)), list_limit))
+        whole.append(rows.where("whole"))
+        shared = rows.where("NOT whole")
+    smallest = shared.groupBy(*_CELL, F.lit(True).alias("whole"))
+    merged = smallest.agg(F.flatten(F.collect_list("places")).alias("places"))
+    return reduce(DataFrame.union, whole, merged)
 
 
-def _pack(members: DataFrame) -> DataFrame:
-    """Gather rows of one ``place`` each into the given number of ``shares`` per cell."""
+def _pack(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather rows of one ``place`` each into the given number of ``shares`` per key."""
     share = F.expr("pmod(xxhash64(place.place_id), shares) AS share")
-    packed = members.groupBy(*_CELL, F.expr("shares = 1 AS whole"), share)
+    packed = members.groupBy(*keys, F.expr("shares = 1 AS whole"), share)
     return packed.agg(F.expr("collect_list(place) AS places")).drop("share")
 
 
 def _repack(rows: DataFrame, list_limit: int) -> DataFrame:
     """Merge each cell's shares, now shorter, into as few as the limit allows."""
     shares = rows.groupBy(*_CELL).agg(F.expr(f"ceil(sum(size(places)) / {list_limit}) AS shares"))
-    return _pack(rows.join(shares, _CELL).selectExpr(*_CELL, "shares", "explode(places) AS place"))
+    members = rows.join(shares, _CELL).selectExpr(*_CELL, "shares", "explode(places) AS place")
+    return _pack(members, _CELL)
 
 
 def _refine(rows: DataFrame, rule: Rule, down_to: float) -> DataFrame:
@@ -133,7 +137,7 @@ def _refine(rows: DataFrame, rule: Rule, down_to: float) -> DataFrame:
             for cell, places in zip(batch.drop_columns("places").to_pylist(), batch["places"]):
                 yield from _refine_cell(places.values.sort(by="place_id"), rule, down_to, **cell)
 
-    return rows.mapInArrow(refine_batches, rows.schema.toNullable())
+    return rows.repartition(parallelism(rows)).mapInArrow(refine_batches, rows.schema.toNullable())
 
 
 def _refine_cell(

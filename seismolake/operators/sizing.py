@@ -7,7 +7,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 from seismolake.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.seismolake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def _row_bytes(row: StructType, prefix: str = "") -> str:

@@ -29,8 +29,8 @@ from seismolake.operators.tiles import Tiling
 SHARD_ROWS_SETTING = "spark.seismolake.shardRows"
 DEFAULT_SHARD_ROWS = 16_384
 
-# With tiles of this size, a tile's number and any time in the calendar fit 63 bits together.
-_TILING = Tiling(200)
+# From this size up, a tile's number and any time in the calendar fit 63 bits together.
+SMALLEST_TILE_KM = 200
 _KEYS_PER_TILE = MAX_MS - MIN_MS + 3
 
 # These two bound the sample of keys that is collected. Past the limit, shards grow instead.
@@ -57,8 +57,8 @@ def _key(millis: str) -> Column:
     return F.expr(f"tile * {_KEYS_PER_TILE} + {offset}")
 
 
-def _keyed_events(events: DataFrame) -> DataFrame:
-    return events.withColumn("tile", _TILING.tile()).withColumn("key", _key("time_ms"))
+def _keyed_events(events: DataFrame, tiling: Tiling) -> DataFrame:
+    return events.withColumn("tile", tiling.tile()).withColumn("key", _key("time_ms"))
 
 
 def _keyed_probes(tiled: DataFrame) -> DataFrame:
@@ -115,13 +115,12 @@ class _Shards:
     lanes: np.ndarray
 
     @classmethod
-    def sample(cls, probes: DataFrame, events: DataFrame) -> "_Shards":
+    def sample(cls, probes: DataFrame, events: DataFrame, total: int) -> "_Shards":
         keys = probes.selectExpr("true AS probe", "first_key", "last_key").union(
             events.selectExpr("false", "key", "key")
         )
-        total = keys.count()
         wanted = int(keys.sparkSession.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
-        rows = max(min(wanted, total // (8 * parallelism(keys))), total // _MOST_SHARDS, 1)
+        rows = max(min(wanted, total // (4 * parallelism(keys))), total // _MOST_SHARDS, 1)
         step = min(_SAMPLES_PER_SHARD, rows)
         probe, first, last = (c.to_numpy() for c in keys.sample(step / rows, 0).toArrow().columns)
         borders = np.sort(first[~probe])[step::step]
@@ -152,21 +151,28 @@ class _Shards:
 
 
 def reduce_matches(
-    probes: DataFrame, events: DataFrame, reducer: Reducer, schema: str
+    probes: DataFrame,
+    events: DataFrame,
+    reducer: Reducer,
+    schema: str,
+    tile_km: float = SMALLEST_TILE_KM,
 ) -> DataFrame:
     """Let each probe meet each of its events in exactly one call of ``reducer``.
 
     Both sides have ``event_id``, ``latitude`` and ``longitude``, and events ``time_ms``. Both are
-    read three times, so they should be stored.
+    read three times, so they should be stored. Larger tiles mean fewer copies of a probe but more
+    comparisons, so they suit short spans of time.
     """
-    probes = _keyed_probes(_TILING.cover(probes, F.col("radius_km")))
-    events = _keyed_events(events).drop("tile")
-    shards = _Shards.sample(probes, events)
+    tiling = Tiling(max(tile_km, SMALLEST_TILE_KM))
+    total = probes.select().union(events.select()).count()
+    probes = _keyed_probes(tiling.cover(probes, F.col("radius_km")))
+    events = _keyed_events(events, tiling).drop("tile")
+    shards = _Shards.sample(probes, events, total)
     # A stated number keeps Spark from merging tasks that are light in bytes but heavy in work.
     partitions = max(parallelism(events), math.ceil(shards.lanes.sum() / 4))
 
     def routed(side: DataFrame, route: Callable[..., pa.Array], *keys: str) -> DataFrame:
-        tasks = F.arrow_udf(route, "array<bigint>")(*keys, F.xxhash64("event_id"))
+        tasks = F.arrow_udf(route, "array<bigint>")(*keys, F.xxhash64("event_id", *keys))
         return side.withColumn("task", F.explode(tasks)).repartition(partitions, "task")
 
     def reduce_task(task_probes: pa.Table, task_events: pa.Table) -> pa.Table:
@@ -189,6 +195,6 @@ def reduce_close_matches(rows: DataFrame, reducer: Reducer, schema: str) -> Data
             neighbours = _in_block_order(pa.table(batch))
             yield from reducer(neighbours, neighbours).to_batches()
 
-    keyed = _keyed_probes(_keyed_events(rows))
+    keyed = _keyed_probes(_keyed_events(rows, Tiling(SMALLEST_TILE_KM)))
     ordered = keyed.repartitionByRange("key", "event_id").sortWithinPartitions("key")
     return ordered.mapInArrow(reduce_batches, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seismolake.layout import BasicLake, checked_runs
 from seismolake.operators.flatten import flatten, flatten_basic
-from seismolake.operators.payloads import parse_features
+from seismolake.operators.payloads import explode_features, with_feature
 from seismolake.operators.rollups import daily_rollup
 from seismolake.plans.bronze import open_responses, write_payloads, write_rejected
 from seismolake.sinks.runs import Files, WrittenRuns, run_summary, write_runs
@@ -56,7 +56,7 @@ def run_basic(responses: DataFrame, root: str, run_dates: Iterable[date]) -> Bas
     """Take the responses whose windows end on the given dates through all three layers."""
     lake, runs = BasicLake(root), checked_runs(run_dates)
     with cached(open_responses(responses, "end_date", runs)) as opened:
-        features = parse_features(opened.selectExpr("run_date", "explode(lines) AS line_text"))
+        features = with_feature(explode_features(opened, "run_date"))
         return BasicRuns(
             write_payloads(opened, lake.payloads, runs),
             write_rejected(opened, lake.rejected, runs),

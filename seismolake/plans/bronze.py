@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake.functions.json_text import feature_fields
 from seismolake.layout import CuratedLake, Layer, checked_runs, in_runs
-from seismolake.operators.payloads import is_usable, parse_payloads
+from seismolake.operators.payloads import explode_features, is_usable, parse_payloads
 from seismolake.sinks.runs import WrittenRuns, for_each_run, run_summary, write_runs
-from seismolake.sources.layers import read_features, read_runs
+from seismolake.sources.layers import read_runs
 from seismolake.storage import cached
 
 
@@ -24,27 +25,24 @@ class Landing:
 
 
 def open_responses(responses: DataFrame, run_column: str, run_dates: Iterable[date]) -> DataFrame:
-    """Add ``run_date``, ``rejection`` and the features as JSON ``lines`` to some runs' responses."""
+    """Add ``run_date``, ``rejection`` and the list of ``features`` to some runs' responses."""
     wanted = responses.where(in_runs(run_dates, run_column))
     return parse_payloads(wanted).selectExpr(
-        *responses.columns,
-        f"{run_column} AS run_date",
-        "rejection",
-        "transform(features, feature -> to_json(feature)) AS lines",
+        *responses.columns, f"{run_column} AS run_date", "rejection", "features"
     )
 
 
 def write_payloads(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
     """Archive the usable bodies unchanged, each with its number of features."""
     accepted = opened.where(is_usable()).selectExpr(
-        "*", "bigint(nvl(array_size(lines), 0)) AS feature_count"
+        "*", "bigint(nvl(array_size(features), 0)) AS feature_count"
     )
     return write_runs(accepted, layer, run_dates, keep_empty=False)
 
 
 def write_features(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
     """Write every feature as one line of JSON, unknown fields included."""
-    return write_runs(opened.selectExpr("explode(lines) AS line_text", "run_date"), layer, run_dates)
+    return write_runs(explode_features(opened, "run_date"), layer, run_dates)
 
 
 def write_rejected(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
@@ -81,9 +79,9 @@ def landing_report(spark: SparkSession, landing: Landing) -> DataFrame:
         .agg(F.sum(F.octet_length("body")).alias("bytes"))
     )
     ids = (
-        read_features(spark, landing.features.filled_runs, landing.features.layer.path)
+        read_runs(spark, landing.features.layer, landing.features.filled_runs)
         .groupBy("run_date")
-        .agg(F.count_distinct("id").alias("ids"))
+        .agg(F.count_distinct(feature_fields(F.col("line_text"))["id"]).alias("ids"))
     )
     counts = run_summary(
         spark,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seismolake.layout import Layer, checked_runs, in_runs
 from seismolake.operators.flatten import flatten
-from seismolake.operators.payloads import with_document, with_feature
+from seismolake.operators.payloads import with_feature, with_shape
 from seismolake.sinks.runs import WrittenRuns, write_runs
 from seismolake.sources.layers import read_runs
 from seismolake.storage import cached
@@ -57,7 +57,8 @@ def convert_lines(lines: DataFrame, root: str, run_dates: Iterable[date]) -> Con
     """Replace some runs by nested Parquet, and quarantine their blank and corrupt lines."""
     runs = checked_runs(run_dates)
     outcome = F.expr("decode(shape, 'object', 'stored', 'empty', 'blank', 'corrupt')")
-    parsed = with_feature(with_document(lines.where(in_runs(runs)), "line_text"))
+    shaped = with_shape(lines.where(in_runs(runs)), "line_text")
+    parsed = with_feature(shaped, F.expr("if(shape = 'object', line_text, NULL)"))
     with cached(parsed.withColumn("outcome", outcome)) as judged:
         good, bad = judged.where("outcome = 'stored'"), judged.where("outcome != 'stored'")
         return Conversion(

@@ -8,7 +8,7 @@ from seismolake.functions.json_text import feature_to_json
 from seismolake.layout import Layer
 from seismolake.operators.filters import DateWindow, in_window, min_magnitude
 from seismolake.operators.flatten import curated_date, flatten
-from seismolake.operators.payloads import parse_features
+from seismolake.operators.payloads import with_feature
 from seismolake.operators.rollups import KPI_KEYS, kpi_rollup
 from seismolake.sinks.files import export_report, replace_layer
 from seismolake.sources.layers import read_layer
@@ -42,5 +42,4 @@ def export_geojson(
 
 def read_geojson(spark: SparkSession, export: Layer) -> DataFrame:
     """Read an export back as reports, each with its line in ``feature_json``."""
-    lines = read_layer(spark, export).withColumn("line_text", F.col("feature_json"))
-    return flatten(parse_features(lines))
+    return flatten(with_feature(read_layer(spark, export), F.col("feature_json")))

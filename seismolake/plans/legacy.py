@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.functions.json_text import json_list
+from seismolake.functions.json_text import json_elements
 from seismolake.functions.times import DAY_MS
 from seismolake.layout import LegacyLake, checked_runs, date_list
 from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import since
 from seismolake.operators.flatten import flatten, flatten_legacy, stamp_run
-from seismolake.operators.payloads import with_feature
+from seismolake.operators.payloads import explode_features, with_feature
 from seismolake.operators.place_index import PlaceIndex
 from seismolake.plans.bronze import open_responses, write_rejected
 from seismolake.sinks.files import append_layer, write_feature_arrays
@@ -50,8 +50,9 @@ def append_silver(spark: SparkSession, lake: LegacyLake, run_dates: Iterable[dat
     runs = checked_runs(run_dates)
     files = read_feature_arrays(spark, lake.arrays, runs)
     # A file without features keeps one row, so that a single pass also finds the bad files.
-    features = F.posexplode_outer(json_list(F.col("document"), "$")).alias("position", "document")
-    parsed = with_feature(files.select("run_date", "file_path", "shape", features))
+    elements = F.when(F.col("shape") == "array", json_elements(F.col("file_text")))
+    lines = F.posexplode_outer(elements).alias("position", "line_text")
+    parsed = with_feature(files.select("run_date", "file_path", "shape", lines))
     loaded = materialize(flatten_legacy(flatten(parsed), "run_date", "file_path", "shape", "position"))
     unreadable = write_runs(loaded.where("shape != 'array'"), lake.unreadable, runs, keep_empty=False)
     rows = loaded.where("position IS NOT NULL").drop("file_path", "shape", "position")
@@ -81,7 +82,8 @@ def run_legacy(
     spark, lake, start_dates = responses.sparkSession, LegacyLake(root), checked_runs(start_dates)
     with cached(open_responses(responses, "start_date", start_dates)) as opened:
         rejected = write_rejected(opened, lake.rejected, start_dates)
-        arrays = write_feature_arrays(opened, lake.arrays, start_dates)
+        lines = explode_features(opened, "run_date", "response_id")
+        arrays = write_feature_arrays(lines, lake.arrays, start_dates)
     runs = arrays.filled_runs
     if not runs:
         return LegacyRuns(arrays, rejected, 0, 0)

@@ -48,3 +48,8 @@ def responses(spark: SparkSession, tables: str) -> DataFrame:
 def lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of the bronze JSON Lines files."""
     return spread(read_table(spark, tables, "feature_lines"))
+
+
+def archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Every gold row that earlier writers appended."""
+    return read_table(spark, tables, "report_archive")

@@ -164,14 +164,14 @@ def legacy_gold_append(
 
 def country_class_report(spark: SparkSession, tables: str) -> DataFrame:
     """Store the archive in its nested folders, and count each country's classes over all files."""
-    rows = read_table(spark, tables, "report_archive")
+    rows = inputs.archive(spark, tables)
     folders = archive.append_to_folders(rows, scratch_folder(spark, "archive"))
     return class_counts(read_layer(spark, folders, recursive=True))
 
 
 def legacy_layer_migration(spark: SparkSession, tables: str) -> DataFrame:
     """Migrate the archive to a compact table by month, and return that table."""
-    rows = read_table(spark, tables, "report_archive")
+    rows = inputs.archive(spark, tables)
     return read_layer(spark, archive.migrate_archive(rows, scratch_folder(spark, "migrated")))
 
 

@@ -5,30 +5,36 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 
-# These views are too large to be held in memory.
-_ALL_PAIRS = ("event_pairs", "town_distances")
+# These shared views list all pairs of rows, and are too large to be held in memory.
+PAIR_VIEWS = ("event_pairs", "town_distances")
 
 
 def statement_names() -> list[str]:
-    """List the queries that have a statement."""
+    """List the query functions that have a statement."""
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file())
 
 
+def bare_statement(name: str) -> str:
+    """Return a query's statement as it is written."""
+    return (_FOLDER / f"{name}.sql").read_text()
+
+
+def views_used_by(sql: str) -> dict[str, str]:
+    """Return the views of ``sql/shared`` that a statement draws on, each after those it needs."""
+    views: dict[str, str] = {}
+    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
+        file = _FOLDER / "shared" / f"{name}.sql"
+        if file.is_file():
+            definition = file.read_text()
+            views |= views_used_by(definition) | {name: definition}
+    return views
+
+
 def statement(name: str) -> str:
-    """Return a query's statement, preceded by the views of ``sql/shared`` that it draws on."""
-    shared = {f.name.removesuffix(".sql"): f.read_text() for f in (_FOLDER / "shared").iterdir()}
-    needed: dict[str, str] = {}
-
-    def gather(sql: str) -> None:
-        for view in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-            if view in shared and view not in needed:
-                gather(shared[view])
-                needed[view] = shared[view]
-
-    body = (_FOLDER / f"{name}.sql").read_text()
-    gather(body)
+    """Return a query's statement in a form that needs nothing but the input tables."""
+    body = bare_statement(name)
     views = ",\n".join(
-        f"{view} AS {'NOT MATERIALIZED ' if view in _ALL_PAIRS else ''}(\n{sql})"
-        for view, sql in needed.items()
+        f"{view} AS {'NOT MATERIALIZED ' if view in PAIR_VIEWS else ''}(\n{sql})"
+        for view, sql in views_used_by(body).items()
     )
     return f"WITH {views}\nSELECT * FROM (\n{body})" if views else body

@@ -7,7 +7,7 @@ WITH parsed AS (
         ]) AS texts,
         [if(isfinite(x), x, NULL) FOR x IN [try_cast(t AS DOUBLE) FOR t IN texts]] AS numbers,
         [
-            if(regexp_full_match(t, '-?[0-9]+'), try_cast(t AS BIGINT),
+            if(regexp_full_match(trim(t), '-?[0-9]+'), try_cast(t AS BIGINT),
                 try_cast(trunc(try_cast(t AS DOUBLE)) AS BIGINT))
             FOR t IN texts
         ] AS integers

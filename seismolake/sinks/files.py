@@ -38,20 +38,19 @@ def export_report(aggregate: DataFrame, layer: Layer, order: Iterable[str]) -> i
 
 
 def write_feature_arrays(
-    payloads: DataFrame, layer: Layer, run_dates: Iterable[date], file_bytes: int = ARRAY_FILE_BYTES
+    lines: DataFrame, layer: Layer, run_dates: Iterable[date], file_bytes: int = ARRAY_FILE_BYTES
 ) -> WrittenRuns:
     """Replace runs by files that each hold one JSON array; a run without features gets none.
 
-    ``payloads`` has ``run_date``, ``response_id`` and the list of feature ``lines``. It is read
+    ``lines`` has ``run_date``, ``response_id``, ``feature_index`` and ``line_text``. It is read
     twice: a run's size sets its number of files, so no file outgrows a task.
     """
-    lines = payloads.selectExpr("run_date", "response_id", "posexplode(lines) AS (position, line)")
     shares = lines.groupBy("run_date").agg(
-        F.expr(f"ceil(sum(octet_length(line)) / {file_bytes}) AS files")
+        F.expr(f"ceil(sum(octet_length(line_text)) / {file_bytes}) AS files")
     )
     arrays = (
         lines.join(F.broadcast(shares), "run_date")  # one row per run
-        .groupBy("run_date", F.expr("pmod(xxhash64(response_id, position), files)"))
-        .agg(F.expr(r"concat('[\n', array_join(collect_list(line), ',\n'), '\n]') AS file_text"))
+        .groupBy("run_date", F.expr("pmod(xxhash64(response_id, feature_index), files)"))
+        .agg(F.expr(r"concat('[\n', array_join(collect_list(line_text), ',\n'), '\n]') AS file_text"))
     )
     return write_runs(arrays, layer, run_dates, Files.AS_THEY_ARE, keep_empty=False)

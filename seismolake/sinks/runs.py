@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake import schemas, storage
 from seismolake.layout import Layer, checked_runs, in_runs
-from seismolake.operators.sizing import parallelism
+from seismolake.session import overriding
 from seismolake.sources.layers import empty_frame, stored_runs
 
 _CONCURRENT_JOBS = 8
+_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 logger = logging.getLogger(__name__)
 
@@ -88,35 +90,39 @@ def write_runs(
     file that holds just the schema or, without ``keep_empty``, no folder if it had none.
     """
     spark, runs = frame.sparkSession, checked_runs(run_dates)
-    nothing = empty_frame(spark, layer.schema)
-    rows = frame.where(in_runs(runs)).selectExpr(*nothing.columns)
+    rows = frame.where(in_runs(runs)).selectExpr(*schemas.names(layer.schema))
     if files is Files.SINGLE:
-        rows = rows.repartition(parallelism(rows), "run_date")
+        rows = rows.repartition("run_date")
     elif files is Files.BALANCED and len(runs) > 1:
         rows = rows.hint("rebalance", "run_date")
-
-    # The tally tracks more values than there are runs, so its counts are exact.
-    observation, slots = Observation(), len(runs) + 1
-    tally = F.expr(f"approx_top_k(run_date, {slots}, {2 * slots + 8}) AS tally")
-    rows.observe(observation, tally).sortWithinPartitions("run_date", *order).write.save(
-        layer.path,
-        layer.format,
-        "overwrite",
-        partitionBy="run_date",
-        partitionOverwriteMode="dynamic",
-        **layer.options,
-    )
-    counts = dict.fromkeys(runs, 0) | dict(observation.get.get("tally") or [])
+    counts = _overwrite_filled_runs(rows, layer, runs, order)
 
     # Dynamic overwrite leaves the old rows of a run for which no new row came.
-    empty_runs = {run for run, count in counts.items() if count == 0}
-    if not keep_empty:
-        empty_runs &= set(stored_runs(spark, layer))
-    blank = nothing.drop("run_date")
-    for_each_run(
-        lambda run: blank.write.save(layer.run_path(run), layer.format, "overwrite", **layer.options),
-        empty_runs,
-    )
+    empty_runs = {run for run in runs if counts[run] == 0}
+    if empty_runs and not keep_empty:
+        empty_runs = {run for run in empty_runs if storage.exists(spark, layer.run_path(run))}
+    nothing = empty_frame(spark, layer.schema).drop("run_date")
+
+    def clear(run: date) -> None:
+        nothing.write.save(layer.run_path(run), layer.format, "overwrite", **layer.options)
+
+    for_each_run(clear, empty_runs)
     for run, count in counts.items():
         logger.info("wrote %d rows to %s", count, layer.run_path(run))
     return WrittenRuns(layer, counts)
+
+
+def _overwrite_filled_runs(
+    rows: DataFrame, layer: Layer, runs: Sequence[date], order: Sequence[str | Column]
+) -> dict[date, int]:
+    """Replace the runs that have rows, and count each run's rows on their way out."""
+    # The tally tracks more values than there are runs, so its counts are exact.
+    observation, slots = Observation(), len(runs) + 1
+    tally = F.expr(f"approx_top_k(run_date, {slots}, {2 * slots + 8}) AS tally")
+    writer = rows.observe(observation, tally).sortWithinPartitions("run_date", *order).write
+    # Opening a file costs more than filling a small one, so even few bytes go to all cores.
+    with overriding(rows.sparkSession, {_SMALLEST_PARTITION: "1b"}):
+        writer.options(partitionOverwriteMode="dynamic", **layer.options).save(
+            layer.path, layer.format, "overwrite", partitionBy="run_date"
+        )
+    return dict.fromkeys(runs, 0) | dict(observation.get.get("tally") or [])

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from seismolake import schemas, storage
 from seismolake.layout import Layer, checked_runs
 from seismolake.operators.flatten import stamp_run
-from seismolake.operators.payloads import parse_features, with_document
+from seismolake.operators.payloads import parse_features, with_shape
+from seismolake.session import overriding
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -25,7 +28,9 @@ def read_folders(
     if not folders:
         return empty_frame(spark, layer.schema)
     options = {**layer.options, "basePath": layer.path, **options}
-    files = spark.read.load(list(folders), layer.format, layer.schema, **options)
+    # Left alone, Spark starts a task for every single folder just to list it.
+    with overriding(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        files = spark.read.load(list(folders), layer.format, layer.schema, **options)
     return files.selectExpr(*schemas.names(layer.schema))
 
 
@@ -74,11 +79,11 @@ def read_features(
 
 
 def read_feature_arrays(spark: SparkSession, layer: Layer, run_dates: Iterable[date]) -> DataFrame:
-    """Read each JSON array file of some runs as ``run_date, file_path, document, shape``.
+    """Read each JSON array file of some runs as ``run_date, file_path, file_text, shape``.
 
-    A file is parsed whole, so one that is cut off has the shape ``invalid`` and no document.
+    A file is judged whole, so one that is cut off is ``invalid`` even if it begins well.
     """
     runs = sorted(set(checked_runs(run_dates)) & set(stored_runs(spark, layer)))
     files = read_folders(spark, layer, [layer.run_path(run) for run in runs])
     path = F.col("_metadata.file_path") if runs else F.lit("")
-    return with_document(files.withColumn("file_path", path), "file_text").drop("file_text")
+    return with_shape(files.withColumn("file_path", path), "file_text")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from seismolake.layout import in_runs, runs_of
+from seismolake.operators.sizing import spread
 from seismolake.streaming.job import StreamJob
 
 
@@ -22,6 +23,6 @@ def backfill(
     runs = runs_of(history, run_column)
     for n in range(deliveries):
         span = runs[len(runs) * n // deliveries : len(runs) * (n + 1) // deliveries]
-        history.where(in_runs(span, run_column)).hint("rebalance").write.parquet(inbox, "append")
+        spread(history.where(in_runs(span, run_column))).write.parquet(inbox, "append")
         make_job().catch_up(inbox)
     return make_job().result()
