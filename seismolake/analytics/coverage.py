@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismolake.functions.times import DAY_MS
-from seismolake.operators.ordered import slice_in_order, with_preceding
+from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.payloads import is_usable, parse_payloads
 from seismolake.operators.sizing import as_lookup
 from seismolake.storage import materialize
@@ -120,4 +120,4 @@ def _events_from_floor(floors: DataFrame, histogram: DataFrame) -> DataFrame:
     rows = histogram.selectExpr("*", "true AS observed").union(floors.selectExpr("*", "0", "false"))
     order, running = ["mag", "observed"], {"events_from_floor": F.col("events")}
     sliced = slice_in_order(rows, ["day"], order)
-    return with_preceding(sliced, ["day"], order, running, descending=True).where("NOT observed")
+    return with_running(sliced, ["day"], order, running, descending=True).where("NOT observed")

@@ -12,7 +12,7 @@ from seismolake.functions.times import event_date
 from seismolake.layout import checked_runs
 from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import valid_reports
-from seismolake.operators.ordered import slice_in_order, with_preceding
+from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.place_index import PlaceIndex
 from seismolake.operators.revisions import dated_revisions, first_and_latest, revision_of
 from seismolake.operators.rollups import KPI_KEYS
@@ -48,16 +48,16 @@ def event_versions(reports: DataFrame) -> DataFrame:
     """List every event's versions, each with the span of revision times in which it was current."""
     keys, order = ["event_id"], ["updated_ms"]
     revisions = dated_revisions(reports).select(*keys, *order, F.struct(*_VERSIONED).alias("state"))
-    compared = with_preceding(
-        slice_in_order(revisions, keys, order), keys, order, maxima={"last": F.struct(*order, "state")}
-    )
+    sliced = slice_in_order(revisions, keys, order)
+    compared = with_running(sliced, keys, order, earlier_maxima={"last": F.struct(*order, "state")})
     openings = compared.where("state IS DISTINCT FROM last.state").drop("last")
-    numbered = with_preceding(openings, keys, order, sums={"earlier": F.lit(1)})
+    numbered = with_running(openings, keys, order, {"number": F.lit(1)})
     # The complement reverses the order, so its maximum belongs to the next opening.
     following = {"next": F.bitwise_not("updated_ms")}
-    return with_preceding(numbered, keys, order, maxima=following, descending=True).selectExpr(
+    closed = with_running(numbered, keys, order, earlier_maxima=following, descending=True)
+    return closed.selectExpr(
         "event_id",
-        "int(earlier + 1) AS version",
+        "int(number) AS version",
         "updated_ms AS valid_from_ms",
         "~next AS valid_to_ms",
         "state.*",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismolake.operators.filters import valid_reports
-from seismolake.operators.ordered import slice_in_order, with_preceding
+from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.revisions import latest_revision
 from seismolake.operators.sizing import as_lookup
 from seismolake.storage import materialize
@@ -16,14 +16,15 @@ def energy_release(enriched_events: DataFrame) -> DataFrame:
     """Trace each country's cumulative energy event by event, marking new magnitude records."""
     keys, order = ["country_code"], ["time_ms", "event_id"]
     events = enriched_events.where("mag IS NOT NULL").select(*keys, *order, "mag")
-    sliced = slice_in_order(events, keys, order).selectExpr("*", "pow(10, 1.5D * mag + 4.8D) energy_j")
-    sums = {"earlier": F.lit(1), "earlier_j": F.col("energy_j")}
-    return with_preceding(sliced, keys, order, sums, {"record_mag": F.col("mag")}).selectExpr(
+    energy = F.expr("pow(10, 1.5D * mag + 4.8D)")
+    sliced = slice_in_order(events, keys, order).withColumn("energy_j", energy)
+    totals = {"sequence_no": F.lit(1), "cumulative_j": F.col("energy_j")}
+    return with_running(sliced, keys, order, totals, {"record_mag": F.col("mag")}).selectExpr(
         "event_id",
         "country_code",
-        "earlier + 1 AS sequence_no",
+        "sequence_no",
         "energy_j",
-        "earlier_j + energy_j AS cumulative_j",
+        "cumulative_j",
         "nvl(mag > record_mag, true) AS is_record",
     )
 

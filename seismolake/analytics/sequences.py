@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seismolake.functions.geo import degree_cell, epicentre
 from seismolake.functions.times import DAY_MS, HOUR_MS, MAX_MS, MIN_MS
 from seismolake.operators.graph import follow_to_roots
-from seismolake.operators.ordered import slice_in_order, with_preceding
+from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.sizing import as_lookup
 from seismolake.operators.spacetime import as_probes, blocks, reduce_close_matches, reduce_matches
 from seismolake.storage import materialize
@@ -29,7 +29,7 @@ def waiting_times(events: DataFrame, min_events: int = 3) -> DataFrame:
     cell, order = ["cell_lat", "cell_lon"], ["time_ms", "event_id"]
     sliced = slice_in_order(events.select(*degree_cell(*epicentre()), *order), cell, order)
     gaps = (
-        with_preceding(sliced, cell, order, maxima={"previous_ms": F.col("time_ms")})
+        with_running(sliced, cell, order, earlier_maxima={"previous_ms": F.col("time_ms")})
         .where("previous_ms IS NOT NULL")
         .groupBy(*cell, F.expr("time_ms - previous_ms AS gap"))
         .agg(F.expr("count(*) AS copies"))

@@ -63,8 +63,3 @@ class LinearModel:
             VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
             GeneralizedLinearRegression(family=self.family, regParam=self.ridge),
         ]
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted model, replacing an earlier one. ``PipelineModel.load`` opens it again."""
-    model.write().overwrite().save(path)

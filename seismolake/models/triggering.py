@@ -72,7 +72,7 @@ class TriggeringModel:
             "background": pa.table({"region": self.background.index, "per_day": self.background}),
         }
         for name, table in tables.items():
-            spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/{name}", "overwrite")
+            spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TriggeringModel":

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.operators.sizing import broadcast_if_small, total_bytes
-from seismolake.storage import materialize
+from seismolake.storage import materialize, materialize_measured
 
 # A graph that has shrunk to this many edges is finished by one task.
 FINISH_EDGES = 500_000
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    stored, size = materialize_measured(ordered.distinct(), edges=F.count("*"))
+    return stored, size["edges"]
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
@@ -27,14 +28,15 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The label is
     an arbitrary member of the component.
     """
-    edges, passes = _distinct_edges(edges), []
-    while edges.count() > finish_edges:
+    edges, edge_count = _distinct_edges(edges)
+    passes = []
+    while edge_count > finish_edges:
         sides = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         hub = F.expr(f"min(struct(xxhash64({len(passes)}, other), other)).other AS hub")
         passes.append(materialize(sides.groupBy("node").agg(hub)))
         hubs = broadcast_if_small(passes[-1])
         merged = edges.join(hubs.toDF("a", "hub_a"), "a").join(hubs.toDF("b", "hub_b"), "b")
-        edges = _distinct_edges(merged.selectExpr("hub_a AS a", "hub_b AS b"))
+        edges, edge_count = _distinct_edges(merged.selectExpr("hub_a AS a", "hub_b AS b"))
 
     labels = edges.repartition(1).mapInPandas(_label, edges.toDF("node", "component").schema)
     for hubs in reversed(passes):
@@ -71,12 +73,12 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         "parent IS NULL AS arrived",
     )
     while True:
-        state = materialize(state)
-        onward = state.selectExpr("node AS root", "root AS next", "depth AS more", "arrived AS ends")
-        pending, size_bytes = onward.agg(F.expr("count_if(NOT ends)"), total_bytes(onward)).first()
-        if pending == 0:
+        pending = F.expr("count_if(NOT arrived)")
+        state, size = materialize_measured(state, pending=pending, bytes=total_bytes(state))
+        if size["pending"] == 0:
             return state.drop("arrived")
-        onward, moving = broadcast_if_small(onward, size_bytes), state.where("NOT arrived")
+        onward = state.selectExpr("node root", "root next", "depth more", "arrived ends")
+        onward, moving = broadcast_if_small(onward, size["bytes"]), state.where("NOT arrived")
         for _ in range(3):
             moving = moving.join(onward, "root").selectExpr(
                 "node", "parent", "next AS root", "depth + more AS depth", "ends AS arrived"

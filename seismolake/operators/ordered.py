@@ -18,7 +18,8 @@ def slice_in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Range borders come from a sample, so the cut is stored: every later use sees the same one.
     """
-    ranged = frame.repartitionByRange(*keys, *order)
+    # In order, a slice's total is rounded just as its running sum is, so no border shows a dip.
+    ranged = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     ranged = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     # A group that was cut is the first of some slice, so there is at most one per slice.
     group = F.struct(*keys)
@@ -27,41 +28,41 @@ def slice_in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return marked.withColumn("slice", F.expr("nvl2(cut, slice, NULL)")).drop("cut")
 
 
-def with_preceding(
+def with_running(
     sliced: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
+    earlier_maxima: Mapping[str, Column] | None = None,
     descending: bool = False,
 ) -> DataFrame:
-    """Add aggregates over the rows that come strictly before each row in its group.
+    """Add running aggregates to rows that ``slice_in_order`` cut by the same keys and order.
 
-    ``sliced`` derives from ``slice_in_order`` with the same keys and order. ``sums`` and
-    ``maxima`` map new column names to values; a group's first row gets 0 and null.
+    Both mappings go from a new column's name to a value. ``totals`` sum it up to and including
+    each row; ``earlier_maxima`` leave the row itself out, and so are null in a group's first.
     """
-    sums, maxima = sums or {}, maxima or {}
-    combiners = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    aggregates = {name: combiners[name](value) for name, value in {**sums, **maxima}.items()}
-
-    def before(partition: Sequence[str], ordering: Sequence[str]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, ordering))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+    totals, maxima = totals or {}, earlier_maxima or {}
+    direction, start = F.desc if descending else F.asc, Window.unboundedPreceding
+    rows = Window.partitionBy(*keys, "slice").orderBy(*map(direction, order))
+    local = {n: F.sum(value).over(rows.rowsBetween(start, 0)) for n, value in totals.items()}
+    local |= {n: F.max(value).over(rows.rowsBetween(start, -1)) for n, value in maxima.items()}
 
+    combiners = dict.fromkeys(totals, F.sum) | dict.fromkeys(maxima, F.max)
+    earlier = Window.partitionBy(*keys).orderBy(direction("slice")).rowsBetween(start, -1)
+    carried = F.struct(*(combine(n).over(earlier).alias(n) for n, combine in combiners.items()))
     # Inside a struct, a null key joins with itself.
     piece = F.struct(*keys, "slice")
-    earlier_slices, earlier_rows = before(keys, ["slice"]), before([*keys, "slice"], order)
-    carried = (combine(name).over(earlier_slices).alias(name) for name, combine in combiners.items())
     carry = (
         sliced.where("slice IS NOT NULL")
         .groupBy(*keys, "slice")
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select(piece.alias("piece"), F.struct(*carried).alias("carried"))
+        .agg(*(combiners[name](value).alias(name) for name, value in {**totals, **maxima}.items()))
+        .select(piece.alias("piece"), carried.alias("carried"))
     )
-    merged = {name: F.expr(f"nvl({name}, 0) + nvl(carried.{name}, 0)") for name in sums}
+
+    merged = {name: F.expr(f"nvl({name}, 0) + nvl(carried.{name}, 0)") for name in totals}
     merged |= {name: F.expr(f"greatest({name}, carried.{name})") for name in maxima}
     return (
-        sliced.withColumns({name: total.over(earlier_rows) for name, total in aggregates.items()})
+        sliced.withColumns(local)
         .join(F.broadcast(carry), piece == F.col("piece"), "left")  # two rows per slice at most
         .withColumns(merged)
         .drop("piece", "carried")

@@ -19,7 +19,7 @@ from seismolake.functions.geo import great_circle_km, planar_degrees
 from seismolake.functions.vectors import unit_vectors
 from seismolake.operators.place_grid import LIST_LIMIT, Cells, Rule, build_grid
 from seismolake.operators.sizing import broadcast_if_small, total_bytes
-from seismolake.storage import materialize
+from seismolake.storage import materialize_measured
 
 # Cutting stops at about 400 m, however many places are left.
 _SMALLEST_DEGREES = 4.0**-4
@@ -58,19 +58,18 @@ class PlaceIndex:
 
     @classmethod
     def over(
-        cls,
-        cells: DataFrame,
-        places: DataFrame,
-        metric: Metric = PLANAR,
-        k: int = 1,
-        place_bytes: int | None = None,
+        cls, cells: DataFrame, places: DataFrame, metric: Metric = PLANAR, k: int = 1
     ) -> "PlaceIndex":
-        """Use stored cells that were built from these places with this metric and ``k``."""
-        sizes, cell_bytes = cells.selectExpr(
-            "sort_array(collect_set(size))", "sum(104 + 24 * size(place_ids))"
-        ).first()
-        cells, places = broadcast_if_small(cells, cell_bytes), broadcast_if_small(places, place_bytes)
-        return cls(cells, places, sizes, metric, k)
+        """Store and measure cells that were built from these places with this metric and ``k``."""
+        cells, measured = materialize_measured(
+            cells,
+            # Sizes are powers of two, so one number has a bit for each that occurs.
+            sizes=F.expr(f"bit_or(int(size / {_SMALLEST_DEGREES}D))"),
+            bytes=F.expr("sum(104 + 24 * size(place_ids))"),
+        )
+        bits = range(measured["sizes"].bit_length())
+        sizes = [_SMALLEST_DEGREES * 2**bit for bit in bits if measured["sizes"] >> bit & 1]
+        return cls(broadcast_if_small(cells, measured["bytes"]), places, sizes, metric, k)
 
 
 def build_place_index(
@@ -91,7 +90,7 @@ def build_place_index(
         raise ValueError("only_for and tolerance_degrees apply to the single nearest place")
     place_count, place_bytes = places.agg(F.count("*"), total_bytes(places)).first()
     pruner = partial(_contenders, metric.embed, k, only_for, tolerance_degrees)
-    rule = Rule(pruner, _SMALLEST_DEGREES, short_list=12 + 4 * k)
+    rule = Rule(pruner, _SMALLEST_DEGREES, short_list=20 + 4 * k)
     listed = places.select(*dict.fromkeys(["place_id", "plat", "plon", only_for or "place_id"]))
     cells = build_grid(listed, place_count, rule, list_limit).selectExpr(
         "south",
@@ -101,7 +100,7 @@ def build_place_index(
         "places.plat AS plats",
         "places.plon AS plons",
     )
-    return PlaceIndex.over(materialize(cells), places, metric, k, place_bytes)
+    return PlaceIndex.over(cells, broadcast_if_small(places, place_bytes), metric, k)
 
 
 def build_country_index(gazetteer: DataFrame) -> PlaceIndex:

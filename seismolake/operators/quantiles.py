@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.operators.ordered import slice_in_order, with_preceding
+from seismolake.operators.ordered import slice_in_order, with_running
 
 # A sketch of this accuracy is off by at most n / 10000 positions.
 SKETCH_ACCURACY = 10_000
@@ -21,16 +21,16 @@ def ranked_histogram(frame: DataFrame, keys: Sequence[str], column: str) -> Data
     """Count each group's values, for ``exact_quantile``. No group is sorted in one task.
 
     There is one row per group and value, null included, with its ``copies``, the number of
-    non-null values ``below`` it, and the group's ``total`` of non-null values.
+    non-null values ``up_to_here``, and the group's ``total`` of non-null values.
     """
     histogram = frame.groupBy(*keys, column).agg(F.count("*").alias("copies"))
     histogram = slice_in_order(histogram, keys, [column]).withColumn("group", F.struct(*keys))
     present = F.when(F.col(column).isNotNull(), F.col("copies")).otherwise(0)
     totals = histogram.groupBy("group").agg(F.sum(present).alias("total"))
-    ranked = with_preceding(histogram, keys, [column], sums={"below": present})
+    ranked = with_running(histogram, keys, [column], {"up_to_here": present})
     return ranked.join(totals, "group").drop("group", "slice")
 
 
 def exact_quantile(column: str, percent: int) -> Column:
     """Return an aggregate that picks a quantile from the groups of a ``ranked_histogram``."""
-    return F.max(F.when(F.col("below") * 100 < F.col("total") * percent, F.col(column)))
+    return F.min(F.when(F.expr(f"100 * up_to_here >= {percent} * total"), F.col(column)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from seismolake.storage import materialize
+from seismolake.storage import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.seismolake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -46,7 +46,8 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     Storing it lets it be measured. It also hides the aggregation, behind which adaptive execution
     would not split a hot key.
     """
-    return broadcast_if_small(materialize(summary))
+    stored, size = materialize_measured(summary, bytes=total_bytes(summary))
+    return broadcast_if_small(stored, size["bytes"])
 
 
 def parallelism(frame: DataFrame) -> int:

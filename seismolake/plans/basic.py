@@ -13,7 +13,6 @@ from seismolake.operators.payloads import explode_features, with_feature
 from seismolake.operators.rollups import daily_rollup
 from seismolake.plans.bronze import open_responses, write_payloads, write_rejected
 from seismolake.sinks.runs import Files, WrittenRuns, run_summary, write_runs
-from seismolake.sources.layers import read_runs
 from seismolake.storage import cached
 
 
@@ -28,7 +27,7 @@ class BasicRuns:
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Report per run the features in bronze and the rows in silver and gold."""
-        archived = read_runs(spark, self.payloads.layer, self.payloads.filled_runs)
+        archived = self.payloads.read(spark)
         features = archived.groupBy("run_date").agg(F.sum("feature_count").alias("features"))
         counts = run_summary(spark, silver_count=self.silver, gold_count=self.gold)
         return counts.join(features, "run_date", "left").selectExpr(

@@ -4,14 +4,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.json_text import feature_fields
 from seismolake.layout import CuratedLake, Layer, checked_runs, in_runs
 from seismolake.operators.payloads import explode_features, is_usable, parse_payloads
 from seismolake.sinks.runs import WrittenRuns, for_each_run, run_summary, write_runs
-from seismolake.sources.layers import read_runs
 from seismolake.storage import cached
 
 
@@ -73,31 +72,21 @@ def copy_to_dated_paths(spark: SparkSession, features: WrittenRuns, pattern: str
 
 def landing_report(spark: SparkSession, landing: Landing) -> DataFrame:
     """Describe each landed run from its files: payloads, bytes, features, ids and rejections."""
-    sizes = (
-        read_runs(spark, landing.payloads.layer, landing.payloads.filled_runs)
-        .groupBy("run_date")
-        .agg(F.sum(F.octet_length("body")).alias("bytes"))
-    )
-    ids = (
-        read_runs(spark, landing.features.layer, landing.features.filled_runs)
-        .groupBy("run_date")
-        .agg(F.count_distinct(feature_fields(F.col("line_text"))["id"]).alias("ids"))
+
+    def per_run(written: WrittenRuns) -> GroupedData:
+        return written.read(spark).groupBy("run_date")
+
+    payloads = per_run(landing.payloads).agg(
+        F.count("*").alias("payload_count"), F.sum(F.octet_length("body")).alias("payload_bytes")
     )
-    counts = run_summary(
-        spark,
-        payload_count=landing.payloads,
-        feature_count=landing.features,
-        rejected_count=landing.rejected,
+    features = per_run(landing.features).agg(
+        F.count("*").alias("feature_count"),
+        F.count_distinct(feature_fields(F.col("line_text"))["id"]).alias("distinct_ids"),
     )
     return (
-        counts.join(sizes, "run_date", "left")
-        .join(ids, "run_date", "left")
-        .selectExpr(
-            "run_date",
-            "payload_count",
-            "nvl(bytes, 0) AS payload_bytes",
-            "feature_count",
-            "nvl(ids, 0) AS distinct_ids",
-            "rejected_count",
-        )
+        run_summary(spark, rejected_count=landing.rejected)
+        .join(payloads, "run_date", "left")
+        .join(features, "run_date", "left")
+        .select(*payloads.columns, "feature_count", "distinct_ids", "rejected_count")
+        .fillna(0)
     )

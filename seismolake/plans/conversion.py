@@ -11,7 +11,6 @@ from seismolake.layout import Layer, checked_runs, in_runs
 from seismolake.operators.flatten import flatten
 from seismolake.operators.payloads import with_feature, with_shape
 from seismolake.sinks.runs import WrittenRuns, write_runs
-from seismolake.sources.layers import read_runs
 from seismolake.storage import cached
 
 # The original line rides along in a column of its own, which typed readers never have to load.
@@ -32,10 +31,7 @@ class Conversion:
 
     def line_report(self, spark: SparkSession) -> DataFrame:
         """Read both outputs back as one row per line, with its outcome and typed values."""
-        stored, quarantined = (
-            read_runs(spark, output.layer, output.filled_runs)
-            for output in (self.stored, self.quarantined)
-        )
+        stored, quarantined = self.stored.read(spark), self.quarantined.read(spark)
         typed = flatten(stored.withColumn("coordinate_count", F.array_size("geometry.coordinates")))
         return typed.selectExpr(
             "line_id",

@@ -57,7 +57,7 @@ def build_gold_events(
     """Replace the same runs' gold events. With a broadcast index this needs no shuffle."""
     if countries is None:
         raise ValueError("the gold stage needs a country index of the gazetteer")
-    events = enrich(read_runs(spark, silver.layer, silver.filled_runs), countries)
+    events = enrich(silver.read(spark), countries)
     return write_runs(events, lake.gold, silver.run_dates, Files.AS_THEY_ARE, ["event_date"])
 
 
@@ -66,7 +66,7 @@ def build_gold(
 ) -> GoldRuns:
     """Replace the same runs' gold events, and their KPIs as one CSV file per run."""
     events = build_gold_events(spark, silver, countries, lake)
-    kpis = kpi_rollup(read_runs(spark, events.layer, events.filled_runs), ["run_date"])
+    kpis = kpi_rollup(events.read(spark), ["run_date"])
     return GoldRuns(events, write_runs(kpis, lake.kpis, events.run_dates, Files.SINGLE, KPI_KEYS))
 
 

@@ -12,6 +12,7 @@ from seismolake.functions.geo import planar_degrees
 from seismolake.layout import Layer
 from seismolake.operators.place_grid import LIST_LIMIT, Cells, Rule, build_grid
 from seismolake.operators.place_index import PlaceIndex, build_place_index
+from seismolake.operators.sizing import broadcast_if_small
 from seismolake.sinks.files import replace_layer
 from seismolake.sources.layers import read_layer
 
@@ -84,4 +85,5 @@ def save_geocoder(gazetteer: DataFrame, path: str, tolerance_degrees: float = 0.
 
 def load_geocoder(spark: SparkSession, path: str) -> PlaceIndex:
     """Open an index that ``save_geocoder`` wrote."""
-    return PlaceIndex.over(*(read_layer(spark, layer) for layer in _geocoder_layers(path)))
+    cells, places = (read_layer(spark, layer) for layer in _geocoder_layers(path))
+    return PlaceIndex.over(cells, broadcast_if_small(places))

@@ -13,7 +13,6 @@ from seismolake.layout import Layer, checked_runs, in_runs
 from seismolake.operators.flatten import flatten
 from seismolake.operators.revisions import run_events
 from seismolake.sinks.runs import WrittenRuns, write_runs
-from seismolake.sources.layers import read_runs
 from seismolake.storage import materialize
 
 _SCHEMA = f"{schemas.RECORDS}, reason string, rejected_rows bigint"
@@ -28,7 +27,7 @@ def quarantine_records(records: DataFrame, path: str, run_dates: Iterable[date])
     records = records.where(in_runs(runs))
     kept = materialize(run_events(flatten(records)).select("run_date", "record_id"))
     written = write_runs(_rejections(records, kept), Layer(path, _SCHEMA), runs, keep_empty=False)
-    rejected = read_runs(records.sparkSession, written.layer, written.filled_runs)
+    rejected = written.read(records.sparkSession)
     check_balance(records, kept, rejected)
     return written
 

@@ -84,7 +84,7 @@ class ResumableJob:
 
         def work() -> Sequence[WrittenRuns]:
             bronze = self.bronze()
-            features = read_runs(self._spark, bronze.layer, bronze.filled_runs)
+            features = bronze.read(self._spark)
             return [build_silver(features, self._lake, self._runs)]
 
         return self._once("silver", [self._lake.silver], work)[0]

@@ -1,7 +1,5 @@
 """Serving the curated gold layer to SQL users."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import SparkSession
 
 from seismolake.layout import CuratedLake
@@ -20,14 +18,14 @@ GROUP BY run_date, country_code
 """
 
 
-@dataclass(frozen=True)
 class GoldTables:
-    """The SQL names of the gold events, their KPIs, and a view that sets the two side by side."""
+    """SQL tables over the gold events and their KPIs, and a view that sets the two side by side."""
 
-    spark: SparkSession
-    events: str = "gold_events"
-    kpis: str = "gold_kpis"
-    view: str = "gold_agreement"
+    def __init__(self, spark: SparkSession, prefix: str = "gold"):
+        self.spark = spark
+        self.events = f"{prefix}_events"
+        self.kpis = f"{prefix}_kpis"
+        self.view = f"{prefix}_agreement"
 
     def register(self, lake: CuratedLake) -> None:
         """Point the tables at a lake's folders and define the view."""

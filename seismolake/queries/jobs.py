@@ -1,5 +1,6 @@
 """The batch jobs, run on the input tables. Each returns its stored output."""
 
+import uuid
 from datetime import date
 from itertools import groupby
 
@@ -124,7 +125,7 @@ def gold_external_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Register gold as SQL tables, add the latest run afterwards, and query the view over both."""
     records, countries = inputs.records(spark, tables), inputs.countries(spark, tables)
     lake, runs = CuratedLake(scratch_folder(spark, "curated")), runs_of(records)
-    served = GoldTables(spark)
+    served = GoldTables(spark, f"gold_{uuid.uuid4().hex[:12]}")
     curated.build_gold(spark, curated.build_silver(records, lake, runs[:-1]), countries, lake)
     served.register(lake)
     curated.build_gold(spark, curated.build_silver(records, lake, runs[-1:]), countries, lake)

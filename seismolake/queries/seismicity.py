@@ -10,7 +10,6 @@ from seismolake.functions.times import midnight_ms
 from seismolake.models import events as event_models
 from seismolake.models import suspects, triggering, zones
 from seismolake.models.forecast import forecast_daily_counts
-from seismolake.models.linear import save_model
 from seismolake.operators.filters import DateWindow
 from seismolake.queries import inputs
 from seismolake.sources.layers import read_layer
@@ -78,7 +77,7 @@ def blast_classifier(spark: SparkSession, tables: str, split: date = _HOLD_OUT_F
     """The probability that each held-out event was a blast."""
     events = inputs.events(spark, tables)
     model = event_models.fit_blast_model(events.where(_is_before(split)))
-    save_model(model, scratch_folder(spark, "blast-model"))
+    model.save(scratch_folder(spark, "blast-model"))
     return event_models.blast_probabilities(model, events.where(~_is_before(split)))
 
 
@@ -86,7 +85,7 @@ def sig_imputation(spark: SparkSession, tables: str, split: date = _HOLD_OUT_FRO
     """An estimated score and class for the held-out events and those without a score."""
     events, is_example = inputs.events(spark, tables), _is_before(split) & F.isnotnull("sig")
     model = event_models.fit_sig_model(events.where(is_example))
-    save_model(model, scratch_folder(spark, "sig-model"))
+    model.save(scratch_folder(spark, "sig-model"))
     return event_models.predicted_sigs(model, events.where(~is_example))
 
 
@@ -94,7 +93,7 @@ def final_magnitude_model(spark: SparkSession, tables: str, split: date = _HOLD_
     """The reviewed magnitude of each held-out event, as predicted from its first report."""
     examples = materialize(event_models.reviewed_first_reports(inputs.reports(spark, tables)))
     model = event_models.fit_magnitude_model(examples.where(_is_before(split)))
-    save_model(model, scratch_folder(spark, "magnitude-model"))
+    model.save(scratch_folder(spark, "magnitude-model"))
     return event_models.with_predicted_mag(model, examples.where(~_is_before(split))).selectExpr(
         "event_id", "mag AS first_mag", "final_mag", "predicted_mag"
     )
@@ -105,7 +104,7 @@ def felt_report_model(spark: SparkSession, tables: str, split: date = _HOLD_OUT_
     events, gazetteer = inputs.events(spark, tables), inputs.gazetteer(spark, tables)
     examples = materialize(event_models.with_surroundings(events, gazetteer))
     model = event_models.fit_felt_model(examples.where(_is_before(split)))
-    save_model(model, scratch_folder(spark, "felt-model"))
+    model.save(scratch_folder(spark, "felt-model"))
     return event_models.felt_probabilities(model, examples.where(~_is_before(split)))
 
 

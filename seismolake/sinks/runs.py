@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seismolake import schemas, storage
 from seismolake.layout import Layer, checked_runs, in_runs
 from seismolake.session import overriding
-from seismolake.sources.layers import empty_frame, stored_runs
+from seismolake.sources.layers import empty_frame, read_runs
 
 _CONCURRENT_JOBS = 8
 _SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -47,6 +47,10 @@ class WrittenRuns:
         """Those of the runs that have rows."""
         return [run for run in self.run_dates if self.row_counts[run]]
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read these runs, and no others, back from storage."""
+        return read_runs(spark, self.layer, self.filled_runs)
+
     def report(self) -> list[dict]:
         """Describe each run in a form that can be logged or stored as JSON."""
         return [
@@ -54,6 +58,15 @@ class WrittenRuns:
             for run, count in sorted(self.row_counts.items())
         ]
 
+    @classmethod
+    def from_storage(
+        cls, spark: SparkSession, layer: Layer, run_dates: Iterable[date]
+    ) -> "WrittenRuns":
+        """Take up runs that an earlier job wrote. A run that it did not write is an error."""
+        runs = checked_runs(run_dates)
+        counts = read_runs(spark, layer, runs).groupBy("run_date").count().collect()
+        return cls(layer, dict.fromkeys(runs, 0) | dict(counts))
+
     @classmethod
     def from_report(cls, layer: Layer, report: Iterable[dict]) -> "WrittenRuns":
         """Restore what ``report`` described."""

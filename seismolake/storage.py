@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -106,6 +106,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize a frame and compute aggregates of it on the way. Without rows they are 0."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    stored = materialize(frame.observe(observation, *named))
+    return stored, {name: observation.get.get(name) or 0 for name in measures}
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame while several outputs are written from it. Lost blocks are recomputed."""

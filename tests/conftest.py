@@ -17,7 +17,6 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time and an odd offset shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -4,7 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 
 from seismolake import schemas
 from seismolake.functions.times import DAY_MS
@@ -17,7 +17,7 @@ from seismolake.plans.conversion import convert_lines
 from seismolake.plans.quarantine import check_balance, quarantine_records
 from seismolake.plans.serving import GoldTables
 from seismolake.queries import jobs, steps
-from seismolake.sinks.runs import write_runs
+from seismolake.sinks.runs import WrittenRuns, write_runs
 from seismolake.sources.external import register_layer
 from seismolake.sources.layers import read_features, read_layer
 from tests.builders import (
@@ -116,6 +116,16 @@ def test_stages_refuse_missing_arguments(spark, root, three_runs):
         curated.build_gold(spark, silver, None, CuratedLake(root))
 
 
+def test_gold_alone_takes_up_only_the_stored_runs_asked_for(spark, root, countries, three_runs):
+    lake = CuratedLake(root)
+    curated.build_silver(three_runs, lake, [DAY_1, DAY_3])
+    silver = WrittenRuns.from_storage(spark, lake.silver, [DAY_3])
+    curated.build_gold(spark, silver, countries, lake)
+    assert rows(read_layer(spark, lake.gold), "event_id", "country_code") == [("c", "WW")]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        WrittenRuns.from_storage(spark, lake.silver, [DAY_2])
+
+
 def test_a_replay_changes_only_its_range(spark, root, countries, three_runs):
     lake = CuratedLake(root)
     reprocess.ResumableJob(three_runs, countries, root, DAYS, "all").run()
@@ -203,14 +213,14 @@ def test_the_catalogue_ignores_batch_order_repeats_and_a_stopped_merge(spark, ro
 
 
 def test_registering_again_and_dropping_leave_the_files(spark, root, countries, three_runs):
-    lake, served = CuratedLake(root), GoldTables(spark, "some_events", "some_kpis", "some_view")
+    lake, served = CuratedLake(root), GoldTables(spark, "some")
     curated.build_gold(spark, curated.build_silver(three_runs, lake, DAYS), countries, lake)
     files = data_files(root)
     for _ in range(2):
         served.register(lake)
-        assert rows(spark.table("some_view"), "event_rows", "kpi_events") == [(1, 1)] * 3
+        assert rows(spark.table("some_agreement"), "event_rows", "kpi_events") == [(1, 1)] * 3
     with pytest.raises(ValueError, match="not an external table"):
-        register_layer(spark, "some_view", lake.gold)
+        register_layer(spark, "some_agreement", lake.gold)
     spark.sql("DROP TABLE some_events")
     spark.sql("DROP TABLE some_kpis")
     assert data_files(root) == files

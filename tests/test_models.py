@@ -11,7 +11,6 @@ from seismolake.functions.vectors import unit_vectors
 from seismolake.models import events as event_models
 from seismolake.models import suspects, triggering, zones
 from seismolake.models.forecast import forecast_daily_counts
-from seismolake.models.linear import save_model
 from seismolake.operators.filters import DateWindow
 from seismolake.queries import inputs, seismicity
 from seismolake.sources.layers import read_layer
@@ -66,7 +65,7 @@ def test_predicted_magnitudes_beat_the_first_report(spark, supplied_tables):
 def test_a_saved_model_scores_odd_events_without_looking_at_their_label(spark, awkward_tables, root):
     events = inputs.events(spark, awkward_tables)
     model = event_models.fit_blast_model(events)
-    save_model(model, root)
+    model.save(root)
     relabelled = events.withColumn("event_type", F.lit("explosion"))
     first, second = (
         rows(event_models.blast_probabilities(*pair), "event_id", "blast_probability")

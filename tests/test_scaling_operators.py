@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seismolake.operators.graph import connected_components, follow_to_roots
-from seismolake.operators.ordered import slice_in_order, with_preceding
+from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.radius import within_km
 from seismolake.operators.rollups import magnitude_quantile
 from seismolake.operators.spacetime import as_probes, blocks, reduce_matches
@@ -39,10 +39,10 @@ def test_sliced_running_aggregates_equal_a_plain_window(spark, descending):
     assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 600
 
     value = F.col("value")
-    found = with_preceding(sliced, ["key"], ["id"], {"total": value}, {"most": value}, descending)
+    found = with_running(sliced, ["key"], ["id"], {"total": value}, {"most": value}, descending)
     order = Window.partitionBy("key").orderBy(F.desc("id") if descending else "id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    expected = table.select("id", F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before))
+    expected = table.select("id", F.zeroifnull(F.sum(value).over(order)), F.max(value).over(before))
     assert rows(found, "id", "total", "most") == rows(expected)
 
 
