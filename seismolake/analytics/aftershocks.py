@@ -23,7 +23,7 @@ def _located(events: DataFrame) -> DataFrame:
 
 
 def neighbour_counts(events: DataFrame, floor: float = 5.5, radius_km: float = 100) -> DataFrame:
-    """Count the events near each strong one in the week before, the day after and the week after."""
+    """Count the events near each strong one in the week before and the day and week after."""
     events = _located(events)
     periods = min_magnitude(events, floor).selectExpr(
         "*",
@@ -70,7 +70,8 @@ def decay_exponents(
     The likelihood depends on the followers only through their number and their mean log delay.
     """
     events, time = _located(events), F.col("time_ms")
-    probes = as_probes(min_magnitude(events, floor), radius_km, time + 1, time + DECAY_DAYS * DAY_MS)
+    strong = min_magnitude(events, floor)
+    probes = as_probes(strong, radius_km, time + 1, time + DECAY_DAYS * DAY_MS)
     schema = "event_id string, followers bigint, log_delays double"
     return (
         reduce_matches(probes, events, _sum_log_delays, schema)

@@ -16,7 +16,8 @@ _BLOCK_DAYS = 32
 def _by_block(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each span of day numbers, end excluded, for every ``block`` that it touches."""
     first, last = f"floor({start} / {_BLOCK_DAYS})", f"floor(({end} - 1) / {_BLOCK_DAYS})"
-    return spans.where(f"{start} < {end}").selectExpr("*", f"explode(sequence({first}, {last})) block")
+    blocks = f"explode(sequence({first}, {last})) AS block"
+    return spans.where(f"{start} < {end}").selectExpr("*", blocks)
 
 
 def coverage_gaps(responses: DataFrame) -> DataFrame:
@@ -101,8 +102,9 @@ def window_counts(requests: DataFrame, events: DataFrame) -> DataFrame:
         .join(F.broadcast(event_days), "block")  # bounded by the calendar
         .where("first_day <= day AND day < end_day")
     )
+    answers = _events_from_floor(asked.select("day", "mag").distinct(), histogram)
     counts = (
-        asked.join(_events_from_floor(asked.select("day", "mag").distinct(), histogram), ["day", "mag"])
+        asked.join(answers, ["day", "mag"])
         .groupBy("selection")
         .agg(F.expr("sum(events_from_floor) AS events"))
     )

@@ -94,7 +94,8 @@ def strongest_events(enriched_events: DataFrame, k: int = 5) -> DataFrame:
     time, keys = F.col("time_ms"), ["country_code", "event_month"]
     measured = enriched_events.where("mag IS NOT NULL").withColumn("event_month", event_month(time))
     ranked = top_per_group(measured, keys, [F.desc("mag"), time, "event_id"], k)
-    return ranked.select(*keys, "rank", "event_id", millis_to_ts(time).alias("event_ts"), "mag", "title")
+    event_ts = millis_to_ts(time).alias("event_ts")
+    return ranked.select(*keys, "rank", "event_id", event_ts, "mag", "title")
 
 
 def map_cells(events: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def map_cells(events: DataFrame) -> DataFrame:
     scales = F.lit([size / finest for size in ZOOM_DEGREES])
     return (
         cells.select("*", F.posexplode(scales).alias("zoom", "scale"))
-        .groupBy("zoom", F.expr("int(floor(y / scale)) cell_y"), F.expr("int(floor(x / scale)) cell_x"))
+        .selectExpr("*", "int(floor(y / scale)) AS cell_y", "int(floor(x / scale)) AS cell_x")
+        .groupBy("zoom", "cell_y", "cell_x")
         .agg(
             *(F.sum(name).alias(name) for name in ("event_count", "high_count")),
             *(F.max(name).alias(name) for name in ("max_mag", "max_depth_km")),

@@ -1,4 +1,9 @@
-"""Where epicentres crowd: clusters of any shape, and a smoothed map."""
+"""Clusters of densely packed epicentres, of any shape: exact DBSCAN in near-linear work.
+
+The globe is cut into patches so small that all events in one are neighbours (Gunawan, 2013). So
+every event of a well-filled patch is core without a comparison, the core events of a patch share
+a cluster, and clusters are the components of a graph of patches, which the Earth's area bounds.
+"""
 
 import math
 
@@ -7,117 +12,128 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.geo import chord, epicentre, great_circle_km, unit_vector
 from seismolake.operators.graph import connected_components
-from seismolake.operators.radius import enclose, west_of_antimeridian, within_km
+from seismolake.operators.radius import enclose, with_patch, within_km
 from seismolake.operators.ranking import top_per_group
-from seismolake.operators.sizing import as_lookup, spread
+from seismolake.operators.sizing import as_lookup
 from seismolake.operators.tiles import Tiling
 from seismolake.storage import materialize
 
-# Two groups of spots are first compared through this many of each.
-_WITNESSES = 12
+# Two boxes of events are compared through this many events of each.
+_WITNESSES = 10
 
 
 def density_clusters(events: DataFrame, radius_km: float = 10, min_events: int = 10) -> DataFrame:
-    """Give each event its DBSCAN ``role`` and ``cluster_id``, exactly, in near-linear work.
+    """Give each event its ``role``, core, border or noise, and its ``cluster_id``.
 
-    Tiles are so small that all events in one are neighbours (Gunawan, 2013). So every event of a
-    tile with ``min_events`` is core without a comparison, a tile's core events share a cluster,
-    and clusters are components of a graph of tiles, whose size the Earth's area bounds.
+    A cluster is named after its least core id, and a border event joins the least that it touches.
     """
     tiling = Tiling(radius_km / math.sqrt(2) * (1 - 1e-9))
-    events = materialize(
-        events.select("event_id", "latitude", west_of_antimeridian(), tiling.tile().alias("patch"))
-    )
-    spots = materialize(
-        events.groupBy("patch", "latitude", "longitude").agg(
-            F.min("event_id").alias("least_id"), F.count("*").alias("copies")
-        )
-    )
-    spot = ["latitude", "longitude"]
-    loose = materialize(_loose_neighbours(spots, radius_km, min_events))
-    core = materialize(spots.join(loose, spot, "left_anti"))
-    clusters = _cluster_of_patch(core, _linked_patches(core, radius_km))
+    events = materialize(with_patch(events.select("event_id", "latitude", "longitude"), tiling))
+    neighbours = materialize(_neighbours_of_loose_events(events, radius_km, min_events))
+    loose = as_lookup(neighbours.where("event_id = loose_id").select("event_id"))
+    clusters = _cluster_of_patch(events.join(loose, "event_id", "left_anti"), radius_km)
     fringe = (
-        loose.join(core.select("patch", *spot).toDF("patch", "plat", "plon"), ["plat", "plon"], "left")
-        .join(clusters, "patch", "left")
-        .groupBy(*spot)
-        .agg(F.min("cluster_id").alias("joins"), F.lit(True).alias("is_loose"))
+        neighbours.join(loose, "event_id", "left_anti")
+        .join(clusters, "patch")
+        .groupBy(F.col("loose_id").alias("event_id"))
+        .agg(F.min("cluster_id").alias("touches"))
     )
     return (
         events.join(clusters, "patch", "left")
-        .join(as_lookup(fringe), spot, "left")
+        .join(loose.selectExpr("event_id", "true AS is_loose"), "event_id", "left")
+        .join(as_lookup(fringe), "event_id", "left")
         .selectExpr(
             "event_id",
-            "if(is_loose, nvl2(joins, 'border', 'noise'), 'core') AS role",
-            "if(is_loose, joins, cluster_id) AS cluster_id",
+            "if(is_loose, nvl2(touches, 'border', 'noise'), 'core') AS role",
+            "if(is_loose, touches, cluster_id) AS cluster_id",
         )
     )
 
 
-def _short_groups(spots: DataFrame, keys: list[str], min_events: int) -> DataFrame:
-    """Keep the groups with fewer than ``min_events`` copies; so many rows suffice to tell."""
-    leading = top_per_group(spots, keys, ["copies"], min_events)
-    total = F.sum("copies").over(Window.partitionBy(*keys))
-    return leading.withColumn("total", total).where(F.col("total") < min_events)
+def _small_groups(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """Keep the groups with fewer than ``limit`` rows, looking at no more than that of each."""
+    leading = top_per_group(rows, [key], ["latitude"], limit)
+    counted = leading.withColumn("rows", F.count("*").over(Window.partitionBy(key)))
+    return counted.where(F.col("rows") < limit)
 
 
-def _loose_neighbours(spots: DataFrame, radius_km: float, min_events: int) -> DataFrame:
-    """List the spots that are not core, once for each neighbouring spot at ``plat`` and ``plon``.
+def _neighbours_of_loose_events(events: DataFrame, radius_km: float, min_events: int) -> DataFrame:
+    """Pair the ``loose_id`` of each event that is not core with its neighbours, itself included.
 
-    Only spots of thin tiles are searched for, so any spot is met a bounded number of times.
+    Only events of thin patches can be loose, so any event meets a bounded number of them.
     """
-    thin = _short_groups(spots, ["patch"], min_events).select("latitude", "longitude")
-    others = spots.selectExpr("latitude AS plat", "longitude AS plon", "copies")
-    loose = _short_groups(within_km(thin, others, radius_km), thin.columns, min_events)
-    return loose.select(*thin.columns, "plat", "plon")
+    thin = _small_groups(events, "patch", min_events).selectExpr(
+        "event_id AS loose_id", "latitude AS plat", "longitude AS plon"
+    )
+    neighbours = within_km(events, materialize(thin), radius_km)
+    return _small_groups(neighbours, "loose_id", min_events).select("loose_id", "event_id", "patch")
+
+
+def _cluster_of_patch(core: DataFrame, radius_km: float) -> DataFrame:
+    """Return the ``cluster_id`` of every patch with core events, ready to be joined to events."""
+    members = core.selectExpr("*", "'' AS parent", "string(patch) AS box")
+    patches = _boxes(members)
+    labelled = patches.join(_components(members, patches, radius_km), "patch", "left")
+    cluster_id = F.min("least_id").over(Window.partitionBy(F.coalesce("component", "patch")))
+    return as_lookup(labelled.select("patch", cluster_id.alias("cluster_id")))
 
 
 def _boxes(members: DataFrame) -> DataFrame:
-    """Summarise the spots of each ``box`` by a circle and a few ``witnesses``."""
-    circles = enclose(members.groupBy("patch", "parent", "box"), F.count("*").alias("spots"))
+    """Summarise the events of each ``box`` by a circle and a few ``witnesses``."""
+    circles = enclose(
+        members.groupBy("patch", "parent", "box"),
+        F.count("*").alias("events"),
+        F.min("event_id").alias("least_id"),
+    )
     witnesses = (
-        top_per_group(members, ["box"], [F.xxhash64("latitude", "longitude")], _WITNESSES)
+        top_per_group(members, ["box"], [F.xxhash64("event_id")], _WITNESSES)
         .groupBy("box")
         .agg(F.collect_list(unit_vector(*epicentre())).alias("witnesses"))
     )
-    return materialize(circles.join(witnesses, "box"))
+    has_more = F.expr(f"events > {_WITNESSES} AND radius_km > 0")
+    return materialize(circles.withColumn("has_more", has_more).join(witnesses, "box"))
 
 
-def _linked_patches(core: DataFrame, radius_km: float) -> DataFrame:
-    """Find the pairs of tiles ``a`` and ``b`` that hold a pair of neighbouring core spots.
+def _components(members: DataFrame, boxes: DataFrame, radius_km: float) -> DataFrame:
+    """Label the patches that neighbouring core events link with their ``component``.
 
-    Most pairs are settled by their witnesses or by the gap between their circles. The boxes of
-    the others are cut in sixteen and tried again, which homes in on the closest spots.
+    Most pairs of patches are settled by their witnesses, by the gap between their circles or by
+    being connected anyway. The boxes of the rest are cut in sixteen and tried again, which homes
+    in on their closest events.
     """
-    members = core.selectExpr("patch", "'' AS parent", "string(patch) AS box", "latitude", "longitude")
-    boxes = _boxes(members)
-    # A tile's circle has at most half the radius, so linked centres are within twice the radius.
+    # A patch's circle has at most half the radius, so linked centres are within twice the radius.
     pairs = within_km(
         boxes.selectExpr("box AS box_a", "latitude", "longitude"),
         boxes.selectExpr("box AS box_b", "latitude AS plat", "longitude AS plon"),
         2.001 * radius_km,
     ).where("box_a < box_b")
-    verdicts = _judge(pairs, boxes, "box", radius_km)
-    links = verdicts.where("linked")
+    compared = _compare(pairs, boxes, "box", radius_km)
+    links = compared.where("linked")
     while True:
-        pairs = materialize(verdicts.where("NOT linked").join(links, ["a", "b"], "left_anti"))
+        labels = as_lookup(connected_components(links))
+        pairs = materialize(
+            compared.where("has_more AND NOT linked")
+            .join(labels.toDF("a", "component_a"), "a", "left")
+            .join(labels.toDF("b", "component_b"), "b", "left")
+            .where("nvl(component_a, a) != nvl(component_b, b)")
+        )
         if pairs.isEmpty():
-            return links.select("a", "b")
+            return labels.withColumnRenamed("node", "patch")
         in_doubt = pairs.selectExpr("explode(array(box_a, box_b)) AS box")
         members = _cut_boxes(members, boxes.join(in_doubt, "box", "left_semi"))
         boxes = _boxes(members)
-        verdicts = _judge(pairs, boxes, "parent", radius_km)
-        links = links.union(verdicts.where("linked"))
+        compared = _compare(pairs, boxes, "parent", radius_km)
+        links = links.union(compared.where("linked"))
 
 
-def _judge(pairs: DataFrame, boxes: DataFrame, key: str, radius_km: float) -> DataFrame:
-    """Pair the boxes whose ``key`` is paired, and keep those that are or may yet be ``linked``."""
+def _compare(pairs: DataFrame, boxes: DataFrame, key: str, radius_km: float) -> DataFrame:
+    """Pair the close boxes whose ``key`` is paired, and tell if their witnesses are ``linked``."""
     first = boxes.selectExpr(f"{key} AS box_a", "struct(*) AS a")
     second = boxes.selectExpr(f"{key} AS box_b", "struct(*) AS b")
     apart = great_circle_km(*map(F.col, ("a.latitude", "a.longitude", "b.latitude", "b.longitude")))
     squared = " + ".join(f"pow(p.{axis} - q.{axis}, 2)" for axis in "xyz")
-    linked = f"exists(a.witnesses, p -> exists(b.witnesses, q -> {squared} <= {chord(radius_km) ** 2}D))"
-    judged = (
+    are_neighbours = f"{squared} <= {chord(radius_km) ** 2}D"
+    return materialize(
         pairs.select("box_a", "box_b")
         .join(first, "box_a")
         .join(second, "box_b")
@@ -127,68 +143,16 @@ def _judge(pairs: DataFrame, boxes: DataFrame, key: str, radius_km: float) -> Da
             "b.patch AS b",
             "a.box AS box_a",
             "b.box AS box_b",
-            f"greatest(a.spots, b.spots) > {_WITNESSES} AS has_more",
-            f"{linked} AS linked",
+            "a.has_more OR b.has_more AS has_more",
+            f"exists(a.witnesses, p -> exists(b.witnesses, q -> {are_neighbours})) AS linked",
         )
     )
-    return materialize(judged).where("linked OR has_more")
 
 
 def _cut_boxes(members: DataFrame, boxes: DataFrame) -> DataFrame:
     """Keep the members of some boxes, and deal them into a four by four grid over each box."""
-    row = "nvl(width_bucket(latitude, south, north, 4), 0)"
-    column = "nvl(width_bucket(longitude, west, east, 4), 0)"
+    row = "least(width_bucket(latitude, south, north, 4), 4)"
+    column = "least(width_bucket(longitude, west, east, 4), 4)"
     bounds = as_lookup(boxes.select("box", "south", "north", "west", "east"))
-    return materialize(
-        members.join(bounds, "box").selectExpr(
-            "patch",
-            "box AS parent",
-            f"concat(box, '/', least({row}, 4), least({column}, 4)) AS box",
-            "latitude",
-            "longitude",
-        )
-    )
-
-
-def _cluster_of_patch(core: DataFrame, links: DataFrame) -> DataFrame:
-    """Name the cluster of each tile with core events after its least core id."""
-    components = connected_components(links).withColumnRenamed("node", "patch")
-    patches = (
-        core.groupBy("patch")
-        .agg(F.min("least_id").alias("least_id"))
-        .join(components, "patch", "left")
-    )
-    cluster = Window.partitionBy(F.coalesce("component", "patch"))
-    return as_lookup(patches.select("patch", F.min("least_id").over(cluster).alias("cluster_id")))
-
-
-def smoothed_counts(events: DataFrame, width_km: float = 50) -> DataFrame:
-    """Smooth epicentres with a bell curve, and read it at each half-degree cell that has events.
-
-    Events are replaced by the centroids of patches a tenth of the width across, which changes a
-    term by under 4 percent, and terms below a millionth are left out. The work after that first
-    aggregation is bounded by the Earth's area, not by the number of events.
-    """
-    patches = Tiling(width_km / 10)
-    centroids = materialize(
-        events.groupBy(
-            F.expr("int(floor(2 * latitude)) AS cell_y"),
-            F.expr("int(floor(2 * longitude)) AS cell_x"),
-            patches.tile().alias("patch"),
-        ).agg(
-            F.expr("count(*) AS events"),
-            F.expr("avg(latitude) AS latitude"),
-            F.expr("avg(longitude) AS longitude"),
-        )
-    )
-    cells = centroids.groupBy("cell_y", "cell_x").agg(
-        F.expr("sum(events) AS event_count"),
-        F.expr("least(90, cell_y / 2 + 0.25D) AS plat"),
-        F.expr("cell_x / 2 + 0.25D AS plon"),
-    )
-    reach_km = width_km * math.sqrt(2 * math.log(1e6)) + 2 * patches.side_km
-    return (
-        within_km(spread(centroids.select("events", "latitude", "longitude")), cells, reach_km)
-        .groupBy("cell_y", "cell_x", "event_count")
-        .agg(F.expr(f"sum(events * exp(-pow(distance_km / {width_km}D, 2) / 2)) AS smoothed_count"))
-    )
+    cut = {"parent": F.col("box"), "box": F.expr(f"concat(box, '/', {row}, {column})")}
+    return materialize(members.join(bounds, "box").withColumns(cut).select(*members.columns))

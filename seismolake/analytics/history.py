@@ -123,7 +123,10 @@ def restated_kpis(reports: DataFrame, countries: PlaceIndex) -> DataFrame:
         enrich(rows.select("is_current", "report.*"), countries)
         .withColumn("event_date", event_date(F.col("time_ms")))
         .groupBy(*KPI_KEYS)
-        .agg(F.expr("sum(1 - is_current) AS first_count"), F.expr("sum(is_current) AS current_count"))
+        .agg(
+            F.expr("sum(1 - is_current) AS first_count"),
+            F.expr("sum(is_current) AS current_count"),
+        )
         .selectExpr("*", "current_count - first_count AS count_change")
         .where("count_change != 0")
     )

@@ -19,19 +19,20 @@ _CLOSEST = (
 
 
 def alias_groups(reports: DataFrame) -> DataFrame:
-    """Group all ids that the feed links, through chains of any length, ignoring case and padding."""
-    names = "array_prepend(nvl(split(lower(ids), ','), array()), lower(event_id))"
-    cleaned = f"array_remove(transform({names}, name -> trim(nvl(name, ''))), '') AS names"
+    """Group all ids that the feed links through chains of any length, ignoring case and padding."""
+    names = "array_remove(split(trim(lower(concat_ws(',', event_id, ids))), ' *, *'), '') AS names"
     # A report's names are tied to its least one: a star connects them as well as all pairs would.
     links = materialize(
-        reports.selectExpr(cleaned)
+        reports.selectExpr(names)
         .selectExpr("array_min(names) AS b", "array_distinct(names) AS names")
         .selectExpr("explode_outer(names) AS a", "b")
         .where("a IS NOT NULL")
         .distinct()
     )
     linked = materialize(connected_components(links))
-    groups = linked.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    groups = linked.groupBy("component").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     return (
         links.selectExpr("a AS node")
         .distinct()
@@ -44,24 +45,23 @@ def network_duplicates(
     events: DataFrame, radius_km: float = 100, apart_ms: int = 16_000
 ) -> DataFrame:
     """Find events that another network reported close by in space and time, with the best match."""
-    events = materialize(
-        events.where("net IS NOT NULL").select("event_id", "net", "time_ms", "latitude", "longitude")
-    )
-    # Events that differ in nothing but the id are searched once.
-    alike = events.groupBy("net", "time_ms", "latitude", "longitude").agg(
-        F.min("event_id").alias("event_id"), F.count("*").alias("copies")
-    )
-    time = F.col("time_ms")
+    report, time = ["net", "time_ms", "latitude", "longitude"], F.col("time_ms")
+    events = materialize(events.where("net IS NOT NULL").select("event_id", *report))
     probes = as_probes(events, radius_km, time - apart_ms, time + apart_ms)
+    # Events that differ in nothing but the id are searched as one.
+    alike = materialize(
+        events.groupBy(*report).agg(
+            F.min("event_id").alias("event_id"), F.count("*").alias("copies")
+        )
+    )
     best = "min(struct(abs(time_diff_ms), match_id, time_diff_ms, match_lat, match_lon)) AS best"
     distance = great_circle_km(*epicentre(), F.col("best.match_lat"), F.col("best.match_lon"))
     return (
-        reduce_matches(probes, materialize(alike), _closest_of_other_networks, _CLOSEST, 10 * radius_km)
+        reduce_matches(probes, alike, _closest_of_other_networks, _CLOSEST, tile_km=10 * radius_km)
         .groupBy("event_id", "latitude", "longitude")
         .agg(F.expr("sum(matches) AS match_count"), F.expr(best))
-        .select(
-            "event_id", "match_count", "best.match_id", "best.time_diff_ms", distance.alias("distance_km")
-        )
+        .withColumn("distance_km", distance)
+        .select("event_id", "match_count", "best.match_id", "best.time_diff_ms", "distance_km")
     )
 
 

@@ -67,7 +67,8 @@ def scale_conversions(reports: DataFrame, min_events: int = 10) -> DataFrame:
         .withColumn("scale", F.lower(F.trim("mag_type")))
         .where("mag IS NOT NULL AND scale != ''")
     )
-    readings = materialize(latest_revision(scaled, ["event_id", "scale"]).select("event_id", "scale", "mag"))
+    latest = latest_revision(scaled, ["event_id", "scale"])
+    readings = materialize(latest.select("event_id", "scale", "mag"))
     # A scale with too few events can be in no fit. Without those, an id pairs only real scales,
     # however much junk was reported under it.
     in_use = readings.groupBy("scale").count().where(F.col("count") >= min_events)

@@ -8,7 +8,7 @@ from seismolake.functions.significance import HIGH_SIG
 from seismolake.operators.filters import min_magnitude
 from seismolake.operators.nearest import nearest_places
 from seismolake.operators.place_index import GREAT_CIRCLE, build_place_index
-from seismolake.operators.radius import enclose, west_of_antimeridian, within_km
+from seismolake.operators.radius import enclose, with_patch, within_km
 from seismolake.operators.ranking import first_per_group
 from seismolake.operators.sizing import broadcast_if_small, spread
 from seismolake.operators.tiles import Tiling
@@ -35,7 +35,9 @@ def check_place_text(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
     stated = events.where(text.rlike(_PLACE_TEXT)).withColumns(
         {name: F.regexp_extract(text, _PLACE_TEXT, n) for n, name in enumerate(parts, start=1)}
     )
-    towns = gazetteer.selectExpr("place_name AS town", "admin1 AS region", "place_id", "plat", "plon")
+    towns = gazetteer.selectExpr(
+        "place_name AS town", "admin1 AS region", "place_id", "plat", "plon"
+    )
     namesakes = stated.join(broadcast_if_small(towns), ["town", "region"], "left").select(
         "event_id",
         F.col("stated_km").cast("double"),
@@ -69,28 +71,33 @@ def town_histories(events: DataFrame, gazetteer: DataFrame, radius_km: float = 1
     as one row, however many events it holds. Only patches on the rim are opened.
     """
     # Each event starts as a summary of itself. The least ``strongest`` is the strongest event.
-    singles = events.withColumn("longitude", west_of_antimeridian()).selectExpr(
-        "latitude",
-        "longitude",
-        "1L AS event_count",
-        f"if(sig >= {HIGH_SIG}, 1L, 0L) AS high_count",
-        "nvl2(mag, struct(-mag AS weakness, time_ms, event_id), NULL) AS strongest",
-        "time_ms AS last_ms",
+    singles = materialize(
+        with_patch(events, _PATCHES).selectExpr(
+            "patch",
+            "latitude",
+            "longitude",
+            "1L AS event_count",
+            f"if(sig >= {HIGH_SIG}, 1L, 0L) AS high_count",
+            "nvl2(mag, struct(-mag AS weakness, time_ms, event_id), NULL) AS strongest",
+            "time_ms AS last_ms",
+        )
     )
-    singles = materialize(singles.withColumn("patch", _PATCHES.tile()))
     merges = {"event_count": F.sum, "high_count": F.sum, "strongest": F.min, "last_ms": F.max}
     merged = [merge(name).alias(name) for name, merge in merges.items()]
+    patches = spread(materialize(enclose(singles.groupBy("patch"), *merged)))
 
     towns = gazetteer.select("place_id", "plat", "plon")
-    patches = spread(materialize(enclose(singles.groupBy("patch"), *merged)))
     met = within_km(patches, towns, radius_km + _PATCHES.side_km)
-    is_inside = F.expr("distance_km + radius_km") <= radius_km
-    on_rim = met.where(~is_inside & (F.expr("distance_km - radius_km") <= radius_km))
-    opened = singles.join(on_rim.select("patch", *towns.columns).hint("merge"), "patch").where(
-        great_circle_km(*epicentre(), F.col("plat"), F.col("plon")) <= radius_km
+    nearest, farthest = F.expr("distance_km - radius_km"), F.expr("distance_km + radius_km")
+    inside = met.where(farthest <= radius_km).select("place_id", *merges)
+    on_rim = met.where((nearest <= radius_km) & (farthest > radius_km))
+    opened = (
+        singles.join(on_rim.select("patch", *towns.columns).hint("merge"), "patch")
+        .where(great_circle_km(*epicentre(), F.col("plat"), F.col("plon")) <= radius_km)
+        .select("place_id", *merges)
     )
-    parts = met.where(is_inside).select("place_id", *merges).union(opened.select("place_id", *merges))
-    return towns.join(parts.groupBy("place_id").agg(*merged), "place_id", "left").selectExpr(
+    summaries = inside.union(opened).groupBy("place_id").agg(*merged)
+    return towns.join(summaries, "place_id", "left").selectExpr(
         "place_id",
         "nvl(event_count, 0) AS event_count",
         "nvl(high_count, 0) AS high_count",

@@ -59,7 +59,9 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         "explode(try_variant_get(parse_json(line_text), '$.properties', 'map<string, variant>')) "
         "AS (property, value)",
     )
-    return properties.groupBy("property", json_type(F.to_json("value")).alias("json_type")).agg(
+    as_text = properties.withColumn("value", F.to_json("value"))
+    typed = as_text.withColumn("json_type", json_type(F.col("value")))
+    return typed.groupBy("property", "json_type").agg(
         F.count("*").alias("line_count"),
         F.min("run_date").alias("first_run_date"),
         F.max("run_date").alias("last_run_date"),
@@ -67,7 +69,9 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def compare_class_rules(lines: DataFrame, low: float = LOW_SIG, high: float = HIGH_SIG) -> DataFrame:
+def compare_class_rules(
+    lines: DataFrame, low: float = LOW_SIG, high: float = HIGH_SIG
+) -> DataFrame:
     """Classify each bronze line's score, fraction and all, under both threshold rules."""
     text = feature_fields(F.col("line_text"))["properties"]["sig"].alias("sig")
     scored = object_lines(lines).select("line_id", text).withColumn("sig", to_number(F.col("sig")))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import degree_cell, epicentre
-from seismolake.functions.times import DAY_MS, HOUR_MS, MAX_MS, MIN_MS
+from seismolake.functions.times import DAY_MS, HOUR_MS, MAX_MS, MIN_MS, millis_to_ts
 from seismolake.operators.graph import follow_to_roots
 from seismolake.operators.ordered import slice_in_order, with_running
+from seismolake.operators.ranking import first_per_group
 from seismolake.operators.sizing import as_lookup
 from seismolake.operators.spacetime import as_probes, blocks, reduce_close_matches, reduce_matches
 from seismolake.storage import materialize
@@ -58,15 +59,19 @@ def waiting_times(events: DataFrame, min_events: int = 3) -> DataFrame:
     )
 
 
+def _with_magnitude(events: DataFrame) -> DataFrame:
+    return materialize(events.where("mag IS NOT NULL").select(*_EVENT_COLUMNS))
+
+
 def decluster(events: DataFrame) -> DataFrame:
     """Keep the events that lie in the window of no earlier event of equal or greater magnitude.
 
     In a dense sequence nearly every event is covered by a close predecessor, so a first look
     among neighbours removes the bulk. Only what survives is checked against all windows.
     """
-    events = materialize(events.where("mag IS NOT NULL").select(*_EVENT_COLUMNS))
-    lasts = f"floor(least({_WINDOW_DAYS} * {DAY_MS}, {MAX_MS - MIN_MS}))"
-    windows = as_probes(events, F.expr(_WINDOW_KM), F.expr("time_ms + 1"), F.expr(f"time_ms + {lasts}"))
+    events, time = _with_magnitude(events), F.col("time_ms")
+    lasts_ms = F.expr(f"floor(least({_WINDOW_DAYS} * {DAY_MS}, {MAX_MS - MIN_MS}))")
+    windows = as_probes(events, F.expr(_WINDOW_KM), time + 1, time + lasts_ms)
     schema = f"{_EVENT}, dependent boolean"
     survivors = reduce_close_matches(windows, _mark_dependent, schema).where("NOT dependent")
     return (
@@ -74,7 +79,7 @@ def decluster(events: DataFrame) -> DataFrame:
         .groupBy(*_EVENT_COLUMNS)
         .agg(F.expr("any(dependent) AS dependent"))
         .where("NOT dependent")
-        .selectExpr("event_id", "timestamp_millis(time_ms) AS event_ts", "longitude", "latitude", "mag")
+        .select("event_id", millis_to_ts(time).alias("event_ts"), "longitude", "latitude", "mag")
     )
 
 
@@ -94,25 +99,33 @@ def trigger_forest(events: DataFrame, radius_km: float = 50, hours: int = 168) -
     A first look among neighbours finds most events a possible parent. The full search then only
     has to cover the time since that one.
     """
-    events = materialize(events.where("mag IS NOT NULL").select(*_EVENT_COLUMNS))
+    events = _with_magnitude(events)
     earliest, latest = F.col("time_ms") - hours * HOUR_MS, F.col("time_ms") - 1
-    schema = f"{_EVENT}, parent_id string, parent_ms bigint"
-    guessed = reduce_close_matches(as_probes(events, radius_km, earliest, latest), _find_parent, schema)
-    guessed = materialize(guessed.drop("parent_id"))
-    probes = as_probes(guessed, radius_km, F.coalesce("parent_ms", earliest), latest)
-    parent = "min(struct(-parent_ms, parent_id)) FILTER (WHERE parent_id IS NOT NULL).parent_id"
-    forest = follow_to_roots(
-        reduce_matches(probes.drop("parent_ms"), events, _find_parent, schema, 10 * radius_km)
-        .groupBy(F.col("event_id").alias("node"))
-        .agg(F.expr(f"{parent} AS parent"))
-    )
-    sizes = forest.groupBy("root").agg(F.count("*").alias("tree_size"))
-    return forest.join(as_lookup(sizes), "root").selectExpr(
-        "node AS event_id", "parent AS parent_id", "root AS root_id", "depth AS generation", "tree_size"
+    probes = as_probes(events, radius_km, earliest, latest)
+    guessed = materialize(reduce_close_matches(probes, _guess_parent, f"{_EVENT}, guess_ms bigint"))
+    probes = as_probes(guessed, radius_km, F.coalesce("guess_ms", earliest), latest)
+
+    schema = "node string, parent string, parent_ms bigint"
+    offers = reduce_matches(probes, events, _offer_parent, schema, tile_km=8 * radius_km)
+    links = first_per_group(offers, ["node"], [F.desc("parent_ms"), "parent"]).drop("parent_ms")
+    descendants = follow_to_roots(links).withColumnRenamed("node", "event_id")
+    sizes = descendants.groupBy(F.col("root").alias("root_id")).count()
+    return (
+        events.join(descendants, "event_id", "left")
+        .withColumn("root_id", F.coalesce("root", "event_id"))
+        .join(as_lookup(sizes), "root_id", "left")
+        .selectExpr(
+            "event_id",
+            "parent AS parent_id",
+            "root_id",
+            "nvl(depth, 0) AS generation",
+            "1 + nvl(count, 0) AS tree_size",
+        )
     )
 
 
-def _find_parent(probes: pa.Table, events: pa.Table) -> pa.Table:
+def _latest_stronger(probes: pa.Table, events: pa.Table) -> pa.Table:
+    """Return, row by row, each probe's latest match of greater magnitude, or nulls."""
     own_mag, mag = probes["mag"].to_numpy(), events["mag"].to_numpy()
     parent = np.full(len(probes), -1)
     searching = own_mag < mag.max(initial=-np.inf)
@@ -121,9 +134,14 @@ def _find_parent(probes: pa.Table, events: pa.Table) -> pa.Table:
         found = match.any(axis=1)
         parent[rows[found]] = columns[-1 - match[found, ::-1].argmax(axis=1)]
         searching[rows[found]] = False
-    parents = events.take(pa.array(parent, mask=parent < 0))
-    return (
-        probes.select(_EVENT_COLUMNS)
-        .append_column("parent_id", parents["event_id"])
-        .append_column("parent_ms", parents["time_ms"])
-    )
+    return events.select(["event_id", "time_ms"]).take(pa.array(parent, mask=parent < 0))
+
+
+def _guess_parent(probes: pa.Table, events: pa.Table) -> pa.Table:
+    guess_ms = _latest_stronger(probes, events)["time_ms"]
+    return probes.select(_EVENT_COLUMNS).append_column("guess_ms", guess_ms)
+
+
+def _offer_parent(probes: pa.Table, events: pa.Table) -> pa.Table:
+    parents = _latest_stronger(probes, events).rename_columns(["parent", "parent_ms"])
+    return parents.add_column(0, "node", probes["event_id"]).drop_null()

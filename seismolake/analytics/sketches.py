@@ -67,11 +67,11 @@ def most_named_regions(reports: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are off by less than a tenth of that share, so regions just below it may show too.
     """
     region = F.trim(F.substring_index("place", ", ", -1)).alias("region")
-    cutoff, tracked = 0.8 * share, round(40 / share)
+    listed, tracked = int(2 / share), int(40 / share)
     return (
         reports.select(region)
         .where("region != ''")
-        .selectExpr(f"approx_top_k(region, {round(2 / share)}, {tracked}) top", "count(*) total_count")
+        .selectExpr(f"approx_top_k(region, {listed}, {tracked}) AS top", "count(*) AS total_count")
         .selectExpr("inline(top) AS (region, approx_count)", "total_count")
-        .where(f"approx_count >= {cutoff}D * total_count")
+        .where(F.col("approx_count") >= 0.8 * share * F.col("total_count"))
     )

@@ -20,11 +20,17 @@ def is_json(text: Column) -> Column:
     return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal)
 
 
-def json_type(text: Column) -> Column:
-    """Name the type of valid JSON text: object, array, string, boolean, null or number."""
-    types = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first_letter = F.expr(f"map({', '.join(f'{k!r}, {v!r}' for k, v in types.items())})")
-    return F.coalesce(by_first_letter[F.regexp_extract(text, r"\S", 0)], F.lit("number"))
+def json_type(compact_json: Column) -> Column:
+    """Name the type of a value from its JSON text, which must not start with white space."""
+    first = F.substring(compact_json, 1, 1)
+    return (
+        F.when(first == '"', "string")
+        .when(first == "n", "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def json_shape(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.functions.geo import epicentre
 from seismolake.functions.significance import sig_class_left
 from seismolake.functions.times import DAY_MS
 from seismolake.models.linear import LinearModel, clamp, is_missing
@@ -98,7 +99,9 @@ def fit_sig_model(events: DataFrame) -> PipelineModel:
 
 def predicted_sigs(model: PipelineModel, events: DataFrame) -> DataFrame:
     """Estimate each event's score and class, beside its own score."""
-    scored = model.transform(events).selectExpr("event_id", "sig", "greatest(prediction, 0) predicted_sig")
+    scored = model.transform(events).selectExpr(
+        "event_id", "sig", "greatest(prediction, 0) AS predicted_sig"
+    )
     return scored.withColumn("predicted_class", sig_class_left(F.col("predicted_sig")))
 
 
@@ -127,7 +130,7 @@ def with_predicted_mag(model: PipelineModel, first_reports: DataFrame) -> DataFr
 
 def with_surroundings(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Reduce events to what the felt model needs, with the distance and size of nearby towns."""
-    events = events.select("event_id", "time_ms", "mag", "depth_km", "felt", "latitude", "longitude")
+    events = events.select("event_id", "time_ms", "mag", "depth_km", "felt", *epicentre())
     towns = gazetteer.select("plat", "plon", "population")
     fading = "greatest(population, 0) / (1 + pow(distance_km / 10, 2))"
     return (

@@ -1,5 +1,7 @@
 """Forecasting each country's event count one day ahead."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,24 +22,27 @@ def forecast_daily_counts(
     One autoregression on log counts, shared by all countries, is fitted on the days before the
     window. Each forecast then uses the real counts up to the day before.
     """
-    counts = materialize(
-        enriched_events.groupBy("country_code", event_date(F.col("time_ms")).alias("day")).count()
-    )
-    training_start = F.date_sub(F.lit(window.start), training_days)
-    days = F.sequence(F.date_sub(training_start, max(_MEMORY_DAYS)), F.date_sub(F.lit(window.end), 1))
+    dated = enriched_events.withColumn("day", event_date(F.col("time_ms")))
+    counts = materialize(dated.groupBy("country_code", "day").count())
+    is_past = F.col("day") < window.start
+    training_start = window.start - timedelta(days=training_days)
+    first, last = training_start - timedelta(days=max(_MEMORY_DAYS)), window.end - timedelta(days=1)
+
+    by_day = Window.partitionBy("country_code").orderBy("day")
+    levels = {f"level_{n}d": F.avg("label").over(by_day.rowsBetween(-n, -1)) for n in _MEMORY_DAYS}
     series = (
-        counts.where(F.col("day") < window.start)
+        counts.where(is_past)
         .select("country_code")
         .distinct()
-        .withColumn("day", F.explode(days))
+        .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .join(counts, ["country_code", "day"], "left")
-        .selectExpr("country_code", "day", "nvl(count, 0) actual_count", "ln(1 + nvl(count, 0)) label")
+        .withColumn("actual_count", F.zeroifnull("count"))
+        .withColumn("label", F.log1p("actual_count"))
+        .withColumns(levels)
+        .where(F.col("day") >= training_start)
     )
-    by_day = Window.partitionBy("country_code").orderBy("day")
-    levels = {f"level_{n}d": F.avg("label").over(by_day.rowsBetween(-n, -1)) for n in _MEMORY_DAYS}
-    series = series.withColumns(levels).where(F.col("day") >= training_start)
-    model = LinearModel("gaussian", list(levels), ridge=0.01).fit(series.where(F.col("day") < window.start))
-    return model.transform(series.where(F.col("day") >= window.start)).selectExpr(
+    model = LinearModel("gaussian", list(levels), ridge=0.01).fit(series.where(is_past))
+    return model.transform(series.where(~is_past)).selectExpr(
         "country_code",
         "day AS forecast_date",
         "actual_count",

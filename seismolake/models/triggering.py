@@ -17,13 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.times import DAY_MS
 from seismolake.operators.tiles import Tiling
 from seismolake.storage import materialize
 
+# Steps of 2 minutes up to 2.4 days. A box lasts twelve steps, which make one of the next length.
 _TILE_KM = (10, 40, 160)
 _STEP_MS = (120_000, 1_440_000, 17_280_000, 207_360_000)
 _STEPS = 12
@@ -31,6 +32,7 @@ _MAGNITUDE_SLOPES = (0.5, 1.4, 2.3)
 
 _BOXES = list(itertools.product(_TILE_KM, _STEP_MS))
 _TERMS = list(itertools.product(_TILE_KM, _STEP_MS, _MAGNITUDE_SLOPES))
+_TERM_COLUMNS = ["tile_km", "step_ms", "magnitude_slope"]
 
 # An event's power to trigger, relative to magnitude 3. One without a magnitude counts as a 2.
 _POWERS = {
@@ -66,7 +68,7 @@ class TriggeringModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the kernel and the background map as two Parquet tables."""
-        kernel = pd.DataFrame(_TERMS, columns=["tile_km", "step_ms", "magnitude_slope"])
+        kernel = pd.DataFrame(_TERMS, columns=_TERM_COLUMNS)
         tables = {
             "kernel": pa.table(kernel.assign(offspring=self.offspring)),
             "background": pa.table({"region": self.background.index, "per_day": self.background}),
@@ -77,7 +79,7 @@ class TriggeringModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TriggeringModel":
         """Read what ``save`` wrote."""
-        kernel = spark.read.parquet(f"{path}/kernel").orderBy("tile_km", "step_ms", "magnitude_slope")
+        kernel = spark.read.parquet(f"{path}/kernel").orderBy(_TERM_COLUMNS)
         background = spark.read.parquet(f"{path}/background").toPandas().set_index("region")
         return cls(kernel.toPandas()["offspring"].to_numpy(), background["per_day"])
 
@@ -107,7 +109,7 @@ def measure_excitations(events: DataFrame) -> Excitations:
         F.posexplode(tiles).alias("scale", "tile"),
         F.expr(f"floor(time_ms / {_STEP_MS[0]}) AS tick"),
     )
-    by_scale = (F.first(F.when(F.col("scale") == n, F.col("raised")), True) for n in range(len(_TILE_KM)))
+    by_scale = (F.expr(f"first(raised) FILTER (WHERE scale = {n})") for n in range(len(_TILE_KM)))
     excited = (
         sources.join(_raised_rates(sources), ["scale", "tile", "tick"])
         .groupBy(*events.columns)
@@ -146,7 +148,7 @@ def _exposure(events: DataFrame, end: int) -> np.ndarray:
         steps_left = f"{end} / {step_ms} - floor(time_ms / {step_ms}) - 1"
         return f"least(greatest(({steps_left}) / {_STEPS}, 0), 1)"
 
-    sums = (f"nvl(sum({power} * {share(step_ms)}), 0)" for _, step_ms in _BOXES for power in _POWERS)
+    sums = (f"nvl(sum({power} * {share(ms)}), 0)" for _, ms in _BOXES for power in _POWERS)
     powers = events.where("observed").withColumns({n: F.expr(sql) for n, sql in _POWERS.items()})
     return np.array(powers.selectExpr(*sums).first())
 
@@ -203,7 +205,9 @@ def background_probabilities(model: TriggeringModel, excitations: Excitations) -
             scored = scored.append_column("background_rate", pa.array(steady))
             yield scored.append_column("triggered_rate", pa.array(triggered.sum(axis=1)))
 
-    schema = "event_id string, time_ms bigint, mag double, background_rate double, triggered_rate double"
+    schema = (
+        "event_id string, time_ms bigint, mag double, background_rate double, triggered_rate double"
+    )
     return excitations.events.mapInArrow(score, schema).selectExpr(
         "event_id",
         "timestamp_millis(time_ms) AS event_ts",

@@ -46,18 +46,17 @@ def fit_zones(events: DataFrame, path: str, zones: int = 32, seed: int = 0) -> L
 def assign_zones(events: DataFrame, centres: DataFrame) -> DataFrame:
     """Put each event in the zone whose saved centre is nearest on the sphere.
 
-    The few centres become constants of one expression, so events are neither joined nor shuffled.
+    The few centres become constants of one expression, so events are not shuffled.
     """
     vector = unit_vector(F.col("centre_lat"), F.col("centre_lon"))
-    options = [
-        f"struct({x}D * at.x + {y}D * at.y + {z}D * at.z AS cosine, "
-        f"{zone} AS zone_id, {lat}D AS centre_lat, {lon}D AS centre_lon)"
-        for zone, lat, lon, (x, y, z) in centres.select("*", vector).collect()
-    ]
-    no_zone = f"CAST(NULL AS struct<cosine double, {_CENTRES}>)"
+    vectors = dict(centres.select("zone_id", vector).collect())
+    cosines = ", ".join(f"{x}D * at.x + {y}D * at.y + {z}D * at.z" for x, y, z in vectors.values())
+    zones = ", ".join(map(str, vectors))
+    nearest = f"int(array({zones})[int(array_position(cosines, array_max(cosines))) - 1])"
     return (
         events.withColumn("at", unit_vector(*epicentre()))
-        .withColumn("zone", F.expr(f"array_max(array({', '.join([*options, no_zone])}))"))
-        .select("event_id", "longitude", "latitude", "zone.*")
-        .drop("cosine")
+        .withColumn("cosines", F.expr(f"CAST(array({cosines}) AS array<double>)"))
+        .withColumn("zone_id", F.expr(nearest))
+        .join(F.broadcast(centres), "zone_id", "left")  # one row per zone
+        .select("event_id", "longitude", "latitude", *centres.columns)
     )

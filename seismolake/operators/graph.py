@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.operators.sizing import broadcast_if_small, total_bytes
+from seismolake.operators.sizing import as_lookup, broadcast_if_small, total_bytes
 from seismolake.storage import materialize, materialize_measured
 
 # A graph that has shrunk to this many edges is finished by one task.
@@ -59,28 +59,46 @@ def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
-def follow_to_roots(links: DataFrame) -> DataFrame:
-    """Add ``root`` and ``depth`` to a forest given as every ``node`` with its ``parent`` or null.
+def follow_to_roots(links: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+    """Add the ``root`` and ``depth`` of each ``node`` that has a ``parent`` in a forest."""
+    return _resolve(links.selectExpr("*", "parent AS root", "1 AS depth"), finish_edges)
 
-    Each node points to an ancestor. A pass follows the pointers of the pass before three more
-    times, so the distance covered grows fourfold.
+
+def _resolve(pointers: DataFrame, finish_edges: int) -> DataFrame:
+    """Move pointers to an ancestor on to the root.
+
+    Only the nodes that are pointed at need further work, and they are fewer at every level. Their
+    pointers are followed three times, so the distance covered grows fourfold per level.
     """
-    state = links.selectExpr(
-        "node",
-        "parent",
-        "nvl(parent, node) AS root",
-        "if(parent IS NULL, 0, 1) AS depth",
-        "parent IS NULL AS arrived",
-    )
-    while True:
-        pending = F.expr("count_if(NOT arrived)")
-        state, size = materialize_measured(state, pending=pending, bytes=total_bytes(state))
-        if size["pending"] == 0:
-            return state.drop("arrived")
-        onward = state.selectExpr("node root", "root next", "depth more", "arrived ends")
-        onward, moving = broadcast_if_small(onward, size["bytes"]), state.where("NOT arrived")
-        for _ in range(3):
-            moving = moving.join(onward, "root").selectExpr(
-                "node", "parent", "next AS root", "depth + more AS depth", "ends AS arrived"
-            )
-        state = state.where("arrived").union(moving).hint("rebalance")
+    pointers = materialize(pointers)
+    pointed_at = pointers.selectExpr("root AS node").distinct()
+    inner = pointers.select("node", "root", "depth").join(pointed_at, "node", "left_semi")
+    inner, size = materialize_measured(inner, edges=F.count("*"), bytes=total_bytes(inner))
+    if size["edges"] <= finish_edges:
+        resolved = inner.repartition(1).mapInPandas(_jump_to_roots, inner.schema.toNullable())
+    else:
+        onward = broadcast_if_small(inner, size["bytes"])
+        resolved = _resolve(_follow(_follow(_follow(inner, onward), onward), onward), finish_edges)
+    return _follow(pointers, as_lookup(resolved))
+
+
+def _follow(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each pointer by the onward pointer of its target, if that has one."""
+    extended = {"root": F.expr("nvl(next, root)"), "depth": F.expr("depth + nvl(more, 0)")}
+    joined = pointers.join(onward.toDF("root", "next", "more"), "root", "left")
+    return joined.withColumns(extended).select(*pointers.columns)
+
+
+def _jump_to_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Resolve a small forest by doubling its pointers until none has a further step."""
+    parts = list(batches)
+    if not parts:
+        return
+    forest = pd.concat(parts)
+    root, depth = forest["root"].to_numpy(copy=True), forest["depth"].to_numpy(copy=True)
+    target = pd.Index(forest["node"]).get_indexer(root)
+    while (moving := target >= 0).any():
+        via = target[moving]
+        depth[moving] += depth[via]
+        root[moving], target[moving] = root[via], target[via]
+    yield forest.assign(root=root, depth=depth)

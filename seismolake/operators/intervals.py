@@ -17,4 +17,5 @@ def with_island(
     in_order = Window.partitionBy(*keys).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reached.isNull() | (F.col(start) > reached + gap), F.col(start))
-    return intervals.withColumn("island", opens).withColumn("island", F.max("island").over(in_order))
+    marked = intervals.withColumn("island", opens)
+    return marked.withColumn("island", F.max("island").over(in_order))

@@ -5,6 +5,8 @@ the JVM. With an index small enough to broadcast they are not even shuffled. The
 limit, and ties go to the lowest ``place_id``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,7 @@ def _with_cell(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataF
 
 
 def _with_place_id(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataFrame:
-    distances = F.zip_with(
-        "plats", "plons", lambda plat, plon: index.metric.distance(F.col(lat), F.col(lon), plat, plon)
-    )
+    distances = F.zip_with("plats", "plons", partial(index.metric.distance, F.col(lat), F.col(lon)))
     # Lists are in order of id, so the first least distance also settles ties.
     position = "nvl(array_position(distances, array_min(distances)), 1)"
     return (

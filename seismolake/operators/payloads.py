@@ -48,15 +48,18 @@ def is_usable() -> Column:
 def count_features() -> Column:
     """Count the features of a row of ``parse_payloads``, usable or not; a bare list counts too."""
     body, shape = F.col("body"), F.col("shape")
-    features = F.when(shape == "object", payload_features(body)).when(shape == "array", json_elements(body))
+    features = F.coalesce(
+        F.when(shape == "object", payload_features(body)),
+        F.when(shape == "array", json_elements(body)),
+    )
     return F.zeroifnull(F.array_size(features)).cast("bigint")
 
 
 def explode_features(payloads: DataFrame, *keep: str) -> DataFrame:
     """Give each feature of a usable payload a row: ``keep``, ``feature_index``, ``line_text``."""
-    return payloads.select(*keep, F.posexplode_outer("features").alias("feature_index", "line_text")).where(
-        "feature_index IS NOT NULL"
-    )
+    # From a plain explode Spark infers filters on the list, each of which parses the body again.
+    lines = F.posexplode_outer("features").alias("feature_index", "line_text")
+    return payloads.select(*keep, lines).where("feature_index IS NOT NULL")
 
 
 def with_feature(lines: DataFrame, text: Column | None = None) -> DataFrame:

@@ -8,45 +8,51 @@ from seismolake.operators.sizing import broadcast_if_small
 from seismolake.operators.tiles import Tiling
 
 
-def within_km(frame: DataFrame, sites: DataFrame, radius_km: float, how: str = "inner") -> DataFrame:
+def within_km(
+    frame: DataFrame, sites: DataFrame, radius_km: float, how: str = "inner"
+) -> DataFrame:
     """Join each epicentre to the sites, at ``plat`` and ``plon``, within the radius.
 
-    This adds ``distance_km``. It yields a row per pair, so it suits sites of bounded density,
+    This adds ``distance_km``. It yields a row per match, so it suits sites of bounded density,
     such as towns or grid cells; to compare events with events use ``spacetime``. The sites are
     measured for a broadcast, so they should be stored or cheap.
     """
     tiling = Tiling(radius_km)
-    tiled = sites.select(
-        "*",
-        tiling.tile("plat", "plon").alias("site_tile"),
-        unit_vector(F.col("plat"), F.col("plon")).alias("there"),
-    )
-    covering = tiling.cover(frame.withColumn("here", unit_vector(*epicentre())), radius_km)
+    placed = sites.withColumn("there", unit_vector(F.col("plat"), F.col("plon")))
+    circles = broadcast_if_small(tiling.cover(placed, radius_km, "plat", "plon"))
+    tiled = frame.withColumns({"own_tile": tiling.tile(), "here": unit_vector(*epicentre())})
     squared = " + ".join(f"pow(here.{axis} - there.{axis}, 2)" for axis in "xyz")
-    is_near = F.expr(f"tile = site_tile AND {squared} <= {chord(radius_km) ** 2}D")
-    return covering.join(broadcast_if_small(tiled), is_near, how).selectExpr(
+    is_near = F.expr(f"own_tile = tile AND {squared} <= {chord(radius_km) ** 2}D")
+    return tiled.join(circles, is_near, how).selectExpr(
         *frame.columns,
         *sites.columns,
         f"{2 * EARTH_RADIUS_KM}D * asin(sqrt({squared}) / 2) AS distance_km",
     )
 
 
-def west_of_antimeridian() -> Column:
-    """Return ``longitude`` with 180 written as -180, the side on which its tile lies."""
-    return F.expr("if(longitude = 180, -180, longitude) AS longitude")
+def with_patch(events: DataFrame, tiling: Tiling) -> DataFrame:
+    """Add each epicentre's tile as ``patch``. Longitude 180 becomes -180, where its tile lies."""
+    longitude = F.expr("if(longitude = 180, -180, longitude)")
+    return events.withColumns({"patch": tiling.tile(), "longitude": longitude})
 
 
-def enclose(grouped: GroupedData, *aggregates: Column) -> DataFrame:
-    """Aggregate groups of close epicentres, adding a circle that holds each group.
+def enclose(patches: GroupedData, *aggregates: Column) -> DataFrame:
+    """Aggregate patches of epicentres, or parts of them, adding a circle that holds each.
 
     The circle is ``latitude``, ``longitude`` and ``radius_km``, around the box ``south``,
     ``north``, ``west`` and ``east``. A group at one spot gets exactly that spot and radius 0.
     """
-    box = ("min(latitude) south", "max(latitude) north", "min(longitude) west", "max(longitude) east")
-    width = "(east - west) * cos(radians(greatest(0, south, -north)))"
-    return grouped.agg(*map(F.expr, box), *aggregates).selectExpr(
+    boxes = patches.agg(
+        F.expr("min(latitude) AS south"),
+        F.expr("max(latitude) AS north"),
+        F.expr("min(longitude) AS west"),
+        F.expr("max(longitude) AS east"),
+        *aggregates,
+    )
+    widest = "(east - west) * cos(radians(greatest(0, south, -north)))"
+    return boxes.selectExpr(
         "*",
         "(south + north) / 2 AS latitude",
         "(west + east) / 2 AS longitude",
-        f"{KM_PER_DEGREE / 2 * (1 + 1e-6)}D * hypot(north - south, {width}) AS radius_km",
+        f"{KM_PER_DEGREE * (1 + 1e-6)}D * hypot(north - south, {widest}) / 2 AS radius_km",
     )

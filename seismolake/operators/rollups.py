@@ -59,12 +59,10 @@ def magnitude_quantile(
     events: DataFrame, by: Sequence[str], percents: Sequence[int] = (95,), exact: bool = False
 ) -> DataFrame:
     """Give each group its ``event_count``, ``mag_count`` and a ``pNN_mag`` per percent."""
-    if exact:
-        rows, copies, quantile = ranked_histogram(events, by, "mag"), F.col("copies"), exact_quantile
-    else:
-        rows, copies, quantile = events, F.lit(1), approx_quantile
+    rows = ranked_histogram(events, by, "mag") if exact else events.withColumn("copies", F.lit(1))
+    quantile = exact_quantile if exact else approx_quantile
     return rows.groupBy(*by).agg(
-        F.sum(copies).alias("event_count"),
-        F.sum(F.when(F.col("mag").isNotNull(), copies).otherwise(0)).alias("mag_count"),
+        F.expr("sum(copies) AS event_count"),
+        F.expr("sum(nvl2(mag, copies, 0)) AS mag_count"),
         *(quantile("mag", percent).alias(f"p{percent}_mag") for percent in percents),
     )

@@ -48,7 +48,7 @@ def migrate_archive(archive: DataFrame, path: str) -> Layer:
     table = materialize(merged.withColumnRenamed("count", "copies"))
     copies, expected = table.agg(F.zeroifnull(F.sum("copies"))).first()[0], archive.count()
     if copies != expected:
-        raise RuntimeError(f"the new table stands for {copies} rows, but the archive has {expected}")
+        raise RuntimeError(f"the new table stands for {copies} of the archive's {expected} rows")
     by_month = table.withColumn("event_month", event_month(F.unix_millis("event_ts")))
     by_month.hint("rebalance", "event_month").write.save(
         path, "parquet", "overwrite", partitionBy="event_month", partitionOverwriteMode="static"

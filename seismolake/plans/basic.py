@@ -42,7 +42,9 @@ def build_basic_silver(
     return write_runs(flatten_basic(flatten(features)), lake.silver, run_dates)
 
 
-def build_basic_gold(features: DataFrame, lake: BasicLake, run_dates: Iterable[date]) -> WrittenRuns:
+def build_basic_gold(
+    features: DataFrame, lake: BasicLake, run_dates: Iterable[date]
+) -> WrittenRuns:
     """Replace some runs' gold CSV by their daily rollup, ordered by date.
 
     It is not taken from the silver files, where an empty id can no longer be told from none.

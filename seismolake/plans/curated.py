@@ -18,7 +18,7 @@ from seismolake.operators.revisions import BY_CONTENT, BY_RECORD, run_events
 from seismolake.operators.rollups import KPI_KEYS, kpi_rollup
 from seismolake.plans.bronze import Landing, land_bronze
 from seismolake.sinks.runs import Files, WrittenRuns, write_runs
-from seismolake.sources.layers import read_features, read_runs
+from seismolake.sources.layers import read_features
 
 
 @dataclass(frozen=True)

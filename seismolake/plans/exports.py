@@ -26,7 +26,8 @@ _FEATURE = """struct(
 def export_kpis(enriched_events: DataFrame, path: str) -> Layer:
     """Write the KPIs of a whole catalogue as one CSV file."""
     layer = Layer(path, schemas.KPIS, "csv")
-    export_report(kpi_rollup(enriched_events.withColumn("event_date", curated_date())), layer, KPI_KEYS)
+    kpis = kpi_rollup(enriched_events.withColumn("event_date", curated_date()))
+    export_report(kpis, layer, KPI_KEYS)
     return layer
 
 

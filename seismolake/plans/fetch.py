@@ -21,7 +21,9 @@ def land_responses(responses: DataFrame, path: str) -> DataFrame:
 def require_all_answered(responses: DataFrame) -> None:
     """Raise if some request got no usable response, before an outage can empty a good run."""
     requests = parse_payloads(responses).groupBy("request_id")
-    reasons = requests.agg(F.bool_or(is_usable()).alias("ok"), F.max_by("rejection", "attempt").alias("why"))
+    reasons = requests.agg(
+        F.bool_or(is_usable()).alias("ok"), F.max_by("rejection", "attempt").alias("why")
+    )
     failed = reasons.where("NOT ok").first()
     if failed:
         raise RuntimeError(f"the feed did not answer request {failed.request_id}: {failed.why}")

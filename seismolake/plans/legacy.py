@@ -53,17 +53,19 @@ def append_silver(spark: SparkSession, lake: LegacyLake, run_dates: Iterable[dat
     elements = F.when(F.col("shape") == "array", json_elements(F.col("file_text")))
     lines = F.posexplode_outer(elements).alias("position", "line_text")
     parsed = with_feature(files.select("run_date", "file_path", "shape", lines))
-    loaded = materialize(flatten_legacy(flatten(parsed), "run_date", "file_path", "shape", "position"))
-    unreadable = write_runs(loaded.where("shape != 'array'"), lake.unreadable, runs, keep_empty=False)
-    rows = loaded.where("position IS NOT NULL").drop("file_path", "shape", "position")
-    return SilverLoad(rows, append_layer(rows, lake.silver), unreadable)
+    origin = ("file_path", "shape", "position")
+    loaded = materialize(flatten_legacy(flatten(parsed), "run_date", *origin))
+    skipped = write_runs(loaded.where("shape != 'array'"), lake.unreadable, runs, keep_empty=False)
+    rows = loaded.where("position IS NOT NULL").drop(*origin)
+    return SilverLoad(rows, append_layer(rows, lake.silver), skipped)
 
 
 def append_gold(
     spark: SparkSession, lake: LegacyLake, countries: PlaceIndex, start_date: date
 ) -> int:
     """Append every silver row after a date's midnight to gold, and return their number."""
-    return append_layer(enrich(since(read_layer(spark, lake.silver), start_date), countries), lake.gold)
+    recent = since(read_layer(spark, lake.silver), start_date)
+    return append_layer(enrich(recent, countries), lake.gold)
 
 
 def _once_per_appending_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:

@@ -37,8 +37,10 @@ def _within_a_diagonal(places: pa.StructArray, _whole: bool) -> Callable[[Cells]
 
     def prune(cells: Cells) -> np.ndarray:
         lat, lon = map(cells.each, cells.centres())
-        distance = np.sqrt(np.square(lat - plat[cells.members]) + np.square(lon - plon[cells.members]))
-        return distance <= cells.each(cells.reduce(np.minimum, distance)) + cells.size * math.sqrt(2)
+        north, east = lat - plat[cells.members], lon - plon[cells.members]
+        distance = np.sqrt(north * north + east * east)
+        nearest = cells.reduce(np.minimum, distance)
+        return distance <= cells.each(nearest) + cells.size * math.sqrt(2)
 
     return prune
 
@@ -75,7 +77,7 @@ def _geocoder_layers(path: str) -> tuple[Layer, Layer]:
 
 
 def save_geocoder(gazetteer: DataFrame, path: str, tolerance_degrees: float = 0.0) -> None:
-    """Save a planar index whose answers are at most the tolerance farther than the nearest place."""
+    """Save a planar index whose answers are at most the tolerance farther than the nearest."""
     places = gazetteer.select(*_PLACE)
     index = build_place_index(places, tolerance_degrees=tolerance_degrees)
     cell_layer, place_layer = _geocoder_layers(path)

@@ -34,8 +34,10 @@ def quarantine_records(records: DataFrame, path: str, run_dates: Iterable[date])
 
 def _rejections(records: DataFrame, kept: DataFrame) -> DataFrame:
     # Copies of a record are identical, so they collapse before the shuffle.
-    copies = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
-    reports = flatten(copies.withColumn("record", F.struct(*records.columns)))
+    copies = records.groupBy("record_id").agg(
+        F.first(F.struct(*records.columns)).alias("record"), F.count("*").alias("copies")
+    )
+    reports = flatten(copies.select("*", "record.id", "record.geometry", "record.properties"))
     winners = kept.selectExpr("record_id", "1 AS kept_rows")
     reason = (
         F.when(F.col("event_id").isNull(), "missing_id")

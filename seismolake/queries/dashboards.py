@@ -89,10 +89,13 @@ def place_lookup_table(spark: SparkSession, tables: str) -> DataFrame:
     return read_layer(spark, table).drop("candidates")
 
 
-def geocode_by_lookup(spark: SparkSession, tables: str, tolerance_degrees: float = 0.4) -> DataFrame:
+def geocode_by_lookup(
+    spark: SparkSession, tables: str, tolerance_degrees: float = 0.4
+) -> DataFrame:
     """A place and country for every event, from a saved lookup that allows a small error."""
     path = scratch_folder(spark, "geocoder")
     lookups.save_geocoder(inputs.gazetteer(spark, tables), path, tolerance_degrees)
-    return nearest_place(inputs.events(spark, tables), lookups.load_geocoder(spark, path)).selectExpr(
+    located = nearest_place(inputs.events(spark, tables), lookups.load_geocoder(spark, path))
+    return located.selectExpr(
         "event_id", "longitude", "latitude", "place_id", "country_code", "distance AS distance_deg"
     )

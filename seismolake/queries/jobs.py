@@ -46,13 +46,14 @@ def bronze_landing(spark: SparkSession, tables: str) -> DataFrame:
 def bronze_parquet_conversion(spark: SparkSession, tables: str) -> DataFrame:
     """Convert all bronze lines to Parquet, and tell what became of each."""
     lines = inputs.lines(spark, tables)
-    return convert_lines(lines, scratch_folder(spark, "converted"), runs_of(lines)).line_report(spark)
+    conversion = convert_lines(lines, scratch_folder(spark, "converted"), runs_of(lines))
+    return conversion.line_report(spark)
 
 
 def basic_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the basic job for every end date, and return the daily rollups of its gold files."""
-    responses = inputs.responses(spark, tables)
-    done = basic.run_basic(responses, scratch_folder(spark, "basic"), runs_of(responses, "end_date"))
+    responses, root = inputs.responses(spark, tables), scratch_folder(spark, "basic")
+    done = basic.run_basic(responses, root, runs_of(responses, "end_date"))
     return read_layer(spark, done.gold.layer)
 
 
@@ -75,7 +76,7 @@ def curated_silver_job(spark: SparkSession, tables: str) -> DataFrame:
     """Store the bronze lines as files, run the silver stage on them and return silver."""
     lines = read_table(spark, tables, "feature_lines")
     lake, runs = CuratedLake(scratch_folder(spark, "curated")), runs_of(lines)
-    write_runs(lines.fillna({"line_text": ""}), lake.features, runs)
+    write_runs(lines, lake.features, runs)
     silver = curated.build_silver(read_features(spark, runs, lake.features.path), lake, runs)
     return read_layer(spark, silver.layer)
 
@@ -145,7 +146,8 @@ def legacy_silver_append(
     spark: SparkSession, tables: str, rerun: date = date(2024, 2, 12)
 ) -> DataFrame:
     """Store the array files, load them all and one date's again, and return silver."""
-    files = read_table(spark, tables, "feature_array_files").withColumnRenamed("start_date", "run_date")
+    table = read_table(spark, tables, "feature_array_files")
+    files = table.withColumnRenamed("start_date", "run_date")
     lake, runs = LegacyLake(scratch_folder(spark, "legacy")), runs_of(files)
     write_runs(spread(files), lake.arrays, runs, Files.AS_THEY_ARE)
     legacy.append_silver(spark, lake, runs)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.analytics import aftershocks, density, magnitudes, sequences
+from seismolake.analytics import aftershocks, density, magnitudes, sequences, smoothing
 from seismolake.functions.times import midnight_ms
 from seismolake.models import events as event_models
 from seismolake.models import suspects, triggering, zones
@@ -70,7 +70,7 @@ def epicentre_density_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 def smoothed_rate_map(spark: SparkSession, tables: str) -> DataFrame:
     """Event counts per half-degree cell, plain and smoothed over 50 km."""
-    return density.smoothed_counts(inputs.events(spark, tables))
+    return smoothing.smoothed_counts(inputs.events(spark, tables))
 
 
 def blast_classifier(spark: SparkSession, tables: str, split: date = _HOLD_OUT_FROM) -> DataFrame:
@@ -89,7 +89,9 @@ def sig_imputation(spark: SparkSession, tables: str, split: date = _HOLD_OUT_FRO
     return event_models.predicted_sigs(model, events.where(~is_example))
 
 
-def final_magnitude_model(spark: SparkSession, tables: str, split: date = _HOLD_OUT_FROM) -> DataFrame:
+def final_magnitude_model(
+    spark: SparkSession, tables: str, split: date = _HOLD_OUT_FROM
+) -> DataFrame:
     """The reviewed magnitude of each held-out event, as predicted from its first report."""
     examples = materialize(event_models.reviewed_first_reports(inputs.reports(spark, tables)))
     model = event_models.fit_magnitude_model(examples.where(_is_before(split)))

@@ -1,5 +1,6 @@
 WITH known AS (
-    SELECT * FROM reports, unnest([DATE '2024-01-31', DATE '2024-02-12', DATE '2024-02-29']) dates(as_of)
+    SELECT *
+    FROM reports, unnest([DATE '2024-01-31', DATE '2024-02-12', DATE '2024-02-29']) dates(as_of)
     WHERE valid AND run_date <= as_of
     QUALIFY row_number() OVER (
         PARTITION BY as_of, event_id ORDER BY updated_ms DESC NULLS LAST, record_id DESC

@@ -1,4 +1,5 @@
-SELECT event_id, event_ts, event_date, updated_ms, longitude, latitude, depth_km, mag, sig, record_id,
+SELECT event_id, event_ts, event_date, updated_ms, longitude, latitude, depth_km, mag, sig,
+    record_id,
     first_run_date, last_run_date
 FROM catalogue
 JOIN (

@@ -1,8 +1,11 @@
 WITH RECURSIVE sets AS (
-    SELECT DISTINCT [trim(lower(name), ' ') FOR name IN list_prepend(event_id, string_split(ids, ','))] AS names
+    SELECT DISTINCT [
+        trim(lower(name), ' ') FOR name IN list_prepend(event_id, string_split(ids, ','))
+    ] AS names
     FROM reports
 ),
-links AS (SELECT DISTINCT a, b FROM sets, unnest(names) x(a), unnest(names) y(b) WHERE a != '' AND b != ''),
+links AS (SELECT DISTINCT a, b FROM sets, unnest(names) x(a), unnest(names) y(b)
+    WHERE a != '' AND b != ''),
 reached AS (
     SELECT a, b FROM links
     UNION

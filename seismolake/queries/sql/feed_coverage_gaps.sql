@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(range(min(start_date), max(end_date), INTERVAL 1 DAY))::DATE AS day FROM feed_responses
+    SELECT unnest(range(min(start_date), max(end_date), INTERVAL 1 DAY))::DATE AS day
+    FROM feed_responses
 ),
 uncovered AS (
     SELECT day, day - (row_number() OVER (ORDER BY day))::INT AS stretch

@@ -1,6 +1,7 @@
 WITH distances AS NOT MATERIALIZED (
     SELECT y::INT AS cell_lat, x::INT AS cell_lon, place_id, country_code,
-        sqrt((y + 0.5e0 - plat) * (y + 0.5e0 - plat) + (x + 0.5e0 - plon) * (x + 0.5e0 - plon)) AS degrees
+        sqrt((y + 0.5e0 - plat) * (y + 0.5e0 - plat) + (x + 0.5e0 - plon) * (x + 0.5e0 - plon))
+            AS degrees
     FROM range(-90, 91) ys(y), range(-180, 181) xs(x), gazetteer
 )
 SELECT cell_lat, cell_lon,

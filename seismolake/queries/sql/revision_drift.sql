@@ -7,7 +7,8 @@ SELECT event_id, revision_count, b.updated_ms - a.updated_ms AS settle_ms,
     ))) AS shift_km,
     a.sig_class AS first_class, b.sig_class AS last_class
 FROM (
-    SELECT event_id, count(*) AS revision_count, arg_min(r, updated_ms) AS a, arg_max(r, updated_ms) AS b
+    SELECT event_id, count(*) AS revision_count, arg_min(r, updated_ms) AS a,
+        arg_max(r, updated_ms) AS b
     FROM revisions r GROUP BY event_id
 )
 WHERE revision_count >= 2

@@ -4,7 +4,8 @@ WITH versions AS (
 ),
 compared AS (
     SELECT v.event_id, v.run_date, v.version, max(earlier.version) AS known
-    FROM versions v LEFT JOIN versions earlier ON v.event_id = earlier.event_id AND earlier.run_date < v.run_date
+    FROM versions v LEFT JOIN versions earlier
+        ON v.event_id = earlier.event_id AND earlier.run_date < v.run_date
     GROUP BY ALL
 )
 SELECT run_date,

@@ -1,7 +1,11 @@
 -- The country of the place nearest in plain degrees, for every epicentre of the typed records.
-WITH spots AS (SELECT DISTINCT coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude FROM reports),
+WITH spots AS (
+    SELECT DISTINCT coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude
+    FROM reports
+),
 distances AS NOT MATERIALIZED (
-    SELECT *, (latitude - plat) * (latitude - plat) + (longitude - plon) * (longitude - plon) AS squared
+    SELECT *, (latitude - plat) * (latitude - plat) + (longitude - plon) * (longitude - plon)
+        AS squared
     FROM spots, gazetteer
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 )

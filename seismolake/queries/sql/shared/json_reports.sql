@@ -16,7 +16,8 @@ WITH parsed AS (
 flat AS (
     SELECT origin, origin_id, position, run_date, end_date, feature, feature ->> 'id' AS event_id,
         numbers[1] AS longitude, numbers[2] AS latitude, numbers[3] AS depth_km, numbers[4] AS mag,
-        numbers[5] AS exact_sig, integers[5]::INT AS sig, integers[6] AS time_ms, integers[7] AS updated_ms,
+        numbers[5] AS exact_sig, integers[5]::INT AS sig, integers[6] AS time_ms,
+            integers[7] AS updated_ms,
         feature ->> '$.properties.magType' AS mag_type,
         feature ->> '$.properties.place' AS place,
         feature ->> '$.properties.title' AS title,
@@ -26,7 +27,8 @@ flat AS (
 SELECT *,
     make_timestamp(if(time_ms BETWEEN -62135596800000 AND 253402300799999, time_ms, NULL) * 1000)
         AS event_ts,
-    make_timestamp(if(updated_ms BETWEEN -62135596800000 AND 253402300799999, updated_ms, NULL) * 1000)
+    make_timestamp(if(updated_ms BETWEEN -62135596800000 AND 253402300799999, updated_ms, NULL)
+        * 1000)
         AS updated_ts,
     event_ts - to_milliseconds(time_ms % 1000) AS event_second,
     updated_ts - to_milliseconds(updated_ms % 1000) AS updated_second,

@@ -4,7 +4,8 @@ WITH flat AS (
         geometry.coordinates[1] AS longitude,
         geometry.coordinates[2] AS latitude,
         geometry.coordinates[3] AS depth_km,
-        properties.time AS time_ms, properties.updated AS updated_ms, properties.magtype AS mag_type,
+        properties.time AS time_ms, properties.updated AS updated_ms,
+            properties.magtype AS mag_type,
         properties.mag, properties.sig, properties.place, properties.title, properties.url,
         properties.status, properties.net, properties.ids
     FROM quake_features
@@ -12,7 +13,8 @@ WITH flat AS (
 SELECT *,
     make_timestamp(if(time_ms BETWEEN -62135596800000 AND 253402300799999, time_ms, NULL) * 1000)
         AS event_ts,
-    make_timestamp(if(updated_ms BETWEEN -62135596800000 AND 253402300799999, updated_ms, NULL) * 1000)
+    make_timestamp(if(updated_ms BETWEEN -62135596800000 AND 253402300799999, updated_ms, NULL)
+        * 1000)
         AS updated_ts,
     event_ts - to_milliseconds(time_ms % 1000) AS event_second,
     updated_ts - to_milliseconds(updated_ms % 1000) AS updated_second,

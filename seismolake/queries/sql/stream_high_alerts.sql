@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT *, first(record_id) OVER (PARTITION BY event_id ORDER BY run_date, record_id) AS first_record
+    SELECT *, first(record_id) OVER (PARTITION BY event_id ORDER BY run_date, record_id)
+        AS first_record
     FROM reports WHERE valid
 ),
 alerts AS (

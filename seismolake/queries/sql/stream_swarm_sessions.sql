@@ -5,7 +5,8 @@ WITH gaps AS (
 ),
 bursts AS (
     SELECT *,
-        count(*) FILTER (gap > 6 * 3600000) OVER (PARTITION BY cell_lat, cell_lon ORDER BY time_ms) AS burst
+        count(*) FILTER (gap > 6 * 3600000) OVER (PARTITION BY cell_lat, cell_lon ORDER BY time_ms)
+            AS burst
     FROM gaps
 )
 SELECT cell_lat, cell_lon, min(event_ts) AS first_ts, max(event_ts) AS last_ts,

@@ -1,4 +1,5 @@
-SELECT (row_number() OVER (ORDER BY event_count DESC, event_date, country_code, sig_class))::INT AS rank, *
+SELECT (row_number() OVER (ORDER BY event_count DESC, event_date, country_code, sig_class))::INT
+    AS rank, *
 FROM (
     SELECT event_second::DATE AS event_date, country_code, sig_class,
         count(*) AS event_count, max(mag) AS max_mag

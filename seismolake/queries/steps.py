@@ -60,7 +60,9 @@ def legacy_rows(spark: SparkSession, tables: str) -> DataFrame:
     return flatten.flatten_legacy(inputs.reports(spark, tables))
 
 
-def legacy_rows_since(spark: SparkSession, tables: str, start: date = date(2024, 2, 12)) -> DataFrame:
+def legacy_rows_since(
+    spark: SparkSession, tables: str, start: date = date(2024, 2, 12)
+) -> DataFrame:
     """The append-only rows that a run with this start date copies to gold."""
     return filters.since(legacy_rows(spark, tables), start)
 

@@ -23,7 +23,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job compiles more than the 100 classes that are kept by default, and many recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs several JVM round trips each.
+    # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -51,6 +51,7 @@ def write_feature_arrays(
     arrays = (
         lines.join(F.broadcast(shares), "run_date")  # one row per run
         .groupBy("run_date", F.expr("pmod(xxhash64(response_id, feature_index), files)"))
-        .agg(F.expr(r"concat('[\n', array_join(collect_list(line_text), ',\n'), '\n]') AS file_text"))
+        .agg(F.collect_list("line_text").alias("lines"))
+        .selectExpr("run_date", r"concat('[\n', array_join(lines, ',\n'), '\n]') AS file_text")
     )
     return write_runs(arrays, layer, run_dates, Files.AS_THEY_ARE, keep_empty=False)

@@ -10,7 +10,7 @@ def _quoted(text: str) -> str:
 
 
 def register_layer(spark: SparkSession, name: str, layer: Layer) -> None:
-    """Register a layer of run folders as a typed table, replacing an external table of that name."""
+    """Register a layer of run folders as a typed table, in place of an external one so named."""
     if spark.catalog.tableExists(name):
         # Dropping a managed table would delete its data.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

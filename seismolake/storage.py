@@ -69,8 +69,9 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _resolve(spark, target)
     file_system.mkdirs(location)
     for status in file_system.listStatus(_resolve(spark, source)[1]):
-        if not file_system.rename(status.getPath(), location.suffix(f"/{status.getPath().getName()}")):
-            raise OSError(f"could not move {status.getPath().toString()} to {target}")
+        file = status.getPath()
+        if not file_system.rename(file, location.suffix(f"/{file.getName()}")):
+            raise OSError(f"could not move {file.toString()} to {target}")
 
 
 @contextmanager

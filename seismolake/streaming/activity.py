@@ -8,10 +8,14 @@ from seismolake.functions.times import HOUR_MS, event_date
 from seismolake.operators.filters import valid_reports
 from seismolake.operators.flatten import flatten
 from seismolake.operators.intervals import with_island
+from seismolake.operators.sizing import as_lookup
 from seismolake.sinks.batches import BatchLog, KeyedTable
 from seismolake.storage import cached
 from seismolake.streaming.job import UpdatingJob, batch_time
 
+# Beyond this many, separate stretches of time are read as one.
+_MOST_STRETCHES = 100
+
 
 def _is_new() -> Column:
     """Return an aggregate of ``seen_at`` that is true in the batch that first sees a group.
@@ -22,6 +26,21 @@ def _is_new() -> Column:
     return F.expr("min(seen_at) = max(seen_at) AS is_new")
 
 
+def _around(batch: DataFrame, column: str, block: int) -> Column:
+    """Return a filter for the stretches of time that lie within a block of a batch's values.
+
+    Logs are sorted by time, so a scan with this filter skips the history that is not concerned.
+    """
+    touched = batch.select(F.floor(F.col(column) / block)).distinct().collect()
+    blocks = {number + offset for (number,) in touched for offset in (-1, 0, 1)}
+    starts = sorted(number for number in blocks if number - 1 not in blocks)
+    ends = sorted(number + 1 for number in blocks if number + 1 not in blocks)
+    if len(starts) > _MOST_STRETCHES:
+        starts, ends = starts[:1], ends[-1:]
+    stretches = (f"{column} BETWEEN {a * block} AND {b * block}" for a, b in zip(starts, ends))
+    return F.expr(" OR ".join(stretches))
+
+
 class DeduplicatedRollup(UpdatingJob):
     """Keeps the daily magnitude rollup, counting each record once however often it arrives."""
 
@@ -82,7 +101,9 @@ class SlidingActivity(UpdatingJob):
 
     def __init__(self, spark: SparkSession, root: str, window_hours: int = 6):
         super().__init__(spark, root)
-        windows = "start bigint, net string, report_count bigint, event_count bigint, max_mag double"
+        windows = (
+            "start bigint, net string, report_count bigint, event_count bigint, max_mag double"
+        )
         sightings = "event_id string, net string, hour bigint"
         self._windows = KeyedTable(spark, f"{root}/windows", windows, ["start", "net"])
         self._sightings = BatchLog(spark, f"{root}/sightings", sightings)
@@ -98,10 +119,11 @@ class SlidingActivity(UpdatingJob):
         )
         totals = F.expr("sum(report_count) AS report_count"), F.expr("max(max_mag) AS max_mag")
         with cached(sightings):
-            self._sightings.append(sightings, batch)
+            self._sightings.append(sightings.sortWithinPartitions("hour"), batch)
             earlier = self._sightings.read(self._sightings.batches(before=batch))
             gains = (
-                earlier.join(sightings, "event_id", "left_semi")
+                earlier.where(_around(sightings, "hour", max(self._hours, 24)))
+                .join(sightings, "event_id", "left_semi")
                 .unionByName(sightings, allowMissingColumns=True)
                 .selectExpr("*", f"explode(sequence(hour - {self._hours - 1}, hour)) AS start")
                 .groupBy("start", "net", "event_id")
@@ -112,9 +134,13 @@ class SlidingActivity(UpdatingJob):
                 self._windows.read(batch)
                 .unionByName(gains, allowMissingColumns=True)
                 .groupBy("start", "net")
-                .agg(*totals, F.expr("sum(event_count) AS event_count"), F.expr("count(event_id) AS n"))
+                .agg(
+                    *totals,
+                    F.expr("sum(event_count) AS event_count"),
+                    F.expr("count(event_id) > 0 AS touched"),
+                )
             )
-            self._windows.upsert(windows.where("n > 0"), batch)
+            self._windows.upsert(windows.where("touched"), batch)
 
     def result(self) -> DataFrame:
         return self._windows.read().selectExpr(
@@ -156,7 +182,8 @@ class SwarmSessions(UpdatingJob):
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         cell = list(self._CELL)
-        self._members.append(changes.select(*cell, "slot", "event_id").distinct(), batch)
+        members = changes.select(*cell, "slot", "event_id").distinct()
+        self._members.append(members.sortWithinPartitions("slot"), batch)
         slots = changes.groupBy(*cell, "slot").agg(
             F.expr("min(time_ms) AS first_ms"),
             F.expr("max(time_ms) AS last_ms"),
@@ -180,8 +207,14 @@ class SwarmSessions(UpdatingJob):
         )
         changed = bursts.where("new_slots > 0").drop("new_slots")
         slots = f"explode(sequence({self._slot('first_ms')}, {self._slot('last_ms')})) AS slot"
-        members = self._members.read().join(changed.selectExpr("*", slots), [*self._CELL, "slot"])
-        return members.groupBy(*changed.columns).agg(F.expr("count(DISTINCT event_id) AS event_count"))
+        spanned = as_lookup(changed.selectExpr("*", slots))
+        members = (
+            self._members.read()
+            .where(_around(spanned, "slot", 4))
+            .join(spanned, [*self._CELL, "slot"])
+        )
+        different_events = F.count_distinct("event_id").alias("event_count")
+        return members.groupBy(*changed.columns).agg(different_events)
 
     def result(self) -> DataFrame:
         swarms = self._bursts.read().where(F.col("event_count") >= self._min_events)

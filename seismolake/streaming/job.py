@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seismolake import schemas
+from seismolake.session import overriding
 from seismolake.storage import cached
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamJob(ABC):
     """A job that consumes the Parquet files arriving in an inbox.
@@ -42,10 +46,13 @@ class StreamJob(ABC):
         """
         reader = self.spark.readStream.schema(self.input_schema).options(**read_options)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/_progress/{name}")
-            for name, writer in self.writers(reader.parquet(inbox)).items()
-        ]
+        # The first start fixes the number of state partitions. Unless it is set, fit the cluster.
+        cores = self.spark.sparkContext.defaultParallelism
+        with overriding(self.spark, {_PARTITIONS: self.spark.conf.get(_PARTITIONS, None) or cores}):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/_progress/{name}")
+                for name, writer in self.writers(reader.parquet(inbox)).items()
+            ]
 
     def catch_up(self, inbox: str, **read_options: str) -> None:
         """Consume all files that have arrived so far, then stop."""
@@ -71,12 +78,14 @@ class UpdatingJob(StreamJob):
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         def handle(changes: DataFrame, batch: int) -> None:
-            # Counting runs every partition, which is what commits the streaming state.
-            with cached(changes):
+            # Streams with state turn adaptive execution off, but from here on this is batch work.
+            with overriding(changes.sparkSession, {_ADAPTIVE: "true"}), cached(changes):
+                # Counting runs every partition, which is what commits the streaming state.
                 if changes.count():
                     self.apply(changes, batch)
 
-        return {"main": self.changes(arrivals).writeStream.outputMode("update").foreachBatch(handle)}
+        updates = self.changes(arrivals).writeStream.outputMode("update")
+        return {"main": updates.foreachBatch(handle)}
 
 
 def batch_time() -> Column:

@@ -102,8 +102,13 @@ class RevisedKpis(UpdatingJob):
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         revision = revision_of("time_ms", "longitude", "latitude", "mag", "sig")
-        latest = valid_reports(flatten(arrivals)).groupBy("event_id").agg(F.max(revision).alias("r"))
-        return latest.select("event_id", "r.*", event_date(F.col("r.time_ms")).alias("event_date"))
+        return (
+            valid_reports(flatten(arrivals))
+            .groupBy("event_id")
+            .agg(F.max(revision).alias("latest"))
+            .select("event_id", "latest.*")
+            .withColumn("event_date", event_date(F.col("time_ms")))
+        )
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         with cached(enrich(changes, self._countries).select("event_id", *KPI_KEYS, "mag")) as now:

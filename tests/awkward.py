@@ -14,7 +14,8 @@ from seismolake.functions.times import DAY_MS, HOUR_MS, MAX_MS, MIN_MS, midnight
 from seismolake.sources.tables import TABLE_SCHEMAS
 from tests.builders import arrow_table, feature, response
 
-RUNS = [date(2024, 1, 30), date(2024, 2, 11), date(2024, 2, 12), date(2024, 2, 20), date(2024, 3, 2)]
+RUNS = [date(2024, month, day) for month, day in ((1, 30), (2, 11), (2, 12), (2, 20), (3, 2))]
+CLOCK_CHANGE = datetime(2024, 3, 10, tzinfo=UTC)
 
 # Longitude, latitude, and how far each is scattered.
 SWARMS = [(180, -17, 0.15, 0.1), (40, 89.93, 170, 0.05), (0, 0, 0.04, 0.04), (-70, -30, 0.2, 0.8)]
@@ -22,6 +23,7 @@ WILD_TIMES = [None, 0, -1, -1500, MIN_MS, MIN_MS - 1, MAX_MS, MAX_MS + 1, 2**63
 WILD_POSITIONS = [None, [], [1.0], [None, 2.0], [180.0, -90.0], [-180.0, 90.0], [180.5, 0.0, 1.0]]
 TEXTS = [None, "", " outer ", 'a "b", c\\', "two\nlines\r\nthree\rfour", "Ñandú 地震 é", "#x", "😀"]
 TOWNS = ["Ama", "Isle of Bo", "Cy, the Lesser", "Дом"]
+PLACE_TEXTS = [f" 12{gap}km NE of {town}, Ro" for town in TOWNS for gap in ("", " ")]
 BAD_JSON = [None, "", "  ", "42", "null", '"x"', "[]", "timed out", '{"id": "cut', "{} {}", "{}]"]
 
 
@@ -36,7 +38,8 @@ def _feature(rng, run):
     number = rng.randrange(900)
     event_id = "hot" if rng.random() < 0.25 else f"e{number}"
     time = midnight_ms(run) + rng.choice([0, 0, 0, -7, -1]) * DAY_MS
-    time += rng.choice([0, 6, 12, 19]) * HOUR_MS + rng.choice([0, 1, 8000, 16000, rng.randrange(99999)])
+    time += rng.choice([0, 6, 12, 19]) * HOUR_MS
+    time += rng.choice([0, 1, 8000, 16000, rng.randrange(99999)])
     built = feature(
         rng.choice([None, "", " E1 ", "É", "😀", "￮"]) if rng.random() < 0.04 else event_id,
         *((3.0, 4.0) if rng.random() < 0.08 else _position(rng)),
@@ -48,7 +51,7 @@ def _feature(rng, run):
         magtype=rng.choice([None, "", "ml", " ML ", "mb", "Mw"]),
         net=rng.choice([None, "aa", "bb", "BB"]),
         ids=rng.choice([None, "", ",,", f",E{number}, e{number + 1} ,", f"x{number // 3}"]),
-        place=rng.choice([*TEXTS, *(f" 12{gap}km NE of {t}, Ro" for t in TOWNS for gap in ("", " "))]),
+        place=rng.choice(TEXTS + PLACE_TEXTS),
         title=rng.choice(TEXTS),
         url=rng.choice(TEXTS),
         status=rng.choice([None, "automatic", "AUTOMATIC", "reviewed"]),
@@ -68,7 +71,8 @@ def _json_feature(rng, run):
     built = _feature(rng, run)
     if properties := built["properties"]:
         properties["magType"] = properties.pop("magtype")
-        properties[rng.choice(["extra", "Mag", "a.b"])] = rng.choice([{"k": [1]}, [], True, 1e30, "7"])
+        unknown = rng.choice([{"k": [1]}, [], True, 1e30, "7"])
+        properties[rng.choice(["extra", "Mag", "a.b"])] = unknown
         name = rng.choice(["mag", "sig", "time", "updated"])
         if rng.random() < 0.4:
             properties[name] = rng.choice([f" {properties[name]} ", "n/a", "NaN", "", 99.9, -0.5])
@@ -80,7 +84,10 @@ def _records(rng):
     for record_id in rng.sample(range(5000), 1500):
         run = rng.choice(RUNS)
         unchanged = rows and rng.random() < 0.1 and rows[-1]["properties"]
-        body = rows[-1] | {"properties": unchanged | {"updated": 7}} if unchanged else _feature(rng, run)
+        if unchanged:
+            body = rows[-1] | {"properties": unchanged | {"updated": 7}}
+        else:
+            body = _feature(rng, run)
         rows += [body | {"record_id": record_id, "run_date": run}] * rng.choice([1, 1, 1, 1, 3])
     rows.append({"record_id": 5000, "run_date": date(2024, 2, 25)})
     return rng.sample(rows, len(rows))
@@ -129,7 +136,7 @@ def _responses(rng):
                 request_id=request_id,
                 attempt=min(attempt, 5),
                 end_date=end,
-                fetched_at=datetime(2024, 3, 10, tzinfo=UTC) + timedelta(minutes=rng.randrange(600)),
+                fetched_at=CLOCK_CHANGE + timedelta(minutes=rng.randrange(600)),
             )
 
 
@@ -137,7 +144,8 @@ def _places(rng):
     spots = [_position(rng) for _ in range(150)] + [(2.0, 4.0), (4.0, 4.0)] + [(0.0, 0.0)] * 25
     for place_id, (lon, lat) in zip(rng.sample(range(999), len(spots)), spots):
         region, people = rng.choice([None, "Ro", "ro"]), rng.choice([None, 0, 5000])
-        yield place_id, rng.choice(TOWNS[1:]), region, None, rng.choice(["AA", "NA", "aa"]), lat, lon, people
+        name, country = rng.choice(TOWNS[1:]), rng.choice(["AA", "NA", "aa"])
+        yield place_id, name, region, None, country, lat, lon, people
 
 
 def _archive(rng):

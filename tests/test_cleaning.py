@@ -110,7 +110,8 @@ def test_a_bad_part_of_a_feature_spoils_no_other(spark):
 
 
 def test_midnight_belongs_to_a_window_but_not_to_since(spark):
-    times = {"start": midnight_ms(DAY_1), "after": midnight_ms(DAY_1) + 1, "end": midnight_ms(DAY_2)}
+    start, end = midnight_ms(DAY_1), midnight_ms(DAY_2)
+    times = {"start": start, "after": start + 1, "end": end}
     reports = reports_of(spark, *(feature(name, time=time) for name, time in times.items()))
     window = filters.DateWindow(DAY_1, DAY_2)
     assert rows(filters.in_window(reports, window), "event_id") == [("after",), ("start",)]
@@ -132,7 +133,8 @@ def test_strict_parsing_fails_on_a_body_that_is_no_object(spark):
 
 def test_feature_lines_hold_the_same_json_values_as_their_payloads(spark, awkward_tables):
     expected = {}
-    for each in ask(awkward_tables, "SELECT response_id, body FROM payloads WHERE usable").to_pylist():
+    usable = ask(awkward_tables, "SELECT response_id, body FROM payloads WHERE usable")
+    for each in usable.to_pylist():
         features = json.loads(each["body"]).get("features")
         for index, value in enumerate(features if isinstance(features, list) else []):
             expected[each["response_id"], index] = value

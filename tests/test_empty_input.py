@@ -5,13 +5,15 @@ import pytest
 from tests import awkward
 from tests.compare import QUERIES
 
+# These have a row for every place or cell, with or without events.
+PER_PLACE = {"place_event_history", "place_lookup_table"}
+
 
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-# These two have a row for every place or cell, with or without events.
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"place_event_history", "place_lookup_table"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - PER_PLACE))
 def test_no_rows_in_no_rows_out(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []

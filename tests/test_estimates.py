@@ -53,7 +53,9 @@ def test_distinct_counts_per_run_and_month(spark, tables):
 
 def test_stored_sketches_answer_other_ranges_of_many_ids(spark, root):
     reports = spark.range(400_000).selectExpr(
-        f"date_add(DATE'{DAY_1}', int(id div 200000)) run_date", "'n' net", "string(id % 300000) event_id"
+        f"date_add(DATE'{DAY_1}', int(id div 200000)) AS run_date",
+        "'n' AS net",
+        "string(id % 300000) AS event_id",
     )
     stored = read_layer(spark, sketches.save_id_sketches(reports, root, [DAY_1, DAY_2]).layer)
     for first, expected in ((date(2020, 1, 1), 300_000), (DAY_2, 200_000)):
@@ -74,7 +76,7 @@ def test_frequent_regions_have_nearly_their_true_counts(spark, tables):
 
 
 def test_frequent_regions_are_found_among_more_regions_than_are_tracked(spark):
-    place = "CASE WHEN id % 100 = 0 THEN 'x, Often' WHEN id % 250 = 1 THEN 'Seldom' ELSE 'r' || id END"
+    place = "if(id % 100 = 0, 'x, Often', if(id % 250 = 1, 'Seldom', 'r' || id))"
     found = sketches.most_named_regions(spark.range(500_000).selectExpr(f"{place} AS place"))
     assert rows(found) == [("Often", pytest.approx(5000, abs=500), 500_000)]
 

@@ -28,7 +28,8 @@ def scripted(folder, statuses):
         with Path(folder, query["starttime"]).open("a") as calls:
             turn = calls.tell()
             calls.write("x")
-        return statuses[query["starttime"]][turn], json.dumps({"features": [query], "timeout": timeout})
+        echo = json.dumps({"features": [query], "timeout": timeout})
+        return statuses[query["starttime"]][turn], echo
 
     return HttpFeed(URL, transport=transport)
 
@@ -52,7 +53,8 @@ def test_a_window_is_asked_for_day_by_day_but_is_one_run(spark, tmp_path):
     answers = sorted(read_feed(spark, source, DateWindow(DAY_1, DAY_3), 2.5, PATIENT).collect())
     assert [(each.start_date, each.end_date) for each in answers] == [(DAY_1, DAY_3)] * 2
     asked = {"format": "geojson", "starttime": "2024-02-12", "endtime": "2024-02-13"}
-    assert json.loads(answers[1].body) == {"features": [asked | {"minmagnitude": "2.5"}], "timeout": 7}
+    asked["minmagnitude"] = "2.5"
+    assert json.loads(answers[1].body) == {"features": [asked], "timeout": 7}
 
 
 def test_a_window_with_a_missing_day_is_noticed(spark, tmp_path, root):

@@ -76,12 +76,13 @@ def test_labels_are_normalized_by_case_but_not_trimmed(spark):
 
 
 def test_json_counts_only_if_the_whole_text_is_one_value(spark):
+    followed_by_more = ["{} x", "{}{}", "{},{}", "{}]", '{},"x"]', "1 2"]
     shapes = {
         "empty": [None, "", " \t\r\n"],
         "object": ["{}", ' \n{"a": [1]} '],
         "array": ["[]", " [{}]"],
         "scalar": ["null", "42", '"{"', "true"],
-        "invalid": ["{", "{} x", "{}{}", "{},{}", "{}]", '{},"x"]', "{'a': 1}", '{"a": NaN}', "1 2"],
+        "invalid": ["{", "{'a': 1}", '{"a": NaN}', *followed_by_more],
     }
     check(spark, json_text.json_shape, {t: shape for shape, texts in shapes.items() for t in texts})
 

@@ -68,7 +68,9 @@ def test_bronze_keeps_payloads_whole_and_both_layouts_read_alike(spark, root):
 
 
 def test_the_basic_job_writes_an_ordered_rollup_and_reports_its_counts(spark, root):
-    body = payload(feature("a", time=None), feature("", time=NOON + DAY_MS), feature(None), feature("b"))
+    body = payload(
+        feature("a", time=None), feature("", time=NOON + DAY_MS), feature(None), feature("b")
+    )
     done = run_basic(responses(spark, response(1, DAY_1, body)), root, [DAY_2, DAY_3])
     assert rows(done.summary(spark)) == [(DAY_2, 4, 4, 3), (DAY_3, 0, 0, 0)]
     (gold,) = data_files(BasicLake(root).gold.run_path(DAY_2))
@@ -134,13 +136,16 @@ def test_a_replay_changes_only_its_range(spark, root, countries, three_runs):
     untouched = data_files(lake.gold.run_path(DAY_1))
     for _ in range(2):
         reprocess.replay(spark, root, countries, DAY_2, DAY_3, floor=5.5)
-        assert rows(read_layer(spark, lake.kpis), "run_date", "max_mag") == [(DAY_1, 2.0), (DAY_2, 6.0)]
+        kpis = read_layer(spark, lake.kpis)
+        assert rows(kpis, "run_date", "max_mag") == [(DAY_1, 2.0), (DAY_2, 6.0)]
     assert data_files(lake.gold.run_path(DAY_1)) == untouched
     with pytest.raises(ValueError, match="before its start"):
         reprocess.replay(spark, root, countries, DAY_2, DAY_1)
 
 
-def test_a_resumed_job_skips_finished_stages_and_replaces_leftovers(spark, root, countries, three_runs):
+def test_a_resumed_job_skips_finished_stages_and_replaces_leftovers(
+    spark, root, countries, three_runs
+):
     lake = CuratedLake(root)
     reprocess.ResumableJob(three_runs, countries, root, DAYS, "all").silver()
     finished = data_files(root)
@@ -183,7 +188,8 @@ def test_an_unreadable_array_file_is_reported_and_skipped(spark, root):
 def test_conversion_loses_no_text(spark, root):
     texts = [json.dumps(feature("a", mag="n/a", extra=[1])), '{"id": "cut', " ", None]
     table = [(n, DAY_1, text) for n, text in enumerate(texts)]
-    done = convert_lines(frame(spark, table, "line_id bigint, run_date date, line_text string"), root, DAYS)
+    lines = frame(spark, table, "line_id bigint, run_date date, line_text string")
+    done = convert_lines(lines, root, DAYS)
     stored, quarantined = (
         rows(read_layer(spark, output.layer), "line_id", "line_text")
         for output in (done.stored, done.quarantined)
@@ -193,7 +199,8 @@ def test_conversion_loses_no_text(spark, root):
 
 def test_quarantine_keeps_whole_records_and_checks_its_sums(spark, root, three_runs):
     rejected = read_layer(spark, quarantine_records(three_runs, root, DAYS).layer)
-    assert rejected.select(*three_runs.columns).collect() == three_runs.where("record_id = 2").collect()
+    superseded = three_runs.where("record_id = 2")
+    assert rejected.select(*superseded.columns).collect() == superseded.collect()
     with pytest.raises(RuntimeError, match="2024-02-13"):
         check_balance(three_runs, three_runs.where("record_id IN (1, 3)"), rejected)
 
@@ -234,8 +241,8 @@ def test_the_archive_lies_in_its_folders_and_survives_migration(spark, root, awk
     assert found == {"2023", "2023/06", "2023/06/rerun/2", "a/b"}
 
     stored = read_layer(spark, folders, recursive=True)
-    first, second = (rows(read_layer(spark, archive.migrate_archive(stored, f"{root}/new"))) for _ in "12")
-    assert first == second
+    first = rows(read_layer(spark, archive.migrate_archive(stored, f"{root}/new")))
+    assert rows(read_layer(spark, archive.migrate_archive(stored, f"{root}/new"))) == first
     with pytest.raises(ValueError, match="holds the archive"):
         archive.migrate_archive(stored, root)
     assert data_files(folders.path) == files

@@ -62,7 +62,9 @@ def test_predicted_magnitudes_beat_the_first_report(spark, supplied_tables):
     assert rmse(scored.predicted_mag - scored.final_mag) <= 0.8 * baseline
 
 
-def test_a_saved_model_scores_odd_events_without_looking_at_their_label(spark, awkward_tables, root):
+def test_a_saved_model_scores_odd_events_without_looking_at_their_label(
+    spark, awkward_tables, root
+):
     events = inputs.events(spark, awkward_tables)
     model = event_models.fit_blast_model(events)
     model.save(root)
@@ -75,7 +77,9 @@ def test_a_saved_model_scores_odd_events_without_looking_at_their_label(spark, a
     assert all(0 <= probability <= 1 for _, probability in first)
 
 
-@pytest.mark.parametrize(("event_type", "expected"), [(None, 0.5), ("tectonic", 0), ("explosion", 1)])
+@pytest.mark.parametrize(
+    ("event_type", "expected"), [(None, 0.5), ("tectonic", 0), ("explosion", 1)]
+)
 def test_no_label_or_a_single_one_still_gives_a_model(spark, event_type, expected):
     events = catalogue(spark, [feature(name, type=event_type) for name in "ab"])
     scored = event_models.blast_probabilities(event_models.fit_blast_model(events), events)
@@ -111,7 +115,7 @@ def test_a_forecast_ignores_its_own_day_and_later_ones(spark):
 
 def test_zones_are_compact_and_each_event_is_in_the_nearest(spark, supplied_tables, root):
     found = seismicity.source_zone_clusters(spark, supplied_tables).toPandas()
-    centres = found[["zone_id", "centre_lat", "centre_lon"]].drop_duplicates().sort_values("zone_id")
+    centres = found.groupby(["zone_id", "centre_lat", "centre_lon"]).size().index.to_frame()
     assert len(found) == count_events(supplied_tables)
     assert list(centres.zone_id) == list(range(32))
     events = unit_vectors(found.latitude, found.longitude)
@@ -126,7 +130,9 @@ def test_zones_are_compact_and_each_event_is_in_the_nearest(spark, supplied_tabl
 def test_a_report_is_suspect_by_the_norms_of_its_own_region(spark):
     rng = np.random.default_rng(1)
     usual = [
-        feature(f"{lon}-{n}", lon, 0.0, depth * rng.uniform(0.7, 1.3), mag=rng.normal(2, 0.4), nst=20)
+        feature(
+            f"{lon}-{n}", lon, 0.0, depth * rng.uniform(0.7, 1.3), mag=rng.normal(2, 0.4), nst=20
+        )
         for lon, depth in ((10.0, 8), (100.0, 500))
         for n in range(300)
     ]
@@ -148,7 +154,8 @@ def test_the_triggering_model_recovers_a_simulated_catalogue(spark, root):
         for k in range(rng.poisson(0.2 * np.exp(1.6 * (mag - 2)))):
             delay = min(0.02 * rng.pareto(0.5), 20) * DAY_MS
             position = rng.normal((lon, lat), 0.02)
-            features.append(feature(f"triggered-{n}-{k}", *position, time=time + int(delay), mag=2.2))
+            name = f"triggered-{n}-{k}"
+            features.append(feature(name, *position, time=time + int(delay), mag=2.2))
     excitations = triggering.measure_excitations(catalogue(spark, features))
     triggering.fit_triggering(excitations).save(spark, root)
     model = triggering.TriggeringModel.load(spark, root)

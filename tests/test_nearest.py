@@ -71,14 +71,15 @@ def test_the_three_nearest_places_on_the_sphere(places, points, list_limit):
 
 
 def test_with_fewer_places_than_asked_for_all_are_ranked(spark, points):
-    index = build_place_index(gazetteer(spark, (9, "A", 1.0, 1.0), (4, "B", 1.0, 1.0)), GREAT_CIRCLE, 3)
+    twins = gazetteer(spark, (9, "A", 1.0, 1.0), (4, "B", 1.0, 1.0))
+    index = build_place_index(twins, GREAT_CIRCLE, 3)
     found = nearest.nearest_places(points, index, "n").groupBy("rank", "place_id").count()
     assert rows(found) == [(1, 4, len(POINTS)), (2, 9, len(POINTS))]
 
 
 def test_text_coordinates_are_looked_up_and_bad_ones_give_null(spark):
     index = build_country_index(gazetteer(spark, (1, "FR", 48.85, 2.35), (2, "GB", 51.5, -0.13)))
-    positions = [("48.8588443", " 2.2943506"), ("91", "0"), ("1e300", "0"), ("NaN", "0"), (None, "0")]
+    positions = [("48.8588443", " 2.2943506"), *((lat, "0") for lat in ("91", "1e300", "x", None))]
     table = frame(spark, positions, "latitude string, longitude string")
     found = nearest.with_country_lenient(table, index)
     assert rows(found, "country_code") == [("FR",), (None,), (None,), (None,), (None,)]

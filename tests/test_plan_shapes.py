@@ -33,10 +33,13 @@ def test_scans_read_only_the_nested_fields_in_use(spark, awkward_tables, plan):
 
 def test_windows_and_floors_reach_the_scan(spark, awkward_tables, plan):
     assert "LessThan(properties.time," in plan(steps.reports_in_lookback(spark, awkward_tables))
-    assert "GreaterThanOrEqual(properties.mag,2.5)" in plan(steps.strong_reports(spark, awkward_tables))
+    text = plan(steps.strong_reports(spark, awkward_tables))
+    assert "GreaterThanOrEqual(properties.mag,2.5)" in text
 
 
-def test_geocoding_neither_shuffles_events_nor_leaves_the_jvm(spark, awkward_tables, countries, plan):
+def test_geocoding_neither_shuffles_events_nor_leaves_the_jvm(
+    spark, awkward_tables, countries, plan
+):
     text = plan(enrich(inputs.reports(spark, awkward_tables), countries))
     assert "BroadcastHashJoin" in text
     assert not re.search(r"\bExchange|NestedLoop|Cartesian|Python|Arrow", text)

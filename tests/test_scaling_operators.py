@@ -1,7 +1,6 @@
 """The operators that split hot groups: exact against brute force, and with bounded tasks."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +67,8 @@ def test_each_probe_meets_each_of_its_events_once(spark):
     rng = np.random.default_rng(4)
     times = np.where(spots.any(axis=1), rng.integers(-50, 50, len(spots)), 0)
     events = frame(spark, [(n, *spots[n], times[n]) for n in range(len(spots))], EVENTS)
-    probes = as_probes(events, F.expr("20 + event_id % 3 * 150"), *map(F.expr, ("time_ms - 9", "time_ms")))
+    time = F.col("time_ms")
+    probes = as_probes(events, F.expr("20 + event_id % 3 * 150"), time - 9, time)
 
     def list_matches(some_probes, some_events):
         askers, found = (side["event_id"].to_numpy() for side in (some_probes, some_events))
@@ -97,10 +97,14 @@ def test_components_of_long_chains_and_a_hub(spark, finish_edges):
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
     labels = connected_components(frame(spark, edges, "a string, b string"), finish_edges)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert sorted(row.nodes for row in found.collect()) == sorted(map(sorted, [chain, star, *pairs]))
+    expected = sorted(map(sorted, [chain, star, *pairs]))
+    assert sorted(row.nodes for row in found.collect()) == expected
 
 
-def test_roots_and_depths_of_a_deep_tree(spark):
-    links = [(n, n - 1 if n else None) for n in range(70)] + [(n, 0) for n in range(70, 90)] + [(99, None)]
-    found = rows(follow_to_roots(frame(spark, links, "node int, parent int")), "root", "depth")
-    assert Counter(found) == Counter([(0, n) for n in range(70)] + [(0, 1)] * 20 + [(99, 0)])
+@pytest.mark.parametrize("finish_edges", [100_000, 5])
+def test_roots_and_depths_of_a_deep_tree_and_a_wide_one(spark, finish_edges):
+    deep, wide = range(1, 70), range(101, 130)
+    links = [(n, n - 1) for n in deep] + [(n, 100) for n in wide]
+    found = follow_to_roots(frame(spark, links, "node int, parent int"), finish_edges)
+    expected = [(n, 0, n) for n in deep] + [(n, 100, 1) for n in wide]
+    assert rows(found, "node", "root", "depth") == expected

@@ -30,7 +30,8 @@ def test_a_rerun_replaces_its_own_runs_even_with_nothing(spark, root, file_forma
 
     again = frame(spark, [("stray", 1, DAY_1), ("new", 1, DAY_2), ("new", 2, DAY_2)], NOTES)
     assert write_runs(again, layer, [DAY_2, DAY_3], files).row_counts == {DAY_2: 2, DAY_3: 0}
-    assert rows(read_layer(spark, layer)) == [("new", 1, DAY_2), ("new", 2, DAY_2), ("old", 0, DAY_1)]
+    expected = [("new", 1, DAY_2), ("new", 2, DAY_2), ("old", 0, DAY_1)]
+    assert rows(read_layer(spark, layer)) == expected
 
     assert write_runs(again.where("n > 5"), layer, [DAY_2, DAY_3], files).filled_runs == []
     assert rows(read_layer(spark, layer)) == [("old", 0, DAY_1)]
@@ -82,7 +83,10 @@ def test_appending_leaves_earlier_files_alone(spark, root):
 
 def test_a_large_run_is_shared_among_array_files(spark, root):
     lines = spark.range(500).selectExpr(
-        f"DATE'{DAY_1}' run_date", "1 response_id", "id feature_index", "to_json(struct(id)) line_text"
+        f"DATE'{DAY_1}' AS run_date",
+        "1 AS response_id",
+        "id AS feature_index",
+        "to_json(struct(id)) AS line_text",
     )
     layer = LegacyLake(root).arrays
     write_feature_arrays(lines, layer, [DAY_1, DAY_2], file_bytes=1000)

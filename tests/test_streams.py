@@ -66,9 +66,10 @@ def test_a_crash_within_a_batch_loses_and_repeats_nothing(
 
     for part in deliveries(awkward_tables, order, inbox):
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+            with monkeypatch.context() as patch:
                 patch.setattr(BatchLog, "append", append_then_crash)
-                job_class(*arguments).catch_up(str(inbox))
+                with pytest.raises(StreamingQueryException, match="made-up"):
+                    job_class(*arguments).catch_up(str(inbox))
         else:
             job_class(*arguments).catch_up(str(inbox))
 
@@ -80,7 +81,9 @@ def test_a_crash_within_a_batch_loses_and_repeats_nothing(
     assert data_files(root) == stored
 
 
-def test_ingest_takes_every_response_once_in_batches_of_one_file(spark, awkward_tables, tmp_path, root):
+def test_ingest_takes_every_response_once_in_batches_of_one_file(
+    spark, awkward_tables, tmp_path, root
+):
     inbox, job = tmp_path / "inbox", PayloadIngest(spark, root)
     for part in deliveries(awkward_tables, RESPONSES, inbox):
         if part > 0:
@@ -96,7 +99,10 @@ def test_a_revision_leaves_no_trace_in_its_old_group(spark, tmp_path, root, coun
     first = [record(1, DAY_1, "a", mag=7.0), record(2, DAY_1, "b"), record(3, DAY_1, "c", sig=600)]
     deliver(spark, job, inbox, *first)
     deliver(spark, job, inbox, record(4, DAY_2, "a", lon=-9.0), record(5, DAY_2, "c", mag=None))
-    assert rows(job.result()) == [(DAY_1, "EE", "Low", 2, 2.0, 2.0), (DAY_1, "WW", "Low", 1, 2.0, 2.0)]
+    assert rows(job.result()) == [
+        (DAY_1, "EE", "Low", 2, 2.0, 2.0),
+        (DAY_1, "WW", "Low", 1, 2.0, 2.0),
+    ]
 
 
 def test_a_late_report_joins_two_bursts(spark, tmp_path, root):
