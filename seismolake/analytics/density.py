@@ -14,7 +14,7 @@ from seismolake.functions.geo import chord, epicentre, great_circle_km, unit_vec
 from seismolake.operators.graph import connected_components
 from seismolake.operators.radius import enclose, with_patch, within_km
 from seismolake.operators.ranking import top_per_group
-from seismolake.operators.sizing import as_lookup
+from seismolake.operators.sizing import as_lookup, broadcast_if_small
 from seismolake.operators.tiles import Tiling
 from seismolake.storage import materialize
 
@@ -29,18 +29,18 @@ def density_clusters(events: DataFrame, radius_km: float = 10, min_events: int =
     """
     tiling = Tiling(radius_km / math.sqrt(2) * (1 - 1e-9))
     events = materialize(with_patch(events.select("event_id", "latitude", "longitude"), tiling))
-    neighbours = materialize(_neighbours_of_loose_events(events, radius_km, min_events))
-    loose = as_lookup(neighbours.where("event_id = loose_id").select("event_id"))
-    clusters = _cluster_of_patch(events.join(loose, "event_id", "left_anti"), radius_km)
+    loose = materialize(_loose_events(events, radius_km, min_events))
+    loose_ids = broadcast_if_small(loose.selectExpr("loose_id AS event_id", "true AS is_loose"))
+    core = events.join(loose_ids, "event_id", "left_anti")
+    clusters = _cluster_of_patch(core, radius_km)
     fringe = (
-        neighbours.join(loose, "event_id", "left_anti")
-        .join(clusters, "patch")
+        within_km(core.join(clusters, "patch"), loose, radius_km)
         .groupBy(F.col("loose_id").alias("event_id"))
         .agg(F.min("cluster_id").alias("touches"))
     )
     return (
         events.join(clusters, "patch", "left")
-        .join(loose.selectExpr("event_id", "true AS is_loose"), "event_id", "left")
+        .join(loose_ids, "event_id", "left")
         .join(as_lookup(fringe), "event_id", "left")
         .selectExpr(
             "event_id",
@@ -50,23 +50,20 @@ def density_clusters(events: DataFrame, radius_km: float = 10, min_events: int =
     )
 
 
-def _small_groups(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """Keep the groups with fewer than ``limit`` rows, looking at no more than that of each."""
-    leading = top_per_group(rows, [key], ["latitude"], limit)
-    counted = leading.withColumn("rows", F.count("*").over(Window.partitionBy(key)))
-    return counted.where(F.col("rows") < limit)
+def _loose_events(events: DataFrame, radius_km: float, min_events: int) -> DataFrame:
+    """Return the ``loose_id``, ``plat`` and ``plon`` of the events that are not core.
 
-
-def _neighbours_of_loose_events(events: DataFrame, radius_km: float, min_events: int) -> DataFrame:
-    """Pair the ``loose_id`` of each event that is not core with its neighbours, itself included.
-
-    Only events of thin patches can be loose, so any event meets a bounded number of them.
+    Only events of thin patches can be loose, so any event is compared with a bounded number.
     """
-    thin = _small_groups(events, "patch", min_events).selectExpr(
-        "event_id AS loose_id", "latitude AS plat", "longitude AS plon"
+    # A patch's first few events suffice to tell whether it is thin.
+    thin = materialize(
+        top_per_group(events, ["patch"], ["latitude"], min_events)
+        .withColumn("seen", F.count("*").over(Window.partitionBy("patch")))
+        .where(F.col("seen") < min_events)
+        .selectExpr("event_id AS loose_id", "latitude AS plat", "longitude AS plon")
     )
-    neighbours = within_km(events, materialize(thin), radius_km)
-    return _small_groups(neighbours, "loose_id", min_events).select("loose_id", "event_id", "patch")
+    neighbours = within_km(events, thin, radius_km).groupBy(*thin.columns).count()
+    return neighbours.where(F.col("count") < min_events).drop("count")
 
 
 def _cluster_of_patch(core: DataFrame, radius_km: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seismolake.operators.filters import valid_reports
 from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.revisions import latest_revision
-from seismolake.operators.sizing import as_lookup
+from seismolake.operators.sizing import keep_matching
 from seismolake.storage import materialize
 
 
@@ -72,7 +72,7 @@ def scale_conversions(reports: DataFrame, min_events: int = 10) -> DataFrame:
     # A scale with too few events can be in no fit. Without those, an id pairs only real scales,
     # however much junk was reported under it.
     in_use = readings.groupBy("scale").count().where(F.col("count") >= min_events)
-    readings = readings.join(as_lookup(in_use), "scale", "left_semi").select(*readings.columns)
+    readings = keep_matching(readings, in_use.select("scale"))
     return (
         readings.toDF("event_id", "from_scale", "x")
         .join(readings.toDF("event_id", "to_scale", "y"), "event_id")

@@ -50,6 +50,12 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, size["bytes"])
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that agree with some row of ``keys``; with few keys, none is shuffled."""
+    matched = rows.join(as_lookup(keys.distinct()), keys.columns, "left_semi")
+    return matched.selectExpr(*rows.columns)
+
+
 def parallelism(frame: DataFrame) -> int:
     """Return how many tasks the cluster runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism

@@ -31,8 +31,8 @@ def open_catalog(spark: SparkSession, path: str) -> KeyedTable:
 def merge_reports(catalog: KeyedTable, reports: DataFrame) -> None:
     """Insert a batch's new events and update the stored ones that it mentions.
 
-    Only the batch and those stored rows are shuffled and written. The merge takes maxima and
-    minima, so batches may come in any order and any number of times.
+    No other event is written again. The merge takes maxima and minima, so batches may come in
+    any order and any number of times.
     """
     arrived = valid_reports(reports).withColumns(
         {
@@ -42,8 +42,7 @@ def merge_reports(catalog: KeyedTable, reports: DataFrame) -> None:
             "last_run_date": F.col("run_date"),
         }
     )
-    mentioned = arrived.select("event_id").distinct()
-    stored = catalog.read(narrow=lambda rows: rows.join(mentioned, "event_id", "left_semi"))
+    stored = catalog.read(matching=arrived.select("event_id"))
     merged = (
         stored.union(arrived.selectExpr(*stored.columns))
         .groupBy("event_id")

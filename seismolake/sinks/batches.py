@@ -5,7 +5,7 @@ that is offered again is either rewritten or, once marked, left alone. So a rest
 nor repeats rows, and what a batch writes grows with the batch, not with the table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from seismolake import schemas, storage
 from seismolake.layout import Layer
 from seismolake.operators.ranking import first_per_group
+from seismolake.operators.sizing import keep_matching
 from seismolake.sources.layers import read_folders
 
 
@@ -78,20 +79,18 @@ class KeyedTable:
         """Return the first batch number that is still free."""
         return max(self._changes.batches(), default=-1) + 1
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return the table as it is, or as it was before a batch.
 
-        ``narrow`` picks rows by their key columns alone. It is applied to the files, so that
-        only the picked rows are shuffled to find their latest state.
+        ``matching`` has some of the key columns, and keeps the rows with those non-null values.
+        It is applied to the files, before the latest state of each row is sought.
         """
         snapshot, changes = self._parts(before)
         rows = self._changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot), allowMissingColumns=True)
-        if narrow and (snapshot or changes):
-            rows = narrow(rows).selectExpr(*rows.columns)
+        if matching is not None and (snapshot or changes):
+            rows = keep_matching(rows, matching)
         if len(snapshot) + len(changes) > 1:
             rows = first_per_group(rows, self._keys, [F.desc("batch")])
         return rows.where("removed IS NOT TRUE").drop("removed", "batch")

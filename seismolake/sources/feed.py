@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from seismolake import schemas
 from seismolake.operators.filters import DateWindow
 from seismolake.operators.ranking import top_per_group
+from seismolake.operators.sizing import keep_matching
 
 # The HTTP statuses that mark a passing failure. Getting no status at all is one too.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -120,16 +121,17 @@ class RecordedFeed:
 
     def answer(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Give each request its recorded attempts, as far as the policy would have gone."""
+        attempts = self.responses.drop("body")
         tried = top_per_group(
-            self.responses, ["request_id"], ["attempt", "response_id"], policy.retries + 1
+            attempts, ["request_id"], ["attempt", "response_id"], policy.retries + 1
         )
         final = F.when(~is_retryable(F.col("http_status")), F.col("rank"))
-        return (
+        used = (
             tried.withColumn("last_rank", F.min(final).over(Window.partitionBy("request_id")))
             .where("last_rank IS NULL OR rank <= last_rank")
             .join(requests, "request_id", "left_semi")
-            .select(*self.responses.columns)
         )
+        return keep_matching(self.responses, used.select("response_id"))
 
 
 def read_feed(

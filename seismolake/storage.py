@@ -65,12 +65,14 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files of one folder into another, which may already hold others."""
+    """Move freshly written part files into a folder that may already hold others."""
     file_system, location = _resolve(spark, target)
     file_system.mkdirs(location)
     for status in file_system.listStatus(_resolve(spark, source)[1]):
         file = status.getPath()
-        if not file_system.rename(file, location.suffix(f"/{file.getName()}")):
+        # One write uses the same file names in all its partition folders.
+        name = file.getName().replace("part-", f"part-{uuid.uuid4().hex[:8]}-", 1)
+        if not file_system.rename(file, location.suffix(f"/{name}")):
             raise OSError(f"could not move {file.toString()} to {target}")
 
 

@@ -189,7 +189,7 @@ class SwarmSessions(UpdatingJob):
             F.expr("max(time_ms) AS last_ms"),
             F.expr("max(mag) AS max_mag"),
         )
-        stored = self._bursts.read(batch, lambda rows: rows.join(slots, cell, "left_semi"))
+        stored = self._bursts.read(batch, matching=changes.select(*cell))
         pieces = stored.unionByName(slots, allowMissingColumns=True)
         with cached(with_island(pieces, cell, "first_ms", "last_ms", self._gap_ms)) as joined:
             absorbed = joined.where("slot IS NULL AND first_ms != island").selectExpr(

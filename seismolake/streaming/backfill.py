@@ -3,8 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seismolake.layout import in_runs, runs_of
+from seismolake import storage
+from seismolake.layout import runs_of
 from seismolake.operators.sizing import spread
 from seismolake.streaming.job import StreamJob
 
@@ -20,9 +22,13 @@ def backfill(
 
     The job is stopped after each span and started afresh from its saved progress for the next.
     """
-    runs = runs_of(history, run_column)
-    for n in range(deliveries):
-        span = runs[len(runs) * n // deliveries : len(runs) * (n + 1) // deliveries]
-        spread(history.where(in_runs(span, run_column))).write.parquet(inbox, "append")
-        make_job().catch_up(inbox)
+    spark, runs = history.sparkSession, runs_of(history, run_column)
+    span_starts = [runs[len(runs) * n // deliveries] for n in range(1, deliveries) if runs]
+    span = sum(((F.col(run_column) >= start).cast("int") for start in span_starts), F.lit(0))
+    with storage.staging_folder(spark, inbox) as staging:
+        spread(history).withColumn("span", span).write.parquet(staging, partitionBy="span")
+        for n in range(deliveries):
+            if storage.exists(spark, f"{staging}/span={n}"):
+                storage.move_files(spark, f"{staging}/span={n}", inbox)
+            make_job().catch_up(inbox)
     return make_job().result()

@@ -89,5 +89,8 @@ class UpdatingJob(StreamJob):
 
 
 def batch_time() -> Column:
-    """Return the start time of the current batch. It is saved, so a repeated batch keeps it."""
+    """Return the start time of the current batch, by which state can tell batches apart.
+
+    Spark saves it with the progress, so a batch that is repeated after a stop keeps its time.
+    """
     return F.unix_millis(F.current_timestamp())

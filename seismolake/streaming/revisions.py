@@ -112,7 +112,7 @@ class RevisedKpis(UpdatingJob):
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         with cached(enrich(changes, self._countries).select("event_id", *KPI_KEYS, "mag")) as now:
-            before = self._events.read(batch, lambda rows: rows.join(now, "event_id", "left_semi"))
+            before = self._events.read(batch, matching=now.select("event_id"))
             booked = before.selectExpr("*", "-1 AS events").union(now.selectExpr("*", "1"))
             self._moves.append(_histogram(booked).where("events != 0"), batch)
             self._events.upsert(now, batch)

@@ -38,6 +38,7 @@ class IncrementalRuns(UpdatingJob):
         self._files.append(changes.distinct(), batch)
         runs = runs_of(self._files.read([batch]))
         files = self._files.read().where(in_runs(runs)).select("file_path").distinct()
+        # Only file names are collected, as Spark itself does to plan any scan.
         paths = [unquote(path) for (path,) in files.collect()]
         records = self.spark.read.schema(schemas.RECORDS).parquet(*paths).where(in_runs(runs))
         build_gold(self.spark, build_silver(records, self.lake, runs), self._countries, self.lake)

@@ -2,6 +2,8 @@
 
 import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 import duckdb
@@ -19,6 +21,25 @@ QUERIES = {
 }
 
 
+@contextmanager
+def running_ahead(request, spark, tables):
+    """Start the queries of a test class's selected cases, and map their names to the futures.
+
+    On small tables a query spends most of its time planning, so several run side by side.
+    """
+    cases = (item for item in request.session.items if item.cls is request.cls)
+    names = [case.callspec.params["name"] for case in cases]
+
+    def run(name):
+        return QUERIES[name](spark, tables).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @cache
 def _database(tables):
     database = duckdb.connect(config={"temp_directory": ""})

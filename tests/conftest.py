@@ -36,7 +36,7 @@ def awkward_tables(spark, tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def as_if_large(spark):
     """Send small data down the paths for large data: no broadcasts, many slices and shards."""
     settings = {

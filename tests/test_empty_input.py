@@ -3,17 +3,20 @@
 import pytest
 
 from tests import awkward
-from tests.compare import QUERIES
+from tests.compare import QUERIES, running_ahead
 
 # These have a row for every place or cell, with or without events.
 PER_PLACE = {"place_event_history", "place_lookup_table"}
 
 
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+@pytest.fixture(scope="class")
+def results(request, spark, tmp_path_factory):
+    tables = awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+    with running_ahead(request, spark, tables) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - PER_PLACE))
-def test_no_rows_in_no_rows_out(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() - PER_PLACE))
+    def test_no_rows_in_no_rows_out(self, results, name):
+        assert len(results[name].result()) == 0

@@ -15,9 +15,11 @@ from seismolake.streaming.runs import IncrementalRuns, LateArrivals
 from tests.builders import DAY_1, DAY_2, NOON, data_files, record, records
 from tests.compare import ask, assert_same_table, rows
 
-SHUFFLED = "FROM quake_features ORDER BY hash(row_number() OVER ())"
-IN_ORDER = "FROM quake_features ORDER BY run_date, record_id"
-RESPONSES = "FROM feed_responses ORDER BY response_id"
+ORDERS = {
+    "shuffled": "FROM quake_features ORDER BY hash(row_number() OVER ())",
+    "by_run": "FROM quake_features ORDER BY run_date, record_id",
+    "responses": "FROM feed_responses ORDER BY response_id",
+}
 
 
 def towns(spark, tables):
@@ -27,7 +29,7 @@ def towns(spark, tables):
 
 def deliveries(tables, order, inbox):
     """Put a table into the inbox in three parts, pausing after each."""
-    table = ask(tables, order)
+    table = ask(tables, ORDERS[order])
     inbox.mkdir()
     size = len(table) // 3 + 1
     for part in range(3):
@@ -43,15 +45,15 @@ def deliver(spark, job, inbox, *arrivals):
 @pytest.mark.parametrize(
     ("name", "job_class", "index", "order"),
     [
-        ("stream_feed_health", FeedHealth, None, RESPONSES),
-        ("stream_latest_revision", LatestRevisions, None, SHUFFLED),
-        ("stream_deduplicated_rollup", DeduplicatedRollup, None, SHUFFLED),
-        ("stream_revised_kpis", RevisedKpis, inputs.countries, SHUFFLED),
-        ("stream_sliding_activity", SlidingActivity, None, SHUFFLED),
-        ("stream_swarm_sessions", SwarmSessions, None, SHUFFLED),
-        ("incremental_daily_runs", IncrementalRuns, inputs.countries, SHUFFLED),
-        ("stream_high_alerts", HighAlerts, towns, IN_ORDER),
-        ("stream_late_arrivals", LateArrivals, None, IN_ORDER),
+        ("stream_feed_health", FeedHealth, None, "responses"),
+        ("stream_latest_revision", LatestRevisions, None, "shuffled"),
+        ("stream_deduplicated_rollup", DeduplicatedRollup, None, "shuffled"),
+        ("stream_revised_kpis", RevisedKpis, inputs.countries, "shuffled"),
+        ("stream_sliding_activity", SlidingActivity, None, "shuffled"),
+        ("stream_swarm_sessions", SwarmSessions, None, "shuffled"),
+        ("incremental_daily_runs", IncrementalRuns, inputs.countries, "shuffled"),
+        ("stream_high_alerts", HighAlerts, towns, "by_run"),
+        ("stream_late_arrivals", LateArrivals, None, "by_run"),
     ],
 )
 def test_a_crash_within_a_batch_loses_and_repeats_nothing(
@@ -85,7 +87,7 @@ def test_ingest_takes_every_response_once_in_batches_of_one_file(
     spark, awkward_tables, tmp_path, root
 ):
     inbox, job = tmp_path / "inbox", PayloadIngest(spark, root)
-    for part in deliveries(awkward_tables, RESPONSES, inbox):
+    for part in deliveries(awkward_tables, "responses", inbox):
         if part > 0:
             job.catch_up(str(inbox), maxFilesPerTrigger="1")
     expected = ask(awkward_tables, plain_sql.bare_statement("stream_payload_ingest"))
