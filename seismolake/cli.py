@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake import schemas
+from seismolake.layout import CuratedLake
 from seismolake.operators.filters import DateWindow
 from seismolake.operators.place_index import PlaceIndex, build_country_index
 from seismolake.plans.basic import run_basic
+from seismolake.plans.bronze import copy_to_dated_paths
 from seismolake.plans.curated import run_curated
 from seismolake.plans.fetch import land_responses, require_all_answered
 from seismolake.plans.legacy import run_legacy
@@ -33,12 +35,14 @@ def _countries(spark: SparkSession, args: Arguments) -> PlaceIndex:
     return build_country_index(spark.read.parquet(args.gazetteer))
 
 
-def _responses(spark: SparkSession, args: Arguments, window: DateWindow) -> DataFrame:
+def _responses(
+    spark: SparkSession, args: Arguments, window: DateWindow, floor: float | None = None
+) -> DataFrame:
     """Return the stored responses, or else pull the window from the live feed."""
     if args.responses:
         return spark.read.schema(schemas.RESPONSES).parquet(args.responses)
     policy = RetryPolicy(args.retries, args.backoff_factor, args.timeout)
-    answers = read_feed(spark, HttpFeed(args.feed_url), window, args.min_magnitude, policy)
+    answers = read_feed(spark, HttpFeed(args.feed_url), window, floor, policy)
     landed = land_responses(answers, scratch_folder(spark, "responses"))
     if not args.allow_gaps:
         require_all_answered(landed)
@@ -56,8 +60,10 @@ def _basic(spark: SparkSession, args: Arguments) -> dict:
 def _curated(spark: SparkSession, args: Arguments) -> dict:
     """Clean, deduplicate and enrich a window, and publish its events and KPIs."""
     window, countries = _window(args), _countries(spark, args)
-    responses = _responses(spark, args, window)
+    responses = _responses(spark, args, window, args.min_magnitude)
     done = run_curated(responses, countries, args.root, [window.start], args.min_magnitude)
+    if args.dated_copy:
+        copy_to_dated_paths(spark, done.bronze.features, CuratedLake(args.root).dated_features)
     return {
         "bronze": done.bronze.features.report(),
         "silver": done.silver.report(),
@@ -94,7 +100,6 @@ def _add_pull_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--start", type=date.fromisoformat, help="default: today less the look-back")
     job.add_argument("--end", type=date.fromisoformat, help="excluded; default: today in UTC")
     job.add_argument("--lookback-days", type=int, default=1)
-    job.add_argument("--min-magnitude", type=float)
     job.add_argument("--retries", type=int, default=DEFAULT_POLICY.retries)
     job.add_argument("--backoff-factor", type=float, default=DEFAULT_POLICY.backoff_factor)
     job.add_argument("--timeout", type=float, default=DEFAULT_POLICY.timeout_seconds)
@@ -112,9 +117,13 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--gazetteer", required=True, help="Parquet path of the places")
     for run in (_basic, _curated, _legacy):
         _add_pull_options(jobs[run])
+    for run in (_curated, _replay):
+        jobs[run].add_argument("--min-magnitude", type=float)
+    jobs[_curated].add_argument(
+        "--dated-copy", action="store_true", help="also write the features at the older bronze path"
+    )
     jobs[_replay].add_argument("--first", type=date.fromisoformat, required=True)
     jobs[_replay].add_argument("--last", type=date.fromisoformat, required=True, help="included")
-    jobs[_replay].add_argument("--min-magnitude", type=float)
     jobs[_incremental].add_argument("--inbox", required=True, help="folder of Parquet records")
     return parser
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seismolake.functions.geo import epicentre
 from seismolake.functions.significance import sig_class_left
 from seismolake.functions.times import DAY_MS
-from seismolake.models.linear import LinearModel, clamp, is_missing
+from seismolake.models.linear import LinearModel, clamp, is_missing, with_prediction
 from seismolake.operators.radius import within_km
 from seismolake.operators.revisions import first_and_latest
 
@@ -87,7 +87,7 @@ def fit_blast_model(events: DataFrame) -> PipelineModel:
 
 def blast_probabilities(model: PipelineModel, events: DataFrame) -> DataFrame:
     """Score events, beside what their type says."""
-    return model.transform(events).selectExpr(
+    return with_prediction(model, events).selectExpr(
         "event_id", f"{_IS_BLAST} AS is_blast", "prediction AS blast_probability"
     )
 
@@ -99,7 +99,7 @@ def fit_sig_model(events: DataFrame) -> PipelineModel:
 
 def predicted_sigs(model: PipelineModel, events: DataFrame) -> DataFrame:
     """Estimate each event's score and class, beside its own score."""
-    scored = model.transform(events).selectExpr(
+    scored = with_prediction(model, events).selectExpr(
         "event_id", "sig", "greatest(prediction, 0) AS predicted_sig"
     )
     return scored.withColumn("predicted_class", sig_class_left(F.col("predicted_sig")))
@@ -124,7 +124,7 @@ def fit_magnitude_model(first_reports: DataFrame) -> PipelineModel:
 
 def with_predicted_mag(model: PipelineModel, first_reports: DataFrame) -> DataFrame:
     """Add the magnitude that review is expected to give an automatic report."""
-    scored = model.transform(first_reports)
+    scored = with_prediction(model, first_reports)
     return scored.selectExpr(*first_reports.columns, "mag + prediction AS predicted_mag")
 
 
@@ -150,6 +150,6 @@ def fit_felt_model(surroundings: DataFrame) -> PipelineModel:
 
 def felt_probabilities(model: PipelineModel, surroundings: DataFrame) -> DataFrame:
     """Score events, beside whether they were reported felt."""
-    return model.transform(surroundings).selectExpr(
+    return with_prediction(model, surroundings).selectExpr(
         "event_id", f"{_WAS_FELT} AS was_felt", "prediction AS felt_probability"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismolake.functions.times import event_date
-from seismolake.models.linear import LinearModel
+from seismolake.models.linear import LinearModel, with_prediction
 from seismolake.operators.filters import DateWindow
 from seismolake.storage import materialize
 
@@ -42,7 +42,7 @@ def forecast_daily_counts(
         .where(F.col("day") >= training_start)
     )
     model = LinearModel("gaussian", list(levels), ridge=0.01).fit(series.where(is_past))
-    return model.transform(series.where(~is_past)).selectExpr(
+    return with_prediction(model, series.where(~is_past)).selectExpr(
         "country_code",
         "day AS forecast_date",
         "actual_count",

@@ -38,7 +38,7 @@ class LinearModel:
     ridge: float = 1e-4
 
     def fit(self, examples: DataFrame) -> PipelineModel:
-        """Fit to the rows that have a ``label``. The fitted model adds ``prediction``."""
+        """Fit to the rows that have a ``label``."""
         examples = materialize(examples.where("label IS NOT NULL"))
         if examples.isEmpty():
             logger.warning("no examples to learn from; the model will predict a neutral constant")
@@ -63,3 +63,12 @@ class LinearModel:
             VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
             GeneralizedLinearRegression(family=self.family, regParam=self.ridge),
         ]
+
+
+def with_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add a fitted model's ``prediction``.
+
+    It is cut to single precision. Its last digits would otherwise vary from fit to fit, with the
+    order in which tasks happen to finish.
+    """
+    return model.transform(rows).selectExpr(*rows.columns, "double(float(prediction)) prediction")

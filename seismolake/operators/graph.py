@@ -50,7 +50,8 @@ def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     edges = [batch.to_numpy() for batch in batches]
     if not edges:
         return
-    ends, nodes = pd.factorize(np.concatenate(edges).ravel())
+    # Numbered in order, nodes get the same labels if the task has to run again.
+    ends, nodes = pd.factorize(np.concatenate(edges).ravel(), sort=True)
     a, b, root = ends[0::2], ends[1::2], np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

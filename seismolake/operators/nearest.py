@@ -25,19 +25,19 @@ def _cell_id(lat: str, lon: str, size: str) -> str:
 
 def _with_cell(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataFrame:
     """Add the lists of each row's cell; ``place_ids`` is null for a row that is off the globe."""
-    cells = index.cells.selectExpr(
-        f"{_cell_id('south', 'west', 'size')} AS cell_id", "place_ids", "plats", "plons"
-    )
     # A row tries its cell at every size, and exactly one of these is in the index.
     # Rows off the globe borrow the cell of (0, 0), so that the join keeps them.
     located = f"abs({lat}) <= 90 AND abs({lon}) <= 180"
     tried = f"if({located}, {_cell_id(lat, lon, 'cell_size')}, {_cell_id('0', '0', 'cell_size')})"
     sizes = ", ".join(f"{size}D" for size in index.cell_sizes)
-    return (
-        frame.selectExpr("*", f"explode(array({sizes})) AS cell_size")
-        .join(cells, F.expr(f"{tried} = cell_id"))
-        .withColumn("place_ids", F.expr(f"if({located}, place_ids, NULL)"))
-    )
+    sized = frame.selectExpr("*", f"explode(array({sizes})) AS cell_size")
+    tries = sized.selectExpr("*", f"{tried} AS cell_id")
+
+    own_id = f"{_cell_id('south', 'west', 'size')} AS cell_id"
+    if index.outline is not None:
+        tries = tries.join(index.outline.selectExpr(own_id), "cell_id", "left_semi")
+    found = tries.join(index.cells.selectExpr(own_id, "place_ids", "plats", "plons"), "cell_id")
+    return found.withColumn("place_ids", F.expr(f"if({located}, place_ids, NULL)"))
 
 
 def _with_place_id(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataFrame:

@@ -26,7 +26,11 @@ ROOT_DEGREES = 64
 FAN_OUT = 4
 
 # The most places that one row is meant to hold.
-LIST_LIMIT = 50_000
+LIST_LIMIT = 25_000
+
+# Places in a dense line keep lists long however small the cells get. So cutting also stops when
+# the long lists that stem from one row have this many entries together.
+_ENTRY_LIMIT = 400_000
 
 _CELL = ["south", "west", "size"]
 
@@ -84,13 +88,23 @@ class Rule:
 
     pruner: Callable[[pa.StructArray, bool], Callable[[Cells], np.ndarray]]
     smallest_degrees: float
-    short_list: int = 0
+    short_list: int | None = None
+
+    def settled(self, cells: Cells) -> np.ndarray:
+        """Flag the cells that are not worth cutting. Without ``short_list`` all are worth it."""
+        if self.short_list is None:
+            return np.zeros(len(cells.counts), bool)
+        short = cells.counts <= self.short_list
+        return short | (cells.counts[~short].sum() > _ENTRY_LIMIT)
 
 
 def build_grid(
     places: DataFrame, place_count: int, rule: Rule, list_limit: int = LIST_LIMIT
 ) -> DataFrame:
-    """Cover the globe with cells: ``south``, ``west``, ``size`` and a list of ``places`` rows."""
+    """Cover the globe with cells: ``south``, ``west``, ``size`` and a list of ``places`` rows.
+
+    The first column of ``places`` is ``place_id``, and each list is in that order.
+    """
     if place_count == 0:
         raise ValueError("the gazetteer is empty")
     shares = math.ceil(place_count / list_limit)
@@ -113,7 +127,7 @@ def _cut_until_whole(shared: DataFrame, rule: Rule, list_limit: int) -> DataFram
         whole.append(rows.where("whole"))
         shared = rows.where("NOT whole")
     smallest = shared.groupBy(*_CELL, F.lit(True).alias("whole"))
-    merged = smallest.agg(F.flatten(F.collect_list("places")).alias("places"))
+    merged = smallest.agg(F.expr("sort_array(flatten(collect_list(places))) AS places"))
     return reduce(DataFrame.union, whole, merged)
 
 
@@ -121,7 +135,8 @@ def _pack(members: DataFrame, keys: list[str]) -> DataFrame:
     """Gather rows of one ``place`` each into the given number of ``shares`` per key."""
     share = F.expr("pmod(xxhash64(place.place_id), shares) AS share")
     packed = members.groupBy(*keys, F.expr("shares = 1 AS whole"), share)
-    return packed.agg(F.expr("collect_list(place) AS places")).drop("share")
+    # Sorted lists make the rows the same on a retry, which dealing them out in turn relies on.
+    return packed.agg(F.expr("sort_array(collect_list(place)) AS places")).drop("share")
 
 
 def _repack(rows: DataFrame, list_limit: int) -> DataFrame:
@@ -135,7 +150,7 @@ def _refine(rows: DataFrame, rule: Rule, down_to: float) -> DataFrame:
     def refine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell, places in zip(batch.drop_columns("places").to_pylist(), batch["places"]):
-                yield from _refine_cell(places.values.sort(by="place_id"), rule, down_to, **cell)
+                yield from _refine_cell(places.values, rule, down_to, **cell)
 
     return rows.repartition(parallelism(rows)).mapInArrow(refine_batches, rows.schema.toNullable())
 
@@ -156,7 +171,7 @@ def _refine_cell(
     while len(cells.counts):
         cells = cells.keeping(prune(cells))
         # Shares of one list must all be cut alike, or they could not be merged again.
-        settled = (cells.size <= down_to) | (whole & (cells.counts <= rule.short_list))
+        settled = (cells.size <= down_to) | (whole & rule.settled(cells))
         done = cells.take(np.flatnonzero(settled))
         if settled.any():
             yield pa.record_batch(

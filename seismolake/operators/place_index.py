@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seismolake.functions.geo import great_circle_km, planar_degrees
 from seismolake.functions.vectors import unit_vectors
 from seismolake.operators.place_grid import LIST_LIMIT, Cells, Rule, build_grid
-from seismolake.operators.sizing import broadcast_if_small, total_bytes
+from seismolake.operators.sizing import broadcast_if_small, broadcast_limit, total_bytes
 from seismolake.storage import materialize_measured
 
 # Cutting stops at about 400 m, however many places are left.
@@ -47,10 +47,12 @@ class PlaceIndex:
     """Cells that hold the ``k`` nearest places of all their points, and the places themselves.
 
     A cell has ``south``, ``west``, ``size`` and the lists ``place_ids``, ``plats`` and ``plons``
-    in order of id.
+    in order of id. Where only the lists are too large to broadcast, ``outline`` has the cells
+    without them, so that a row can find its cell before it is shuffled.
     """
 
     cells: DataFrame
+    outline: DataFrame | None
     places: DataFrame
     cell_sizes: Sequence[float]
     metric: Metric
@@ -66,10 +68,14 @@ class PlaceIndex:
             # Sizes are powers of two, so one number has a bit for each that occurs.
             sizes=F.expr(f"bit_or(int(size / {_SMALLEST_DEGREES}D))"),
             bytes=F.expr("sum(104 + 24 * size(place_ids))"),
+            outline_bytes=F.expr("32 * count(*)"),
         )
         bits = range(measured["sizes"].bit_length())
         sizes = [_SMALLEST_DEGREES * 2**bit for bit in bits if measured["sizes"] >> bit & 1]
-        return cls(broadcast_if_small(cells, measured["bytes"]), places, sizes, metric, k)
+        outline = None
+        if measured["outline_bytes"] <= broadcast_limit(cells.sparkSession) < measured["bytes"]:
+            outline = F.broadcast(cells.select("south", "west", "size"))
+        return cls(broadcast_if_small(cells, measured["bytes"]), outline, places, sizes, metric, k)
 
 
 def build_place_index(

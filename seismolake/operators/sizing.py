@@ -1,6 +1,6 @@
 """Choices that depend on how large a frame really is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
@@ -28,16 +28,21 @@ def total_bytes(frame: DataFrame) -> Column:
     return F.expr(f"nvl(sum({_row_bytes(frame.schema)}), 0)")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Mark one side of a join for broadcast if its measured size is within the limit.
 
     A larger side is sort-merge joined, where adaptive execution splits hot keys over many tasks.
     Measuring runs the frame, so pass one that is stored or cheap, or give ``size_bytes``.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if size_bytes is None:
         size_bytes = frame.agg(total_bytes(frame)).first()[0]
-    return F.broadcast(frame) if size_bytes <= limit else frame.hint("merge")
+    is_small = size_bytes <= broadcast_limit(frame.sparkSession)
+    return F.broadcast(frame) if is_small else frame.hint("merge")
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Serving the curated gold layer to SQL users."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seismolake.layout import CuratedLake
 from seismolake.sources.external import refresh_runs, register_layer
@@ -37,3 +37,7 @@ class GoldTables:
         """Make the runs visible that were written since."""
         refresh_runs(self.spark, self.events)
         refresh_runs(self.spark, self.kpis)
+
+    def disagreements(self) -> DataFrame:
+        """List the runs and countries whose KPIs do not add up to their events."""
+        return self.spark.table(self.view).where("event_rows != kpi_events")

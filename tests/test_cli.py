@@ -5,7 +5,17 @@ import json
 import pytest
 
 from seismolake.cli import main
-from tests.builders import DAY_1, feature, gazetteer, payload, record, records, response, responses
+from tests.builders import (
+    DAY_1,
+    data_files,
+    feature,
+    gazetteer,
+    payload,
+    record,
+    records,
+    response,
+    responses,
+)
 
 
 @pytest.fixture
@@ -23,7 +33,8 @@ def run(spark, tmp_path, root, capsys):
 
 
 def test_a_curated_run_and_its_replay(run, root):
-    done = run("curated --start 2024-02-11 --end 2024-02-12", "responses", "gazetteer")
+    done = run("curated --start 2024-02-11 --end 2024-02-12 --dated-copy", "responses", "gazetteer")
+    assert data_files(f"{root}/bronze/2024-02-11_quake_data.json")
     assert [done[layer][0]["row_count"] for layer in done] == [3, 2, 2, 1]
     assert done["silver"][0]["path"] == f"{root}/silver/events/run_date=2024-02-11"
     replayed = run("replay --first 2024-02-01 --last 2024-02-29 --min-magnitude 4", "gazetteer")

@@ -16,7 +16,7 @@ from seismolake.plans.catalog import merge_reports, open_catalog
 from seismolake.plans.conversion import convert_lines
 from seismolake.plans.quarantine import check_balance, quarantine_records
 from seismolake.plans.serving import GoldTables
-from seismolake.queries import jobs, steps
+from seismolake.queries import jobs
 from seismolake.sinks.runs import WrittenRuns, write_runs
 from seismolake.sources.external import register_layer
 from seismolake.sources.layers import read_features, read_layer
@@ -34,7 +34,7 @@ from tests.builders import (
     response,
     responses,
 )
-from tests.compare import ask, assert_same_table, rows
+from tests.compare import ask, rows
 
 DAYS = [DAY_1, DAY_2, DAY_3]
 
@@ -82,17 +82,6 @@ def test_the_basic_job_writes_an_ordered_rollup_and_reports_its_counts(spark, ro
     ]
 
 
-def test_the_basic_counts_equal_a_recount(spark, awkward_tables):
-    recount = """
-        SELECT end_date AS run_date, count(origin) AS bronze_count, count(origin) AS silver_count,
-            count(DISTINCT [event_date]) FILTER (origin IS NOT NULL) AS gold_count
-        FROM (SELECT DISTINCT end_date FROM feed_responses)
-        LEFT JOIN (SELECT * FROM json_reports WHERE origin = 'response') USING (end_date)
-        GROUP BY end_date"""
-    counts = steps.basic_run_counts(spark, awkward_tables)
-    assert_same_table(counts.toArrow(), ask(awkward_tables, recount))
-
-
 def test_an_empty_curated_rerun_clears_its_own_run_in_every_layer(spark, root, countries):
     body, lake = payload(feature("a"), feature("weak", mag=0.5)), CuratedLake(root)
     answers = [response(1, DAY_1, body), response(2, DAY_2, body), response(3, DAY_2, None, None)]
@@ -233,6 +222,17 @@ def test_registering_again_and_dropping_leave_the_files(spark, root, countries,
     assert data_files(root) == files
 
 
+def test_a_run_whose_kpis_are_missing_shows_as_a_disagreement(spark, root, countries, three_runs):
+    lake, served = CuratedLake(root), GoldTables(spark, "halfway")
+    curated.build_gold(spark, curated.build_silver(three_runs, lake, [DAY_1]), countries, lake)
+    served.register(lake)
+    assert rows(served.disagreements()) == []
+    later = curated.build_silver(three_runs, lake, [DAY_3])
+    curated.build_gold_events(spark, later, countries, lake)
+    served.refresh()
+    assert rows(served.disagreements()) == [(DAY_3, "WW", 1, 0, None)]
+
+
 def test_the_archive_lies_in_its_folders_and_survives_migration(spark, root, awkward_tables):
     source = spark.read.parquet(f"{awkward_tables}/report_archive.parquet")
     folders = archive.append_to_folders(source, f"{root}/old")

@@ -5,8 +5,10 @@ import pytest
 
 from seismolake.operators import nearest
 from seismolake.operators.place_index import GREAT_CIRCLE, build_country_index, build_place_index
+from seismolake.operators.sizing import BROADCAST_LIMIT_SETTING
 from seismolake.plans.lookups import save_cell_table
 from seismolake.queries import dashboards, plain_sql
+from seismolake.session import overriding
 from seismolake.sources.layers import read_layer
 from seismolake.sources.tables import read_table
 from tests.builders import frame, gazetteer
@@ -70,6 +72,24 @@ def test_the_three_nearest_places_on_the_sphere(places, points, list_limit):
     np.testing.assert_allclose(found[:, 2], expected.ravel(), atol=1e-6)
 
 
+def test_an_index_of_which_only_the_outline_is_broadcast(spark, places, points):
+    cell_count = build_place_index(places).cells.count()
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: 50 * cell_count}):
+        index = build_place_index(places)
+    assert index.outline is not None
+    found = nearest.nearest_place(points, index)
+    assert rows(found, "n", "place_id") == list(enumerate(PLANAR.argmin(axis=1)))
+
+
+def test_a_dense_line_of_places_does_not_blow_the_index_up(spark, points):
+    line = np.column_stack([np.full(3000, 10.0), np.linspace(9.99, 10.01, 3000)])
+    index = build_place_index(gazetteer(spark, *((n, "AA", *spot) for n, spot in enumerate(line))))
+    assert index.cells.selectExpr("sum(size(place_ids))").first()[0] < 10_000_000
+    found = np.array(rows(nearest.nearest_place(points, index), "n", "distance"))
+    expected = np.linalg.norm(POINTS[:, None] - line, axis=2).min(axis=1)
+    np.testing.assert_allclose(found[:, 1], expected, rtol=1e-12)
+
+
 def test_with_fewer_places_than_asked_for_all_are_ranked(spark, points):
     twins = gazetteer(spark, (9, "A", 1.0, 1.0), (4, "B", 1.0, 1.0))
     index = build_place_index(twins, GREAT_CIRCLE, 3)

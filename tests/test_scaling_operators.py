@@ -1,5 +1,6 @@
 """The operators that split hot groups: exact against brute force, and with bounded tasks."""
 
+import math
 import random
 
 import numpy as np
@@ -45,6 +46,21 @@ def test_sliced_running_aggregates_equal_a_plain_window(spark, descending):
     assert rows(found, "id", "total", "most") == rows(expected)
 
 
+def test_a_running_total_of_doubles_never_dips_at_a_border(spark):
+    table = spark.range(20_000).selectExpr("hash(id) AS turn", "pow(10, id * 7 % 25) AS energy")
+    sliced = slice_in_order(table, [], ["turn"])
+    found = with_running(sliced, [], ["turn"], {"total": F.col("energy")})
+    totals = [total for _, total in rows(found, "turn", "total")]
+    assert totals == sorted(totals)
+
+
+def test_the_sketched_p95_of_large_groups_is_within_a_five_thousandth(spark):
+    groups = spark.range(4000, 40_000, 997).selectExpr("id AS n", "explode(sequence(1, id)) AS mag")
+    shuffled = groups.repartition(7).sortWithinPartitions(F.hash("mag"))
+    for n, p95 in rows(magnitude_quantile(shuffled, ["n"]), "n", "p95_mag"):
+        assert abs(p95 - math.ceil(95 * n / 100)) <= n / 5000
+
+
 @pytest.mark.parametrize("exact", [False, True])
 def test_quantiles_of_small_groups_are_the_values_at_the_ceiling_position(spark, exact):
     groups = spark.range(1, 400).selectExpr("id AS n", "explode(sequence(1, id)) AS mag")
