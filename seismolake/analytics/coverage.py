@@ -30,20 +30,20 @@ def coverage_gaps(responses: DataFrame) -> DataFrame:
             is_usable().alias("usable"),
         )
     )
-    gaps = _uncovered(windows)
-    failures = _by_block(windows.where("NOT usable"), "first_day", "end_day")
-    overlaps = "block = failed_block AND first_day < gap_end AND gap_start < end_day"
-    return (
-        _by_block(gaps, "gap_start", "gap_end")
-        .join(failures.withColumnRenamed("block", "failed_block"), F.expr(overlaps), "left")
-        .groupBy("gap_start", "gap_end")
-        .agg(F.count_distinct("request_id").alias("failed_requests"))
-        .selectExpr(
-            "date_from_unix_date(gap_start) AS gap_start",
-            "date_from_unix_date(gap_end) AS gap_end",
-            "gap_end - gap_start AS day_count",
-            "failed_requests",
-        )
+    gaps = materialize(_uncovered(windows))
+    gap_blocks = F.broadcast(_by_block(gaps, "gap_start", "gap_end"))  # bounded by the calendar
+    failures = (
+        _by_block(windows.where("NOT usable"), "first_day", "end_day")
+        .join(gap_blocks, "block")
+        .where("first_day < gap_end AND gap_start < end_day")
+        .groupBy("gap_start")
+        .agg(F.count_distinct("request_id").alias("requests"))
+    )
+    return gaps.join(failures, "gap_start", "left").selectExpr(
+        "date_from_unix_date(gap_start) AS gap_start",
+        "date_from_unix_date(gap_end) AS gap_end",
+        "gap_end - gap_start AS day_count",
+        "nvl(requests, 0) AS failed_requests",
     )
 
 

@@ -10,7 +10,7 @@ from seismolake.operators.nearest import nearest_places
 from seismolake.operators.place_index import GREAT_CIRCLE, build_place_index
 from seismolake.operators.radius import enclose, with_patch, within_km
 from seismolake.operators.ranking import first_per_group
-from seismolake.operators.sizing import broadcast_if_small, spread
+from seismolake.operators.sizing import as_lookup, spread
 from seismolake.operators.tiles import Tiling
 from seismolake.storage import materialize
 
@@ -19,6 +19,9 @@ _PLACE_TEXT = r"(?s)\A([0-9]+) ?km ([NESW]{1,3}) of (.*), (.*)\z"
 
 _PATCHES = Tiling(4)
 
+# Places that share a spot are merged before any join, so that repeats cannot multiply the events.
+_SPOT = ["plat", "plon"]
+
 
 def towns_near_events(events: DataFrame, gazetteer: DataFrame, k: int = 3) -> DataFrame:
     """Rank each event's ``k`` nearest towns, however far away they are."""
@@ -35,10 +38,12 @@ def check_place_text(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
     stated = events.where(text.rlike(_PLACE_TEXT)).withColumns(
         {name: F.regexp_extract(text, _PLACE_TEXT, n) for n, name in enumerate(parts, start=1)}
     )
-    towns = gazetteer.selectExpr(
-        "place_name AS town", "admin1 AS region", "place_id", "plat", "plon"
+    towns = (
+        gazetteer.withColumnsRenamed({"place_name": "town", "admin1": "region"})
+        .groupBy("town", "region", *_SPOT)
+        .agg(F.min("place_id").alias("place_id"))
     )
-    namesakes = stated.join(broadcast_if_small(towns), ["town", "region"], "left").select(
+    namesakes = stated.join(as_lookup(towns), ["town", "region"], "left").select(
         "event_id",
         F.col("stated_km").cast("double"),
         *parts[1:],
@@ -51,12 +56,14 @@ def check_place_text(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def exposure(events: DataFrame, gazetteer: DataFrame, floor: float = 4.5) -> DataFrame:
     """Count the places, countries and people within 30 and 100 km of each strong event."""
     strong = min_magnitude(events, floor).select("event_id", "mag", "latitude", "longitude")
-    towns = gazetteer.select("plat", "plon", "country_code", "population")
+    towns = gazetteer.groupBy(*_SPOT, "country_code").agg(
+        F.count("*").alias("places"), F.sum("population").alias("population")
+    )
     return (
-        within_km(strong, towns, 100, "left")
+        within_km(strong, materialize(towns), 100, "left")
         .groupBy("event_id", "mag")
         .agg(
-            F.expr("count(plat) AS place_count"),
+            F.expr("nvl(sum(places), 0) AS place_count"),
             F.expr("count(DISTINCT country_code) AS country_count"),
             F.expr("nvl(sum(if(distance_km <= 30, population, 0)), 0) AS population_30km"),
             F.expr("nvl(sum(population), 0) AS population_100km"),
@@ -86,18 +93,18 @@ def town_histories(events: DataFrame, gazetteer: DataFrame, radius_km: float = 1
     merged = [merge(name).alias(name) for name, merge in merges.items()]
     patches = spread(materialize(enclose(singles.groupBy("patch"), *merged)))
 
-    towns = gazetteer.select("place_id", "plat", "plon")
-    met = within_km(patches, towns, radius_km + _PATCHES.side_km)
+    spots = materialize(gazetteer.select(*_SPOT).distinct())
+    met = within_km(patches, spots, radius_km + _PATCHES.side_km)
     nearest, farthest = F.expr("distance_km - radius_km"), F.expr("distance_km + radius_km")
-    inside = met.where(farthest <= radius_km).select("place_id", *merges)
+    inside = met.where(farthest <= radius_km).select(*_SPOT, *merges)
     on_rim = met.where((nearest <= radius_km) & (farthest > radius_km))
     opened = (
-        singles.join(on_rim.select("patch", *towns.columns).hint("merge"), "patch")
+        singles.join(on_rim.select("patch", *_SPOT).hint("merge"), "patch")
         .where(great_circle_km(*epicentre(), F.col("plat"), F.col("plon")) <= radius_km)
-        .select("place_id", *merges)
+        .select(*_SPOT, *merges)
     )
-    summaries = inside.union(opened).groupBy("place_id").agg(*merged)
-    return towns.join(summaries, "place_id", "left").selectExpr(
+    summaries = inside.union(opened).groupBy(*_SPOT).agg(*merged)
+    return gazetteer.join(summaries, _SPOT, "left").selectExpr(
         "place_id",
         "nvl(event_count, 0) AS event_count",
         "nvl(high_count, 0) AS high_count",

@@ -14,6 +14,7 @@ from seismolake.functions.times import DAY_MS
 from seismolake.models.linear import LinearModel, clamp, is_missing, with_prediction
 from seismolake.operators.radius import within_km
 from seismolake.operators.revisions import first_and_latest
+from seismolake.storage import materialize
 
 _MAG = clamp("mag", -2, 10)
 _LOG_DEPTH = f"ln({clamp('depth_km', 1, 800)})"
@@ -131,8 +132,8 @@ def with_predicted_mag(model: PipelineModel, first_reports: DataFrame) -> DataFr
 def with_surroundings(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Reduce events to what the felt model needs, with the distance and size of nearby towns."""
     events = events.select("event_id", "time_ms", "mag", "depth_km", "felt", *epicentre())
-    towns = gazetteer.select("plat", "plon", "population")
-    fading = "greatest(population, 0) / (1 + pow(distance_km / 10, 2))"
+    towns = materialize(gazetteer.groupBy("plat", "plon").agg(F.sum("population").alias("people")))
+    fading = "greatest(people, 0) / (1 + pow(distance_km / 10, 2))"
     return (
         within_km(events, towns, _FELT_RADIUS_KM, "left")
         .groupBy(*events.columns)

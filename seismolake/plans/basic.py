@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from seismolake.layout import BasicLake, checked_runs
 from seismolake.operators.flatten import flatten, flatten_basic
-from seismolake.operators.payloads import explode_features, with_feature
+from seismolake.operators.payloads import with_feature
 from seismolake.operators.rollups import daily_rollup
-from seismolake.plans.bronze import open_responses, write_payloads, write_rejected
+from seismolake.plans.bronze import archived_lines, open_responses, write_payloads, write_rejected
 from seismolake.sinks.runs import Files, WrittenRuns, run_summary, write_runs
-from seismolake.storage import cached
 
 
 @dataclass(frozen=True)
@@ -27,11 +26,10 @@ class BasicRuns:
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Report per run the features in bronze and the rows in silver and gold."""
-        archived = self.payloads.read(spark)
-        features = archived.groupBy("run_date").agg(F.sum("feature_count").alias("features"))
+        features = archived_lines(spark, self.payloads).groupBy("run_date").count()
         counts = run_summary(spark, silver_count=self.silver, gold_count=self.gold)
         return counts.join(features, "run_date", "left").selectExpr(
-            "run_date", "nvl(features, 0) AS bronze_count", "silver_count", "gold_count"
+            "run_date", "nvl(count, 0) AS bronze_count", "silver_count", "gold_count"
         )
 
 
@@ -56,11 +54,9 @@ def build_basic_gold(
 def run_basic(responses: DataFrame, root: str, run_dates: Iterable[date]) -> BasicRuns:
     """Take the responses whose windows end on the given dates through all three layers."""
     lake, runs = BasicLake(root), checked_runs(run_dates)
-    with cached(open_responses(responses, "end_date", runs)) as opened:
-        features = with_feature(explode_features(opened, "run_date"))
-        return BasicRuns(
-            write_payloads(opened, lake.payloads, runs),
-            write_rejected(opened, lake.rejected, runs),
-            build_basic_silver(features, lake, runs),
-            build_basic_gold(features, lake, runs),
-        )
+    opened = open_responses(responses, "end_date", runs)
+    payloads = write_payloads(opened, lake.payloads, runs)
+    rejected = write_rejected(opened, lake.rejected, runs)
+    features = with_feature(archived_lines(responses.sparkSession, payloads))
+    silver = build_basic_silver(features, lake, runs)
+    return BasicRuns(payloads, rejected, silver, build_basic_gold(features, lake, runs))

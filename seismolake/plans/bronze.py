@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.functions.json_text import feature_fields
+from seismolake.functions.json_text import feature_fields, payload_features
 from seismolake.layout import CuratedLake, Layer, checked_runs, in_runs
 from seismolake.operators.payloads import explode_features, is_usable, parse_payloads
-from seismolake.sinks.runs import WrittenRuns, for_each_run, run_summary, write_runs
-from seismolake.storage import cached
+from seismolake.sinks.runs import Files, WrittenRuns, for_each_run, run_summary, write_runs
 
 
 @dataclass(frozen=True)
@@ -24,24 +23,14 @@ class Landing:
 
 
 def open_responses(responses: DataFrame, run_column: str, run_dates: Iterable[date]) -> DataFrame:
-    """Add ``run_date``, ``rejection`` and the list of ``features`` to some runs' responses."""
-    wanted = responses.where(in_runs(run_dates, run_column))
-    return parse_payloads(wanted).selectExpr(
-        *responses.columns, f"{run_column} AS run_date", "rejection", "features"
-    )
+    """Parse the responses of some runs, which one of their date columns names."""
+    dated = responses.withColumn("run_date", F.col(run_column))
+    return parse_payloads(dated.where(in_runs(run_dates)))
 
 
 def write_payloads(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
-    """Archive the usable bodies unchanged, each with its number of features."""
-    accepted = opened.where(is_usable()).selectExpr(
-        "*", "bigint(nvl(array_size(features), 0)) AS feature_count"
-    )
-    return write_runs(accepted, layer, run_dates, keep_empty=False)
-
-
-def write_features(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
-    """Write every feature as one line of JSON, unknown fields included."""
-    return write_runs(explode_features(opened, "run_date"), layer, run_dates)
+    """Archive the usable bodies unchanged."""
+    return write_runs(opened.where(is_usable()), layer, run_dates, keep_empty=False)
 
 
 def write_rejected(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
@@ -49,15 +38,28 @@ def write_rejected(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -
     return write_runs(opened.where(~is_usable()), layer, run_dates, keep_empty=False)
 
 
+def archived_lines(spark: SparkSession, payloads: WrittenRuns) -> DataFrame:
+    """Read every archived feature as one line of JSON, unknown fields included."""
+    listed = payloads.read(spark).withColumn("features", payload_features(F.col("body")))
+    return explode_features(listed, "run_date")
+
+
+def write_features(spark: SparkSession, payloads: WrittenRuns, layer: Layer) -> WrittenRuns:
+    """Write the features of archived runs as JSON Lines."""
+    lines = archived_lines(spark, payloads)
+    return write_runs(lines, layer, payloads.run_dates, Files.AS_THEY_ARE)
+
+
 def land_bronze(responses: DataFrame, lake: CuratedLake, run_dates: Iterable[date]) -> Landing:
-    """Replace the given runs' payload archive, feature lines and rejected responses."""
+    """Replace the given runs' payload archive, feature lines and rejected responses.
+
+    The responses are read twice, so those of a live feed must have been stored first.
+    """
     runs = checked_runs(run_dates)
-    with cached(open_responses(responses, "start_date", runs)) as opened:
-        return Landing(
-            write_payloads(opened, lake.payloads, runs),
-            write_features(opened, lake.features, runs),
-            write_rejected(opened, lake.rejected, runs),
-        )
+    opened = open_responses(responses, "start_date", runs)
+    payloads = write_payloads(opened, lake.payloads, runs)
+    features = write_features(responses.sparkSession, payloads, lake.features)
+    return Landing(payloads, features, write_rejected(opened, lake.rejected, runs))
 
 
 def copy_to_dated_paths(spark: SparkSession, features: WrittenRuns, pattern: str) -> None:

@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.layout import Layer, checked_runs, in_runs
+from seismolake.layout import Layer, checked_runs
 from seismolake.operators.flatten import flatten
-from seismolake.operators.payloads import with_feature, with_shape
+from seismolake.operators.payloads import parse_features, with_shape
 from seismolake.sinks.runs import WrittenRuns, write_runs
-from seismolake.storage import cached
 
 # The original line rides along in a column of its own, which typed readers never have to load.
 _STORED = (
@@ -52,12 +51,9 @@ class Conversion:
 def convert_lines(lines: DataFrame, root: str, run_dates: Iterable[date]) -> Conversion:
     """Replace some runs by nested Parquet, and quarantine their blank and corrupt lines."""
     runs = checked_runs(run_dates)
-    outcome = F.expr("decode(shape, 'object', 'stored', 'empty', 'blank', 'corrupt')")
-    shaped = with_shape(lines.where(in_runs(runs)), "line_text")
-    parsed = with_feature(shaped, F.expr("if(shape = 'object', line_text, NULL)"))
-    with cached(parsed.withColumn("outcome", outcome)) as judged:
-        good, bad = judged.where("outcome = 'stored'"), judged.where("outcome != 'stored'")
-        return Conversion(
-            write_runs(good, Layer(f"{root}/features", _STORED), runs),
-            write_runs(bad, Layer(f"{root}/quarantine", _QUARANTINED), runs, keep_empty=False),
-        )
+    outcome = F.expr("if(shape = 'empty', 'blank', 'corrupt')")
+    bad = with_shape(lines, "line_text").where("shape != 'object'").withColumn("outcome", outcome)
+    return Conversion(
+        write_runs(parse_features(lines), Layer(f"{root}/features", _STORED), runs),
+        write_runs(bad, Layer(f"{root}/quarantine", _QUARANTINED), runs, keep_empty=False),
+    )

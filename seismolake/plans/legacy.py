@@ -17,13 +17,13 @@ from seismolake.layout import LegacyLake, checked_runs, date_list
 from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import since
 from seismolake.operators.flatten import flatten, flatten_legacy, stamp_run
-from seismolake.operators.payloads import explode_features, with_feature
+from seismolake.operators.payloads import with_feature
 from seismolake.operators.place_index import PlaceIndex
 from seismolake.plans.bronze import open_responses, write_rejected
 from seismolake.sinks.files import append_layer, write_feature_arrays
 from seismolake.sinks.runs import WrittenRuns, write_runs
 from seismolake.sources.layers import read_feature_arrays, read_layer
-from seismolake.storage import cached, materialize
+from seismolake.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -82,10 +82,9 @@ def run_legacy(
     A date without features is no run. Silver is scanned once, however many runs there are.
     """
     spark, lake, start_dates = responses.sparkSession, LegacyLake(root), checked_runs(start_dates)
-    with cached(open_responses(responses, "start_date", start_dates)) as opened:
-        rejected = write_rejected(opened, lake.rejected, start_dates)
-        lines = explode_features(opened, "run_date", "response_id")
-        arrays = write_feature_arrays(lines, lake.arrays, start_dates)
+    opened = open_responses(responses, "start_date", start_dates)
+    rejected = write_rejected(opened, lake.rejected, start_dates)
+    arrays = write_feature_arrays(opened, lake.arrays, start_dates)
     runs = arrays.filled_runs
     if not runs:
         return LegacyRuns(arrays, rejected, 0, 0)

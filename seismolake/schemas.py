@@ -27,7 +27,7 @@ RECORDS = (
     "gap: double, magtype: string, type: string, title: string>"
 )
 
-PAYLOADS = "response_id bigint, feature_count bigint, body string, run_date date"
+PAYLOADS = "response_id bigint, body string, run_date date"
 
 REJECTED_RESPONSES = f"{RESPONSES}, rejection string, run_date date"
 

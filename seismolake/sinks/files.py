@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seismolake import schemas
 from seismolake.layout import Layer
+from seismolake.operators.payloads import explode_features
 from seismolake.sinks.runs import Files, WrittenRuns, write_runs
 
 ARRAY_FILE_BYTES = 4 * 1024 * 1024
@@ -38,16 +39,17 @@ def export_report(aggregate: DataFrame, layer: Layer, order: Iterable[str]) -> i
 
 
 def write_feature_arrays(
-    lines: DataFrame, layer: Layer, run_dates: Iterable[date], file_bytes: int = ARRAY_FILE_BYTES
+    payloads: DataFrame, layer: Layer, run_dates: Iterable[date], file_bytes: int = ARRAY_FILE_BYTES
 ) -> WrittenRuns:
     """Replace runs by files that each hold one JSON array; a run without features gets none.
 
-    ``lines`` has ``run_date``, ``response_id``, ``feature_index`` and ``line_text``. It is read
-    twice: a run's size sets its number of files, so no file outgrows a task.
+    ``payloads`` are rows of ``parse_payloads`` with a ``run_date``. A run's size sets its number
+    of files, so that no array outgrows a task.
     """
-    shares = lines.groupBy("run_date").agg(
-        F.expr(f"ceil(sum(octet_length(line_text)) / {file_bytes}) AS files")
+    shares = payloads.groupBy("run_date").agg(
+        F.expr(f"ceil(sum(octet_length(body)) / {file_bytes}) AS files")
     )
+    lines = explode_features(payloads, "run_date", "response_id")
     arrays = (
         lines.join(F.broadcast(shares), "run_date")  # one row per run
         .groupBy("run_date", F.expr("pmod(xxhash64(response_id, feature_index), files)"))

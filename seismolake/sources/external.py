@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from seismolake import schemas
 from seismolake.layout import Layer
 
 
@@ -10,19 +11,22 @@ def _quoted(text: str) -> str:
 
 
 def register_layer(spark: SparkSession, name: str, layer: Layer) -> None:
-    """Register a layer of run folders as a typed table, in place of an external one so named."""
+    """Register a layer as a typed table, in place of any external table of that name."""
+    table = f"IDENTIFIER({_quoted(name)})"
     if spark.catalog.tableExists(name):
         # Dropping a managed table would delete its data.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE IDENTIFIER({_quoted(name)})")
-    options = ", ".join(f"{key} {_quoted(value)}" for key, value in layer.options.items())
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER({_quoted(name)}) ({layer.schema}) USING {layer.format} "
-        f"{f'OPTIONS ({options})' if options else ''} "
-        f"PARTITIONED BY (run_date) LOCATION {_quoted(layer.path)}"
+        spark.sql(f"DROP TABLE {table}")
+    options = ", ".join(
+        f"{key} {_quoted(value)}" for key, value in {"path": layer.path, **layer.options}.items()
     )
-    refresh_runs(spark, name)
+    definition = f"CREATE TABLE {table} ({layer.schema}) USING {layer.format} OPTIONS ({options})"
+    if "run_date" in schemas.names(layer.schema):
+        spark.sql(f"{definition} PARTITIONED BY (run_date)")
+        refresh_runs(spark, name)
+    else:
+        spark.sql(definition)
 
 
 def refresh_runs(spark: SparkSession, name: str) -> None:

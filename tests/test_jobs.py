@@ -222,6 +222,13 @@ def test_registering_again_and_dropping_leave_the_files(spark, root, countries,
     assert data_files(root) == files
 
 
+def test_an_append_only_folder_can_be_a_sql_table(spark, root, countries):
+    answers = responses(spark, response(1, DAY_1, payload(feature("a"))))
+    legacy.run_legacy(answers, countries, root, [DAY_1])
+    register_layer(spark, "appended_gold", LegacyLake(root).gold)
+    assert rows(spark.sql("SELECT id, country_code FROM appended_gold")) == [("a", "EE")]
+
+
 def test_a_run_whose_kpis_are_missing_shows_as_a_disagreement(spark, root, countries, three_runs):
     lake, served = CuratedLake(root), GoldTables(spark, "halfway")
     curated.build_gold(spark, curated.build_silver(three_runs, lake, [DAY_1]), countries, lake)

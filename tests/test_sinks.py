@@ -9,12 +9,14 @@ from pyspark.errors import AnalysisException
 
 from seismolake import storage
 from seismolake.layout import Layer, LegacyLake
+from seismolake.operators.flatten import stamp_run
+from seismolake.operators.payloads import parse_payloads
 from seismolake.sinks.batches import BatchLog, KeyedTable
 from seismolake.sinks.files import append_layer, export_report, write_feature_arrays
 from seismolake.sinks.runs import Files, write_runs
 from seismolake.sources.layers import read_layer, read_runs, stored_runs
 from tests.awkward import TEXTS
-from tests.builders import DAY_1, DAY_2, DAY_3, data_files, frame
+from tests.builders import DAY_1, DAY_2, DAY_3, data_files, frame, payload, response, responses
 from tests.compare import rows
 
 NOTES = "note string, n int, run_date date"
@@ -82,14 +84,10 @@ def test_appending_leaves_earlier_files_alone(spark, root):
 
 
 def test_a_large_run_is_shared_among_array_files(spark, root):
-    lines = spark.range(500).selectExpr(
-        f"DATE'{DAY_1}' AS run_date",
-        "1 AS response_id",
-        "id AS feature_index",
-        "to_json(struct(id)) AS line_text",
-    )
+    answer = response(1, DAY_1, payload(*({"id": n} for n in range(500))))
+    payloads = stamp_run(parse_payloads(responses(spark, answer)), DAY_1)
     layer = LegacyLake(root).arrays
-    write_feature_arrays(lines, layer, [DAY_1, DAY_2], file_bytes=1000)
+    write_feature_arrays(payloads, layer, [DAY_1, DAY_2], file_bytes=1000)
     arrays = [json.loads(path.read_text()) for path in data_files(root)]
     assert stored_runs(spark, layer) == [DAY_1]
     assert max(map(len, arrays)) < 150
