@@ -142,14 +142,10 @@ def checked_runs(run_dates: Iterable[date] | None) -> list[date]:
     return sorted(set(runs))
 
 
-def date_list(dates: Iterable[date]) -> str:
-    """Return dates as a list of SQL literals."""
-    return ", ".join(f"DATE'{day.isoformat()}'" for day in dates)
-
-
 def in_runs(run_dates: Iterable[date], column: str = "run_date") -> Column:
     """Tell whether a row belongs to one of the runs."""
-    return F.expr(f"{column} IN ({date_list(checked_runs(run_dates)) or 'NULL'})")
+    literals = ", ".join(f"DATE'{run.isoformat()}'" for run in checked_runs(run_dates))
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
 def runs_of(frame: DataFrame, column: str = "run_date") -> list[date]:

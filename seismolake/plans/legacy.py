@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.json_text import json_elements
-from seismolake.functions.times import DAY_MS
-from seismolake.layout import LegacyLake, checked_runs, date_list
+from seismolake.functions.times import event_date
+from seismolake.layout import LegacyLake, checked_runs, in_runs
 from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import since
 from seismolake.operators.flatten import flatten, flatten_legacy, stamp_run
@@ -70,8 +70,12 @@ def append_gold(
 
 def _once_per_appending_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:
     """Repeat a row for each run that finds it in silver and starts before its time."""
-    appends = f"start >= run_date AND unix_millis(time) > unix_date(start) * {DAY_MS}L"
-    return silver.selectExpr("*", f"explode(array({date_list(runs)})) AS start").where(appends)
+    last_start = F.least(event_date(F.unix_millis("time") - 1), F.lit(runs[-1]))
+    return (
+        silver.where(F.col("run_date") <= last_start)
+        .withColumn("start", F.explode(F.sequence("run_date", last_start)))
+        .where(in_runs(runs, "start"))
+    )
 
 
 def run_legacy(

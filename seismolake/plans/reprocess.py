@@ -29,23 +29,25 @@ def replay(
 ) -> GoldRuns:
     """Rebuild silver and gold of the runs from ``first`` through ``last`` from their bronze.
 
-    Bronze is the typed records where the range has any, and otherwise the JSON Lines. Nothing
+    A run's bronze is its typed records if it has such, and otherwise its JSON Lines. Nothing
     outside the range is read or changed, and a run that the magnitude floor empties is cleared.
     """
     if last < first:
         raise ValueError(f"the range ends on {last}, before its start on {first}")
     lake = CuratedLake(root)
-    typed, lines = (
-        [run for run in stored_runs(spark, layer) if first <= run <= last]
-        for layer in (lake.records, lake.features)
-    )
-    lines, row_counts = sorted(set(lines) - set(typed)), {}
-    if typed:
-        features = read_runs(spark, lake.records, typed)
-        row_counts |= build_silver(features, lake, typed, floor).row_counts
-    if lines:
-        features = read_features(spark, lines, lake.features.path)
-        row_counts |= build_silver(features, lake, lines, floor).row_counts
+
+    def in_range(layer: Layer) -> set[date]:
+        return {run for run in stored_runs(spark, layer) if first <= run <= last}
+
+    typed_runs = in_range(lake.records)
+    json_runs = in_range(lake.features) - typed_runs
+    row_counts = {}
+    if typed_runs:
+        features = read_runs(spark, lake.records, typed_runs)
+        row_counts |= build_silver(features, lake, typed_runs, floor).row_counts
+    if json_runs:
+        features = read_features(spark, json_runs, lake.features.path)
+        row_counts |= build_silver(features, lake, json_runs, floor).row_counts
     return build_gold(spark, WrittenRuns(lake.silver, row_counts), countries, lake)
 
 
@@ -83,9 +85,7 @@ class ResumableJob:
         """Finish the stages up to silver."""
 
         def work() -> Sequence[WrittenRuns]:
-            bronze = self.bronze()
-            features = bronze.read(self._spark)
-            return [build_silver(features, self._lake, self._runs)]
+            return [build_silver(self.bronze().read(self._spark), self._lake, self._runs)]
 
         return self._once("silver", [self._lake.silver], work)[0]
 

@@ -129,13 +129,19 @@ def _overwrite_filled_runs(
     rows: DataFrame, layer: Layer, runs: Sequence[date], order: Sequence[str | Column]
 ) -> dict[date, int]:
     """Replace the runs that have rows, and count each run's rows on their way out."""
-    # The tally tracks more values than there are runs, so its counts are exact.
+    # An observation cannot group. A sketch with more slots than there are runs counts exactly.
     observation, slots = Observation(), len(runs) + 1
     tally = F.expr(f"approx_top_k(run_date, {slots}, {2 * slots + 8}) AS tally")
-    writer = rows.observe(observation, tally).sortWithinPartitions("run_date", *order).write
+    counted = rows.observe(observation, tally, F.expr("count(*) AS total"))
+    writer = counted.sortWithinPartitions("run_date", *order).write.partitionBy("run_date")
+    options = {"partitionOverwriteMode": "dynamic", **layer.options}
     # Opening a file costs more than filling a small one, so even few bytes go to all cores.
     with overriding(rows.sparkSession, {_SMALLEST_PARTITION: "1b"}):
-        writer.options(partitionOverwriteMode="dynamic", **layer.options).save(
-            layer.path, layer.format, "overwrite", partitionBy="run_date"
-        )
-    return dict.fromkeys(runs, 0) | dict(observation.get.get("tally") or [])
+        writer.save(layer.path, layer.format, "overwrite", **options)
+
+    # Spark observes nothing in a plan that it finds to be empty.
+    observed = observation.get or {"tally": [], "total": 0}
+    counts = dict.fromkeys(runs, 0) | dict(observed["tally"])
+    if sum(counts.values()) != observed["total"]:
+        raise RuntimeError(f"the counts per run do not add up to the rows written to {layer.path}")
+    return counts
