@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.times import DAY_MS
 from seismolake.operators.filters import min_magnitude
+from seismolake.operators.sizing import as_lookup
 from seismolake.operators.spacetime import as_probes, blocks, reduce_matches
 from seismolake.storage import materialize
 
@@ -17,15 +18,24 @@ DECAY_DAYS = 30
 DECAY_OFFSET_DAYS = 0.05
 DECAY_BOUNDS = (0.2, 3.0)
 
+_ORIGIN = ["time_ms", "latitude", "longitude"]
+_ORIGIN_SCHEMA = "time_ms bigint, latitude double, longitude double"
+
 
 def _located(events: DataFrame) -> DataFrame:
-    return materialize(events.select("event_id", "time_ms", "latitude", "longitude", "mag"))
+    return materialize(events.select("event_id", *_ORIGIN, "mag"))
+
+
+def _origins(strong: DataFrame) -> DataFrame:
+    """Pick one of the events at each spot and instant; the others have the same neighbours."""
+    return materialize(strong.groupBy(*_ORIGIN).agg(F.min("event_id").alias("event_id")))
 
 
 def neighbour_counts(events: DataFrame, floor: float = 5.5, radius_km: float = 100) -> DataFrame:
     """Count the events near each strong one in the week before and the day and week after."""
     events = _located(events)
-    periods = min_magnitude(events, floor).selectExpr(
+    strong = min_magnitude(events, floor)
+    periods = _origins(strong).selectExpr(
         "*",
         f"""stack(3,
             'before', {-7 * DAY_MS}, -1,
@@ -34,10 +44,10 @@ def neighbour_counts(events: DataFrame, floor: float = 5.5, radius_km: float = 1
         ) AS (period, opens, closes)""",
     )
     probes = as_probes(periods, radius_km, F.expr("time_ms + opens"), F.expr("time_ms + closes"))
-    schema = "event_id string, mag double, period string, events bigint, max_mag double"
-    return (
+    schema = f"{_ORIGIN_SCHEMA}, period string, events bigint, max_mag double"
+    counts = (
         reduce_matches(probes, events, _count_and_strongest, schema)
-        .groupBy("event_id", "mag")
+        .groupBy(*_ORIGIN)
         .agg(
             F.expr("sum(if(period = 'before', events, 0)) AS before_7d"),
             F.expr("sum(if(period = 'first_day', events, 0)) AS after_1d"),
@@ -45,6 +55,7 @@ def neighbour_counts(events: DataFrame, floor: float = 5.5, radius_km: float = 1
             F.expr("max(if(period != 'before', max_mag, NULL)) AS max_after_mag"),
         )
     )
+    return strong.join(as_lookup(counts), _ORIGIN).drop(*_ORIGIN)
 
 
 def _count_and_strongest(probes: pa.Table, events: pa.Table) -> pa.Table:
@@ -56,7 +67,7 @@ def _count_and_strongest(probes: pa.Table, events: pa.Table) -> pa.Table:
         found = np.where(match[behind], mags[columns], -np.inf).max(axis=1)
         np.maximum.at(strongest, rows[behind], found)
     return (
-        probes.select(["event_id", "mag", "period"])
+        probes.select([*_ORIGIN, "period"])
         .append_column("events", pa.array(counts))
         .append_column("max_mag", pa.array(strongest, mask=np.isneginf(strongest)))
     )
@@ -71,16 +82,17 @@ def decay_exponents(
     """
     events, time = _located(events), F.col("time_ms")
     strong = min_magnitude(events, floor)
-    probes = as_probes(strong, radius_km, time + 1, time + DECAY_DAYS * DAY_MS)
-    schema = "event_id string, followers bigint, log_delays double"
-    return (
+    probes = as_probes(_origins(strong), radius_km, time + 1, time + DECAY_DAYS * DAY_MS)
+    schema = f"{_ORIGIN_SCHEMA}, followers bigint, log_delays double"
+    fits = (
         reduce_matches(probes, events, _sum_log_delays, schema)
-        .groupBy("event_id")
+        .groupBy(*_ORIGIN)
         .agg(F.expr("sum(followers) AS follower_count"), F.expr("sum(log_delays) AS log_delays"))
         .where(F.col("follower_count") >= min_followers)
         .withColumn("decay_exponent", _likeliest_exponent(F.expr("log_delays / follower_count")))
-        .drop("log_delays")
     )
+    fitted = strong.join(as_lookup(fits), _ORIGIN)
+    return fitted.select("event_id", "follower_count", "decay_exponent")
 
 
 def _sum_log_delays(probes: pa.Table, events: pa.Table) -> pa.Table:
@@ -90,8 +102,11 @@ def _sum_log_delays(probes: pa.Table, events: pa.Table) -> pa.Table:
     for rows, columns, match in blocks(probes, events):
         counts[rows] += np.count_nonzero(match, axis=1)
         sums[rows] += np.log(np.where(match, times[columns] - origin[rows, None], 1)).sum(axis=1)
-    in_days = sums - counts * math.log(DAY_MS)
-    return pa.table({"event_id": probes["event_id"], "followers": counts, "log_delays": in_days})
+    return (
+        probes.select(_ORIGIN)
+        .append_column("followers", pa.array(counts))
+        .append_column("log_delays", pa.array(sums - counts * math.log(DAY_MS)))
+    )
 
 
 def _likeliest_exponent(mean_log_delay: Column) -> Column:

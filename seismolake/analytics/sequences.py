@@ -84,13 +84,14 @@ def decluster(events: DataFrame) -> DataFrame:
 
 
 def _mark_dependent(windows: pa.Table, events: pa.Table) -> pa.Table:
-    # The widest windows go first, as they settle the most events.
+    # With the strongest first, an event is settled once it is covered or only weaker ones remain.
     windows = windows.sort_by([("mag", "descending")])
     owner_mag, mag = windows["mag"].to_numpy(), events["mag"].to_numpy()
-    free = np.ones(len(events), bool)
-    for rows, columns, match in blocks(windows, events, open_events=free):
-        free[columns] = ~(match & (owner_mag[rows, None] >= mag[columns])).any(axis=0)
-    return events.select(_EVENT_COLUMNS).append_column("dependent", pa.array(~free))
+    dependent, unsettled = np.zeros(len(events), bool), np.ones(len(events), bool)
+    for rows, columns, match in blocks(windows, events, open_events=unsettled):
+        dependent[columns] = (match & (owner_mag[rows, None] >= mag[columns])).any(axis=0)
+        unsettled[columns] = ~dependent[columns] & (mag[columns] <= owner_mag[rows[-1]])
+    return events.select(_EVENT_COLUMNS).append_column("dependent", pa.array(dependent))
 
 
 def trigger_forest(events: DataFrame, radius_km: float = 50, hours: int = 168) -> DataFrame:

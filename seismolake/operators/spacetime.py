@@ -78,9 +78,10 @@ def blocks(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield positions of some probes, positions of some events, and which of them match.
 
-    Every match is in exactly one block. A probe meets its blocks latest first, and within a block
-    the last event is the latest, with the lowest id among equals. A reducer that has seen enough
-    of a probe or an event clears its flag in ``open_probes`` or ``open_events`` to skip the rest.
+    Every match is in exactly one block. An event meets its probes in their given order. A probe
+    meets its blocks latest first, and within a block the last event is the latest, with the
+    lowest id among equals. A reducer that has seen enough of a probe or an event clears its flag
+    in ``open_probes`` or ``open_events`` to skip the rest.
     """
     keys = events["key"].to_numpy()
     first = np.searchsorted(keys, probes["first_key"].to_numpy(), "left")

@@ -13,7 +13,7 @@ from seismolake.storage import materialize
 
 _ROW = "id string, event_ts timestamp, mag double, country_code string, sig_class string"
 
-_RELATIVE_PATH = r"\A\w[\w/-]*\z"
+_RELATIVE_PATH = r"\A(?!/)[\w/-]*\z"
 
 
 def append_to_folders(rows: DataFrame, root: str) -> Layer:
@@ -24,7 +24,9 @@ def append_to_folders(rows: DataFrame, root: str) -> Layer:
     """
     spark = rows.sparkSession
     refusal = F.raise_error(F.concat_ws(" ", F.lit("not a plain relative path:"), "folder"))
-    folder = F.when(F.col("folder").rlike(_RELATIVE_PATH), F.col("folder")).otherwise(refusal)
+    # The closing slash keeps the empty path, which is the root itself, from turning into null.
+    is_relative = F.col("folder").rlike(_RELATIVE_PATH)
+    folder = F.when(is_relative, F.concat("folder", F.lit("/"))).otherwise(refusal)
     checked = rows.withColumn("folder", folder).hint("rebalance", "folder")
     with storage.staging_folder(spark, root) as staging:
         checked.write.parquet(staging, partitionBy="folder")

@@ -30,6 +30,7 @@ def _around(batch: DataFrame, column: str, block: int) -> Column:
     """Return a filter for the stretches of time that lie within a block of a batch's values.
 
     Logs are sorted by time, so a scan with this filter skips the history that is not concerned.
+    The calendar bounds the number of blocks.
     """
     touched = batch.select(F.floor(F.col(column) / block)).distinct().collect()
     blocks = {number + offset for (number,) in touched for offset in (-1, 0, 1)}

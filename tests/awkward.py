@@ -152,7 +152,7 @@ def _archive(rng):
     times = [None, datetime(2023, 6, 30, 23, 59, tzinfo=UTC), datetime(2023, 7, 1, tzinfo=UTC)]
     labels = [None, "", "LOW", "Medium", "moderate", "High", " high", "severe"]
     choices = [None, "a"], times, [None, 1.5], [None, "", "AA", "aa"], labels
-    folders = ["2023", "2023/06", "2023/06/rerun/2", "a/b", "a//b/"]
+    folders = ["", "2023", "2023/06", "2023/06/rerun/2", "a/b", "a//b/"]
     for _ in range(300):
         yield *map(rng.choice, choices), rng.choice(folders)
 

@@ -245,7 +245,7 @@ def test_the_archive_lies_in_its_folders_and_survives_migration(spark, root, awk
     folders = archive.append_to_folders(source, f"{root}/old")
     files = data_files(folders.path)
     found = {str(path.parent.relative_to(folders.path)) for path in files}
-    assert found == {"2023", "2023/06", "2023/06/rerun/2", "a/b"}
+    assert found == {".", "2023", "2023/06", "2023/06/rerun/2", "a/b"}
 
     stored = read_layer(spark, folders, recursive=True)
     first = rows(read_layer(spark, archive.migrate_archive(stored, f"{root}/new")))

@@ -96,6 +96,20 @@ def test_ingest_takes_every_response_once_in_batches_of_one_file(
     assert_same_table(job.rejected().select("response_id", "body").toArrow(), unusable)
 
 
+def test_a_job_that_keeps_running_ignores_a_second_delivery(spark, tmp_path, root):
+    job, arrival = DeduplicatedRollup(spark, root), records(spark, record(1, DAY_1, "a"))
+    inbox = str(tmp_path / "inbox")
+    arrival.write.parquet(inbox)
+    (query,) = job.start(inbox, every="1 second")
+    try:
+        query.processAllAvailable()
+        arrival.union(records(spark, record(2, DAY_1, "a"))).write.parquet(inbox, "append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(job.result(), "event_date", "quake_count") == [(DAY_1, 2)]
+
+
 def test_a_revision_leaves_no_trace_in_its_old_group(spark, tmp_path, root, countries):
     job, inbox = RevisedKpis(spark, root, countries), tmp_path / "inbox"
     first = [record(1, DAY_1, "a", mag=7.0), record(2, DAY_1, "b"), record(3, DAY_1, "c", sig=600)]
