@@ -11,7 +11,12 @@ from seismolake.operators.sizing import as_lookup, broadcast_if_small, total_byt
 from seismolake.storage import materialize, materialize_measured
 
 # A graph that has shrunk to this many edges is finished by one task.
-FINISH_EDGES = 500_000
+FINISH_EDGES_SETTING = "spark.seismolake.finishEdges"
+DEFAULT_FINISH_EDGES = 500_000
+
+
+def _finish_edges(graph: DataFrame) -> int:
+    return int(graph.sparkSession.conf.get(FINISH_EDGES_SETTING, str(DEFAULT_FINISH_EDGES)))
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -20,7 +25,7 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, size["edges"]
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge ``a``-``b`` links to another with its ``component``.
 
     In each pass every node merges into whichever of its neighbours, or itself, has the least
@@ -30,7 +35,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     """
     edges, edge_count = _distinct_edges(edges)
     passes = []
-    while edge_count > finish_edges:
+    while edge_count > _finish_edges(edges):
         sides = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         hub = F.expr(f"min(struct(xxhash64({len(passes)}, other), other)).other AS hub")
         passes.append(materialize(sides.groupBy("node").agg(hub)))
@@ -45,24 +50,30 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     return labels
 
 
+def least_nodes(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """Give each of ``count`` nodes the least it can reach, by hooking and flattening trees."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Find the components of a small graph by hooking roots together and flattening the trees."""
+    """Find the components of a small graph."""
     edges = [batch.to_numpy() for batch in batches]
     if not edges:
         return
     # Numbered in order, nodes get the same labels if the task has to run again.
     ends, nodes = pd.factorize(np.concatenate(edges).ravel(), sort=True)
-    a, b, root = ends[0::2], ends[1::2], np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = least_nodes(ends[0::2], ends[1::2], len(nodes))
     yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
-def follow_to_roots(links: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def follow_to_roots(links: DataFrame) -> DataFrame:
     """Add the ``root`` and ``depth`` of each ``node`` that has a ``parent`` in a forest."""
-    return _resolve(links.selectExpr("*", "parent AS root", "1 AS depth"), finish_edges)
+    return _resolve(links.selectExpr("*", "parent AS root", "1 AS depth"), _finish_edges(links))
 
 
 def _resolve(pointers: DataFrame, finish_edges: int) -> DataFrame:

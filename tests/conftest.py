@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from seismolake.operators.graph import FINISH_EDGES_SETTING
 from seismolake.operators.place_index import build_country_index
 from seismolake.operators.sizing import BROADCAST_LIMIT_SETTING
 from seismolake.operators.spacetime import SHARD_ROWS_SETTING
@@ -28,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def supplied_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,6 +45,7 @@ def as_if_large(spark):
     settings = {
         BROADCAST_LIMIT_SETTING: 0,
         SHARD_ROWS_SETTING: 16,
+        FINISH_EDGES_SETTING: 8,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": 50,

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seismolake.operators.graph import connected_components, follow_to_roots
+from seismolake.operators.graph import FINISH_EDGES_SETTING, connected_components, follow_to_roots
 from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.radius import within_km
 from seismolake.operators.rollups import magnitude_quantile
 from seismolake.operators.spacetime import as_probes, blocks, reduce_matches
+from seismolake.session import overriding
 from tests.builders import frame
 from tests.compare import haversine_km, rows
 
@@ -111,7 +112,8 @@ def test_components_of_long_chains_and_a_hub(spark, finish_edges):
     names = [f"n{n}" for n in random.Random(1).sample(range(5000), 500)]
     chain, star, pairs = names[:200], names[200:400], list(zip(names[400::2], names[401::2]))
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
-    labels = connected_components(frame(spark, edges, "a string, b string"), finish_edges)
+    with overriding(spark, {FINISH_EDGES_SETTING: finish_edges}):
+        labels = connected_components(frame(spark, edges, "a string, b string"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     expected = sorted(map(sorted, [chain, star, *pairs]))
     assert sorted(row.nodes for row in found.collect()) == expected
@@ -121,6 +123,7 @@ def test_components_of_long_chains_and_a_hub(spark, finish_edges):
 def test_roots_and_depths_of_a_deep_tree_and_a_wide_one(spark, finish_edges):
     deep, wide = range(1, 70), range(101, 130)
     links = [(n, n - 1) for n in deep] + [(n, 100) for n in wide]
-    found = follow_to_roots(frame(spark, links, "node int, parent int"), finish_edges)
+    with overriding(spark, {FINISH_EDGES_SETTING: finish_edges}):
+        found = follow_to_roots(frame(spark, links, "node int, parent int"))
     expected = [(n, 0, n) for n in deep] + [(n, 100, 1) for n in wide]
     assert rows(found, "node", "root", "depth") == expected
