@@ -11,9 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 
 from seismolake.llm.sampling import uniform
 from seismolake.llm.words import utf8
@@ -25,9 +25,8 @@ _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespa
 
 # A long text is compressed in parts, as it would otherwise become its own dictionary.
 _PART_BYTES = 8192
-_LEVEL = 3
-# In a text this short every match counts, and only the slow levels look for the shortest ones.
-_SHORT_BYTES, _SHORT_LEVEL = 256, 19
+# Faster levels take the first match they see, which often saves nothing, and so miss short texts.
+_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -91,7 +90,7 @@ class LanguageModel:
 
         @F.arrow_udf("best string, accepted string, margin double, score double")
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            coders = [_Coder(content) for content in shared.value.values()]
+            coders = [_coder(content) for content in shared.value.values()]
             labels = np.array([*shared.value, UNDETERMINED], object)
             for texts in batches:
                 best, margin, score = _rank(texts, coders)
@@ -109,33 +108,24 @@ def _letters(texts: pa.Array) -> list[bytes]:
     return [text.translate(_SPACES, _NOT_LETTERS) for text in utf8(pc.utf8_lower(texts))]
 
 
-class _Coder:
-    """Measures texts against one dictionary."""
+def _coder(content: bytes) -> ZstdCompressor:
+    dictionary = ZstdCompressionDict(content, DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(_LEVEL)
+    return ZstdCompressor(_LEVEL, dictionary)
 
-    def __init__(self, content: bytes):
-        self.quick = self._compressor(content, _LEVEL)
-        self.thorough = self._compressor(content, _SHORT_LEVEL)
 
-    @staticmethod
-    def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
-        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level)
-        return zstandard.ZstdCompressor(level, dictionary)
+def _sizes(text: bytes, coders: list[ZstdCompressor]) -> list[int]:
+    parts = [text[at : at + _PART_BYTES] for at in range(0, len(text), _PART_BYTES)]
+    return [sum(len(coder.compress(part)) for part in parts) for coder in coders]
 
-    def size(self, text: bytes) -> int:
-        if len(text) <= _SHORT_BYTES:
-            return len(self.thorough.compress(text))
-        parts = (text[at : at + _PART_BYTES] for at in range(0, len(text), _PART_BYTES))
-        return sum(len(self.quick.compress(part)) for part in parts)
 
-
-def _rank(texts: pa.Array, coders: list[_Coder]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rank(texts: pa.Array, coders: list[ZstdCompressor]) -> tuple[np.ndarray, ...]:
     """Return each text's best coder, or -1 if there is none, with its margin and score."""
     best, margin, score = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
     lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
     for start in range(0, len(lettered) if coders else 0, 256):
         rows = lettered[start : start + 256]
-        sizes = np.array([[c.size(text) for c in coders] for text in _letters(texts.take(rows))])
+        sizes = np.array([_sizes(text, coders) for text in _letters(texts.take(rows))])
         ordered = np.sort(sizes, axis=1)
         best[rows] = sizes.argmin(axis=1)
         margin[rows] = 1 - ordered[:, 0] / ordered[:, 1] if len(coders) > 1 else 1
