@@ -69,10 +69,10 @@ class QualityModel:
         return cls(centres, spreads, minimise_risk(good, mixed, prior, settings.passes), prior)
 
     def score(self, text: Column | str) -> Column:
-        """Return the probability that a whole text is good. Null scores as the empty text does."""
+        """Score whole texts from 0 for bad to 1 for good. Null scores as the empty text does."""
 
         @F.arrow_udf("double")
-        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 features = (text_features(p["text"]) for p in pieces([pa.table({"text": texts})]))
                 inputs = (_inputs(part, self.centres, self.spreads) for part in features)
@@ -80,7 +80,7 @@ class QualityModel:
                 margins = [(part * self.weights.astype(float)).sum(axis=1) for part in inputs]
                 yield pa.array(_sigmoid(np.concatenate([[], *margins])))
 
-        return probability(text)
+        return scores(text)
 
 
 def _sampled_features(
@@ -120,17 +120,22 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float, passes: int) -> np.ndarray:
-    """Fit weights to the non-negative logistic risk with Adam. The last input is the bias."""
+    """Fit weights to the non-negative risk of the sigmoid loss, with Adam. The last is the bias."""
     weights, momentum, energy = np.zeros((3, good.shape[1]), np.float32)
-    decay = np.append(np.full(len(weights) - 1, 0.1 / np.sqrt(len(good)), np.float32), 0)
+    decay = np.full(len(weights), 0.3 / np.sqrt(len(good)), np.float32)
+    decay[-1] = 0
+
+    def accepted(rows: np.ndarray) -> tuple[float, np.ndarray]:
+        """Return the mean score of some rows, and its gradient."""
+        scores = _sigmoid(rows @ weights)
+        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
+
     for step in range(1, passes + 1):
-        on_good, on_mixed = good @ weights, mixed @ weights
-        bad_risk = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_good).mean()
-        if bad_risk > 0:
-            slope = _sigmoid(on_mixed) @ mixed / len(mixed) - prior * good.mean(axis=0)
-        else:
-            slope = -prior * _sigmoid(-on_good) @ good / len(good)
-        slope += decay * weights
+        (of_good, good_slope), (of_mixed, mixed_slope) = accepted(good), accepted(mixed)
+        # Both classes weigh alike, or accepting everything would be a trap when few rows are bad.
+        slope = decay * weights - good_slope
+        if of_mixed > prior * of_good:
+            slope += (mixed_slope - prior * good_slope) / (1 - prior)
         momentum += 0.1 * (slope - momentum)
         energy += 0.01 * (slope**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-3)

@@ -100,7 +100,7 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's chance of being good, learnt without the fifth that is ``held_out``."""
+    """Every document's score for quality, learnt without the fifth that is ``held_out``."""
     documents, held_out = read_table(spark, tables, "documents"), _in_fold(5, 0)
     trusted = recipe.trusted_ids(read_table(spark, tables, "labels"))
     model = QualityModel.fit(documents.where(~held_out), trusted)
