@@ -177,7 +177,8 @@ def _segment_windows(
         repeated = 0 if is_first else len(system) + start - back
         window = _window(system + turns[back:end], repeated)
         over_budget = len(window["input_ids"]) > settings.max_tokens
-        yield {"first_turn": 0 if is_first else position + start, "over_budget": over_budget} | window
+        first_turn = 0 if is_first else position + start
+        yield {"first_turn": first_turn, "over_budget": over_budget, **window}
 
 
 def _window(turns: list[RenderedTurn], repeated: int) -> dict:

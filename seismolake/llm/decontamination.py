@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.rows import keyed_texts, row_key
@@ -54,18 +54,18 @@ def find_contamination(
     an id hits words but isn't listed. Other columns are ignored, and either table may be empty.
     """
     scanned, hits = _scan(keyed_texts(documents, id_col, text_col), benchmark, settings)
-    covered = hits.selectExpr("key", "explode(sequence(start, start + width - 1)) AS word")
-    words = covered.groupBy("key").agg(F.sort_array(F.collect_set("word")).alias("hit_words"))
-    listed = hits.select("key", "item_ids").distinct().select("key", F.explode("item_ids"))
-    items = listed.groupBy("key").agg(F.sort_array(F.collect_set("col")).alias("item_ids"))
-    return (
-        scanned.join(words, "key", "left")
-        .join(items, "key", "left")
-        .select(
-            F.col("key.id").alias(id_col),
-            "n_words",
-            *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
-        )
+
+    def union_of(lists: str) -> Column:
+        return F.expr(f"sort_array(array_distinct(flatten(collect_set({lists}))))")
+
+    found = hits.groupBy("key").agg(
+        union_of("sequence(start, start + width - 1)").alias("hit_words"),
+        union_of("item_ids").alias("item_ids"),
+    )
+    return scanned.join(found, "key", "left").select(
+        F.col("key.id").alias(id_col),
+        "n_words",
+        *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
     )
 
 
@@ -156,7 +156,8 @@ def _marks(words: Words, settings: WinnowSettings, sieve: _Sieve | None) -> pa.L
         # Neighbouring windows mostly have the same fingerprint, and make one mark together.
         firsts = run_starts(least, words.rows[starts], starts - np.arange(len(starts)))
         lengths = np.diff(firsts, append=len(starts)) + width - 1
-        found.append(np.stack([starts[firsts], lengths, least[firsts], np.full(len(firsts), width)]))
+        widths = np.full(len(firsts), width)
+        found.append(np.stack([starts[firsts], lengths, least[firsts], widths]))
 
     found = np.concatenate(found, axis=1)
     starts, lengths, fingerprints, widths = found[:, np.argsort(found[0], kind="stable")]

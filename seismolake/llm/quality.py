@@ -88,7 +88,8 @@ def _sampled_features(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the features of a sample of the trusted documents, and of a sample of all."""
     ids = texts.select("id").dropna()
-    good = sample_distinct(ids.join(trusted, "id", "left_semi"), settings.sample_rows, settings.seed)
+    present = ids.join(trusted, "id", "left_semi")
+    good = sample_distinct(present, settings.sample_rows, settings.seed)
     mixed = sample_distinct(ids, settings.sample_rows, settings.seed + 1)
     chosen = good.withColumn("good", F.lit(True)).union(mixed.withColumn("good", F.lit(False)))
     sample = texts.join(F.broadcast(materialize(chosen)), "id")  # twice sample_rows at most
@@ -104,7 +105,8 @@ def _sampled_features(
     table = described.groupBy("order", "good").agg(F.min("features").alias("features")).toArrow()
     table = table.sort_by("order")
     features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32)
-    features, is_good = features.reshape(-1, SHAPE_FEATURES + WORD_FEATURES), table["good"].to_numpy()
+    features = features.reshape(-1, SHAPE_FEATURES + WORD_FEATURES)
+    is_good = table["good"].to_numpy()
     return features[is_good], features[~is_good]
 
 

@@ -85,9 +85,10 @@ def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's ``size``, its source's size and ``target``, and the words ``taken`` of it."""
+    """Every document's ``size``, its source's size and ``target``, and its words ``taken``."""
     documents = read_table(spark, tables, "documents")
-    sized = materialize(documents.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    size = mixing.word_count("text").alias("size")
+    sized = materialize(documents.select("doc_id", "source", size))
     plan = recipe.mix_plan(sized, F.col("size"))
     mixed = mixing.repeat_documents(sized, plan).withColumn("taken", F.col("size"))
     # Each document is listed once more with nothing taken, so that those left out have a row.

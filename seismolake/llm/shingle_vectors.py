@@ -79,7 +79,9 @@ class MinHashSettings:
         return self.idf_floor + (1 - self.idf_floor) * rarity
 
 
-def sketched_vectors(texts: DataFrame, originals: DataFrame, settings: MinHashSettings) -> DataFrame:
+def sketched_vectors(
+    texts: DataFrame, originals: DataFrame, settings: MinHashSettings
+) -> DataFrame:
     """Return the vector and sketch of every original text that can have a near duplicate.
 
     ``texts`` has ``id``, ``text`` and its hash ``tag``. ``originals`` names one row per different
@@ -189,7 +191,9 @@ def _add_up(counted: pa.Table) -> pa.Table:
     return pa.table(columns, schema=_TOTALS)
 
 
-def _weigh(chunk: pa.Table, totals: pa.Table, documents: int, settings: MinHashSettings) -> pa.Table:
+def _weigh(
+    chunk: pa.Table, totals: pa.Table, documents: int, settings: MinHashSettings
+) -> pa.Table:
     """Weigh a chunk's texts by the corpus-wide frequencies, and sketch those that share enough."""
     matrix = _TermMatrix.of(chunk, settings.shingle_words)
     frequencies = matrix.frequencies()

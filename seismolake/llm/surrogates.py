@@ -55,7 +55,7 @@ def replace_personal_data(
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
-    """Return each mention in keyed texts: its ``position``, ``kind``, parts and entity ``value``."""
+    """Return each mention in keyed texts: its ``position``, ``kind``, parts and ``value``."""
     found = F.regexp_extract_all("text", personal_data.mention_pattern(F.col("text")), 0)
     return (
         texts.select("key", F.posexplode(found).alias("position", "mention"))

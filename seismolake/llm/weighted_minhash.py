@@ -136,7 +136,8 @@ def _link_tile(tile: pa.Table, settings: MinHashSettings) -> pa.Table:
     links = []
     for x in np.flatnonzero(probes):
         waiting[x] = False
-        others = np.flatnonzero(waiting & (labels != labels[x]) & (one_block | (blocks != blocks[x])))
+        across = one_block | (blocks != blocks[x])
+        others = np.flatnonzero(waiting & across & (labels != labels[x]))
         others = others[similar(np.minimum(shared[x], shared[others]), x, others)]
         for y in others[(bands[others] == bands[x]).any(axis=1)]:
             if labels[y] == labels[x]:
