@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.times import DAY_MS
+from seismolake.functions.vectors import decayed_sums, range_maxima
 from seismolake.operators.filters import min_magnitude
 from seismolake.operators.sizing import as_lookup
-from seismolake.operators.spacetime import as_probes, blocks, reduce_matches
+from seismolake.operators.spacetime import Patch, as_probes, patches, reduce_matches
 from seismolake.storage import materialize
 
 # The Omori-Utsu law: for this many days the rate falls as (days + offset)^-p, with p in bounds.
@@ -18,6 +19,11 @@ DECAY_DAYS = 30
 DECAY_OFFSET_DAYS = 0.05
 DECAY_BOUNDS = (0.2, 3.0)
 
+# Over all delays, a constant and these exponentials, per day, give the logarithm to nine digits.
+_RATES = np.geomspace(0.01, 330, 26)
+# With fewer probes than this, adding up their logarithms one by one is less work.
+_PROBES_FOR_SUMS = 100
+
 _ORIGIN = ["time_ms", "latitude", "longitude"]
 _ORIGIN_SCHEMA = "time_ms bigint, latitude double, longitude double"
 
@@ -46,7 +52,7 @@ def neighbour_counts(events: DataFrame, floor: float = 5.5, radius_km: float = 1
     probes = as_probes(periods, radius_km, F.expr("time_ms + opens"), F.expr("time_ms + closes"))
     schema = f"{_ORIGIN_SCHEMA}, period string, events bigint, max_mag double"
     counts = (
-        reduce_matches(probes, events, _count_and_strongest, schema)
+        reduce_matches(probes, events, _count_and_strongest, schema, by_place=True)
         .groupBy(*_ORIGIN)
         .agg(
             F.expr("sum(if(period = 'before', events, 0)) AS before_7d"),
@@ -61,11 +67,15 @@ def neighbour_counts(events: DataFrame, floor: float = 5.5, radius_km: float = 1
 def _count_and_strongest(probes: pa.Table, events: pa.Table) -> pa.Table:
     mags = events["mag"].fill_null(-np.inf).to_numpy()
     counts, strongest = np.zeros(len(probes), np.int64), np.full(len(probes), -np.inf)
-    for rows, columns, match in blocks(probes, events):
-        counts[rows] += np.count_nonzero(match, axis=1)
-        behind = strongest[rows] < mags[columns].max()
-        found = np.where(match[behind], mags[columns], -np.inf).max(axis=1)
-        np.maximum.at(strongest, rows[behind], found)
+    for patch in patches(probes, events):
+        if patch.near is None:
+            counts[patch.rows] += patch.stop - patch.first
+            found = range_maxima(mags[patch.columns], patch.first, patch.stop)
+        else:
+            match = patch.matches()
+            counts[patch.rows] += np.count_nonzero(match, axis=1)
+            found = np.where(match, mags[patch.columns], -np.inf).max(axis=1)
+        strongest[patch.rows] = np.maximum(strongest[patch.rows], found)
     return (
         probes.select([*_ORIGIN, "period"])
         .append_column("events", pa.array(counts))
@@ -85,7 +95,7 @@ def decay_exponents(
     probes = as_probes(_origins(strong), radius_km, time + 1, time + DECAY_DAYS * DAY_MS)
     schema = f"{_ORIGIN_SCHEMA}, followers bigint, log_delays double"
     fits = (
-        reduce_matches(probes, events, _sum_log_delays, schema)
+        reduce_matches(probes, events, _sum_log_delays, schema, by_place=True)
         .groupBy(*_ORIGIN)
         .agg(F.expr("sum(followers) AS follower_count"), F.expr("sum(log_delays) AS log_delays"))
         .where(F.col("follower_count") >= min_followers)
@@ -96,19 +106,50 @@ def decay_exponents(
 
 
 def _sum_log_delays(probes: pa.Table, events: pa.Table) -> pa.Table:
-    origin = probes["time_ms"].to_numpy() - DECAY_OFFSET_DAYS * DAY_MS
-    times = events["time_ms"].to_numpy().astype(float)
+    origins = probes["time_ms"].to_numpy() - round(DECAY_OFFSET_DAYS * DAY_MS)
+    times, terms = events["time_ms"].to_numpy(), _logarithm_terms()
     counts, sums = np.zeros(len(probes), np.int64), np.zeros(len(probes))
-    for rows, columns, match in blocks(probes, events):
-        counts[rows] += np.count_nonzero(match, axis=1)
-        sums[rows] += np.log(np.where(match, times[columns] - origin[rows, None], 1)).sum(axis=1)
+    for patch in patches(probes, events):
+        rows, own_times = patch.rows, times[patch.columns]
+        if patch.near is None and len(rows) >= _PROBES_FOR_SUMS:
+            counts[rows] += patch.stop - patch.first
+            sums[rows] += _log_delays_by_sums(patch, origins[rows], own_times, terms)
+        else:
+            match, days = patch.matches(), (own_times - origins[rows, None]) / DAY_MS
+            counts[rows] += np.count_nonzero(match, axis=1)
+            sums[rows] += np.log(np.where(match, days, 1)).sum(axis=1)
     return (
         probes.select(_ORIGIN)
         .append_column("followers", pa.array(counts))
-        .append_column("log_delays", pa.array(sums - counts * math.log(DAY_MS)))
+        .append_column("log_delays", pa.array(sums))
     )
 
 
+def _logarithm_terms() -> np.ndarray:
+    """Fit the constant, and then the weight of each of ``_RATES``, by least squares."""
+    days = np.geomspace(0.95 * DECAY_OFFSET_DAYS, 1.05 * DECAY_DAYS, 400)
+    return np.linalg.lstsq(np.exp(-np.outer(days, [0, *_RATES])), np.log(days), rcond=1e-12)[0]
+
+
+def _log_delays_by_sums(
+    patch: Patch, origins: np.ndarray, times: np.ndarray, terms: np.ndarray
+) -> np.ndarray:
+    """Sum each probe's log delays, in days, without visiting its events.
+
+    Unlike a logarithm, an exponential of the delay splits into a factor for the probe and one for
+    the event. So one running sum per rate serves all probes.
+    """
+    rates = _RATES / DAY_MS
+    fading = np.exp(-np.outer(np.diff(times, append=times[-1]), rates))
+    onward = decayed_sums(np.ones_like(fading), fading[::-1])[::-1]
+
+    def from_event(position: np.ndarray, less: int) -> np.ndarray:
+        return np.exp(-np.outer(times[position] - origins, rates)) * (onward[position] - less)
+
+    in_range = from_event(patch.first, 0) - from_event(patch.stop - 1, 1)
+    return terms[0] * (patch.stop - patch.first) + in_range @ terms[1:]
+
+
 def _likeliest_exponent(mean_log_delay: Column) -> Column:
     """Bisect for the exponent under which the expected log delay equals the observed mean.
 

@@ -11,6 +11,7 @@ from seismolake.operators.place_index import GREAT_CIRCLE, build_place_index
 from seismolake.operators.radius import enclose, with_patch, within_km
 from seismolake.operators.ranking import first_per_group
 from seismolake.operators.sizing import as_lookup, spread
+from seismolake.operators.spacetime import shard_rows
 from seismolake.operators.tiles import Tiling
 from seismolake.storage import materialize
 
@@ -98,8 +99,14 @@ def town_histories(events: DataFrame, gazetteer: DataFrame, radius_km: float = 1
     nearest, farthest = F.expr("distance_km - radius_km"), F.expr("distance_km + radius_km")
     inside = met.where(farthest <= radius_km).select(*_SPOT, *merges)
     on_rim = met.where((nearest <= radius_km) & (farthest > radius_km))
+    # A dense patch is opened by many towns, so it is cut into pieces that each meet all of them.
+    pieces = f"ceil(event_count / {shard_rows(events)})"
+    dense = patches.selectExpr("patch", f"{pieces} AS pieces").where("pieces > 1")
+    piece = F.expr("pmod(xxhash64(latitude, longitude, last_ms, strongest), nvl(pieces, 1))")
+    cut = singles.join(as_lookup(dense), "patch", "left").withColumn("piece", piece)
+    rims = on_rim.selectExpr("patch", f"explode(sequence(0, {pieces} - 1)) AS piece", *_SPOT)
     opened = (
-        singles.join(on_rim.select("patch", *_SPOT).hint("merge"), "patch")
+        cut.join(rims.hint("merge"), ["patch", "piece"])
         .where(great_circle_km(*epicentre(), F.col("plat"), F.col("plon")) <= radius_km)
         .select(*_SPOT, *merges)
     )

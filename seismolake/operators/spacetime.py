@@ -9,11 +9,15 @@ axis is cut, by a sample, into shards with equally many events: many quiet tiles
 and a busy tile is cut into short spans of time. A shard that draws many probes is served in
 several lanes. Each task thus gets a bounded number of both, compares them in dense NumPy blocks
 and returns at most one row for each, which the caller then combines.
+
+Probes that need all their matches over a long time are better served ``by_place``. Then a busy
+tile is cut into patches of ground instead, and ``patches`` opens only those on a circle's rim.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +44,18 @@ _MOST_SHARDS = 500_000
 _BLOCK_EVENTS = 256
 _BLOCK_PROBES = 512
 
+# A patch is not cut further once it has so few events, or so few pairs of an event and a probe.
+_LEAF_EVENTS, _LEAF_PAIRS = 64, 1 << 15
+
 # Takes one task's probes and events, the latter ordered for ``blocks``, and returns its result.
 Reducer = Callable[[pa.Table, pa.Table], pa.Table]
 
 
+def shard_rows(frame: DataFrame) -> int:
+    """Return how many events one task should compare with others."""
+    return int(frame.sparkSession.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+
+
 def as_probes(
     frame: DataFrame, radius_km: float | Column, from_ms: Column, to_ms: Column
 ) -> DataFrame:
@@ -57,13 +69,23 @@ def _key(millis: str) -> Column:
     return F.expr(f"tile * {_KEYS_PER_TILE} + {offset}")
 
 
-def _keyed_events(events: DataFrame, tiling: Tiling) -> DataFrame:
-    return events.withColumn("tile", tiling.tile()).withColumn("key", _key("time_ms"))
+def _place_key() -> Column:
+    """Order a tile's events along a Z-curve: binary digits read in base 4 leave gaps for others."""
+    row, column = (
+        f"bigint(conv(bin(bigint(({axis} + 180) * {2**24 // 361})), 4, 10))"
+        for axis in ("latitude", "longitude")
+    )
+    return F.expr(f"tile * {_KEYS_PER_TILE} + 2 * {row} + {column}")
+
+
+def _keyed_events(events: DataFrame, tiling: Tiling, by_place: bool = False) -> DataFrame:
+    key = _place_key() if by_place else _key("time_ms")
+    return events.withColumn("tile", tiling.tile()).withColumn("key", key)
 
 
-def _keyed_probes(tiled: DataFrame) -> DataFrame:
-    keyed = tiled.withColumns({"first_key": _key("from_ms"), "last_key": _key("to_ms")})
-    return keyed.drop("tile", "from_ms", "to_ms")
+def _keyed_probes(tiled: DataFrame, by_place: bool = False) -> DataFrame:
+    ends = (str(MIN_MS - 1), str(MAX_MS + 1)) if by_place else ("from_ms", "to_ms")
+    return tiled.withColumns(dict(zip(("first_key", "last_key"), map(_key, ends)))).drop("tile")
 
 
 def _in_block_order(events: pa.Table) -> pa.Table:
@@ -108,6 +130,66 @@ def blocks(
             yield rows, columns, match
 
 
+class Patch(NamedTuple):
+    """Some probes and events, by position. The events are in order of time."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    """Probe ``rows[n]`` spans the time of ``columns[first[n] : stop[n]]``, which is never none."""
+    near: np.ndarray | None
+    """Which events lie within each probe's radius, or None if all do."""
+
+    def matches(self) -> np.ndarray:
+        """Tell pair by pair which events answer which probes."""
+        places = np.arange(len(self.columns))
+        in_time = (places >= self.first[:, None]) & (places < self.stop[:, None])
+        return in_time if self.near is None else in_time & self.near
+
+
+def patches(probes: pa.Table, events: pa.Table) -> Iterator[Patch]:
+    """Yield every match in exactly one patch, for a reducer that is called ``by_place``.
+
+    Each tile's events are halved again and again. A patch inside a circle is handed over whole, so
+    a probe costs in proportion to its rim: the square root of the number of events.
+    """
+    keys, times = events["key"].to_numpy(), events["time_ms"].to_numpy()
+    opens, closes = probes["from_ms"].to_numpy(), probes["to_ms"].to_numpy()
+    angles = np.minimum(probes["radius_km"].to_numpy() / EARTH_RADIUS_KM, np.pi)
+    chords, least_cosine = 2 * np.sin(angles / 2), np.cos(angles)
+    probe_vectors, event_vectors = (
+        unit_vectors(side["latitude"].to_numpy(), side["longitude"].to_numpy()).T.copy()
+        for side in (probes, events)
+    )
+
+    def descend(rows: np.ndarray, columns: np.ndarray) -> Iterator[Patch]:
+        points = event_vectors[columns]
+        centre = (points.min(axis=0) + points.max(axis=0)) / 2
+        reach = np.linalg.norm(points - centre, axis=1).max() + 1e-9
+        room = chords[rows] - np.linalg.norm(probe_vectors[rows] - centre, axis=1)
+        rows, room = rows[room > -reach], room[room > -reach]
+        first = np.searchsorted(times[columns], opens[rows], "left")
+        stop = np.searchsorted(times[columns], closes[rows], "right")
+        inside = np.flatnonzero((first < stop) & (room > reach))
+        rim = np.flatnonzero((first < stop) & (room <= reach))
+        if len(inside):
+            yield Patch(rows[inside], columns, first[inside], stop[inside], None)
+        if len(columns) > _LEAF_EVENTS and len(rim) * len(columns) > _LEAF_PAIRS:
+            along = points[:, np.ptp(points, axis=0).argmax()]
+            for half in np.array_split(np.argpartition(along, len(along) // 2), 2):
+                yield from descend(rows[rim], columns[np.sort(half)])
+        elif len(rim):
+            near = probe_vectors[rows[rim]] @ points.T >= least_cosine[rows[rim], None]
+            yield Patch(rows[rim], columns, first[rim], stop[rim], near)
+
+    probe_tiles = probes["first_key"].to_numpy() // _KEYS_PER_TILE
+    for tile in np.intersect1d(probe_tiles, keys // _KEYS_PER_TILE):
+        start, end = np.searchsorted(keys, [tile * _KEYS_PER_TILE, (tile + 1) * _KEYS_PER_TILE])
+        by_time = start + np.argsort(times[start:end])
+        yield from descend(np.flatnonzero(probe_tiles == tile), by_time)
+
+
 @dataclass(frozen=True)
 class _Shards:
     """The cut of the key axis. Equal borders share the events of one hot key among them."""
@@ -116,11 +198,14 @@ class _Shards:
     lanes: np.ndarray
 
     @classmethod
-    def sample(cls, probes: DataFrame, events: DataFrame, total: int) -> "_Shards":
+    def sample(cls, probes: DataFrame, events: DataFrame, total: int, by_place: bool) -> "_Shards":
         keys = probes.selectExpr("true AS probe", "first_key", "last_key").union(
             events.selectExpr("false", "key", "key")
         )
-        wanted = int(keys.sparkSession.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+        wanted = shard_rows(keys)
+        if by_place:
+            # A probe visits all shards of a tile, so their number must grow no faster than a rim.
+            wanted = max(wanted, math.isqrt(wanted * total))
         rows = max(min(wanted, total // (4 * parallelism(keys))), total // _MOST_SHARDS, 1)
         step = min(_SAMPLES_PER_SHARD, rows)
         probe, first, last = (c.to_numpy() for c in keys.sample(step / rows, 0).toArrow().columns)
@@ -157,6 +242,7 @@ def reduce_matches(
     reducer: Reducer,
     schema: str,
     tile_km: float = SMALLEST_TILE_KM,
+    by_place: bool = False,
 ) -> DataFrame:
     """Let each probe meet each of its events in exactly one call of ``reducer``.
 
@@ -166,11 +252,11 @@ def reduce_matches(
     """
     tiling = Tiling(max(tile_km, SMALLEST_TILE_KM))
     total = probes.select().union(events.select()).count()
-    probes = _keyed_probes(tiling.cover(probes, F.col("radius_km")))
-    events = _keyed_events(events, tiling).drop("tile")
-    shards = _Shards.sample(probes, events, total)
+    probes = _keyed_probes(tiling.cover(probes, F.col("radius_km")), by_place)
+    events = _keyed_events(events, tiling, by_place).drop("tile")
+    shards = _Shards.sample(probes, events, total, by_place)
     # A stated number keeps Spark from merging tasks that are light in bytes but heavy in work.
-    partitions = max(parallelism(events), math.ceil(shards.lanes.sum() / 4))
+    partitions = max(parallelism(events), math.ceil(shards.lanes.sum() / (1 if by_place else 4)))
 
     def routed(side: DataFrame, route: Callable[..., pa.Array], *keys: str) -> DataFrame:
         tasks = F.arrow_udf(route, "array<bigint>")(*keys, F.xxhash64("event_id", *keys))

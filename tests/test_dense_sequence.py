@@ -4,20 +4,24 @@ It is dense enough for a task to compare its rows in many blocks.
 """
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from seismolake import schemas
+from seismolake.analytics.places import town_histories
 from seismolake.functions.times import HOUR_MS
+from seismolake.operators.spacetime import SHARD_ROWS_SETTING, patches
 from seismolake.queries import plain_sql
+from seismolake.session import overriding
 from tests import awkward
-from tests.builders import DAY_1, NOON, arrow_table, record
-from tests.compare import QUERIES, ask, assert_same_table
+from tests.builders import DAY_1, NOON, arrow_table, catalogue, feature, gazetteer, record
+from tests.compare import QUERIES, ask, assert_same_table, haversine_km, rows
 
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    rng, rows = np.random.default_rng(11), []
+    rng, made = np.random.default_rng(11), []
     for n in range(4500):
         fields = {
             "lon": rng.normal(10, 0.5),
@@ -27,10 +31,10 @@ def tables(spark, tmp_path_factory):
         }
         if n % 3 == 0:
             fields = {"time": NOON + n % 2 * 30 * HOUR_MS, "mag": [6.0, 1.0][n % 2]}
-        rows.append(record(n, DAY_1, f"e{n}", net=rng.choice(["aa", "bb", "cc"]), **fields))
+        made.append(record(n, DAY_1, f"e{n}", net=rng.choice(["aa", "bb", "cc"]), **fields))
     folder = tmp_path_factory.mktemp("sequence")
     awkward.write_tables(folder, empty=True)
-    pq.write_table(arrow_table(rows, schemas.RECORDS), folder / "quake_features.parquet")
+    pq.write_table(arrow_table(made, schemas.RECORDS), folder / "quake_features.parquet")
     return str(folder)
 
 
@@ -48,3 +52,28 @@ def test_the_result_equals_that_of_all_pairs(spark, tables, name):
     expected = ask(tables, plain_sql.bare_statement(name))
     assert len(expected) > 0
     assert_same_table(QUERIES[name](spark, tables).toArrow(), expected, tolerance=1e-6)
+
+
+def test_a_probe_costs_its_rim_and_not_its_matches():
+    def work_per_probe(count):
+        lat, lon = np.random.default_rng(12).normal(20, 0.5, (2, count))
+        table = pa.table({"latitude": lat, "longitude": lon, "time_ms": np.arange(count)})
+        shared = {"key": 0, "first_key": 0, "from_ms": 0, "to_ms": count, "radius_km": 100.0}
+        for name, value in shared.items():
+            table = table.append_column(name, pa.repeat(value, count))
+        found = patches(table[: count // 25], table)
+        return sum(p.rows.size if p.near is None else p.near.size for p in found) / (count // 25)
+
+    assert work_per_probe(200_000) < 2.2 * work_per_probe(50_000) < 15_000
+
+
+def test_a_dense_patch_on_many_rims_is_opened_in_pieces(spark):
+    spots = np.random.default_rng(13).normal(0.02, 0.003, (400, 2))
+    turns = np.linspace(0, 6, 30)
+    towns = 0.02 + 0.899 * np.stack([np.sin(turns), np.cos(turns)], axis=1)
+    events = catalogue(spark, [feature(f"e{n}", lon, lat) for n, (lat, lon) in enumerate(spots)])
+    places = gazetteer(spark, *((n, "AA", *town) for n, town in enumerate(towns)))
+    with overriding(spark, {SHARD_ROWS_SETTING: 16}):
+        found = rows(town_histories(events, places), "place_id", "event_count")
+    assert found == list(enumerate((haversine_km(towns, spots) <= 100).sum(axis=1)))
+    assert all(0 < count < 400 for _, count in found)
