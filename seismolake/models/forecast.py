@@ -14,32 +14,33 @@ from seismolake.storage import materialize
 _MEMORY_DAYS = (1, 3, 7, 28)
 
 
-def forecast_daily_counts(
-    enriched_events: DataFrame, window: DateWindow, training_days: int = 30
-) -> DataFrame:
+def forecast_daily_counts(enriched_events: DataFrame, window: DateWindow) -> DataFrame:
     """Forecast every day of a window for the countries that had events before it.
 
-    One autoregression on log counts, shared by all countries, is fitted on the days before the
-    window. Each forecast then uses the real counts up to the day before.
+    One autoregression on log counts, shared by all countries, is fitted on all days before the
+    window. A day without any event in the world is a gap in the catalogue, not a quiet day, so a
+    wild date adds one day and no centuries of zeros. Each forecast then uses the real counts up to
+    the day before.
     """
     dated = enriched_events.withColumn("day", event_date(F.col("time_ms")))
     counts = materialize(dated.groupBy("country_code", "day").count())
     is_past = F.col("day") < window.start
-    training_start = window.start - timedelta(days=training_days)
-    first, last = training_start - timedelta(days=max(_MEMORY_DAYS)), window.end - timedelta(days=1)
+    ahead = F.sequence(F.lit(window.start), F.lit(window.end - timedelta(days=1)))
+    # The calendar and the list of countries bound this one row.
+    axes = counts.where(is_past).agg(
+        F.collect_set("country_code").alias("countries"),
+        F.concat(F.collect_set("day"), ahead).alias("days"),
+    )
 
     by_day = Window.partitionBy("country_code").orderBy("day")
     levels = {f"level_{n}d": F.avg("label").over(by_day.rowsBetween(-n, -1)) for n in _MEMORY_DAYS}
     series = (
-        counts.where(is_past)
-        .select("country_code")
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        axes.selectExpr("countries", "explode(days) AS day")
+        .selectExpr("explode(countries) AS country_code", "day")
         .join(counts, ["country_code", "day"], "left")
         .withColumn("actual_count", F.zeroifnull("count"))
         .withColumn("label", F.log1p("actual_count"))
         .withColumns(levels)
-        .where(F.col("day") >= training_start)
     )
     model = LinearModel("gaussian", list(levels), ridge=0.01).fit(series.where(is_past))
     return with_prediction(model, series.where(~is_past)).selectExpr(

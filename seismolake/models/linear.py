@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from seismolake.storage import materialize
 
+# All categories are hashed into so many inputs, however many different values they have.
+_SLOTS = 512
+
 logger = logging.getLogger(__name__)
 
 
@@ -28,7 +31,7 @@ def is_missing(value: str) -> str:
 class LinearModel:
     """A model's ``family``, ``gaussian`` or ``binomial``, and its inputs as SQL.
 
-    A null number counts as 0, and a null or unseen category as none. A pass of the fit is one
+    A null number counts as 0, and null is a category like any other. A pass of the fit is one
     aggregation of a small matrix, and there is no randomness.
     """
 
@@ -49,18 +52,20 @@ class LinearModel:
 
     def _stages(self) -> list:
         numbers = {f"_x{n}": f"double(nvl({sql}, 0))" for n, sql in enumerate(self.numbers)}
-        labels = {f"_c{n}": f"concat('=', nvl({sql}, ''))" for n, sql in enumerate(self.categories)}
+        # Each category is hashed twice, so two values that share one slot still differ.
+        labels = {
+            f"_c{n}": f"string(hash({n}, {sql}))" for n, sql in enumerate([*self.categories] * 2)
+        }
         inputs = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | labels).items())
-        codes, flags = ([f"{name}_{suffix}" for name in labels] for suffix in ("code", "flags"))
         stages = [SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__")]
+        features = list(numbers)
         if labels:
-            stages += [
-                StringIndexer(inputCols=list(labels), outputCols=codes, handleInvalid="keep"),
-                OneHotEncoder(inputCols=codes, outputCols=flags),
-            ]
+            hasher = FeatureHasher(numFeatures=_SLOTS, inputCols=list(labels), outputCol="_flags")
+            stages.append(hasher)
+            features.append("_flags")
         return [
             *stages,
-            VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
+            VectorAssembler(inputCols=features, outputCol="features"),
             GeneralizedLinearRegression(family=self.family, regParam=self.ridge),
         ]
 

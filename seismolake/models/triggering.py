@@ -1,18 +1,14 @@
 """A self-exciting point process in space and time, fitted by expectation-maximisation.
 
-The rate of events is a steady background, which differs from region to region, plus what earlier
-events have triggered. As in Marsan and Lengliné (2008) the triggering kernel has no fixed form.
-It is a mixture of boxes: an event raises the rate evenly over its own tile, at three sizes, and
-over the steps of time that follow its own, at four lengths, in proportion to one of three
-exponentials of its magnitude.
-
-Boxes make the excitation at an event a sum over a few grid totals instead of over earlier events.
-It is computed once, in linear work, and each pass of the fit is then a single scan.
+The rate of events is a background plus what earlier events have triggered. As in Marsan and
+Lengliné (2008) the triggering kernel has no fixed form; ``excitation`` has its terms. The
+background differs from region to region, and as a whole from one period of thirty days to the
+next. So every event is in the fit: a sparse early history or a wild date just has a low period.
 """
 
-import itertools
-from collections.abc import Iterator
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,57 +17,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.times import DAY_MS
-from seismolake.operators.tiles import Tiling
+from seismolake.functions.vectors import decayed_sums
+from seismolake.models.excitation import (
+    EXCESS,
+    FADING_MS,
+    MAGNITUDE_SLOPES,
+    RADII_KM,
+    REGIONS,
+    TERM_COLUMNS,
+    TERMS,
+    with_excitation,
+)
 from seismolake.storage import materialize
 
-# Steps of 2 minutes up to 2.4 days. A box lasts twelve steps, which make one of the next length.
-_TILE_KM = (10, 40, 160)
-_STEP_MS = (120_000, 1_440_000, 17_280_000, 207_360_000)
-_STEPS = 12
-_MAGNITUDE_SLOPES = (0.5, 1.4, 2.3)
-
-_BOXES = list(itertools.product(_TILE_KM, _STEP_MS))
-_TERMS = list(itertools.product(_TILE_KM, _STEP_MS, _MAGNITUDE_SLOPES))
-_TERM_COLUMNS = ["tile_km", "step_ms", "magnitude_slope"]
+_PERIOD_DAYS = 30
 
-# An event's power to trigger, relative to magnitude 3. One without a magnitude counts as a 2.
-_POWERS = {
-    f"power_{n}": f"exp({slope}D * (least(nvl(mag, 2), 10) - 3))"
-    for n, slope in enumerate(_MAGNITUDE_SLOPES)
-}
+# Triggering that fades over months looks just like background. This prior settles the doubt for
+# the background, by making the offspring of terms slower than a few days up to 30% dearer.
+_PRICES = np.array([1 + 0.3 * fading_ms / (fading_ms + 3 * DAY_MS) for _, fading_ms, _ in TERMS])
 
-_REGIONS = Tiling(80)
-
-# Per term, the rate of one event that is spread over the box, per day and per area of a region.
-_DENSITIES = np.array(
-    [(_REGIONS.side_km / km) ** 2 * DAY_MS / (_STEPS * step_ms) for km, step_ms, _ in _TERMS]
-)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TriggeringModel:
-    """The fitted parameters.
+    """The fitted parameters, and whether the fit ``converged``.
 
     ``offspring`` is the number of events that one of magnitude 3 triggers through each term of
-    the kernel. ``background`` maps a region to its spontaneous events per day; the Earth has
-    about 80,000 regions, which bounds what the fit collects.
+    the kernel. ``periods`` has the world's spontaneous events per day, and ``regions`` each
+    region's share of them. The globe and the calendar bound both at about 100,000 values.
     """
 
     offspring: np.ndarray
-    background: pd.Series
+    regions: pd.Series
+    periods: pd.Series
+    converged: bool = False
 
     def rates(self, excited: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Return each event's background rate, and its triggered rate term by term."""
-        steady = self.background.reindex(excited["region"].to_numpy(), fill_value=0).to_numpy()
-        excitation = excited["excitation"].flatten().to_numpy().reshape(-1, len(_TERMS))
-        return steady + 1e-12, excitation * (self.offspring * _DENSITIES)
+        """Return each event's background rate and triggered rate."""
+        share, per_day = (
+            values.reindex(excited[name].to_numpy(), fill_value=0).to_numpy()
+            for values, name in ((self.regions, "region"), (self.periods, "period"))
+        )
+        return share * per_day + 1e-30, _excitation(excited) @ self.offspring
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the kernel and the background map as two Parquet tables."""
-        kernel = pd.DataFrame(_TERMS, columns=_TERM_COLUMNS)
+        """Write the kernel and the two factors of the background as three Parquet tables."""
+        kernel = pd.DataFrame(TERMS, columns=TERM_COLUMNS)
         tables = {
-            "kernel": pa.table(kernel.assign(offspring=self.offspring)),
-            "background": pa.table({"region": self.background.index, "per_day": self.background}),
+            "kernel": pa.table(kernel.assign(offspring=self.offspring, converged=self.converged)),
+            "regions": pa.table({"region": self.regions.index, "share": self.regions}),
+            "periods": pa.table({"period": self.periods.index, "per_day": self.periods}),
         }
         for name, table in tables.items():
             spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/{name}")
@@ -79,118 +75,145 @@ class TriggeringModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TriggeringModel":
         """Read what ``save`` wrote."""
-        kernel = spark.read.parquet(f"{path}/kernel").orderBy(_TERM_COLUMNS)
-        background = spark.read.parquet(f"{path}/background").toPandas().set_index("region")
-        return cls(kernel.toPandas()["offspring"].to_numpy(), background["per_day"])
+        kernel = spark.read.parquet(f"{path}/kernel").orderBy(TERM_COLUMNS).toPandas()
+        regions = spark.read.parquet(f"{path}/regions").toPandas().set_index("region")["share"]
+        periods = spark.read.parquet(f"{path}/periods").toPandas().set_index("period")["per_day"]
+        return cls(kernel["offspring"].to_numpy(), regions, periods, kernel["converged"].all())
+
+
+def _excitation(excited: pa.RecordBatch) -> np.ndarray:
+    return excited["excitation"].flatten().to_numpy().reshape(-1, len(TERMS))
 
 
 @dataclass(frozen=True)
 class Excitations:
     """A catalogue as the model sees it.
 
-    ``events`` has each event's ``region`` and ``excitation`` per term, and whether it is
-    ``observed``, that is within the ``days`` that the catalogue really covers. ``exposure`` is,
-    per term, the summed triggering power of all events within those days.
+    ``events`` has each event's ``region``, ``period`` and ``excitation`` per term. The catalogue
+    is taken to cover the days on which it has any event, which ``days`` counts per period.
+    ``exposure`` is, per term, the triggering power of all events that falls on those days.
     """
 
     events: DataFrame
     exposure: np.ndarray
-    days: float
+    days: pd.Series
 
 
 def measure_excitations(events: DataFrame) -> Excitations:
     """Compute, once, everything that the fit needs from a catalogue."""
     events = materialize(events.select("event_id", "time_ms", "latitude", "longitude", "mag"))
-    start, end = _observed_period(events)
-    events = events.withColumn("observed", F.col("time_ms").between(start, end))
-    tiles = F.array(*(Tiling(km).tile() for km in _TILE_KM))
-    sources = events.withColumns({name: F.expr(sql) for name, sql in _POWERS.items()}).select(
-        "*",
-        F.posexplode(tiles).alias("scale", "tile"),
-        F.expr(f"floor(time_ms / {_STEP_MS[0]}) AS tick"),
-    )
-    by_scale = (F.expr(f"first(raised) FILTER (WHERE scale = {n})") for n in range(len(_TILE_KM)))
-    excited = (
-        sources.join(_raised_rates(sources), ["scale", "tile", "tick"])
-        .groupBy(*events.columns)
-        .agg(F.concat(*by_scale).alias("excitation"))
-        .withColumn("region", _REGIONS.tile())
-    )
-    return Excitations(materialize(excited), _exposure(events, end), max((end - start) / DAY_MS, 1))
+    period = F.expr(f"floor(time_ms / {_PERIOD_DAYS * DAY_MS})")
+    excited = with_excitation(events).withColumns({"region": REGIONS.tile(), "period": period})
+    days, exposure = _exposure(events)
+    per_period = pd.Series(days // _PERIOD_DAYS).value_counts().sort_index()
+    return Excitations(materialize(excited.drop("latitude", "longitude")), exposure, per_period)
 
 
-def _raised_rates(sources: DataFrame) -> DataFrame:
-    """Sum, for each tile and shortest step with events, the powers in the boxes that reach it."""
-    totals = sources.groupBy("scale", "tile", "tick").agg(*(F.sum(p).alias(p) for p in _POWERS))
-    # A tile has at most one total per tick, so the calendar bounds these windows.
+def _exposure(events: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return the days with events, which the calendar bounds, and the power spent on them."""
+    to_midnight = f"({DAY_MS} - pmod(time_ms, {DAY_MS}))"
     sums = (
-        f"nvl(sum({power}) OVER (PARTITION BY tile, scale "
-        f"ORDER BY floor(tick / {step_ms // _STEP_MS[0]}) "
-        f"RANGE BETWEEN {_STEPS} PRECEDING AND 1 PRECEDING), 0)"
-        for step_ms in _STEP_MS
-        for power in _POWERS
+        f"sum(exp({slope}D * ({EXCESS}) - {to_midnight} / double('{fading_ms}')))"
+        for fading_ms in ("inf", *FADING_MS)
+        for slope in MAGNITUDE_SLOPES
     )
-    return totals.selectExpr("scale", "tile", "tick", f"array({', '.join(sums)}) AS raised")
+    by_day = events.groupBy(F.expr(f"floor(time_ms / {DAY_MS}) AS day"))
+    table = by_day.agg(F.expr(f"array({', '.join(sums)}) AS sums")).toArrow().sort_by("day")
+    days = table["day"].to_numpy()
+    sums = table["sums"].combine_chunks().flatten().to_numpy()
+    sums = sums.reshape(len(days), 1 + len(FADING_MS), len(MAGNITUDE_SLOPES))
 
+    def fading(elapsed_days: np.ndarray) -> np.ndarray:
+        return np.exp(-np.divide.outer(elapsed_days * DAY_MS, FADING_MS))[..., None]
 
-def _observed_period(events: DataFrame) -> tuple[int, int]:
-    """Return the first and last time, leaving out the wild ones far beyond the bulk."""
-    low, high = events.approxQuantile("time_ms", [0.1, 0.9], 1e-3) or (0, 0)
-    margin = max(high - low, 365 * DAY_MS)
-    sane = events.where(F.col("time_ms").between(low - margin, high + margin))
-    return sane.selectExpr("nvl(min(time_ms), 0)", "nvl(max(time_ms), 0)").first()
+    left_at_midnight = decayed_sums(sums[:, 1:], fading(np.diff(days, prepend=-np.inf)))
+    lost_in_gaps = left_at_midnight * (1 - fading(np.diff(days, append=np.inf) - 1))
+    spent = sums[:, :1].sum(axis=0) - lost_in_gaps.sum(axis=0)
+    return days, np.tile(spent.ravel(), len(RADII_KM))
 
 
-def _exposure(events: DataFrame, end: int) -> np.ndarray:
-    """Sum the events' powers per term, less the part of a box that lies after the period."""
+def fit_triggering(
+    excitations: Excitations, tolerance: float = 1e-6, max_passes: int = 300
+) -> TriggeringModel:
+    """Fit to all events, until a pass gains less than ``tolerance`` in log-likelihood per event.
 
-    def share(step_ms: int) -> str:
-        steps_left = f"{end} / {step_ms} - floor(time_ms / {step_ms}) - 1"
-        return f"least(greatest(({steps_left}) / {_STEPS}, 0), 1)"
+    A fit that runs out of passes first is logged, and its model says that it has not converged.
+    """
+    events, days = excitations.events.select("region", "period", "excitation"), excitations.days
+    regions, periods = (
+        events.groupBy(name).count().toArrow().to_pandas().set_index(name)["count"].sort_index()
+        for name in ("region", "period")
+    )
+    exposure, count = np.maximum(excitations.exposure, 1e-9) * _PRICES, regions.sum()
 
-    sums = (f"nvl(sum({power} * {share(ms)}), 0)" for _, ms in _BOXES for power in _POWERS)
-    powers = events.where("observed").withColumns({n: F.expr(sql) for n, sql in _POWERS.items()})
-    return np.array(powers.selectExpr(*sums).first())
+    def model_for(shares: np.ndarray) -> TriggeringModel:
+        """Return the likeliest model, given how many events each term, region and period has."""
+        by_term, by_region, by_period = np.split(shares, [len(TERMS), len(TERMS) + len(regions)])
+        in_space = pd.Series(by_region / by_region.sum(), regions.index)
+        return TriggeringModel(by_term / exposure, in_space, by_period / days)
 
+    def improve(shares: np.ndarray) -> tuple[np.ndarray, float]:
+        found = _attribute(events, model_for(shares))
+        expected = shares[: len(TERMS)].sum() + shares[-len(periods) :].sum()
+        better = np.concatenate([found["term"], found["region"], found["period"]])
+        return better, (found["log_rate"].item() - expected) / count
 
-def fit_triggering(
-    excitations: Excitations, tolerance: float = 2e-3, max_passes: int = 50
-) -> TriggeringModel:
-    """Fit until a pass gains less than ``tolerance`` in log-likelihood per event."""
-    observed = excitations.events.where("observed").select("region", "excitation")
-    counts = observed.groupBy("region").count().toArrow().to_pandas().set_index("region")["count"]
-    exposure, days = np.maximum(excitations.exposure, 1e-9), excitations.days
     # The first guess is that half of the events are spontaneous, and all terms matter alike.
-    model = TriggeringModel(counts.sum() / 2 / len(_TERMS) / exposure, counts / 2 / days)
-    reached = -np.inf
-    for _ in range(max_passes if len(counts) else 0):
-        shares = _attribute(observed, model)
-        expected = model.offspring @ exposure + model.background.sum() * days
-        likelihood = (shares["log_rate"].item() - expected) / counts.sum()
-        model = TriggeringModel(shares["term"].to_numpy() / exposure, shares["region"] / days)
-        if likelihood - reached < tolerance:
-            break
-        reached = likelihood
-    return model
-
-
-def _attribute(observed: DataFrame, model: TriggeringModel) -> pd.Series:
-    """Share all events out among the regions' backgrounds and the kernel's terms."""
+    shares = np.concatenate([np.full(len(TERMS), count / len(TERMS)), regions, periods]) / 2
+    converged = True
+    if count:
+        shares, converged = _fixed_point(improve, shares, tolerance, max_passes)
+    if not converged:
+        logger.warning("the triggering model has not converged after %d passes", max_passes)
+    return replace(model_for(shares), converged=converged)
+
+
+def _fixed_point(
+    improve: Callable[[np.ndarray], tuple[np.ndarray, float]],
+    start: np.ndarray,
+    tolerance: float,
+    max_passes: int,
+) -> tuple[np.ndarray, bool]:
+    """Iterate a step that returns better values and the likelihood of those it was given.
+
+    After every two steps their course is extrapolated, in square roots so that all values stay
+    positive, and the leap is kept unless it does harm (SQUAREM; Varadhan and Roland, 2008).
+    """
+    longest = 4.0
+    for _ in range(max_passes // 3):
+        first, before = improve(start)
+        second, after = improve(first)
+        if after - before < tolerance:
+            return second, True
+        roots = np.sqrt([start, first, second])
+        course, bend = roots[1] - roots[0], roots[2] - 2 * roots[1] + roots[0]
+        stride = np.clip(np.linalg.norm(course) / (np.linalg.norm(bend) + 1e-300), 1, longest)
+        start, reached = improve((roots[0] + 2 * stride * course + stride**2 * bend) ** 2)
+        if reached < after:
+            start, longest = second, max(stride / 2, 2)
+        elif stride == longest:
+            longest *= 2
+    return start, False
+
+
+def _attribute(events: DataFrame, model: TriggeringModel) -> pd.Series:
+    """Share all events out among the kernel's terms and the regions' and periods' backgrounds."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             steady, triggered = model.rates(batch)
-            rate = steady + triggered.sum(axis=1)
-            regions, region_of = np.unique(batch["region"].to_numpy(), return_inverse=True)
+            rate = steady + triggered
             parts = {
-                "region": (regions, np.bincount(region_of, steady / rate)),
-                "term": (np.arange(len(_TERMS)), (triggered / rate[:, None]).sum(axis=0)),
+                "term": (np.arange(len(TERMS)), (1 / rate) @ _excitation(batch) * model.offspring),
                 "log_rate": ([0], [np.log(rate).sum()]),
             }
+            for part in ("region", "period"):
+                keys, key_of = np.unique(batch[part].to_numpy(), return_inverse=True)
+                parts[part] = keys, np.bincount(key_of, steady / rate)
             for part, (keys, values) in parts.items():
                 yield pa.record_batch({"part": [part] * len(keys), "key": keys, "value": values})
 
-    sums = observed.mapInArrow(partial_sums, "part string, key bigint, value double")
+    sums = events.mapInArrow(partial_sums, "part string, key bigint, value double")
     totals = sums.groupBy("part", "key").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     return totals.set_index(["part", "key"])["value"].sort_index()
 
@@ -203,7 +226,7 @@ def background_probabilities(model: TriggeringModel, excitations: Excitations) -
             steady, triggered = model.rates(batch)
             scored = batch.select(["event_id", "time_ms", "mag"])
             scored = scored.append_column("background_rate", pa.array(steady))
-            yield scored.append_column("triggered_rate", pa.array(triggered.sum(axis=1)))
+            yield scored.append_column("triggered_rate", pa.array(triggered))
 
     schema = (
         "event_id string, time_ms bigint, mag double, background_rate double, triggered_rate double"

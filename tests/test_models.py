@@ -1,20 +1,25 @@
 """Models are judged on events that they were not fitted to."""
 
+import random
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from seismolake import schemas
 from seismolake.functions.times import DAY_MS
 from seismolake.functions.vectors import unit_vectors
 from seismolake.models import events as event_models
-from seismolake.models import suspects, triggering, zones
+from seismolake.models import excitation, suspects, triggering, zones
 from seismolake.models.forecast import forecast_daily_counts
 from seismolake.operators.filters import DateWindow
 from seismolake.queries import inputs, seismicity
 from seismolake.sources.layers import read_layer
-from tests.builders import DAY_1, DAY_2, NOON, catalogue, feature
+from tests import awkward
+from tests.builders import DAY_1, DAY_2, NOON, arrow_table, catalogue, feature, record
 from tests.compare import ask, rows
 
 
@@ -50,6 +55,9 @@ def test_imputed_scores_beat_the_mean(spark, supplied_tables):
     scored = seismicity.sig_imputation(spark, supplied_tables).toPandas()
     assert len(scored) == count_events(supplied_tables, "event_date >= '2024-03-01' OR sig IS NULL")
     assert (scored.predicted_sig >= 0).all()
+    labels = ["Low", "Moderate", "High"]
+    classes = pd.cut(scored.predicted_sig, [0, 100, 500, np.inf], right=False, labels=labels)
+    assert list(scored.predicted_class) == list(classes)
     mean = ask(supplied_tables, "SELECT avg(sig) FROM catalogue WHERE event_date < '2024-03-01'")
     baseline = (scored.sig - mean[0][0].as_py()).abs().mean()
     assert (scored.sig - scored.predicted_sig).abs().mean() <= baseline / 4
@@ -60,6 +68,57 @@ def test_predicted_magnitudes_beat_the_first_report(spark, supplied_tables):
     assert len(scored) >= 200 and np.isfinite(scored.predicted_mag).all()
     baseline = rmse(scored.first_mag - scored.final_mag)
     assert rmse(scored.predicted_mag - scored.final_mag) <= 0.8 * baseline
+    examples = """
+        SELECT event_id, first.mag AS first_mag, catalogue.mag AS final_mag
+        FROM (SELECT DISTINCT ON (event_id) * FROM reports WHERE valid ORDER BY run_date, record_id)
+            AS first
+        JOIN catalogue USING (event_id)
+        WHERE lower(first.status) = 'automatic' AND lower(catalogue.status) = 'reviewed'
+            AND first.mag + catalogue.mag IS NOT NULL AND first.event_date >= '2024-03-01'"""
+    expected = ask(supplied_tables, examples).to_pandas()
+    assert sorted(scored[expected.columns].values.tolist()) == sorted(expected.values.tolist())
+
+
+def test_any_number_of_magnitude_scales_can_be_fitted(spark):
+    reports = spark.range(6000).selectExpr(
+        "3D AS mag",
+        "if(id < 1000, 'ml', 'scale ' || id) AS mag_type",
+        "if(id < 1000, 3.5D, 3D) AS final_mag",
+        "string(NULL) AS net",
+        *(f"double(NULL) AS {name}" for name in ("depth_km", "nst", "gap", "rms")),
+    )
+    scored = event_models.with_predicted_mag(event_models.fit_magnitude_model(reports), reports)
+    assert scored.where("abs(predicted_mag - final_mag) < 0.1").count() > 5900
+
+
+@pytest.mark.parametrize(
+    ("query", "prediction", "label", "other_value"),
+    [
+        (seismicity.blast_classifier, "blast_probability", "type", "explosion"),
+        (seismicity.sig_imputation, "predicted_sig", "sig", 2000),
+        (seismicity.felt_report_model, "felt_probability", "felt", 50),
+        (seismicity.final_magnitude_model, "predicted_mag", "mag", 9.0),
+    ],
+)
+def test_held_out_labels_change_no_prediction(
+    spark, tmp_path, query, prediction, label, other_value
+):
+    tables = awkward.write_tables(tmp_path, empty=True)
+
+    def predictions(held_out):
+        rng, table = random.Random(3), []
+        for n in range(200):
+            time = NOON + n % 2 * 30 * DAY_MS
+            first = {"time": time, "mag": rng.uniform(0, 5), "status": "automatic"}
+            labels = {"type": rng.choice(["tectonic", "explosion"]), "felt": rng.choice([None, 4])}
+            final = first | labels | {"status": "reviewed", "sig": n, "mag": rng.uniform(0, 5)}
+            table.append(record(2 * n, DAY_1, f"e{n}", **first))
+            table.append(record(2 * n + 1, DAY_2, f"e{n}", **final | (held_out if n % 2 else {})))
+        pq.write_table(arrow_table(table, schemas.RECORDS), tmp_path / "quake_features.parquet")
+        return dict(rows(query(spark, tables), "event_id", prediction))
+
+    original = predictions({})
+    assert len(original) == 100 and predictions({label: other_value}) == pytest.approx(original)
 
 
 def test_a_saved_model_scores_odd_events_without_looking_at_their_label(
@@ -113,6 +172,17 @@ def test_a_forecast_ignores_its_own_day_and_later_ones(spark):
     assert busy.predicted_count == pytest.approx(quiet.predicted_count)
 
 
+def test_the_oldest_days_of_a_long_history_take_part_in_the_fit(spark):
+    def forecast(first_id):
+        """The first thousand events make a few early days busy, and one has a wild date."""
+        day = "CASE WHEN id < 1000 THEN 2 * (id % 9) - 300 WHEN id = 1000 THEN -700000 "
+        time = f"{NOON} + ({day} ELSE pmod(hash(id), 300) - 300 END) * {DAY_MS}L AS time_ms"
+        events = spark.range(first_id, 4000).selectExpr("'AA' AS country_code", time)
+        return forecast_daily_counts(events, DateWindow(DAY_1, DAY_2)).first().predicted_count
+
+    assert forecast(0) != pytest.approx(forecast(1000), rel=1e-3)
+
+
 def test_zones_are_compact_and_each_event_is_in_the_nearest(spark, supplied_tables, root):
     found = seismicity.source_zone_clusters(spark, supplied_tables).toPandas()
     centres = found.groupby(["zone_id", "centre_lat", "centre_lon"]).size().index.to_frame()
@@ -156,7 +226,15 @@ def test_the_triggering_model_recovers_a_simulated_catalogue(spark, root):
             position = rng.normal((lon, lat), 0.02)
             name = f"triggered-{n}-{k}"
             features.append(feature(name, *position, time=time + int(delay), mag=2.2))
+    # Great events by the antimeridian, an ordinary tile edge and the pole, and what follows them.
+    for lon, lat, step in ((179.995, -17.0, 0.01), (-0.005, -0.005, 0.01), (40.0, 89.995, 170.0)):
+        features.append(feature(f"background-{lat}", lon, lat, mag=7.5))
+        for east, delay in ((step, 600_000), (-step, 600_000), (0, 1000)):
+            spot = (lon + east + 180) % 360 - 180, lat
+            features.append(feature(f"planted-{spot}", *spot, time=NOON + delay))
+    features.append(feature("background-ancient", time=-5 * 10**12))
     excitations = triggering.measure_excitations(catalogue(spark, features))
+    assert not triggering.fit_triggering(excitations, max_passes=3).converged
     triggering.fit_triggering(excitations).save(spark, root)
     model = triggering.TriggeringModel.load(spark, root)
 
@@ -164,6 +242,24 @@ def test_the_triggering_model_recovers_a_simulated_catalogue(spark, root):
     truth = scored.event_id.str.startswith("background")
     assert area_under_roc(truth, scored.background_probability) >= 0.9
     assert scored.background_probability.mean() == pytest.approx(truth.mean(), abs=0.1)
+    planted = scored[scored.event_id.str.startswith("planted")]
+    assert len(planted) == 9 and planted.background_probability.max() < 0.01
+    assert model.converged and model.periods.index.min() < 0
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_excitation_sums_all_strictly_earlier_events_across_slices(spark):
+    rng = np.random.default_rng(4)
+    times = NOON + (10 ** rng.integers(0, 22, 300) ** 0.75).astype(int)
+    mags = rng.uniform(0, 7, 300)
+    features = [feature(f"{n:03}", time=times[n], mag=mags[n]) for n in range(300)]
+    excited = excitation.with_excitation(catalogue(spark, features))
+    found = np.array([levels for _, levels in rows(excited, "event_id", "excitation")])
+
+    delays = times[:, None] - times
+    for levels, (_, fading_ms, slope) in zip(found.T, excitation.TERMS):
+        expected = ((delays > 0) * np.exp(slope * mags - np.abs(delays) / fading_ms)).sum(axis=1)
+        np.testing.assert_allclose(levels / levels.max(), expected / expected.max(), atol=1e-6)
 
 
 @pytest.mark.parametrize(
