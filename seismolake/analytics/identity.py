@@ -16,19 +16,26 @@ _CLOSEST = (
     "event_id string, latitude double, longitude double, matches bigint, "
     "time_diff_ms bigint, match_id string, match_lat double, match_lon double"
 )
+_OWN_NAME = "trim(lower(event_id))"
 
 
-def alias_groups(reports: DataFrame) -> DataFrame:
-    """Group all ids that the feed links through chains of any length, ignoring case and padding."""
-    names = "array_remove(split(trim(lower(concat_ws(',', event_id, ids))), ' *, *'), '') AS names"
+def _name_links(reports: DataFrame) -> DataFrame:
+    """Link each report's names: its id, whole, and the comma-separated parts of ``ids``."""
+    parts = "nvl(split(trim(lower(ids)), ' *, *'), array())"
+    names = f"array_remove(array_compact(array_prepend({parts}, {_OWN_NAME})), '') AS names"
     # A report's names are tied to its least one: a star connects them as well as all pairs would.
-    links = materialize(
+    return materialize(
         reports.selectExpr(names)
         .selectExpr("array_min(names) AS b", "array_distinct(names) AS names")
         .selectExpr("explode_outer(names) AS a", "b")
         .where("a IS NOT NULL")
         .distinct()
     )
+
+
+def alias_groups(reports: DataFrame) -> DataFrame:
+    """Group all ids that the feed links through chains of any length, ignoring case and padding."""
+    links = _name_links(reports)
     linked = materialize(connected_components(links))
     groups = linked.groupBy("component").agg(
         F.min("node").alias("least"), F.count("*").alias("size")
@@ -41,6 +48,16 @@ def alias_groups(reports: DataFrame) -> DataFrame:
     )
 
 
+def with_alias_group(events: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``alias_group``, which is equal for events whose ids the reports link or spell alike.
+
+    A blank id is its own group, and differs from every name by being blank.
+    """
+    linked = materialize(connected_components(_name_links(reports)))
+    group = F.expr(f"coalesce(component, nullif({_OWN_NAME}, ''), event_id) AS alias_group")
+    return events.join(linked, F.expr(f"node = {_OWN_NAME}"), "left").select(*events.columns, group)
+
+
 def network_duplicates(
     events: DataFrame, radius_km: float = 100, apart_ms: int = 16_000
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seismolake import schemas
 from seismolake.functions.geo import epicentre, on_globe
-from seismolake.functions.json_text import feature_fields, json_type
+from seismolake.functions.json_text import feature_fields, json_type, read_json
 from seismolake.functions.numbers import to_number
 from seismolake.functions.significance import HIGH_SIG, LOW_SIG, sig_class_left, sig_class_right
 from seismolake.functions.times import event_date, in_calendar, millis_to_second_ts
@@ -18,10 +18,11 @@ from seismolake.operators.revisions import latest_revision, run_events
 
 def audit_payloads(responses: DataFrame) -> DataFrame:
     """Tell for each response what JSON it holds, and whether it has the features it declares."""
-    count = "if(shape = 'object', try_variant_get(try_parse_json(body), '$.metadata.count'), NULL)"
+    metadata = read_json("body", "metadata struct<count: variant>")["metadata"]
+    count = F.when(F.col("shape") == "object", metadata["count"])
     declared = "if(schema_of_variant(count) = 'BIGINT', try_cast(count AS bigint), NULL)"
     audited = parse_payloads(responses).withColumns(
-        {"feature_count": count_features(), "count": F.expr(count), "usable": is_usable()}
+        {"feature_count": count_features(), "count": count, "usable": is_usable()}
     )
     return audited.selectExpr(
         "response_id",
@@ -54,12 +55,9 @@ def profile_quality(reports: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """List each property name and JSON type in bronze lines, with its first and last run."""
-    properties = object_lines(lines).selectExpr(
-        "run_date",
-        "explode(try_variant_get(parse_json(line_text), '$.properties', 'map<string, variant>')) "
-        "AS (property, value)",
-    )
-    as_text = properties.withColumn("value", F.to_json("value"))
+    by_name = read_json("line_text", "properties map<string, variant>")["properties"]
+    pairs = object_lines(lines).select("run_date", F.explode(by_name).alias("property", "value"))
+    as_text = pairs.withColumn("value", F.expr("nvl(to_json(value), 'null')"))
     typed = as_text.withColumn("json_type", json_type(F.col("value")))
     return typed.groupBy("property", "json_type").agg(
         F.count("*").alias("line_count"),

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seismolake import schemas
 from seismolake.layout import CuratedLake
@@ -18,11 +17,13 @@ from seismolake.plans.bronze import copy_to_dated_paths
 from seismolake.plans.curated import run_curated
 from seismolake.plans.fetch import land_responses, require_all_answered
 from seismolake.plans.legacy import run_legacy
-from seismolake.plans.reprocess import replay
+from seismolake.plans.lookups import load_country_lookup, refresh_country_lookup
+from seismolake.plans.replay import PROFILES, replay, restate_gold
 from seismolake.session import get_session
+from seismolake.sinks.runs import WrittenRuns
 from seismolake.sources.feed import DEFAULT_POLICY, HttpFeed, RetryPolicy, read_feed
 from seismolake.storage import scratch_folder
-from seismolake.streaming.runs import IncrementalRuns
+from seismolake.streaming.runs import FeedToCatalog, IncrementalRuns
 
 Arguments = argparse.Namespace
 
@@ -32,7 +33,14 @@ def _window(args: Arguments) -> DateWindow:
 
 
 def _countries(spark: SparkSession, args: Arguments) -> PlaceIndex:
-    return build_country_index(spark.read.parquet(args.gazetteer))
+    """Load the saved lookup, after bringing it up to date with the gazetteer if both are given."""
+    if args.gazetteer and args.lookup:
+        return refresh_country_lookup(spark.read.parquet(args.gazetteer), args.lookup).countries
+    if args.lookup:
+        return load_country_lookup(spark, args.lookup).countries
+    if args.gazetteer:
+        return build_country_index(spark.read.parquet(args.gazetteer))
+    raise ValueError("this job needs --gazetteer, --lookup or both")
 
 
 def _responses(
@@ -53,8 +61,7 @@ def _basic(spark: SparkSession, args: Arguments) -> dict:
     """Write every feature of a window as CSV, with a daily rollup."""
     window = _window(args)
     done = run_basic(_responses(spark, args, window), args.root, [window.end])
-    features = done.summary(spark).agg(F.sum("bronze_count")).first()[0]
-    return {"features": features, "silver": done.silver.report(), "gold": done.gold.report()}
+    return {"features": sum(done.bronze.row_counts.values()), **_report(done)}
 
 
 def _curated(spark: SparkSession, args: Arguments) -> dict:
@@ -80,19 +87,36 @@ def _legacy(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _replay(spark: SparkSession, args: Arguments) -> dict:
-    """Rebuild the silver and gold of a range of curated runs from their bronze."""
-    countries = _countries(spark, args)
-    gold = replay(spark, args.root, countries, args.first, args.last, args.min_magnitude)
-    return {"gold": gold.events.report(), "kpis": gold.kpis.report()}
+    """Rebuild the silver and gold of a range of runs from their bronze."""
+    countries = None if args.profile == "basic" else _countries(spark, args)
+    runs = args.first, args.last
+    return _report(replay(spark, args.root, args.profile, *runs, countries, args.min_magnitude))
+
+
+def _restate(spark: SparkSession, args: Arguments) -> dict:
+    """Publish all curated gold again if the gazetteer's edition has changed."""
+    lookup = refresh_country_lookup(spark.read.parquet(args.gazetteer), args.lookup)
+    gold = restate_gold(spark, args.root, lookup)
+    return {"edition": lookup.edition, **(_report(gold) if gold else {})}
 
 
 def _incremental(spark: SparkSession, args: Arguments) -> dict:
-    """Take the record files that are new in an inbox through silver and gold."""
-    job = IncrementalRuns(spark, args.root, _countries(spark, args))
+    """Take the files that are new in an inbox through all three layers."""
+    job_class = FeedToCatalog if args.of == "responses" else IncrementalRuns
+    job = job_class(spark, args.root, _countries(spark, args))
     job.catch_up(args.inbox)
     return {"gold": job.lake.gold.path, "kpis": job.lake.kpis.path}
 
 
+def _report(done: object) -> dict:
+    """Describe the fields of what a job returned. Gold's events go by the name of their layer."""
+    renamed = {"events": "gold"}
+    return {
+        renamed.get(name, name): part.report() if isinstance(part, WrittenRuns) else part
+        for name, part in vars(done).items()
+    }
+
+
 def _add_pull_options(job: argparse.ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed-url", help="query address of an FDSN event service")
@@ -109,12 +133,13 @@ def _add_pull_options(job: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seismolake", description=__doc__)
     commands, jobs = parser.add_subparsers(required=True), {}
-    for run in (_basic, _curated, _legacy, _replay, _incremental):
+    for run in (_basic, _curated, _legacy, _replay, _restate, _incremental):
         jobs[run] = job = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         job.set_defaults(run=run)
         job.add_argument("--root", required=True, help="folder beneath which the layers lie")
         if run is not _basic:
-            job.add_argument("--gazetteer", required=True, help="Parquet path of the places")
+            job.add_argument("--gazetteer", required=run is _restate, help="Parquet path of places")
+            job.add_argument("--lookup", required=run is _restate, help="saved country index")
     for run in (_basic, _curated, _legacy):
         _add_pull_options(jobs[run])
     for run in (_curated, _replay):
@@ -122,9 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     jobs[_curated].add_argument(
         "--dated-copy", action="store_true", help="also write the features at the older bronze path"
     )
-    jobs[_replay].add_argument("--first", type=date.fromisoformat, required=True)
-    jobs[_replay].add_argument("--last", type=date.fromisoformat, required=True, help="included")
-    jobs[_incremental].add_argument("--inbox", required=True, help="folder of Parquet records")
+    jobs[_replay].add_argument("--profile", choices=PROFILES, default="curated")
+    jobs[_replay].add_argument("--first", type=date.fromisoformat, default=date.min)
+    jobs[_replay].add_argument("--last", type=date.fromisoformat, default=date.max, help="included")
+    jobs[_incremental].add_argument("--inbox", required=True, help="folder of Parquet files")
+    jobs[_incremental].add_argument("--of", choices=("records", "responses"), default="records")
     return parser
 
 

@@ -1,23 +1,36 @@
 """Strict JSON checks, and the conversions between JSON text and typed features."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seismolake import schemas
 from seismolake.functions.numbers import to_number, typed_cast
 
-_NUMERIC_PROPERTIES = {"time": "bigint", "updated": "bigint", "mag": "double", "sig": "int"}
+# Standard JSON only, and of any size. Spark's defaults are laxer, and limit the length of a value.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+
+def read_json(text: Column | str, schema: str) -> Column:
+    """Read the parts of a JSON text that a schema names; a part of the wrong shape is null."""
+    return F.from_json(text, schema, _STRICT)
 
 
 def is_json(text: Column) -> Column:
-    """Tell whether text is exactly one JSON value.
+    """Tell whether text, however long, is exactly one JSON value.
 
     Spark's parsers stop after the first value and ignore what follows it. So the text is parsed
     as the first of two list elements, and counts only if the second, its own hash, is reached.
     """
     seal = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal)
+    pair = json_elements(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.get(pair, 1).eqNullSafe(seal)
 
 
 def json_type(compact_json: Column) -> Column:
@@ -46,30 +59,32 @@ def json_shape(text: Column) -> Column:
 
 def json_elements(text: Column) -> Column:
     """Return the elements of a JSON array, each as one line of JSON."""
-    return F.from_json(text, "array<string>")
+    return read_json(text, "array<string>")
 
 
 def payload_features(text: Column) -> Column:
     """Return the elements of a JSON object's ``features`` list; null if it has no such list."""
-    return F.from_json(text, "features array<string>")["features"]
+    return read_json(text, "features array<string>")["features"]
 
 
-def feature_fields(text: Column) -> Column:
-    """Read a JSON object with the declared feature schema; a part of the wrong shape is null."""
-    return F.from_json(text, schemas.FEATURE_JSON)
+def feature_fields(text: Column, properties: Iterable[str] = schemas.READ_PROPERTIES) -> Column:
+    """Read a feature's id, geometry and some properties from a JSON object, all as text."""
+    return read_json(text, schemas.feature_json(properties))
 
 
-def typed_feature(fields: Column) -> Column:
+def typed_feature(fields: Column, properties: Iterable[str] = schemas.READ_PROPERTIES) -> Column:
     """Turn ``feature_fields`` into a struct of typed ``id``, ``geometry`` and ``properties``."""
-    texts = fields["properties"]
-    properties = {name: texts[name] for name in schemas.READ_PROPERTIES}
-    for name, data_type in _NUMERIC_PROPERTIES.items():
-        properties[name] = typed_cast(properties[name], data_type)
-    coordinates = F.transform(fields["geometry"]["coordinates"], to_number)
+
+    def typed(name: str) -> Column:
+        text, data_type = fields["properties"][name], schemas.PROPERTY_TYPES[name]
+        return (text if data_type == "string" else typed_cast(text, data_type)).alias(name.lower())
+
+    geometry = fields["geometry"]
+    coordinates = F.transform(geometry["coordinates"], to_number).alias("coordinates")
     return F.struct(
         fields["id"].alias("id"),
-        F.struct(coordinates.alias("coordinates")).alias("geometry"),
-        F.struct(*(v.alias(name.lower()) for name, v in properties.items())).alias("properties"),
+        F.struct(geometry["type"].alias("type"), coordinates).alias("geometry"),
+        F.struct(*map(typed, properties)).alias("properties"),
     )
 
 

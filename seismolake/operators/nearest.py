@@ -41,6 +41,8 @@ def _with_cell(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataF
 
 
 def _with_place_id(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataFrame:
+    if not index.cell_sizes:
+        return frame.withColumn("place_id", F.lit(None).cast("bigint"))
     distances = F.zip_with("plats", "plons", partial(index.metric.distance, F.col(lat), F.col(lon)))
     # Lists are in order of id, so the first least distance also settles ties.
     position = "nvl(array_position(distances, array_min(distances)), 1)"

@@ -7,33 +7,44 @@ filters below the parse, and so repeat it for every condition.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismolake import schemas
 from seismolake.functions.json_text import (
     feature_fields,
     json_elements,
     json_shape,
     payload_features,
+    read_json,
     typed_feature,
 )
 
+# A record's id has this many bits for its position in a payload, and the rest for the response.
+_POSITION_BITS = 22
+
 
 def with_shape(frame: DataFrame, column: str) -> DataFrame:
     """Add the ``shape`` of a text column, as ``json_shape`` names it."""
     return frame.withColumn("shape", F.explode(F.array(json_shape(F.col(column)))))
 
 
-def parse_payloads(responses: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``shape``, ``rejection`` and ``features``, a list of JSON lines, to feed responses.
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Add ``shape`` and ``rejection``, the reason why a response is unusable.
 
-    A response is usable if its status is 200 and its body a JSON object. Then ``rejection`` is
-    null; otherwise it gives the reason and ``features`` is null. With ``strict`` an unusable
-    response fails the job instead.
+    A response is usable, and its ``rejection`` null, if its status is 200 and its body an object.
     """
     rejection = """CASE
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status != 200 THEN 'http_' || http_status
         WHEN shape != 'object' THEN shape || '_body'
     END"""
-    payloads = with_shape(responses, "body").withColumn("rejection", F.expr(rejection))
+    return with_shape(responses, "body").withColumn("rejection", F.expr(rejection))
+
+
+def parse_payloads(responses: DataFrame, strict: bool = False) -> DataFrame:
+    """Judge feed responses and add ``features``, a list of JSON lines; null for unusable ones.
+
+    With ``strict`` an unusable response fails the job instead.
+    """
+    payloads = judge_responses(responses)
     if strict:
         message = F.concat(F.lit("unusable feed response: "), "rejection")
         payloads = payloads.where(F.assert_true(is_usable(), message).isNull())
@@ -41,7 +52,7 @@ def parse_payloads(responses: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def is_usable() -> Column:
-    """Tell whether a row of ``parse_payloads`` is an accepted response."""
+    """Tell whether a judged response is accepted."""
     return F.isnull("rejection")
 
 
@@ -77,3 +88,31 @@ def object_lines(lines: DataFrame) -> DataFrame:
 def parse_features(lines: DataFrame) -> DataFrame:
     """Add typed features to JSON Lines, skipping the lines that are not one JSON object."""
     return with_feature(object_lines(lines))
+
+
+def payload_records(payloads: DataFrame) -> DataFrame:
+    """Turn archived payloads into typed records, one per feature, valid or not.
+
+    ``record_id`` rises with the response's id and then with the position in its list. It depends on
+    nothing else, so landing again gives the same. A response whose id is beyond 2^41 either way, or
+    which has more than four million features, cannot be numbered so and fails the job.
+    """
+    listed = f"features array<{schemas.feature_json(schemas.PROPERTY_TYPES)}>"
+    features = F.posexplode_outer(read_json("body", listed)["features"]).alias("position", "fields")
+    room = 1 << _POSITION_BITS
+    record_id = f"""nvl(
+        if(position < {room}, try_multiply(response_id, {room}) + position, NULL),
+        raise_error('cannot number the features of response ' || response_id))"""
+    typed = F.inline(F.array(typed_feature(F.col("fields"), schemas.PROPERTY_TYPES)))
+    return (
+        payloads.select("response_id", "run_date", features)
+        .where("position IS NOT NULL")
+        .select(F.expr(record_id).alias("record_id"), "run_date", typed)
+    )
+
+
+def with_origin(records: DataFrame) -> DataFrame:
+    """Add the ``response_id`` and ``feature_index`` that rows of ``payload_records`` came from."""
+    position = F.pmod("record_id", F.lit(1 << _POSITION_BITS)).cast("int")
+    response = F.shiftright("record_id", _POSITION_BITS)
+    return records.withColumns({"response_id": response, "feature_index": position})

@@ -8,55 +8,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.layout import BasicLake, checked_runs
+from seismolake.operators.filters import min_magnitude
 from seismolake.operators.flatten import flatten, flatten_basic
-from seismolake.operators.payloads import with_feature
+from seismolake.operators.payloads import explode_features, with_feature
 from seismolake.operators.rollups import daily_rollup
-from seismolake.plans.bronze import archived_lines, open_responses, write_payloads, write_rejected
+from seismolake.plans.bronze import open_responses, with_features, write_payloads, write_rejected
 from seismolake.sinks.runs import Files, WrittenRuns, run_summary, write_runs
+from seismolake.storage import cached
 
 
 @dataclass(frozen=True)
 class BasicRuns:
-    """What the basic job wrote."""
+    """What the basic job wrote. ``bronze`` counts the features in the archived payloads."""
 
-    payloads: WrittenRuns
-    rejected: WrittenRuns
+    bronze: WrittenRuns
     silver: WrittenRuns
     gold: WrittenRuns
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Report per run the features in bronze and the rows in silver and gold."""
-        features = archived_lines(spark, self.payloads).groupBy("run_date").count()
-        counts = run_summary(spark, silver_count=self.silver, gold_count=self.gold)
-        return counts.join(features, "run_date", "left").selectExpr(
-            "run_date", "nvl(count, 0) AS bronze_count", "silver_count", "gold_count"
+        return run_summary(
+            spark, bronze_count=self.bronze, silver_count=self.silver, gold_count=self.gold
         )
 
 
 def build_basic_silver(
-    features: DataFrame, lake: BasicLake, run_dates: Iterable[date]
+    reports: DataFrame, lake: BasicLake, run_dates: Iterable[date]
 ) -> WrittenRuns:
-    """Replace some runs' silver CSV by one row per feature."""
-    return write_runs(flatten_basic(flatten(features)), lake.silver, run_dates)
+    """Replace some runs' silver CSV by one row per report."""
+    return write_runs(flatten_basic(reports), lake.silver, run_dates)
 
 
-def build_basic_gold(
-    features: DataFrame, lake: BasicLake, run_dates: Iterable[date]
-) -> WrittenRuns:
+def build_basic_gold(reports: DataFrame, lake: BasicLake, run_dates: Iterable[date]) -> WrittenRuns:
     """Replace some runs' gold CSV by their daily rollup, ordered by date.
 
     It is not taken from the silver files, where an empty id can no longer be told from none.
     """
-    rollup = daily_rollup(flatten_basic(flatten(features)), ["run_date"])
+    rollup = daily_rollup(flatten_basic(reports), ["run_date"])
     return write_runs(rollup, lake.gold, run_dates, Files.SINGLE, [F.asc_nulls_last("event_date")])
 
 
+def refine_payloads(
+    payloads: DataFrame, lake: BasicLake, run_dates: Iterable[date], floor: float | None = None
+) -> BasicRuns:
+    """Replace some runs' silver and gold from their archived payloads, which are parsed once."""
+    runs, lines = checked_runs(run_dates), explode_features(with_features(payloads), "run_date")
+    with cached(flatten(with_feature(lines)).drop("line_text", "feature_index")) as reports:
+        silver = build_basic_silver(min_magnitude(reports, floor), lake, runs)
+        gold = build_basic_gold(min_magnitude(reports, floor), lake, runs)
+        features = dict(silver.row_counts)
+        if floor is not None:
+            features |= reports.groupBy("run_date").count().collect()
+    return BasicRuns(WrittenRuns(lake.payloads, features), silver, gold)
+
+
 def run_basic(responses: DataFrame, root: str, run_dates: Iterable[date]) -> BasicRuns:
     """Take the responses whose windows end on the given dates through all three layers."""
     lake, runs = BasicLake(root), checked_runs(run_dates)
-    opened = open_responses(responses, "end_date", runs)
-    payloads = write_payloads(opened, lake.payloads, runs)
-    rejected = write_rejected(opened, lake.rejected, runs)
-    features = with_feature(archived_lines(responses.sparkSession, payloads))
-    silver = build_basic_silver(features, lake, runs)
-    return BasicRuns(payloads, rejected, silver, build_basic_gold(features, lake, runs))
+    with open_responses(responses, "end_date", runs) as opened:
+        payloads = write_payloads(opened, lake.payloads, runs)
+        write_rejected(opened, lake.rejected, runs)
+    return refine_payloads(payloads.read(responses.sparkSession), lake, runs)

@@ -1,6 +1,7 @@
 """The bronze stage: keep what the feed sent, so that any run can be audited and replayed."""
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,8 +10,14 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.json_text import feature_fields, payload_features
 from seismolake.layout import CuratedLake, Layer, checked_runs, in_runs
-from seismolake.operators.payloads import explode_features, is_usable, parse_payloads
+from seismolake.operators.payloads import (
+    explode_features,
+    is_usable,
+    judge_responses,
+    payload_records,
+)
 from seismolake.sinks.runs import Files, WrittenRuns, for_each_run, run_summary, write_runs
+from seismolake.storage import cached
 
 
 @dataclass(frozen=True)
@@ -22,10 +29,15 @@ class Landing:
     rejected: WrittenRuns
 
 
-def open_responses(responses: DataFrame, run_column: str, run_dates: Iterable[date]) -> DataFrame:
-    """Parse the responses of some runs, which one of their date columns names."""
+def open_responses(
+    responses: DataFrame, run_column: str, run_dates: Iterable[date]
+) -> AbstractContextManager[DataFrame]:
+    """Judge the responses of some runs, which one of their date columns names.
+
+    The verdicts are cached for a ``with`` block, so its outputs share one scan and one parse.
+    """
     dated = responses.withColumn("run_date", F.col(run_column))
-    return parse_payloads(dated.where(in_runs(run_dates)))
+    return cached(judge_responses(dated.where(in_runs(run_dates))))
 
 
 def write_payloads(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
@@ -38,28 +50,36 @@ def write_rejected(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -
     return write_runs(opened.where(~is_usable()), layer, run_dates, keep_empty=False)
 
 
-def archived_lines(spark: SparkSession, payloads: WrittenRuns) -> DataFrame:
-    """Read every archived feature as one line of JSON, unknown fields included."""
-    listed = payloads.read(spark).withColumn("features", payload_features(F.col("body")))
-    return explode_features(listed, "run_date")
+def with_features(payloads: DataFrame) -> DataFrame:
+    """Add the ``features`` of bodies that are known to be usable, each as one line of JSON."""
+    return payloads.withColumn("features", payload_features(F.col("body")))
 
 
 def write_features(spark: SparkSession, payloads: WrittenRuns, layer: Layer) -> WrittenRuns:
-    """Write the features of archived runs as JSON Lines."""
-    lines = archived_lines(spark, payloads)
+    """Write the features of archived runs as JSON Lines, unknown fields included."""
+    lines = explode_features(with_features(payloads.read(spark)), "run_date")
     return write_runs(lines, layer, payloads.run_dates, Files.AS_THEY_ARE)
 
 
-def land_bronze(responses: DataFrame, lake: CuratedLake, run_dates: Iterable[date]) -> Landing:
-    """Replace the given runs' payload archive, feature lines and rejected responses.
+def write_records(spark: SparkSession, payloads: WrittenRuns, layer: Layer) -> WrittenRuns:
+    """Write the features of archived runs as the typed records that streams and analyses read."""
+    records = payload_records(payloads.read(spark))
+    return write_runs(records, layer, payloads.run_dates, Files.AS_THEY_ARE)
+
+
+def land_bronze(
+    responses: DataFrame, lake: CuratedLake, run_dates: Iterable[date], typed: bool = False
+) -> Landing:
+    """Replace the given runs' payload archive, rejected responses and features.
 
-    The responses are read twice, so those of a live feed must have been stored first.
+    The features are written from the archive, as JSON Lines or else as ``typed`` records.
     """
-    runs = checked_runs(run_dates)
-    opened = open_responses(responses, "start_date", runs)
-    payloads = write_payloads(opened, lake.payloads, runs)
-    features = write_features(responses.sparkSession, payloads, lake.features)
-    return Landing(payloads, features, write_rejected(opened, lake.rejected, runs))
+    spark, runs = responses.sparkSession, checked_runs(run_dates)
+    with open_responses(responses, "start_date", runs) as opened:
+        payloads = write_payloads(opened, lake.payloads, runs)
+        rejected = write_rejected(opened, lake.rejected, runs)
+    write, layer = (write_records, lake.records) if typed else (write_features, lake.features)
+    return Landing(payloads, write(spark, payloads, layer), rejected)
 
 
 def copy_to_dated_paths(spark: SparkSession, features: WrittenRuns, pattern: str) -> None:

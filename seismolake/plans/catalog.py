@@ -1,15 +1,18 @@
-"""Stored catalogues: one with each event's latest revision, and one with all its versions."""
+"""Stored catalogues: of each id's latest revision, of all its versions, and of physical events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.analytics.history import event_versions
+from seismolake.analytics.identity import with_alias_group
 from seismolake.functions.times import event_date, millis_to_ts
 from seismolake.layout import Layer
 from seismolake.operators.filters import valid_reports
-from seismolake.operators.revisions import revision_of
+from seismolake.operators.revisions import BY_RECORD, current_events, revision_of
+from seismolake.operators.sizing import as_lookup
 from seismolake.sinks.batches import KeyedTable
 from seismolake.sinks.files import replace_layer
+from seismolake.storage import materialize
 
 _SCHEMA = (
     "event_id string, event_ts timestamp, event_date date, updated_ms bigint, longitude double, "
@@ -20,19 +23,32 @@ _VERSIONS = (
     "event_id string, version int, valid_from_ms bigint, valid_to_ms bigint, time_ms bigint, "
     "longitude double, latitude double, depth_km double, mag double, sig int"
 )
-_REVISED = ("event_ts", "event_date", "longitude", "latitude", "depth_km", "mag", "sig")
+_MERGED = (
+    "event_id string, event_ts timestamp, longitude double, latitude double, depth_km double, "
+    "mag double, sig int, net string, merged_count bigint, net_count bigint"
+)
+_CROSS_REFERENCE = "reported_id string, event_id string"
+_MEASURES = ("longitude", "latitude", "depth_km", "mag", "sig")
 
 
 def open_catalog(spark: SparkSession, path: str) -> KeyedTable:
     """Open the catalogue at a path; it starts empty."""
-    return KeyedTable(spark, path, _SCHEMA, ["event_id"])
+
+    def combine(events: GroupedData) -> DataFrame:
+        return events.agg(
+            F.max(revision_of("event_ts", "event_date", *_MEASURES)).alias("latest"),
+            F.min("first_run_date").alias("first_run_date"),
+            F.max("last_run_date").alias("last_run_date"),
+        ).select("*", "latest.*")
+
+    return KeyedTable(spark, path, _SCHEMA, ["event_id"], combine=combine)
 
 
 def merge_reports(catalog: KeyedTable, reports: DataFrame) -> None:
     """Insert a batch's new events and update the stored ones that it mentions.
 
-    No other event is written again. The merge takes maxima and minima, so batches may come in
-    any order and any number of times.
+    The catalogue keeps maxima and minima. So a batch reads nothing that is stored, and batches may
+    come in any order and any number of times.
     """
     arrived = valid_reports(reports).withColumns(
         {
@@ -42,17 +58,7 @@ def merge_reports(catalog: KeyedTable, reports: DataFrame) -> None:
             "last_run_date": F.col("run_date"),
         }
     )
-    stored = catalog.read(matching=arrived.select("event_id"))
-    merged = (
-        stored.union(arrived.selectExpr(*stored.columns))
-        .groupBy("event_id")
-        .agg(
-            F.max(revision_of(*_REVISED)).alias("latest"),
-            F.min("first_run_date").alias("first_run_date"),
-            F.max("last_run_date").alias("last_run_date"),
-        )
-    )
-    catalog.upsert(merged.select("*", "latest.*"), catalog.next_batch())
+    catalog.upsert(arrived, catalog.next_batch())
 
 
 def save_versions(reports: DataFrame, path: str) -> Layer:
@@ -60,3 +66,27 @@ def save_versions(reports: DataFrame, path: str) -> Layer:
     layer = Layer(path, _VERSIONS)
     replace_layer(event_versions(reports), layer)
     return layer
+
+
+def save_merged_catalog(reports: DataFrame, path: str) -> tuple[Layer, Layer]:
+    """Replace the table of physical events, and the cross-reference from every id to its event.
+
+    Networks report one event under ids of their own. Of all that the feed links, the most recently
+    revised speaks for the event; ``merged_count`` and ``net_count`` say how many there were.
+    """
+    latest = current_events(reports).withColumn("event_ts", millis_to_ts(F.col("time_ms")))
+    described = ("event_id", "event_ts", *_MEASURES, "net")
+    events = materialize(with_alias_group(latest.select(*BY_RECORD, *described), reports))
+    groups = materialize(
+        events.groupBy("alias_group").agg(
+            F.max(revision_of(*described)).alias("latest"),
+            F.count("*").alias("merged_count"),
+            F.count_distinct("net").alias("net_count"),
+        )
+    )
+    merged, ids = Layer(f"{path}/events", _MERGED), Layer(f"{path}/ids", _CROSS_REFERENCE)
+    replace_layer(groups.select("*", "latest.*"), merged)
+    speakers = as_lookup(groups.select("alias_group", "latest.event_id"))
+    reported = events.selectExpr("alias_group", "event_id AS reported_id")
+    replace_layer(reported.join(speakers, "alias_group"), ids)
+    return merged, ids

@@ -14,7 +14,7 @@ from seismolake.sinks.runs import WrittenRuns, write_runs
 
 # The original line rides along in a column of its own, which typed readers never have to load.
 _STORED = (
-    "line_id bigint, id string, geometry struct<coordinates: array<double>>, "
+    "line_id bigint, id string, geometry struct<type: string, coordinates: array<double>>, "
     "properties struct<time: bigint, updated: bigint, mag: double, magtype: string, sig: int, "
     "place: string, title: string, url: string>, line_text string, run_date date"
 )

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.json_text import json_elements
 from seismolake.functions.times import event_date
-from seismolake.layout import LegacyLake, checked_runs, in_runs
+from seismolake.layout import LegacyLake, checked_runs, in_runs, runs_of
 from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import since
 from seismolake.operators.flatten import flatten, flatten_legacy, stamp_run
-from seismolake.operators.payloads import with_feature
+from seismolake.operators.payloads import is_usable, with_feature
 from seismolake.operators.place_index import PlaceIndex
-from seismolake.plans.bronze import open_responses, write_rejected
-from seismolake.sinks.files import append_layer, write_feature_arrays
+from seismolake.plans.bronze import open_responses, with_features, write_rejected
+from seismolake.sinks.files import append_layer, replace_layer, write_feature_arrays
 from seismolake.sinks.runs import WrittenRuns, write_runs
-from seismolake.sources.layers import read_feature_arrays, read_layer
+from seismolake.sources.layers import read_feature_arrays, read_layer, stored_runs
 from seismolake.storage import materialize
 
 
@@ -45,9 +45,17 @@ class LegacyRuns:
     gold_rows: int
 
 
-def append_silver(spark: SparkSession, lake: LegacyLake, run_dates: Iterable[date]) -> SilverLoad:
-    """Append the features of some runs' array files to silver, reporting unreadable files."""
-    runs = checked_runs(run_dates)
+@dataclass(frozen=True)
+class LegacyRebuild:
+    """What a rebuild wrote, and the files it skipped."""
+
+    unreadable: WrittenRuns
+    silver_rows: int
+    gold_rows: int
+
+
+def _load(spark: SparkSession, lake: LegacyLake, runs: list[date]) -> tuple[DataFrame, WrittenRuns]:
+    """Return the silver rows of some runs' array files, and report the unreadable files."""
     files = read_feature_arrays(spark, lake.arrays, runs)
     # A file without features keeps one row, so that a single pass also finds the bad files.
     elements = F.when(F.col("shape") == "array", json_elements(F.col("file_text")))
@@ -56,7 +64,12 @@ def append_silver(spark: SparkSession, lake: LegacyLake, run_dates: Iterable[dat
     origin = ("file_path", "shape", "position")
     loaded = materialize(flatten_legacy(flatten(parsed), "run_date", *origin))
     skipped = write_runs(loaded.where("shape != 'array'"), lake.unreadable, runs, keep_empty=False)
-    rows = loaded.where("position IS NOT NULL").drop(*origin)
+    return loaded.where("position IS NOT NULL").drop(*origin), skipped
+
+
+def append_silver(spark: SparkSession, lake: LegacyLake, run_dates: Iterable[date]) -> SilverLoad:
+    """Append the features of some runs' array files to silver, reporting unreadable files."""
+    rows, skipped = _load(spark, lake, checked_runs(run_dates))
     return SilverLoad(rows, append_layer(rows, lake.silver), skipped)
 
 
@@ -70,7 +83,7 @@ def append_gold(
 
 def _once_per_appending_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:
     """Repeat a row for each run that finds it in silver and starts before its time."""
-    last_start = F.least(event_date(F.unix_millis("time") - 1), F.lit(runs[-1]))
+    last_start = F.least(event_date(F.unix_millis("time") - 1), F.lit(max(runs, default=None)))
     return (
         silver.where(F.col("run_date") <= last_start)
         .withColumn("start", F.explode(F.sequence("run_date", last_start)))
@@ -78,22 +91,45 @@ def _once_per_appending_run(silver: DataFrame, runs: Sequence[date]) -> DataFram
     )
 
 
+def append_runs(
+    spark: SparkSession, lake: LegacyLake, countries: PlaceIndex, start_dates: Iterable[date]
+) -> tuple[int, int]:
+    """Append what running some dates of bronze one by one, oldest first, would append.
+
+    A date without features is no run. Silver is scanned once, however many runs there are.
+    Returns the numbers of new silver and gold rows.
+    """
+    start_dates = checked_runs(start_dates)
+    if not start_dates:
+        return 0, 0
+    first = start_dates[0]
+    earlier = materialize(stamp_run(since(read_layer(spark, lake.silver), first), first))
+    load = append_silver(spark, lake, start_dates)
+    visible = enrich(earlier.unionByName(since(load.rows, first)), countries)
+    gold = _once_per_appending_run(visible, runs_of(load.rows))
+    return load.row_count, append_layer(gold, lake.gold)
+
+
 def run_legacy(
     responses: DataFrame, countries: PlaceIndex, root: str, start_dates: Iterable[date]
 ) -> LegacyRuns:
-    """Append what running the given start dates one by one, oldest first, would append.
+    """Land the responses of some start dates as array files, and append those to both layers."""
+    spark, lake, start_dates = responses.sparkSession, LegacyLake(root), checked_runs(start_dates)
+    with open_responses(responses, "start_date", start_dates) as opened:
+        rejected = write_rejected(opened, lake.rejected, start_dates)
+        payloads = with_features(opened.where(is_usable()))
+        arrays = write_feature_arrays(payloads, lake.arrays, start_dates)
+    return LegacyRuns(arrays, rejected, *append_runs(spark, lake, countries, arrays.filled_runs))
 
-    A date without features is no run. Silver is scanned once, however many runs there are.
+
+def rebuild_legacy(spark: SparkSession, lake: LegacyLake, countries: PlaceIndex) -> LegacyRebuild:
+    """Replace silver and gold by what running each date in bronze once, oldest first, would give.
+
+    Only bronze is read, so a rebuild that was stopped can simply be started again.
     """
-    spark, lake, start_dates = responses.sparkSession, LegacyLake(root), checked_runs(start_dates)
-    opened = open_responses(responses, "start_date", start_dates)
-    rejected = write_rejected(opened, lake.rejected, start_dates)
-    arrays = write_feature_arrays(opened, lake.arrays, start_dates)
-    runs = arrays.filled_runs
-    if not runs:
-        return LegacyRuns(arrays, rejected, 0, 0)
-    earlier = materialize(stamp_run(since(read_layer(spark, lake.silver), runs[0]), runs[0]))
-    load = append_silver(spark, lake, runs)
-    visible = enrich(earlier.unionByName(since(load.rows, runs[0])), countries)
-    gold_rows = append_layer(_once_per_appending_run(visible, runs), lake.gold)
-    return LegacyRuns(arrays, rejected, load.row_count, gold_rows)
+    stored = stored_runs(spark, lake.arrays)
+    if not stored and not read_layer(spark, lake.silver).isEmpty():
+        raise ValueError(f"{lake.root} has silver rows, but no bronze to rebuild them from")
+    rows, skipped = _load(spark, lake, stored)
+    gold = _once_per_appending_run(enrich(rows, countries), runs_of(rows))
+    return LegacyRebuild(skipped, replace_layer(rows, lake.silver), replace_layer(gold, lake.gold))

@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake import storage
 from seismolake.functions.geo import planar_degrees
 from seismolake.layout import Layer
 from seismolake.operators.place_grid import LIST_LIMIT, Cells, Rule, build_grid
-from seismolake.operators.place_index import PlaceIndex, build_place_index
+from seismolake.operators.place_index import PlaceIndex, build_country_index, build_place_index
 from seismolake.operators.sizing import broadcast_if_small
 from seismolake.sinks.files import replace_layer
 from seismolake.sources.layers import read_layer
@@ -76,16 +78,53 @@ def _geocoder_layers(path: str) -> tuple[Layer, Layer]:
     return Layer(f"{path}/cells", _INDEX_CELLS), Layer(f"{path}/places", _PLACE_SCHEMA)
 
 
+def _save_index(index: PlaceIndex, path: str) -> None:
+    for frame, layer in zip((index.cells, index.places), _geocoder_layers(path)):
+        replace_layer(frame, layer)
+
+
 def save_geocoder(gazetteer: DataFrame, path: str, tolerance_degrees: float = 0.0) -> None:
     """Save a planar index whose answers are at most the tolerance farther than the nearest."""
     places = gazetteer.select(*_PLACE)
-    index = build_place_index(places, tolerance_degrees=tolerance_degrees)
-    cell_layer, place_layer = _geocoder_layers(path)
-    replace_layer(index.cells, cell_layer)
-    replace_layer(places, place_layer)
+    _save_index(build_place_index(places, tolerance_degrees=tolerance_degrees), path)
 
 
 def load_geocoder(spark: SparkSession, path: str) -> PlaceIndex:
     """Open an index that ``save_geocoder`` wrote."""
     cells, places = (read_layer(spark, layer) for layer in _geocoder_layers(path))
     return PlaceIndex.over(cells, broadcast_if_small(places))
+
+
+@dataclass(frozen=True)
+class CountryLookup:
+    """A saved country index, and the ``edition`` of the gazetteer that it was built from."""
+
+    edition: str
+    countries: PlaceIndex
+
+
+def edition_of(gazetteer: DataFrame) -> str:
+    """Name a gazetteer by its content: the number of places and a checksum of them."""
+    checksum = f"hex(nvl(bit_xor(xxhash64({', '.join(_PLACE)})), 0))"
+    return gazetteer.selectExpr(f"count(*) || '-' || {checksum}").first()[0]
+
+
+def load_country_lookup(spark: SparkSession, path: str) -> CountryLookup:
+    """Open the current edition of a saved lookup."""
+    edition = storage.read_note(spark, f"{path}/_current")
+    if edition is None:
+        raise FileNotFoundError(f"no country lookup has been saved at {path}")
+    return CountryLookup(edition, load_geocoder(spark, f"{path}/{edition}"))
+
+
+def refresh_country_lookup(gazetteer: DataFrame, path: str) -> CountryLookup:
+    """Open a saved lookup, replacing it first unless it stems from this edition of the gazetteer.
+
+    An edition becomes current only once it is whole. One without places gives no event a country.
+    """
+    spark, edition = gazetteer.sparkSession, edition_of(gazetteer)
+    if storage.read_note(spark, f"{path}/_current") != edition:
+        if not gazetteer.isEmpty():
+            _save_index(build_country_index(gazetteer), f"{path}/{edition}")
+        storage.replace_note(spark, f"{path}/_current", edition)
+    return load_country_lookup(spark, path)

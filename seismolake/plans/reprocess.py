@@ -1,17 +1,16 @@
-"""Curated runs over typed bronze records: building, resuming and replaying them."""
+"""Curated runs over typed bronze records: building them in stages, and resuming after a stop."""
 
 import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from seismolake import storage
 from seismolake.layout import CuratedLake, Layer, checked_runs
 from seismolake.operators.place_index import PlaceIndex
 from seismolake.plans.curated import GoldRuns, build_gold, build_silver
 from seismolake.sinks.runs import WrittenRuns, run_summary, write_runs
-from seismolake.sources.layers import read_features, read_runs, stored_runs
 
 
 def land_records(records: DataFrame, lake: CuratedLake, run_dates: Iterable[date]) -> WrittenRuns:
@@ -19,38 +18,6 @@ def land_records(records: DataFrame, lake: CuratedLake, run_dates: Iterable[date
     return write_runs(records, lake.records, run_dates)
 
 
-def replay(
-    spark: SparkSession,
-    root: str,
-    countries: PlaceIndex,
-    first: date,
-    last: date,
-    floor: float | None = None,
-) -> GoldRuns:
-    """Rebuild silver and gold of the runs from ``first`` through ``last`` from their bronze.
-
-    A run's bronze is its typed records if it has such, and otherwise its JSON Lines. Nothing
-    outside the range is read or changed, and a run that the magnitude floor empties is cleared.
-    """
-    if last < first:
-        raise ValueError(f"the range ends on {last}, before its start on {first}")
-    lake = CuratedLake(root)
-
-    def in_range(layer: Layer) -> set[date]:
-        return {run for run in stored_runs(spark, layer) if first <= run <= last}
-
-    typed_runs = in_range(lake.records)
-    json_runs = in_range(lake.features) - typed_runs
-    row_counts = {}
-    if typed_runs:
-        features = read_runs(spark, lake.records, typed_runs)
-        row_counts |= build_silver(features, lake, typed_runs, floor).row_counts
-    if json_runs:
-        features = read_features(spark, json_runs, lake.features.path)
-        row_counts |= build_silver(features, lake, json_runs, floor).row_counts
-    return build_gold(spark, WrittenRuns(lake.silver, row_counts), countries, lake)
-
-
 class ResumableJob:
     """Bronze, silver and gold as stages that are each done once, however often the job starts.
 

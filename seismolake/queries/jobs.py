@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismolake.layout import BasicLake, CuratedLake, LegacyLake, in_runs, runs_of
 from seismolake.operators.filters import DateWindow
-from seismolake.operators.flatten import flatten_legacy
-from seismolake.operators.payloads import parse_features
+from seismolake.operators.flatten import flatten, flatten_legacy
+from seismolake.operators.payloads import parse_features, with_origin
 from seismolake.operators.requests import resolve_requests
 from seismolake.operators.rollups import class_counts
 from seismolake.operators.sizing import spread
-from seismolake.plans import archive, basic, bronze, curated, exports, legacy, reprocess
-from seismolake.plans.catalog import merge_reports, open_catalog
+from seismolake.plans import archive, basic, bronze, curated, exports, legacy, replay, reprocess
+from seismolake.plans.catalog import merge_reports, open_catalog, save_merged_catalog
 from seismolake.plans.conversion import convert_lines
 from seismolake.plans.fetch import pull
+from seismolake.plans.lookups import refresh_country_lookup
 from seismolake.plans.quarantine import quarantine_records
 from seismolake.plans.serving import GoldTables
 from seismolake.queries import inputs
@@ -25,7 +26,7 @@ from seismolake.sinks.runs import Files, write_runs
 from seismolake.sources.feed import RecordedFeed
 from seismolake.sources.layers import read_features, read_layer
 from seismolake.sources.tables import read_table
-from seismolake.storage import scratch_folder
+from seismolake.storage import materialize, scratch_folder
 
 
 def feed_fetch_with_retries(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,6 +44,24 @@ def bronze_landing(spark: SparkSession, tables: str) -> DataFrame:
     return bronze.landing_report(spark, landing)
 
 
+def feed_record_landing(spark: SparkSession, tables: str) -> DataFrame:
+    """Land all responses as typed records, and return each with the response that it came in."""
+    responses, lake = inputs.responses(spark, tables), CuratedLake(scratch_folder(spark, "bronze"))
+    bronze.land_bronze(responses, lake, runs_of(responses, "start_date"), typed=True)
+    return with_origin(read_layer(spark, lake.records)).selectExpr(
+        "response_id",
+        "feature_index",
+        "record_id",
+        "run_date",
+        "id AS event_id",
+        "array_size(geometry.coordinates) AS coordinate_count",
+        "get(geometry.coordinates, 0) AS longitude",
+        "get(geometry.coordinates, 1) AS latitude",
+        "get(geometry.coordinates, 2) AS depth_km",
+        "properties.*",
+    )
+
+
 def bronze_parquet_conversion(spark: SparkSession, tables: str) -> DataFrame:
     """Convert all bronze lines to Parquet, and tell what became of each."""
     lines = inputs.lines(spark, tables)
@@ -60,7 +79,7 @@ def basic_daily_job(spark: SparkSession, tables: str) -> DataFrame:
 def basic_silver_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Flatten all bronze lines to the basic silver CSV, and return the files' rows."""
     lines, lake = inputs.lines(spark, tables), BasicLake(scratch_folder(spark, "basic"))
-    silver = basic.build_basic_silver(parse_features(lines), lake, runs_of(lines))
+    silver = basic.build_basic_silver(flatten(parse_features(lines)), lake, runs_of(lines))
     return read_layer(spark, silver.layer)
 
 
@@ -109,8 +128,39 @@ def replay_date_range(
     records, countries = inputs.records(spark, tables), inputs.countries(spark, tables)
     root = scratch_folder(spark, "curated")
     reprocess.ResumableJob(records, countries, root, runs_of(records), "history").gold()
-    gold = reprocess.replay(spark, root, countries, first, last, floor)
-    return read_layer(spark, gold.kpis.layer).drop("p95_mag")
+    replay.replay(spark, root, "curated", first, last, countries, floor)
+    return read_layer(spark, CuratedLake(root).kpis).drop("p95_mag")
+
+
+def replay_basic_runs(
+    spark: SparkSession,
+    tables: str,
+    first: date = date(2024, 2, 1),
+    last: date = date(2024, 2, 29),
+    floor: float | None = 4.5,
+) -> DataFrame:
+    """Run the basic job, replay a range of its runs with a magnitude floor, and return all gold."""
+    responses, root = inputs.responses(spark, tables), scratch_folder(spark, "basic")
+    basic.run_basic(responses, root, runs_of(responses, "end_date"))
+    replay.replay(spark, root, "basic", first, last, floor=floor)
+    return read_layer(spark, BasicLake(root).gold)
+
+
+def gold_lookup_refresh(
+    spark: SparkSession, tables: str, old_min_population: int = 15_000
+) -> DataFrame:
+    """Publish gold by a lookup of the larger towns, restate it by all, and list both countries."""
+    records, gazetteer = inputs.records(spark, tables), inputs.gazetteer(spark, tables)
+    lake, saved = CuratedLake(scratch_folder(spark, "curated")), scratch_folder(spark, "lookup")
+    curated.build_silver(records, lake, runs_of(records))
+    keys = ["run_date", "event_id"]
+
+    def publish(edition: DataFrame) -> DataFrame:
+        replay.restate_gold(spark, lake.root, refresh_country_lookup(edition, saved))
+        return read_layer(spark, lake.gold).select(*keys, "country_code")
+
+    old = materialize(publish(gazetteer.where(f"population >= {old_min_population}")))
+    return old.withColumnRenamed("country_code", "old_country_code").join(publish(gazetteer), keys)
 
 
 def resume_stopped_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,19 +192,37 @@ def legacy_append_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_layer(spark, LegacyLake(root).gold)
 
 
-def legacy_silver_append(
-    spark: SparkSession, tables: str, rerun: date = date(2024, 2, 12)
-) -> DataFrame:
-    """Store the array files, load them all and one date's again, and return silver."""
+def _stored_array_files(spark: SparkSession, tables: str) -> tuple[LegacyLake, list[date]]:
     table = read_table(spark, tables, "feature_array_files")
     files = table.withColumnRenamed("start_date", "run_date")
     lake, runs = LegacyLake(scratch_folder(spark, "legacy")), runs_of(files)
     write_runs(spread(files), lake.arrays, runs, Files.AS_THEY_ARE)
+    return lake, runs
+
+
+def legacy_silver_append(
+    spark: SparkSession, tables: str, rerun: date = date(2024, 2, 12)
+) -> DataFrame:
+    """Store the array files, load them all and one date's again, and return silver."""
+    lake, runs = _stored_array_files(spark, tables)
     legacy.append_silver(spark, lake, runs)
     legacy.append_silver(spark, lake, [rerun])
     return read_layer(spark, lake.silver)
 
 
+def replay_legacy_runs(
+    spark: SparkSession, tables: str, rerun: date = date(2024, 2, 12)
+) -> DataFrame:
+    """Append all array files and one date's again, rebuild without the copies, and return gold."""
+    (lake, runs), countries = _stored_array_files(spark, tables), inputs.countries(spark, tables)
+    for start_dates in (runs, [rerun]):
+        legacy.append_runs(spark, lake, countries, start_dates)
+    replay.replay(spark, lake.root, "legacy", countries=countries)
+    return read_layer(spark, lake.gold).select(
+        "id", "longitude", "latitude", "sig", "mag", "time", "country_code", "sig_class"
+    )
+
+
 def legacy_gold_append(
     spark: SparkSession, tables: str, start_date: date = date(2024, 2, 12)
 ) -> DataFrame:
@@ -189,6 +257,12 @@ def catalog_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.read()
 
 
+def merged_event_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Store every physical event once, whatever ids it came under, and return that table."""
+    merged, _ = save_merged_catalog(inputs.reports(spark, tables), scratch_folder(spark, "merged"))
+    return read_layer(spark, merged)
+
+
 def kpi_report_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export the whole catalogue's KPIs as one CSV file, and return its rows."""
     events = inputs.enriched_events(spark, tables)

@@ -13,7 +13,7 @@ from seismolake.streaming.backfill import backfill
 from seismolake.streaming.job import StreamJob
 from seismolake.streaming.responses import FeedHealth, PayloadIngest
 from seismolake.streaming.revisions import HighAlerts, LatestRevisions, RevisedKpis
-from seismolake.streaming.runs import IncrementalRuns, LateArrivals
+from seismolake.streaming.runs import FeedToCatalog, IncrementalRuns, LateArrivals
 
 
 def _on_records(
@@ -23,8 +23,10 @@ def _on_records(
     return backfill(make_job, inputs.records(spark, tables), scratch_folder(spark, "inbox"))
 
 
-def _on_responses(spark: SparkSession, tables: str, job: type[StreamJob]) -> DataFrame:
-    make_job = partial(job, spark, scratch_folder(spark, "stream"))
+def _on_responses(
+    spark: SparkSession, tables: str, job: type[StreamJob], *indexes: PlaceIndex
+) -> DataFrame:
+    make_job = partial(job, spark, scratch_folder(spark, "stream"), *indexes)
     responses = read_table(spark, tables, "feed_responses")
     return backfill(make_job, responses, scratch_folder(spark, "inbox"), "start_date")
 
@@ -35,6 +37,11 @@ def incremental_daily_runs(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.drop("p95_mag")
 
 
+def feed_to_catalog_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue that arriving responses add up to, with each event's number of gold rows."""
+    return _on_responses(spark, tables, FeedToCatalog, inputs.countries(spark, tables))
+
+
 def stream_payload_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """One row per feature of every usable response."""
     return _on_responses(spark, tables, PayloadIngest)

@@ -1,17 +1,32 @@
 """Declared schemas. Nothing is inferred, so empty and dirty input keep their columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import StructType
 
-# The properties of a feature that the silver layer reads, as the feed spells them.
+# The properties of a feature, as the feed spells them, and their types.
+PROPERTY_TYPES = {
+    "mag": "double",
+    "place": "string",
+    "time": "bigint",
+    "updated": "bigint",
+    "url": "string",
+    "felt": "int",
+    "status": "string",
+    "sig": "int",
+    "net": "string",
+    "ids": "string",
+    "nst": "int",
+    "rms": "double",
+    "gap": "double",
+    "magType": "string",
+    "type": "string",
+    "title": "string",
+}
+
+# Those of them that the silver layer reads.
 READ_PROPERTIES = ("time", "updated", "mag", "magType", "sig", "place", "title", "url")
 
-# A feature in JSON. Leaves are text, so that one junk value cannot spoil its neighbours.
-FEATURE_JSON = (
-    "struct<id: string, geometry: struct<coordinates: array<string>>, properties: struct<"
-    + ", ".join(f"{name}: string" for name in READ_PROPERTIES)
-    + ">>"
-)
-
 # One attempt to pull a date window from the feed.
 RESPONSES = (
     "response_id bigint, request_id bigint, attempt int, start_date date, end_date date, "
@@ -22,9 +37,9 @@ RESPONSES = (
 RECORDS = (
     "record_id bigint, run_date date, id string, "
     "geometry struct<type: string, coordinates: array<double>>, "
-    "properties struct<mag: double, place: string, time: bigint, updated: bigint, url: string, "
-    "felt: int, status: string, sig: int, net: string, ids: string, nst: int, rms: double, "
-    "gap: double, magtype: string, type: string, title: string>"
+    "properties struct<"
+    + ", ".join(f"{name.lower()}: {data_type}" for name, data_type in PROPERTY_TYPES.items())
+    + ">"
 )
 
 PAYLOADS = "response_id bigint, body string, run_date date"
@@ -69,6 +84,13 @@ LEGACY_SILVER = (
 LEGACY_GOLD = f"{LEGACY_SILVER}, country_code string, sig_class string"
 
 
+def feature_json(properties: Iterable[str]) -> str:
+    """Describe a feature in JSON. Leaves are text, so that one junk value cannot spoil another."""
+    geometry = "struct<type: string, coordinates: array<string>>"
+    leaves = ", ".join(f"{name}: string" for name in properties)
+    return f"struct<id: string, geometry: {geometry}, properties: struct<{leaves}>>"
+
+
 def names(schema: str) -> list[str]:
     """List the columns of a schema."""
     return StructType.fromDDL(schema).names

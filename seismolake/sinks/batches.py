@@ -5,54 +5,118 @@ that is offered again is either rewritten or, once marked, left alone. So a rest
 nor repeats rows, and what a batch writes grows with the batch, not with the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake import schemas, storage
-from seismolake.layout import Layer
+from seismolake.layout import Layer, in_runs
 from seismolake.operators.ranking import first_per_group
-from seismolake.operators.sizing import keep_matching
 from seismolake.sources.layers import read_folders
 
+_NO_LIMIT = 2**63 - 1
+
+
+class Span(NamedTuple):
+    """The batches, ends included, whose rows lie in one folder."""
+
+    first: int
+    last: int
+
+    def __str__(self) -> str:
+        return f"{self.first}_{self.last}"
+
 
 class BatchLog:
-    """An append-only table. Rows are read back with the number of their ``batch``."""
+    """An append-only table. Rows are read back with the number of their ``batch``.
+
+    Whenever the newest ``merge_after`` folders hold similarly many batches they are merged, so the
+    number of folders grows with the logarithm of the batches. ``day`` names a date column by which
+    each folder is partitioned.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day: str | None = None,
+        merge_after: int | None = 8,
+    ):
         self._spark = spark
         self._layer = Layer(path, f"{schema}, batch bigint")
         self._columns = schemas.names(schema)
+        self._day = day
+        self._merge_after = merge_after
 
-    def folder(self, batch: int) -> str:
-        """Return where a batch's rows lie."""
-        return f"{self._layer.path}/batch={batch}"
+    def folder(self, span: Span) -> str:
+        """Return where a span's rows lie."""
+        return f"{self._layer.path}/batches={span}"
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """List the finished batches in order, optionally only those before a given one."""
+    def _finished(self) -> list[Span]:
         names = storage.list_names(self._spark, f"{self._layer.path}/_finished")
-        finished = sorted(int(name) for name in names if name.isdigit())
-        return [batch for batch in finished if before is None or batch < before]
+        return [Span(*map(int, name.split("_"))) for name in names if "." not in name]
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch's rows, unless that batch has been finished already."""
-        marker = f"{self._layer.path}/_finished/{batch}"
-        if not storage.exists(self._spark, marker):
-            rows.selectExpr(*self._columns).write.parquet(self.folder(batch), "overwrite")
-            storage.write_marker(self._spark, marker)
+    def spans(self) -> list[Span]:
+        """List in order the finished spans that no merged one has replaced."""
+        current: list[Span] = []
+        for span in sorted(self._finished(), key=lambda span: (span.first, -span.last)):
+            if not current or span.first > current[-1].last:
+                current.append(span)
+        return current
+
+    def superseded_folders(self) -> list[str]:
+        """List the folders whose rows were merged into others, for a retention job."""
+        return [self.folder(span) for span in sorted(set(self._finished()) - set(self.spans()))]
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """Read the given finished batches, or all of them."""
-        batches = self.batches() if batches is None else batches
-        return read_folders(self._spark, self._layer, [self.folder(batch) for batch in batches])
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows, unless that batch or a later one has been finished already."""
+        spans = self.spans()
+        if spans and batch <= spans[-1].last:
+            return
+        spans.append(Span(batch, batch))
+        self._write(rows.selectExpr(*self._columns, f"{batch}L AS batch"), spans[-1])
+        while self._merge_after and len(newest := spans[-self._merge_after :]) == self._merge_after:
+            merged = Span(newest[0].first, batch)
+            if 2 * (newest[0].last - merged.first + 1) > batch - newest[0].last:
+                break  # the oldest of them would be rewritten for too little gain
+            self._write(self._read(newest).hint("rebalance"), merged)
+            spans[-self._merge_after :] = [merged]
+
+    def read(
+        self, first: int = 0, before: int = _NO_LIMIT, days: Iterable[date] | None = None
+    ) -> DataFrame:
+        """Read a range of the finished batches, or all. With ``days``, no other day is opened."""
+        spans = [span for span in self.spans() if span.last >= first and span.first < before]
+        rows = self._read(spans).where(F.col("batch").between(first, before - 1))
+        return rows if days is None else rows.where(in_runs(days, self._day))
+
+    def size_bytes(self, first: int) -> int:
+        """Return the size of the folders that hold the batches from ``first`` on."""
+        folders = (self.folder(span) for span in self.spans() if span.last >= first)
+        return sum(storage.size_bytes(self._spark, folder) for folder in folders)
+
+    def _read(self, spans: Sequence[Span]) -> DataFrame:
+        return read_folders(self._spark, self._layer, list(map(self.folder, spans)))
+
+    def _write(self, rows: DataFrame, span: Span) -> None:
+        rows = rows.hint("rebalance", self._day) if self._day else rows
+        rows.write.parquet(self.folder(span), "overwrite", partitionBy=self._day)
+        storage.write_marker(self._spark, f"{self._layer.path}/_finished/{span}")
 
 
 class KeyedTable:
     """A table with one row per key, in which batches insert, replace and remove rows.
 
-    It is stored as a snapshot and the changes since. Once there are ``compact_after`` sets of
-    changes and they outweigh the snapshot, they are folded into a new one.
+    It is stored as a snapshot and the changes since, so a batch need not read what it changes. Once
+    ``compact_after`` batches have passed and their changes outweigh the snapshot, they are folded
+    into a new one. Each row is thus rewritten a few times on average, however long the table lives.
+
+    ``day`` names a date among the keys by which the table can be read in part. With ``combine``, a
+    new row doesn't replace the stored one but is aggregated with it, by sums or extremes.
     """
 
     def __init__(
@@ -61,61 +125,79 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        day: str | None = None,
+        combine: Callable[[GroupedData], DataFrame] | None = None,
         compact_after: int = 8,
     ):
-        self._spark = spark
         self._keys = list(keys)
+        self._columns = schemas.names(schema)
+        self._combine = combine
         self._compact_after = compact_after
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, removed boolean")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, day, merge_after=None)
+        # Every snapshot starts a log of its own, so that no merge rewrites what is already folded.
+        self._changes_after = lambda snapshot: BatchLog(
+            spark, f"{path}/changes/from_{snapshot + 1}", f"{schema}, removed boolean", day
+        )
 
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """Return the latest snapshot, if there is one, and the changes after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = self._changes.batches(before)
-        return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
+    def _snapshot(self, before: int = _NO_LIMIT) -> int:
+        """Return the batch of the latest snapshot, or -1 if there is none."""
+        return max((s.last for s in self._snapshots.spans() if s.last < before), default=-1)
 
     def next_batch(self) -> int:
         """Return the first batch number that is still free."""
-        return max(self._changes.batches(), default=-1) + 1
+        snapshot = self._snapshot()
+        return max((s.last for s in self._changes_after(snapshot).spans()), default=snapshot) + 1
+
+    def read(self, before: int = _NO_LIMIT, days: Sequence[date] | None = None) -> DataFrame:
+        """Return the table as it is, or as it was before a batch; whole, or for some days."""
+        snapshot = self._snapshot(before)
+        changes = self._changes_after(snapshot).read(before=before, days=days)
+        if snapshot < 0:
+            return self._resolved(changes)
+        stored = self._snapshots.read(snapshot, snapshot + 1, days)
+        # As a struct, null keys match. With few changes, the snapshot isn't even shuffled.
+        changed = changes.select(F.struct(*self._keys).alias("changed_key"))
+        matching = changed, F.struct(*self._keys) == F.col("changed_key")
+        if self._combine:
+            affected = stored.join(*matching, "left_semi")
+            changes = changes.unionByName(affected, allowMissingColumns=True)
+        return stored.join(*matching, "left_anti").drop("batch").union(self._resolved(changes))
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        if self._combine:
+            return self._combine(rows.groupBy(*self._keys)).select(*self._columns)
+        latest = first_per_group(rows, self._keys, [F.desc("batch")])
+        return latest.where("removed IS NOT TRUE").select(*self._columns)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Return the table as it is, or as it was before a batch.
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch, unless it is stored already.
 
-        ``matching`` has some of the key columns, and keeps the rows with those non-null values.
-        It is applied to the files, before the latest state of each row is sought.
+        Without ``combine`` it has at most one row per key, which a true ``removed`` deletes.
         """
-        snapshot, changes = self._parts(before)
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot), allowMissingColumns=True)
-        if matching is not None and (snapshot or changes):
-            rows = keep_matching(rows, matching)
-        if len(snapshot) + len(changes) > 1:
-            rows = first_per_group(rows, self._keys, [F.desc("batch")])
-        return rows.where("removed IS NOT TRUE").drop("removed", "batch")
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store at most one row per key. A row whose optional ``removed`` is true deletes it."""
+        snapshot = self._snapshot()
+        if batch <= snapshot:
+            return
+        rows = self._resolved(rows) if self._combine else rows
         if "removed" not in rows.columns:
             rows = rows.selectExpr("*", "false AS removed")
-        self._changes.append(rows, batch)
-        snapshot, changes = self._parts()
-        if len(changes) >= self._compact_after:
-            if self._size(self._changes, changes) >= self._size(self._snapshots, snapshot):
+        changes = self._changes_after(snapshot)
+        changes.append(rows, batch)
+        if batch - snapshot >= self._compact_after:
+            if changes.size_bytes(0) >= self._snapshots.size_bytes(snapshot):
                 self.compact()
 
     def compact(self) -> None:
         """Fold all changes into a snapshot, so that reading needs no shuffle."""
-        _, changes = self._parts()
-        if changes:
-            self._snapshots.append(self.read().sortWithinPartitions(*self._keys), changes[-1])
+        if (last := self.next_batch() - 1) >= 0:
+            self._snapshots.append(self.read().sortWithinPartitions(*self._keys), last)
 
     def superseded_folders(self) -> list[str]:
         """List the folders that no reader or restarted batch needs, for a retention job."""
-        snapshots = self._snapshots.batches(before=self.next_batch() - 1)
-        changes = self._changes.batches(before=snapshots[-1] + 1) if snapshots else []
-        return [*map(self._snapshots.folder, snapshots[:-1]), *map(self._changes.folder, changes)]
-
-    def _size(self, log: BatchLog, batches: Sequence[int]) -> int:
-        return sum(storage.size_bytes(self._spark, log.folder(batch)) for batch in batches)
+        needed = self._snapshot(before=self.next_batch() - 1)
+        old = [span for span in self._snapshots.spans() if span.last < needed]
+        folders = [*map(self._snapshots.folder, old)]
+        for snapshot in {-1, *(span.last for span in old), needed}:
+            changes = self._changes_after(snapshot)
+            folders += changes.superseded_folders()
+            folders += map(changes.folder, changes.spans() if snapshot < needed else [])
+        return sorted(folders)

@@ -43,7 +43,7 @@ def write_feature_arrays(
 ) -> WrittenRuns:
     """Replace runs by files that each hold one JSON array; a run without features gets none.
 
-    ``payloads`` are rows of ``parse_payloads`` with a ``run_date``. A run's size sets its number
+    ``payloads`` have a ``body``, its ``features`` and a ``run_date``. A run's size sets its number
     of files, so that no array outgrows a task.
     """
     shares = payloads.groupBy("run_date").agg(

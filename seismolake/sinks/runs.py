@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seismolake import schemas, storage
 from seismolake.layout import Layer, checked_runs, in_runs
 from seismolake.session import overriding
-from seismolake.sources.layers import empty_frame, read_runs
+from seismolake.sources.layers import empty_frame, read_folders, read_runs
 
 _CONCURRENT_JOBS = 8
 _SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -125,6 +125,22 @@ def write_runs(
     return WrittenRuns(layer, counts)
 
 
+def add_batch(frame: DataFrame, layer: Layer, batch: int) -> tuple[list[date], DataFrame]:
+    """Add a stream's batch to its runs, in a folder of its own that a repeat of it replaces.
+
+    Returns the runs that it has rows for, and those rows as they are stored.
+    """
+    observation = Observation()
+    rows = frame.selectExpr(*schemas.names(layer.schema), f"{batch} AS batch")
+    rows = rows.hint("rebalance", "run_date").observe(observation, F.collect_set("run_date"))
+    options = {"partitionOverwriteMode": "dynamic", **layer.options}
+    with overriding(frame.sparkSession, {_SMALLEST_PARTITION: "1b"}):
+        rows.write.save(layer.path, layer.format, "overwrite", ["run_date", "batch"], **options)
+    runs = sorted(run for runs in observation.get.values() for run in runs)
+    folders = [f"{layer.run_path(run)}/batch={batch}" for run in runs]
+    return runs, read_folders(frame.sparkSession, layer, folders)
+
+
 def _overwrite_filled_runs(
     rows: DataFrame, layer: Layer, runs: Sequence[date], order: Sequence[str | Column]
 ) -> dict[date, int]:

@@ -64,6 +64,20 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _note_count(spark: SparkSession, folder: str) -> int:
+    return sum(name.isdigit() for name in list_names(spark, folder))
+
+
+def replace_note(spark: SparkSession, folder: str, text: str) -> None:
+    """Set a small text that may change, by adding it to a folder of numbered markers."""
+    write_marker(spark, f"{folder}/{_note_count(spark, folder)}", text)
+
+
+def read_note(spark: SparkSession, folder: str) -> str | None:
+    """Return the text that ``replace_note`` set last, if any."""
+    return read_marker(spark, f"{folder}/{_note_count(spark, folder) - 1}")
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Move freshly written part files into a folder that may already hold others."""
     file_system, location = _resolve(spark, target)

@@ -1,6 +1,8 @@
 """Streams that measure activity: per day, in sliding windows and in bursts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import batched
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import degree_cell, epicentre
@@ -8,38 +10,9 @@ from seismolake.functions.times import HOUR_MS, event_date
 from seismolake.operators.filters import valid_reports
 from seismolake.operators.flatten import flatten
 from seismolake.operators.intervals import with_island
-from seismolake.operators.sizing import as_lookup
-from seismolake.sinks.batches import BatchLog, KeyedTable
+from seismolake.sinks.batches import KeyedTable
 from seismolake.storage import cached
-from seismolake.streaming.job import UpdatingJob, batch_time
-
-# Beyond this many, separate stretches of time are read as one.
-_MOST_STRETCHES = 100
-
-
-def _is_new() -> Column:
-    """Return an aggregate of ``seen_at`` that is true in the batch that first sees a group.
-
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of
-    copies of one row does not fall on one task.
-    """
-    return F.expr("min(seen_at) = max(seen_at) AS is_new")
-
-
-def _around(batch: DataFrame, column: str, block: int) -> Column:
-    """Return a filter for the stretches of time that lie within a block of a batch's values.
-
-    Logs are sorted by time, so a scan with this filter skips the history that is not concerned.
-    The calendar bounds the number of blocks.
-    """
-    touched = batch.select(F.floor(F.col(column) / block)).distinct().collect()
-    blocks = {number + offset for (number,) in touched for offset in (-1, 0, 1)}
-    starts = sorted(number for number in blocks if number - 1 not in blocks)
-    ends = sorted(number + 1 for number in blocks if number + 1 not in blocks)
-    if len(starts) > _MOST_STRETCHES:
-        starts, ends = starts[:1], ends[-1:]
-    stretches = (f"{column} BETWEEN {a * block} AND {b * block}" for a, b in zip(starts, ends))
-    return F.expr(" OR ".join(stretches))
+from seismolake.streaming.job import UpdatingJob, seen
 
 
 class DeduplicatedRollup(UpdatingJob):
@@ -47,40 +20,37 @@ class DeduplicatedRollup(UpdatingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+
+        def add_up(days: GroupedData) -> DataFrame:
+            return days.agg(
+                F.expr("sum(quake_count) AS quake_count"),
+                F.expr("max(max_magnitude) AS max_magnitude"),
+                F.expr("min(min_magnitude) AS min_magnitude"),
+                F.expr("sum(magnitude_sum) AS magnitude_sum"),
+                F.expr("sum(magnitude_count) AS magnitude_count"),
+            )
+
         schema = (
             "event_date date, quake_count bigint, max_magnitude double, min_magnitude double, "
             "magnitude_sum double, magnitude_count bigint"
         )
-        self._days = KeyedTable(spark, f"{root}/days", schema, ["event_date"])
+        self._days = KeyedTable(spark, f"{root}/days", schema, ["event_date"], combine=add_up)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         records = flatten(arrivals).select(
             "record_id",
             event_date(F.col("time_ms")).alias("event_date"),
-            F.expr("nvl2(event_id, 1L, 0L) AS quakes"),
+            F.expr("nvl2(event_id, 1L, 0L) AS quake_count"),
             "mag",
         )
-        seen = records.withColumn("seen_at", batch_time()).groupBy(*records.columns).agg(_is_new())
-        return seen.where("is_new")
+        # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle.
+        is_new = F.expr("min(mark) = max(mark) AS is_new")
+        return self.marked(records).groupBy(*records.columns).agg(is_new).where("is_new")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        stored = self._days.read(batch).selectExpr("*", "false AS touched")
-        fresh = changes.selectExpr(
-            "event_date", "quakes", "mag", "mag", "mag", "nvl2(mag, 1L, 0L)", "true"
-        )
-        days = (
-            stored.union(fresh)
-            .groupBy("event_date")
-            .agg(
-                F.expr("sum(quake_count) AS quake_count"),
-                F.expr("max(max_magnitude) AS max_magnitude"),
-                F.expr("min(min_magnitude) AS min_magnitude"),
-                F.expr("sum(magnitude_sum) AS magnitude_sum"),
-                F.expr("sum(magnitude_count) AS magnitude_count"),
-                F.expr("any(touched) AS touched"),
-            )
-        )
-        self._days.upsert(days.where("touched"), batch)
+        mags = dict.fromkeys(("max_magnitude", "min_magnitude", "magnitude_sum"), F.col("mag"))
+        counted = changes.withColumn("magnitude_count", F.expr("nvl2(mag, 1L, 0L)"))
+        self._days.upsert(counted.withColumns(mags), batch)
 
     def result(self) -> DataFrame:
         return self._days.read().selectExpr(
@@ -95,53 +65,50 @@ class DeduplicatedRollup(UpdatingJob):
 class SlidingActivity(UpdatingJob):
     """Counts each network's reports and events in windows that advance every hour.
 
-    Reports are first reduced to *sightings*, one per event, network and hour, which are logged.
-    An event adds to a window's count only if none of its earlier sightings lies in that window.
-    So a batch works on its own events, however full the windows that it touches already are.
+    The state knows the hours in which each network has reported each event. An event adds to a
+    window only if none of its earlier hours lies in it, so a batch reads nothing that is stored,
+    however full the windows that it touches already are.
     """
 
     def __init__(self, spark: SparkSession, root: str, window_hours: int = 6):
         super().__init__(spark, root)
-        windows = (
-            "start bigint, net string, report_count bigint, event_count bigint, max_mag double"
-        )
-        sightings = "event_id string, net string, hour bigint"
-        self._windows = KeyedTable(spark, f"{root}/windows", windows, ["start", "net"])
-        self._sightings = BatchLog(spark, f"{root}/sightings", sightings)
+
+        def add_up(windows: GroupedData) -> DataFrame:
+            return windows.agg(
+                F.expr("max(report_count) AS report_count"),
+                F.expr("sum(event_count) AS event_count"),
+                F.expr("max(max_mag) AS max_mag"),
+            )
+
+        schema = "start bigint, net string, report_count bigint, event_count bigint, max_mag double"
+        keys = ["start", "net"]
+        self._windows = KeyedTable(spark, f"{root}/windows", schema, keys, combine=add_up)
         self._hours = window_hours
 
+    def _starts(self, hours: str) -> str:
+        return f"flatten(transform({hours}, hour -> sequence(hour - {self._hours - 1}, hour)))"
+
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        reports = valid_reports(flatten(arrivals))
-        return reports.selectExpr("event_id", "net", f"floor(time_ms / {HOUR_MS}) AS hour", "mag")
+        hour = f"floor(time_ms / {HOUR_MS}) AS hour"
+        # A report goes to the state of its event and, without the id, to that of each window.
+        start = f"explode(array_append(sequence(hour - {self._hours - 1}, hour), NULL)) AS start"
+        of_event = {n: F.expr(f"if(start IS NULL, {n}, NULL)") for n in ("event_id", "hour")}
+        groups = (
+            valid_reports(flatten(arrivals))
+            .selectExpr("net", "event_id", "mag", hour)
+            .selectExpr("*", start)
+            .withColumns(of_event)
+            .transform(self.marked)
+            .groupBy("net", "event_id", "start")
+            .agg(F.count("*").alias("report_count"), F.max("mag").alias("max_mag"), seen("hour"))
+        )
+        return self.split_seen(groups)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        sightings = changes.groupBy("event_id", "net", "hour").agg(
-            F.expr("count(*) AS report_count"), F.expr("max(mag) AS max_mag")
-        )
-        totals = F.expr("sum(report_count) AS report_count"), F.expr("max(max_mag) AS max_mag")
-        with cached(sightings):
-            self._sightings.append(sightings.sortWithinPartitions("hour"), batch)
-            earlier = self._sightings.read(self._sightings.batches(before=batch))
-            gains = (
-                earlier.where(_around(sightings, "hour", max(self._hours, 24)))
-                .join(sightings, "event_id", "left_semi")
-                .unionByName(sightings, allowMissingColumns=True)
-                .selectExpr("*", f"explode(sequence(hour - {self._hours - 1}, hour)) AS start")
-                .groupBy("start", "net", "event_id")
-                .agg(*totals, F.expr("if(count(batch) = 0, 1L, 0L) AS event_count"))
-                .where("report_count > 0")
-            )
-            windows = (
-                self._windows.read(batch)
-                .unionByName(gains, allowMissingColumns=True)
-                .groupBy("start", "net")
-                .agg(
-                    *totals,
-                    F.expr("sum(event_count) AS event_count"),
-                    F.expr("count(event_id) > 0 AS touched"),
-                )
-            )
-            self._windows.upsert(windows.where("touched"), batch)
+        totals = changes.where("event_id IS NULL").select("net", "start", "report_count", "max_mag")
+        entered = f"explode(array_except({self._starts('fresh')}, {self._starts('known')}))"
+        gains = changes.selectExpr("net", f"{entered} AS start", "1L AS event_count")
+        self._windows.upsert(totals.unionByName(gains, allowMissingColumns=True), batch)
 
     def result(self) -> DataFrame:
         return self._windows.read().selectExpr(
@@ -159,17 +126,24 @@ class SwarmSessions(UpdatingJob):
 
     Time is cut into slots as long as the longest pause. Reports in one slot always share a burst,
     so bursts are merged from a few slots per day rather than from reports. A late report may join
-    two stored bursts, which are then replaced. Events are recounted for changed bursts only.
+    two stored bursts, which are then replaced.
+
+    Events are never recounted. An id counts 1 for each of its slots and -1 for each step from one
+    of them to the next, which leaves 1 in every burst that it is in. A step that leads out of a
+    burst stays ``pending`` there, and is booked if a merge ever closes over it.
     """
 
     _CELL = ("cell_lat", "cell_lon")
+    _KEYS = (*_CELL, "first_ms", "last_ms", "last_day")
 
     def __init__(self, spark: SparkSession, root: str, gap_hours: int = 6, min_events: int = 5):
         super().__init__(spark, root)
-        cell = "cell_lat int, cell_lon int"
-        bursts = f"{cell}, first_ms bigint, last_ms bigint, event_count bigint, max_mag double"
-        self._bursts = KeyedTable(spark, f"{root}/bursts", bursts, [*self._CELL, "first_ms"])
-        self._members = BatchLog(spark, f"{root}/members", f"{cell}, slot bigint, event_id string")
+        schema = (
+            "cell_lat int, cell_lon int, first_ms bigint, last_ms bigint, last_day date, "
+            "event_count bigint, max_mag double, "
+            "pending array<struct<low: bigint, high: bigint, events: bigint>>"
+        )
+        self._bursts = KeyedTable(spark, f"{root}/bursts", schema, self._KEYS, "last_day")
         self._gap_ms = gap_hours * HOUR_MS
         self._min_events = min_events
 
@@ -177,45 +151,95 @@ class SwarmSessions(UpdatingJob):
         return f"floor({millis} / {self._gap_ms})"
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        slot = F.expr(f"{self._slot('time_ms')} AS slot")
-        reports = valid_reports(flatten(arrivals))
-        return reports.select(*degree_cell(*epicentre()), slot, "event_id", "time_ms", "mag")
+        slot = self._slot("time_ms")
+        # A report goes to the state of its event and, without the id, to that of its slot.
+        keyed = f"stack(2, event_id, NULL, {slot}, NULL, {slot}, NULL) AS (event_id, slot, visited)"
+        groups = (
+            valid_reports(flatten(arrivals))
+            .select(*degree_cell(*epicentre()), "time_ms", "mag", F.expr(keyed))
+            .transform(self.marked)
+            .groupBy(*self._CELL, "event_id", "slot")
+            .agg(
+                F.expr("min(time_ms) AS first_ms"),
+                F.expr("max(time_ms) AS last_ms"),
+                F.expr("max(mag) AS max_mag"),
+                seen("visited"),
+            )
+        )
+        return self.split_seen(groups)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         cell = list(self._CELL)
-        members = changes.select(*cell, "slot", "event_id").distinct()
-        self._members.append(members.sortWithinPartitions("slot"), batch)
-        slots = changes.groupBy(*cell, "slot").agg(
-            F.expr("min(time_ms) AS first_ms"),
-            F.expr("max(time_ms) AS last_ms"),
-            F.expr("max(mag) AS max_mag"),
-        )
-        stored = self._bursts.read(batch, matching=changes.select(*cell))
-        pieces = stored.unionByName(slots, allowMissingColumns=True)
+        slots = changes.where("event_id IS NULL").drop("event_id", "known", "fresh")
+        stored = self._bursts.read(batch).where(self._near(slots)).join(slots, cell, "left_semi")
+        arrived = slots.join(self._bookings(changes), [*cell, "slot"], "left")
+        pieces = stored.unionByName(arrived, allowMissingColumns=True)
         with cached(with_island(pieces, cell, "first_ms", "last_ms", self._gap_ms)) as joined:
-            absorbed = joined.where("slot IS NULL AND first_ms != island").selectExpr(
-                *cell, "first_ms", "true AS removed"
-            )
-            updates = self._recounted(joined).unionByName(absorbed, allowMissingColumns=True)
+            same = f"OVER (PARTITION BY {', '.join(cell)}, island)"
+            changed = joined.selectExpr(
+                "*", f"max(last_ms) {same} AS island_end", f"count(slot) {same} AS new_slots"
+            ).where("new_slots > 0")
+            outgrown = "slot IS NULL AND (first_ms != island OR last_ms != island_end)"
+            replaced = changed.where(outgrown).selectExpr(*self._KEYS, "true AS removed")
+            updates = self._merged(changed).unionByName(replaced, allowMissingColumns=True)
             self._bursts.upsert(updates, batch)
 
-    def _recounted(self, pieces: DataFrame) -> DataFrame:
-        """Return the bursts that gained a slot, with their number of different events."""
-        bursts = pieces.groupBy(*self._CELL, F.col("island").alias("first_ms")).agg(
-            F.expr("max(last_ms) AS last_ms"),
-            F.expr("max(max_mag) AS max_mag"),
-            F.expr("count(slot) AS new_slots"),
+    def _near(self, slots: DataFrame) -> str:
+        """Return a filter for the bursts within a day or so of some slots, for the scan to skip by.
+
+        The calendar bounds the number of stretches.
+        """
+        block = 4 * self._gap_ms
+        touched = slots.selectExpr("floor(slot / 4)").distinct().collect()
+        blocks = {number + offset for (number,) in touched for offset in (-1, 0, 1)}
+        starts = sorted(number * block for number in blocks if number - 1 not in blocks)
+        ends = sorted((number + 1) * block for number in blocks if number + 1 not in blocks)
+        terms = [f"last_ms >= {start} AND first_ms <= {end}" for start, end in zip(starts, ends)]
+        while len(terms) > 1:  # nested in pairs, any number of terms stays within the stack
+            terms = [f"({' OR '.join(pair)})" for pair in batched(terms, 2)]
+        return terms[0]
+
+    def _bookings(self, changes: DataFrame) -> DataFrame:
+        """Sum up per slot what its new ids add to a burst that spans the slots ``low`` to ``high``.
+
+        An id's fresh slots are inserted in order, each into the step between two of its others.
+        """
+        entered = changes.selectExpr(*self._CELL, "known", "fresh", "explode(fresh) AS slot")
+        between = entered.selectExpr(
+            *self._CELL,
+            "slot",
+            "array_max(filter(known || fresh, other -> other < slot)) AS earlier",
+            "array_min(filter(known, other -> other > slot)) AS later",
+        )
+        bookings = """stack(4,
+            slot, slot, 1,  earlier, slot, -1,  slot, later, -1,  earlier, later, 1
+        ) AS (low, high, events)"""
+        return (
+            between.selectExpr(*self._CELL, "slot", bookings)
+            .dropna()
+            .groupBy(*self._CELL, "slot", "low", "high")
+            .agg(F.sum("events").alias("events"))
+            .groupBy(*self._CELL, "slot")
+            .agg(F.expr("collect_list(struct(low, high, events)) AS pending"))
         )
-        changed = bursts.where("new_slots > 0").drop("new_slots")
-        slots = f"explode(sequence({self._slot('first_ms')}, {self._slot('last_ms')})) AS slot"
-        spanned = as_lookup(changed.selectExpr("*", slots))
-        members = (
-            self._members.read()
-            .where(_around(spanned, "slot", 4))
-            .join(spanned, [*self._CELL, "slot"])
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        """Make one burst of each island's stored bursts and new slots."""
+        spanned = f"each.low >= {self._slot('island')} AND each.high <= {self._slot('island_end')}"
+        booked = f"aggregate(filter(pending, each -> {spanned}).events, 0L, (a, b) -> a + b)"
+        islands = pieces.groupBy(*self._CELL, "island", "island_end").agg(
+            F.expr("nvl(sum(event_count), 0) AS event_count"),
+            F.expr("max(max_mag) AS max_mag"),
+            F.expr("flatten(collect_list(pending)) AS pending"),
         )
-        different_events = F.count_distinct("event_id").alias("event_count")
-        return members.groupBy(*changed.columns).agg(different_events)
+        return islands.selectExpr(
+            *self._CELL,
+            "island AS first_ms",
+            "island_end AS last_ms",
+            f"event_count + {booked} AS event_count",
+            "max_mag",
+            f"filter(pending, each -> NOT ({spanned})) AS pending",
+        ).withColumn("last_day", event_date(F.col("last_ms")))
 
     def result(self) -> DataFrame:
         swarms = self._bursts.read().where(F.col("event_count") >= self._min_events)

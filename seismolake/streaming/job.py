@@ -1,5 +1,6 @@
 """What all streaming jobs share: an inbox of files, saved progress and stored output."""
 
+import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -68,6 +69,23 @@ class StreamJob(ABC):
 class UpdatingJob(StreamJob):
     """A job that brings stored tables up to date after each batch."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._instance = uuid.uuid4().hex
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add the ``mark`` by which state can tell the current batch from all others.
+
+        Marks have no order, so it does no harm if a restart finds the clock set back.
+        """
+        return rows.withColumn("mark", F.xxhash64(F.lit(self._instance), F.current_timestamp()))
+
+    def split_seen(self, groups: DataFrame) -> DataFrame:
+        """Replace ``seen`` by the values ``known`` from earlier batches and the ``fresh`` ones."""
+        earlier = F.expr("array_distinct(filter(seen, entry -> entry.mark != mark).value)")
+        known = self.marked(groups).withColumn("known", earlier)
+        return known.withColumn("fresh", F.array_except("seen.value", "known")).drop("seen", "mark")
+
     @abstractmethod
     def changes(self, arrivals: DataFrame) -> DataFrame:
         """Transform the stream. An aggregation yields the groups that a batch has touched."""
@@ -88,9 +106,6 @@ class UpdatingJob(StreamJob):
         return {"main": updates.foreachBatch(handle)}
 
 
-def batch_time() -> Column:
-    """Return the start time of the current batch, by which state can tell batches apart.
-
-    Spark saves it with the progress, so a batch that is repeated after a stop keeps its time.
-    """
-    return F.unix_millis(F.current_timestamp())
+def seen(value: str) -> Column:
+    """Aggregate the different values of marked rows, with the batches that brought them."""
+    return F.expr(f"collect_set(nvl2({value}, struct({value} AS value, mark), NULL)) AS seen")

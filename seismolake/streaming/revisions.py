@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.significance import HIGH_SIG
 from seismolake.functions.times import event_date, millis_to_ts
+from seismolake.layout import runs_of
 from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import valid_reports
 from seismolake.operators.flatten import flatten
@@ -13,8 +14,7 @@ from seismolake.operators.place_index import PlaceIndex
 from seismolake.operators.revisions import revision_of
 from seismolake.operators.rollups import KPI_KEYS
 from seismolake.sinks.batches import BatchLog, KeyedTable
-from seismolake.storage import cached
-from seismolake.streaming.job import UpdatingJob, batch_time
+from seismolake.streaming.job import UpdatingJob
 
 
 class LatestRevisions(UpdatingJob):
@@ -48,7 +48,7 @@ class LatestRevisions(UpdatingJob):
 class HighAlerts(UpdatingJob):
     """Logs one alert per event, in the batch in which a report first reaches high significance.
 
-    Within a batch, reports go by run and record. ``towns`` is a great-circle index.
+    Reports go by run and record. ``towns`` is a great-circle index.
     """
 
     def __init__(self, spark: SparkSession, root: str, towns: PlaceIndex, min_sig: int = HIGH_SIG):
@@ -62,15 +62,20 @@ class HighAlerts(UpdatingJob):
         self._min_sig = min_sig
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        reports = valid_reports(flatten(arrivals)).withColumn("seen_at", batch_time())
-        arrival = ("seen_at", "run_date", "record_id")
-        alert = F.struct(*arrival, "mag", "sig", "latitude", "longitude")
-        events = reports.groupBy("event_id").agg(
-            F.min(F.struct(*arrival)).alias("first"),
-            F.min(F.when(F.col("sig") >= self._min_sig, alert)).alias("alert"),
-            F.max("seen_at").alias("last_seen_at"),
+        is_high, arrival = F.col("sig") >= self._min_sig, ("run_date", "record_id")
+        alert = F.when(is_high, F.struct(*arrival, "mag", "sig", "latitude", "longitude"))
+        mark = F.when(is_high, F.col("mark"))
+        events = (
+            self.marked(valid_reports(flatten(arrivals)))
+            .groupBy("event_id")
+            .agg(
+                F.min(F.struct(*arrival)).alias("first"),
+                F.min(alert).alias("alert"),
+                F.when(F.min(mark) == F.max(mark), F.min(mark)).alias("only_high_batch"),
+            )
         )
-        return events.where("alert.seen_at = last_seen_at").selectExpr(
+        newly_high = self.marked(events).where("only_high_batch = mark")
+        return newly_high.selectExpr(
             "event_id", "alert.*", "first.record_id != alert.record_id AS upgraded"
         )
 
@@ -85,53 +90,50 @@ class HighAlerts(UpdatingJob):
 class RevisedKpis(UpdatingJob):
     """Keeps KPIs by day, country and class right when revisions move events between groups.
 
-    A maximum cannot be taken back, so each group is kept as a histogram of magnitudes. A revision
-    books -1 where the event was and +1 where it is now, and the groups that were touched are
-    summed up again from their histograms, never from their events.
+    A maximum cannot be taken back, so the days that a batch touches are summed up again from a
+    narrow table of their events. The state knows every day that an id was ever reported for, so
+    no other day is opened.
     """
 
     def __init__(self, spark: SparkSession, root: str, countries: PlaceIndex):
         super().__init__(spark, root)
-        group = "event_date date, country_code string, sig_class string"
-        kpis = f"{group}, event_count bigint, avg_mag double, max_mag double"
+        group, day = "event_date date, country_code string, sig_class string", "event_date"
         events = f"event_id string, {group}, mag double"
-        self._events = KeyedTable(spark, f"{root}/events", events, ["event_id"])
-        self._moves = BatchLog(spark, f"{root}/moves", f"{group}, mag double, events bigint")
-        self._kpis = KeyedTable(spark, f"{root}/kpis", kpis, KPI_KEYS)
+        self._events = KeyedTable(spark, f"{root}/events", events, [day, "event_id"], day)
+        kpis = "event_count: bigint, avg_mag: double, max_mag: double"
+        # A day's groups are replaced together, so one that has lost its last event is gone.
+        groups = f"array<struct<country_code: string, sig_class: string, {kpis}>>"
+        self._days = KeyedTable(spark, f"{root}/kpis", f"{day} date, groups {groups}", [day])
         self._countries = countries
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        revision = revision_of("time_ms", "longitude", "latitude", "mag", "sig")
+        revision = revision_of("event_date", "longitude", "latitude", "mag", "sig")
         return (
             valid_reports(flatten(arrivals))
-            .groupBy("event_id")
-            .agg(F.max(revision).alias("latest"))
-            .select("event_id", "latest.*")
             .withColumn("event_date", event_date(F.col("time_ms")))
+            .groupBy("event_id")
+            .agg(F.max(revision).alias("latest"), F.collect_set("event_date").alias("days"))
+            .select("event_id", "days", "latest.*")
         )
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        with cached(enrich(changes, self._countries).select("event_id", *KPI_KEYS, "mag")) as now:
-            before = self._events.read(batch, matching=now.select("event_id"))
-            booked = before.selectExpr("*", "-1 AS events").union(now.selectExpr("*", "1"))
-            self._moves.append(_histogram(booked).where("events != 0"), batch)
-            self._events.upsert(now, batch)
-        touched = self._moves.read().join(self._moves.read([batch]), list(KPI_KEYS), "left_semi")
+        on_each_day = enrich(changes, self._countries).withColumn("day", F.explode("days"))
+        placed = {"removed": F.expr("day != event_date"), "event_date": F.col("day")}
+        self._events.upsert(on_each_day.withColumns(placed), batch)
+
+        touched = changes.selectExpr("explode(days) AS event_date").distinct()
         kpis = (
-            _histogram(touched)
+            self._events.read(days=runs_of(touched, "event_date"))
             .groupBy(*KPI_KEYS)
             .agg(
-                F.expr("sum(events) AS event_count"),
-                F.expr("try_divide(sum(mag * events), sum(nvl2(mag, events, 0))) AS avg_mag"),
-                F.expr("max(mag) FILTER (WHERE events > 0) AS max_mag"),
-                F.expr("sum(events) = 0 AS removed"),
+                F.expr("count(*) AS event_count"),
+                F.expr("avg(mag) AS avg_mag"),
+                F.expr("max(mag) AS max_mag"),
             )
         )
-        self._kpis.upsert(kpis, batch)
+        groups = F.collect_list(F.struct(*kpis.columns[1:])).alias("groups")
+        filled = kpis.groupBy("event_date").agg(groups)
+        self._days.upsert(touched.join(filled, "event_date", "left"), batch)
 
     def result(self) -> DataFrame:
-        return self._kpis.read()
-
-
-def _histogram(moves: DataFrame) -> DataFrame:
-    return moves.groupBy(*KPI_KEYS, "mag").agg(F.sum("events").alias("events"))
+        return self._days.read().select("event_date", F.inline("groups"))

@@ -1,94 +1,154 @@
 """Streams whose output is laid out by run."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from seismolake import schemas
-from seismolake.functions.times import event_date
-from seismolake.layout import CuratedLake, in_runs, runs_of
+from seismolake.functions.times import event_date, millis_to_ts
+from seismolake.layout import CuratedLake
+from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import valid_reports
 from seismolake.operators.flatten import flatten
+from seismolake.operators.payloads import is_usable, judge_responses, payload_records
 from seismolake.operators.place_index import PlaceIndex
+from seismolake.operators.revisions import current_events, revision_of
 from seismolake.plans.curated import build_gold, build_silver
 from seismolake.sinks.batches import BatchLog, KeyedTable
-from seismolake.sources.layers import read_layer
-from seismolake.streaming.job import UpdatingJob
+from seismolake.sinks.runs import add_batch
+from seismolake.sources.layers import read_layer, read_runs
+from seismolake.streaming.job import UpdatingJob, seen
 
 
 class IncrementalRuns(UpdatingJob):
-    """Takes arriving bronze files through the curated silver and gold layers.
+    """Takes arriving files of records through the curated bronze, silver and gold layers.
 
-    The stream only notes which files hold rows of which runs. Each run that a batch touches is
-    then rebuilt from all its files so far, which gives the batch job's result in any order of
-    arrival and is safe to repeat. Other runs are neither read nor written.
+    Each batch is added to the bronze of its runs. Those runs are then rebuilt from all their
+    records so far, which gives the batch job's result in any order of arrival and is safe to
+    repeat. Other runs are neither read nor written. The root must be the stream's own.
     """
 
     def __init__(self, spark: SparkSession, root: str, countries: PlaceIndex):
         super().__init__(spark, root)
         self.lake = CuratedLake(root)
-        self._files = BatchLog(spark, f"{root}/bronze/files", "run_date date, file_path string")
         self._countries = countries
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("run_date", "_metadata.file_path")
+        return arrivals
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        self._files.append(changes.distinct(), batch)
-        runs = runs_of(self._files.read([batch]))
-        files = self._files.read().where(in_runs(runs)).select("file_path").distinct()
-        # Only file names are collected, as Spark itself does to plan any scan.
-        paths = [unquote(path) for (path,) in files.collect()]
-        records = self.spark.read.schema(schemas.RECORDS).parquet(*paths).where(in_runs(runs))
-        build_gold(self.spark, build_silver(records, self.lake, runs), self._countries, self.lake)
+        self._take_records(changes, batch)
+
+    def _take_records(self, records: DataFrame, batch: int) -> DataFrame:
+        """Bring the runs of some records up to date, and return those records as stored."""
+        runs, stored = add_batch(records, self.lake.records, batch)
+        silver = build_silver(read_runs(self.spark, self.lake.records, runs), self.lake, runs)
+        build_gold(self.spark, silver, self._countries, self.lake)
+        return stored
 
     def result(self) -> DataFrame:
         return read_layer(self.spark, self.lake.kpis)
 
 
+class FeedToCatalog(IncrementalRuns):
+    """Takes arriving feed responses through all layers, and keeps one ``catalog`` across the runs.
+
+    Usable payloads are archived and the others set aside. The typed records are written from that
+    archive, so every other stream and analysis can start from this job's bronze.
+    """
+
+    input_schema = schemas.RESPONSES
+
+    _REVISED = (
+        "run_date date, event_ts timestamp, longitude double, latitude double, mag double, "
+        "sig int, net string, country_code string, sig_class string"
+    )
+
+    def __init__(self, spark: SparkSession, root: str, countries: PlaceIndex):
+        super().__init__(spark, root, countries)
+
+        def latest(events: GroupedData) -> DataFrame:
+            revision = F.max(revision_of(*schemas.names(self._REVISED))).alias("latest")
+            return events.agg(revision).select("event_id", "latest.*")
+
+        schema = f"event_id string, updated_ms bigint, record_id bigint, {self._REVISED}"
+        self.catalog = KeyedTable(spark, f"{root}/catalog", schema, ["event_id"], combine=latest)
+
+    def changes(self, arrivals: DataFrame) -> DataFrame:
+        return judge_responses(arrivals).withColumn("run_date", F.col("start_date"))
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        add_batch(changes.where(~is_usable()), self.lake.rejected, batch)
+        _, payloads = add_batch(changes.where(is_usable()), self.lake.payloads, batch)
+        events = current_events(flatten(self._take_records(payload_records(payloads), batch)))
+        timed = events.withColumn("event_ts", millis_to_ts(F.col("time_ms")))
+        self.catalog.upsert(enrich(timed, self._countries), batch)
+
+    def result(self) -> DataFrame:
+        gold = read_layer(self.spark, self.lake.gold)
+        gold_rows = gold.groupBy("event_id").agg(F.count("*").alias("gold_rows"))
+        run_date, event_ts, *described = schemas.names(self._REVISED)
+        columns = ("event_id", run_date, event_ts, "updated_ms", *described, "gold_rows")
+        return self.catalog.read().join(gold_rows, "event_id").select(*columns)
+
+
 class LateArrivals(UpdatingJob):
     """Reports the past days that each run touches with late rows, and keeps those rows.
 
-    Runs must arrive in order, though one run may be spread over several batches.
+    Runs must arrive in order, though one run may be spread over several batches. The state knows
+    each id's first run and the days it was late for, so a batch reads nothing that is stored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        report = (
-            "run_date date, event_date date, days_late int, "
-            "late_rows bigint, event_count bigint, unseen_count bigint"
-        )
-        self.late_rows = BatchLog(spark, f"{root}/late", f"{schemas.RECORDS}, event_date date")
-        self._seen = BatchLog(spark, f"{root}/seen", "id string, first_run date")
-        self._report = KeyedTable(spark, f"{root}/report", report, ["run_date", "event_date"])
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
+        def add_up(days: GroupedData) -> DataFrame:
+            return days.agg(
+                F.expr("max(late_rows) AS late_rows"),
+                F.expr("sum(event_count) AS event_count"),
+                F.expr("sum(unseen_count) AS unseen_count"),
+            )
+
+        keys = ["run_date", "event_date"]
+        counts = "late_rows bigint, event_count bigint, unseen_count bigint"
+        report = f"run_date date, event_date date, {counts}"
+        late = f"{schemas.RECORDS}, event_date date"
+        self._report = KeyedTable(spark, f"{root}/report", report, keys, combine=add_up)
+        self.late_rows = BatchLog(spark, f"{root}/late", late, day="run_date")
+
+    def _dated(self, arrivals: DataFrame) -> DataFrame:
         reports = valid_reports(flatten(arrivals.withColumn("record", F.struct("*"))))
         return reports.select("record.*", event_date(F.col("time_ms")).alias("event_date"))
 
-    def apply(self, changes: DataFrame, batch: int) -> None:
-        self._seen.append(changes.groupBy("id").agg(F.min("run_date").alias("first_run")), batch)
-        self.late_rows.append(changes.where("event_date < run_date"), batch)
-        touched = self.late_rows.read().where(in_runs(runs_of(self.late_rows.read([batch]))))
-        late = touched.groupBy("run_date", "event_date", "id").agg(F.expr("count(*) AS copies"))
-        first_runs = (
-            self._seen.read()
-            .join(late, "id", "left_semi")
-            .groupBy("id")
-            .agg(F.min("first_run").alias("first_run"))
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        late = self._dated(arrivals).where("event_date < run_date")
+        keeping = late.writeStream.foreachBatch(self.late_rows.append)
+        return super().writers(arrivals) | {"late": keeping}
+
+    def changes(self, arrivals: DataFrame) -> DataFrame:
+        late = "if(event_date < run_date, struct(run_date, event_date), NULL) AS late"
+        # A row goes to the state of its id and, without the id, to that of the day it is late for.
+        groups = (
+            self._dated(arrivals)
+            .selectExpr("id", "run_date", late)
+            .selectExpr("run_date", "late", "stack(2, id, NULL, NULL, late) AS (id, day)")
+            .where("id IS NOT NULL OR day IS NOT NULL")
+            .transform(self.marked)
+            .groupBy("id", "day")
+            .agg(F.min("run_date").alias("first_run"), F.count("*").alias("rows"), seen("late"))
         )
-        report = (
-            late.join(first_runs, "id")
-            .groupBy("run_date", "event_date")
-            .agg(
-                F.expr("datediff(run_date, event_date) AS days_late"),
-                F.expr("sum(copies) AS late_rows"),
-                F.expr("count(*) AS event_count"),
-                F.expr("count_if(first_run = run_date) AS unseen_count"),
-            )
+        return self.split_seen(groups)
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        rows = changes.where("id IS NULL").selectExpr("day.*", "rows AS late_rows")
+        events = (
+            changes.where("id IS NOT NULL")
+            .selectExpr("first_run", "inline(fresh)")
+            .selectExpr("*", "1L AS event_count", "bigint(first_run = run_date) AS unseen_count")
         )
-        self._report.upsert(report, batch)
+        self._report.upsert(rows.unionByName(events, allowMissingColumns=True), batch)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        days_late = "datediff(run_date, event_date) AS days_late"
+        counts = ("late_rows", "event_count", "unseen_count")
+        return self._report.read().selectExpr("run_date", "event_date", days_late, *counts)

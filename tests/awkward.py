@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from seismolake.functions.times import DAY_MS, HOUR_MS, MAX_MS, MIN_MS, midnight_ms
 from seismolake.sources.tables import TABLE_SCHEMAS
-from tests.builders import arrow_table, feature, response
+from tests.builders import arrow_table, feature, record, response
 
 RUNS = [date(2024, month, day) for month, day in ((1, 30), (2, 11), (2, 12), (2, 20), (3, 2))]
 CLOCK_CHANGE = datetime(2024, 3, 10, tzinfo=UTC)
@@ -90,6 +90,7 @@ def _records(rng):
             body = _feature(rng, run)
         rows += [body | {"record_id": record_id, "run_date": run}] * rng.choice([1, 1, 1, 1, 3])
     rows.append({"record_id": 5000, "run_date": date(2024, 2, 25)})
+    rows += [record(5001 + n, RUNS[1], name) for n, name in enumerate(["a,b", "a", "b", " "])]
     return rng.sample(rows, len(rows))
 
 

@@ -37,7 +37,8 @@ def test_a_curated_run_and_its_replay(run, root):
     assert data_files(f"{root}/bronze/2024-02-11_quake_data.json")
     assert [done[layer][0]["row_count"] for layer in done] == [3, 2, 2, 1]
     assert done["silver"][0]["path"] == f"{root}/silver/events/run_date=2024-02-11"
-    replayed = run("replay --first 2024-02-01 --last 2024-02-29 --min-magnitude 4", "gazetteer")
+    assert run("restate", "gazetteer", "lookup")["gold"][0]["row_count"] == 2
+    replayed = run("replay --first 2024-02-01 --last 2024-02-29 --min-magnitude 4", "lookup")
     assert replayed["gold"][0]["row_count"] == 1
 
 

@@ -79,10 +79,10 @@ def test_json_counts_only_if_the_whole_text_is_one_value(spark):
     followed_by_more = ["{} x", "{}{}", "{},{}", "{}]", '{},"x"]', "1 2"]
     shapes = {
         "empty": [None, "", " \t\r\n"],
-        "object": ["{}", ' \n{"a": [1]} '],
+        "object": ["{}", ' \n{"a": [1]} ', '{"a": 1e999, "a": "\\ud800"}'],
         "array": ["[]", " [{}]"],
         "scalar": ["null", "42", '"{"', "true"],
-        "invalid": ["{", "{'a': 1}", '{"a": NaN}', *followed_by_more],
+        "invalid": ["{", "{'a': 1}", '{"a": NaN}', "[1,]", "[01]", '"\n"', *followed_by_more],
     }
     check(spark, json_text.json_shape, {t: shape for shape, texts in shapes.items() for t in texts})
 

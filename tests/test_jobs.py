@@ -7,14 +7,18 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from seismolake import schemas
+from seismolake.analytics.quality import audit_payloads
 from seismolake.functions.times import DAY_MS
 from seismolake.layout import BasicLake, CuratedLake, LegacyLake
 from seismolake.operators.flatten import flatten
+from seismolake.operators.payloads import payload_records
 from seismolake.plans import archive, bronze, curated, legacy, reprocess
 from seismolake.plans.basic import run_basic
-from seismolake.plans.catalog import merge_reports, open_catalog
+from seismolake.plans.catalog import merge_reports, open_catalog, save_merged_catalog
 from seismolake.plans.conversion import convert_lines
+from seismolake.plans.lookups import load_country_lookup, refresh_country_lookup
 from seismolake.plans.quarantine import check_balance, quarantine_records
+from seismolake.plans.replay import PROFILES, replay, restate_gold
 from seismolake.plans.serving import GoldTables
 from seismolake.queries import jobs
 from seismolake.sinks.runs import WrittenRuns, write_runs
@@ -28,6 +32,7 @@ from tests.builders import (
     data_files,
     feature,
     frame,
+    gazetteer,
     payload,
     record,
     records,
@@ -95,7 +100,7 @@ def test_an_empty_curated_rerun_clears_its_own_run_in_every_layer(spark, root, c
     assert rows(read_layer(spark, lake.rejected)) == []
     assert [len(data_files(lake.kpis.run_path(day))) for day in (DAY_1, DAY_2)] == [1, 1]
 
-    replayed = reprocess.replay(spark, root, countries, DAY_1, DAY_3)
+    replayed = replay(spark, root, "curated", DAY_1, DAY_3, countries)
     assert replayed.events.row_counts == {DAY_1: 2, DAY_2: 0}
 
 
@@ -124,12 +129,96 @@ def test_a_replay_changes_only_its_range(spark, root, countries, three_runs):
     data_files(lake.records.run_path(DAY_1))[0].write_text("not Parquet")
     untouched = data_files(lake.gold.run_path(DAY_1))
     for _ in range(2):
-        reprocess.replay(spark, root, countries, DAY_2, DAY_3, floor=5.5)
+        replay(spark, root, "curated", DAY_2, DAY_3, countries, floor=5.5)
         kpis = read_layer(spark, lake.kpis)
         assert rows(kpis, "run_date", "max_mag") == [(DAY_1, 2.0), (DAY_2, 6.0)]
     assert data_files(lake.gold.run_path(DAY_1)) == untouched
     with pytest.raises(ValueError, match="before its start"):
-        reprocess.replay(spark, root, countries, DAY_2, DAY_1)
+        replay(spark, root, "curated", DAY_2, DAY_1, countries)
+
+
+def test_a_replayed_basic_run_equals_a_fresh_one(spark, root):
+    body, lake = payload(feature("weak"), feature("strong", mag=5.0)), BasicLake(root)
+    answers = responses(spark, response(1, DAY_1, body), response(2, DAY_2, payload(feature("a"))))
+    run_basic(answers, root, [DAY_2, DAY_3])
+    bronze_files = data_files(lake.payloads.path)
+    fresh = [rows(read_layer(spark, layer)) for layer in (lake.silver, lake.gold)]
+
+    floored = replay(spark, root, "basic", DAY_1, DAY_3, floor=4.5)
+    assert rows(floored.summary(spark)) == [(DAY_2, 2, 1, 1), (DAY_3, 1, 0, 0)]
+    assert rows(read_layer(spark, lake.gold), "run_date", "min_magnitude") == [(DAY_2, 5.0)]
+    replay(spark, root, "basic")
+    assert [rows(read_layer(spark, layer)) for layer in (lake.silver, lake.gold)] == fresh
+    assert data_files(lake.payloads.path) == bronze_files
+
+
+def test_a_legacy_replay_removes_the_copies_of_reruns(spark, root, countries):
+    answers = responses(spark, response(1, DAY_1, payload(feature("a"))))
+    for _ in range(2):
+        legacy.run_legacy(answers, countries, root, [DAY_1])
+    assert read_layer(spark, LegacyLake(root).gold).count() == 3
+    for _ in range(2):
+        replay(spark, root, "legacy", countries=countries)
+    assert rows(read_layer(spark, LegacyLake(root).gold), "id") == [("a",)]
+    with pytest.raises(ValueError, match="rebuilt whole"):
+        replay(spark, root, "legacy", DAY_1, DAY_2, countries)
+
+
+@pytest.mark.parametrize("profile", PROFILES)
+def test_a_daily_job_scans_once_and_its_root_is_refused_to_the_others(
+    spark, root, countries, profile
+):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    answers = responses(spark, response(1, DAY_1, payload(feature("a"))), response(2, DAY_1, ""))
+    job = {"basic": run_basic, "curated": curated.run_curated, "legacy": legacy.run_legacy}[profile]
+    index = [] if profile == "basic" else [countries]
+    job(answers.mapInArrow(counting, answers.schema), *index, root, DAYS)
+    assert scanned.value == 2
+
+    stored = sorted(Path(root).rglob("*"))
+    for other in set(PROFILES) - {profile}:
+        with pytest.raises(ValueError, match=f"of the {profile} job"):
+            replay(spark, root, other, countries=countries)
+    assert sorted(Path(root).rglob("*")) == stored
+
+
+def test_gold_is_restated_only_for_a_new_edition_of_the_gazetteer(spark, root, three_runs):
+    lake, saved = CuratedLake(root), f"{root}/lookup"
+    curated.build_silver(three_runs, lake, DAYS)
+    silver, places = data_files(lake.silver.path), [(1, "EE", 0.0, 90.0), (2, "WW", 0.0, -90.0)]
+    for edition, expected in (([], [None] * 3), (places, ["EE", "EE", "WW"])):
+        assert restate_gold(spark, root, refresh_country_lookup(gazetteer(spark, *edition), saved))
+        for layer in (lake.gold, lake.kpis):
+            assert [code for (code,) in rows(read_layer(spark, layer), "country_code")] == expected
+
+    stored = data_files(root)
+    refresh_country_lookup(gazetteer(spark, *reversed(places)), saved)
+    assert restate_gold(spark, root, load_country_lookup(spark, saved)) is None
+    assert data_files(root) == stored and data_files(lake.silver.path) == silver
+
+
+def test_a_valid_body_of_any_size_lands_all_its_features(spark, root):
+    one = json.dumps(feature("a", note="x" * 8000))
+    count = 160 * 2**20 // len(one)
+    body = f"""'{{"metadata": {{"count": {count + 1}}}, "features": [' || repeat('{one},', {count})
+        || '{one}]}}' || repeat(' ', int(id)) AS body"""
+    answer = responses(spark, response(1, DAY_1, None)).drop("body").join(spark.range(0, 1, 1, 1))
+    answer = answer.selectExpr("*", body).drop("id")
+    landing = bronze.land_bronze(answer, CuratedLake(root), [DAY_1])
+    assert landing.features.row_counts == {DAY_1: count + 1}
+    assert rows(audit_payloads(answer), "shape", "count_matches") == [("object", True)]
+
+
+def test_a_response_whose_features_cannot_be_numbered_fails_the_job(spark):
+    archived = frame(spark, [(2**62, payload(feature("a")), DAY_1)], schemas.PAYLOADS)
+    with pytest.raises(PySparkException, match="cannot number"):
+        payload_records(archived).collect()
 
 
 def test_a_resumed_job_skips_finished_stages_and_replaces_leftovers(
@@ -208,6 +297,34 @@ def test_the_catalogue_ignores_batch_order_repeats_and_a_stopped_merge(spark, ro
     assert found == [(DAY_2, 2, DAY_1, DAY_3)]
 
 
+def test_a_merge_reads_nothing_that_is_stored(spark, root):
+    catalog = open_catalog(spark, root)
+    merge_reports(catalog, flatten(records(spark, record(1, DAY_1, "a", updated=2))))
+    stored = {path: path.read_bytes() for path in data_files(root)}
+    for path in stored:
+        path.write_text("made-up damage")
+    merge_reports(catalog, flatten(records(spark, record(2, DAY_2, "a", updated=1))))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert rows(catalog.read(), "record_id", "last_run_date") == [(1, DAY_2)]
+
+
+def test_every_reported_id_refers_to_its_merged_event(spark, root):
+    reports = records(
+        spark,
+        record(1, DAY_1, "a", ids=",a,x,", net="aa"),
+        record(2, DAY_1, None, ids="x, B"),
+        record(3, DAY_1, " b", net="bb"),
+        record(4, DAY_1, "a,b"),
+        record(5, DAY_1, ""),
+        record(6, DAY_1, " "),
+    )
+    layers = save_merged_catalog(flatten(reports), root)
+    merged, ids = (read_layer(spark, layer) for layer in layers)
+    assert rows(ids) == [("", ""), (" ", " "), (" b", " b"), ("a", " b"), ("a,b", "a,b")]
+    assert rows(merged.where("merged_count > 1"), "event_id", "net_count") == [(" b", 2)]
+
+
 def test_registering_again_and_dropping_leave_the_files(spark, root, countries, three_runs):
     lake, served = CuratedLake(root), GoldTables(spark, "some")
     curated.build_gold(spark, curated.build_silver(three_runs, lake, DAYS), countries, lake)

@@ -50,6 +50,6 @@ def test_an_index_beyond_the_limit_is_not_broadcast(spark, awkward_tables, plan)
     assert "Broadcast" not in plan(steps.report_countries(spark, awkward_tables))
 
 
-def test_a_line_is_parsed_once_whatever_is_filtered_afterwards(spark, awkward_tables, plan):
+def test_a_line_is_judged_and_read_once_whatever_is_filtered_later(spark, awkward_tables, plan):
     text = plan(valid_reports(flatten(parse_features(inputs.lines(spark, awkward_tables)))))
-    assert (text.count("from_json("), text.count("parseJson(")) == (1, 1)
+    assert re.findall(r"from_json\((\w+)", text) == ["ArrayType", "StructField"]

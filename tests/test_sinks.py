@@ -11,7 +11,7 @@ from seismolake import storage
 from seismolake.layout import Layer, LegacyLake
 from seismolake.operators.flatten import stamp_run
 from seismolake.operators.payloads import parse_payloads
-from seismolake.sinks.batches import BatchLog, KeyedTable
+from seismolake.sinks.batches import BatchLog, KeyedTable, Span
 from seismolake.sinks.files import append_layer, export_report, write_feature_arrays
 from seismolake.sinks.runs import Files, write_runs
 from seismolake.sources.layers import read_layer, read_runs, stored_runs
@@ -96,13 +96,34 @@ def test_a_large_run_is_shared_among_array_files(spark, root):
 
 def test_a_batch_counts_once_and_only_when_finished(spark, root):
     log = BatchLog(spark, root, PAIRS)
-    frame(spark, [("half-written", 0)], PAIRS).write.parquet(log.folder(0))
+    frame(spark, [("half-written", 0)], PAIRS).write.parquet(log.folder(Span(0, 0)))
     assert rows(log.read()) == []
     log.append(frame(spark, [("a", 1)], PAIRS), 0)
     log.append(frame(spark, [("offered again", 2)], PAIRS), 0)
     assert rows(log.read()) == [("a", 1, 0)]
 
 
+def test_a_log_merges_its_folders_and_keeps_every_batch(spark, root):
+    log = BatchLog(spark, root, "n bigint, day date", day="day", merge_after=3)
+    days = [DAY_1, DAY_2] * 5
+    for batch, day in enumerate(days):
+        log.append(frame(spark, [(batch, day)], "n bigint, day date"), batch)
+    assert log.spans() == [Span(0, 8), Span(9, 9)] and len(log.superseded_folders()) == 12
+    assert rows(log.read()) == [(n, day, n) for n, day in enumerate(days)]
+    assert rows(log.read(first=2, before=7, days=[DAY_2]), "n") == [(3,), (5,)]
+
+
+def test_a_combining_table_adds_each_batch_once_through_compactions(spark, root):
+    def add_up(groups):
+        return groups.agg({"n": "sum"}).toDF("key", "n")
+
+    table = KeyedTable(spark, root, "key string, n bigint", ["key"], None, add_up, compact_after=2)
+    for batch in (0, 1, 1, 2, 2):
+        arrived = [(None, 1), (None, 1), (f"k{batch}", 1)]
+        table.upsert(frame(spark, arrived, "key string, n bigint"), batch)
+    assert rows(table.read()) == [("k0", 1), ("k1", 1), ("k2", 1), (None, 6)]
+
+
 def test_a_keyed_table_follows_upserts_and_removals_through_compactions(spark, root):
     table, expected = KeyedTable(spark, root, PAIRS, ["key"], compact_after=2), {}
     for batch in range(6):

@@ -1,18 +1,41 @@
 """Streams give the batch result whatever the batch borders, the order of arrival and the stops."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from seismolake.functions.times import HOUR_MS
+from seismolake.analytics.aftershocks import neighbour_counts
+from seismolake.functions.times import DAY_MS, HOUR_MS
+from seismolake.layout import CuratedLake
+from seismolake.operators.flatten import flatten
 from seismolake.operators.place_index import GREAT_CIRCLE, build_place_index
+from seismolake.operators.revisions import current_events
+from seismolake.plans.bronze import land_bronze
+from seismolake.plans.replay import replay
 from seismolake.queries import inputs, plain_sql
 from seismolake.sinks.batches import BatchLog
+from seismolake.sources.layers import read_layer
 from seismolake.streaming.activity import DeduplicatedRollup, SlidingActivity, SwarmSessions
 from seismolake.streaming.responses import FeedHealth, PayloadIngest
 from seismolake.streaming.revisions import HighAlerts, LatestRevisions, RevisedKpis
-from seismolake.streaming.runs import IncrementalRuns, LateArrivals
-from tests.builders import DAY_1, DAY_2, NOON, data_files, record, records
+from seismolake.streaming.runs import FeedToCatalog, IncrementalRuns, LateArrivals
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    NOON,
+    data_files,
+    feature,
+    gazetteer,
+    payload,
+    record,
+    records,
+    response,
+    responses,
+)
 from tests.compare import ask, assert_same_table, rows
 
 ORDERS = {
@@ -52,6 +75,7 @@ def deliver(spark, job, inbox, *arrivals):
         ("stream_sliding_activity", SlidingActivity, None, "shuffled"),
         ("stream_swarm_sessions", SwarmSessions, None, "shuffled"),
         ("incremental_daily_runs", IncrementalRuns, inputs.countries, "shuffled"),
+        ("feed_to_catalog_job", FeedToCatalog, inputs.countries, "responses"),
         ("stream_high_alerts", HighAlerts, towns, "by_run"),
         ("stream_late_arrivals", LateArrivals, None, "by_run"),
     ],
@@ -60,16 +84,20 @@ def test_a_crash_within_a_batch_loses_and_repeats_nothing(
     spark, awkward_tables, tmp_path, root, monkeypatch, name, job_class, index, order
 ):
     arguments = [spark, root, *([index(spark, awkward_tables)] if index else [])]
-    inbox, append = tmp_path / "in box", BatchLog.append
+    inbox = tmp_path / "in box"
+
+    def crashing_after(write):
+        def write_then_crash(*args, **options):
+            write(*args, **options)
+            raise OSError("made-up crash after the first write of a batch")
 
-    def append_then_crash(*args):
-        append(*args)
-        raise OSError("made-up crash after the first write of a batch")
+        return write_then_crash
 
     for part in deliveries(awkward_tables, order, inbox):
         if part == 1:
             with monkeypatch.context() as patch:
-                patch.setattr(BatchLog, "append", append_then_crash)
+                patch.setattr(BatchLog, "append", crashing_after(BatchLog.append))
+                patch.setattr(DataFrameWriter, "save", crashing_after(DataFrameWriter.save))
                 with pytest.raises(StreamingQueryException, match="made-up"):
                     job_class(*arguments).catch_up(str(inbox))
         else:
@@ -136,7 +164,58 @@ def test_a_late_report_joins_two_bursts(spark, tmp_path, root):
 def test_incremental_runs_leave_untouched_runs_as_they_are(spark, tmp_path, root, countries):
     job, inbox = IncrementalRuns(spark, root, countries), tmp_path / "inbox"
     deliver(spark, job, inbox, record(1, DAY_1, "a"), record(2, DAY_2, "b"))
-    first_run = [path for path in data_files(root) if str(DAY_1) in path.parent.name]
+    first_run = [path for path in data_files(root) if str(DAY_1) in str(path)]
     deliver(spark, job, inbox, record(3, DAY_2, "c"))
     assert rows(job.result(), "run_date", "event_count") == [(DAY_1, 1), (DAY_2, 2)]
-    assert len(first_run) == 3 and all(path.exists() for path in first_run)
+    assert len(first_run) == 4 and all(path.exists() for path in first_run)
+
+
+def spoil_rows(path):
+    """Made-up damage: the file's footer stays, but reading any of its rows now fails."""
+    data = path.read_bytes()
+    footer = 8 + int.from_bytes(data[-8:-4], "little")
+    path.write_bytes(data[:4] + bytes(len(data) - footer - 4) + data[-footer:])
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+@pytest.mark.parametrize(
+    "job_class", [RevisedKpis, LateArrivals, SlidingActivity, SwarmSessions, DeduplicatedRollup]
+)
+def test_a_batch_reads_no_stored_row_of_days_it_does_not_touch(
+    spark, tmp_path, root, countries, job_class
+):
+    job = job_class(spark, root, *([countries] if job_class is RevisedKpis else []))
+
+    def on_day(day, number):
+        return record(number, DAY_2 + timedelta(days=number), f"e{day}", time=NOON + day * DAY_MS)
+
+    deliver(spark, job, tmp_path / "inbox", *(on_day(day, day) for day in range(0, 30, 10)))
+    for path in data_files(root):
+        spoil_rows(path)
+    deliver(spark, job, tmp_path / "inbox", on_day(5, 40), on_day(40, 41))
+    deliver(spark, job, tmp_path / "inbox", on_day(5, 42), on_day(40, 43))
+
+
+def test_an_alert_is_raised_once_though_the_clock_goes_back(spark, tmp_path, root, monkeypatch):
+    towns = build_place_index(gazetteer(spark, (1, "AA", 0.0, 0.0)), GREAT_CIRCLE)
+    for number, sig in enumerate([60, 600, 700]):
+        monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(-sig // 500)))
+        job = HighAlerts(spark, root, towns)
+        deliver(spark, job, tmp_path / "inbox", record(number, DAY_1, "a", sig=sig))
+    assert rows(job.result(), "record_id", "upgraded") == [(1, True)]
+
+
+def test_landed_records_feed_the_streams_and_the_analyses(spark, tmp_path, root, countries):
+    body = payload(feature("main", mag=" 6.5 ", net="aa"), feature("after", time=NOON + 5))
+    answers = responses(spark, response(7, DAY_1, body), response(-3, DAY_2, body))
+    landed = land_bronze(answers, CuratedLake(f"{root}/landed"), [DAY_1, DAY_2], typed=True)
+    stored = read_layer(spark, landed.features.layer)
+    assert stored.schema == records(spark).schema
+
+    job = IncrementalRuns(spark, f"{root}/runs", countries)
+    deliver(spark, job, tmp_path / "inbox", *stored.toArrow().to_pylist())
+    assert rows(job.result(), "run_date", "event_count") == [(DAY_1, 2), (DAY_2, 2)]
+    replay(spark, job.root, "curated", DAY_2, DAY_2, countries, floor=6)
+    assert rows(job.result(), "run_date", "event_count") == [(DAY_1, 2), (DAY_2, 1)]
+    counts = neighbour_counts(current_events(flatten(stored)))
+    assert rows(counts, "event_id", "after_1d") == [("main", 1)]
