@@ -180,8 +180,8 @@ def publish_shards(
 ) -> DataFrame:
     """Rebalance the map in ``<root>/slot_maps`` for these documents, write them and read them back.
 
-    The first call makes the map with ``slots`` slots. Each call writes a folder per shard under
-    ``<root>/version=N``, and saves the map of that version last, once its files are complete.
+    The first call makes the map with ``slots`` slots. Each call saves a new version of it, and
+    writes a folder per shard under ``<root>/version=N``. Earlier versions stay as they are.
     """
     spark, maps = documents.sparkSession, f"{root}/slot_maps"
     if not storage.exists(spark, f"{maps}/1.json"):
@@ -189,9 +189,9 @@ def publish_shards(
     current = SlotMap.load(spark, maps)
     loads = measure_slots(documents, len(current.owners), id_col, text_col)
     edited = current.rebalanced(loads, shards)
+    edited.save(spark, maps)
 
     placed = assign_shards(documents, edited, loads, id_col=id_col, text_col=text_col)
     folder = f"{root}/version={edited.version}"
-    placed.write.parquet(folder, mode="overwrite", partitionBy="shard", compression="zstd")
-    edited.save(spark, maps)
+    placed.write.parquet(folder, partitionBy="shard", compression="zstd")
     return spark.read.schema(placed.schema).parquet(folder).select(*placed.columns)
