@@ -29,8 +29,13 @@ class SpanSettings:
     sentences: int = 3
     min_bytes: int = 64
     """So many sentences are a span unless they are short enough to recur by chance."""
-    ample_bytes: int = 128
-    """Fewer sentences are a span too if they are this long, which is about 25 words."""
+    ample_bytes: int = 96
+    """Fewer sentences are a span too if they are this long, which is about 20 words."""
+    part_words: int | None = 5
+    """A long sentence counts as several, each of at least so many words. None leaves it whole.
+
+    A passage is then found even if it is pasted in mid-sentence or has no punctuation.
+    """
 
 
 def remove_repeated_spans(
@@ -105,17 +110,34 @@ def _sentence_ends(joined: bytes) -> np.ndarray:
     return np.sort(np.concatenate([spaced, np.flatnonzero(roles == _LINE_BREAK)])) + 1
 
 
+def _inner_cuts(words: Words, first_words: np.ndarray, reach: int) -> np.ndarray:
+    """Pick the words at which long sentences are cut, alike wherever the same words recur.
+
+    They end a word pair whose hash is the least within ``reach`` words, all of one sentence.
+    """
+    lengths = np.diff(first_words, append=len(words.hashes))
+    inner = np.maximum(lengths - 2 * reach - 1, 0)
+    at, pairs = np.repeat(first_words, inner) + reach + steps(inner), words.grams(2)
+    for away in range(1, reach + 1):
+        at = at[(pairs[at] < pairs[at - away]) & (pairs[at] <= pairs[at + away])]
+    return at + 1
+
+
 def _spans(texts: pa.Array, settings: SpanSettings) -> pa.ListArray:
     """List each text's spans, with their byte range and whether the text had them before."""
     joined, offsets = join_lines(utf8(texts))
     for stop in _FULL_WIDTH_STOPS:
         joined = joined.replace(stop, b"\n".rjust(len(stop)))
     words, breaks = Words.of_joined(joined, offsets), _sentence_ends(joined)
-    words_before = np.searchsorted(words.starts, breaks)
-    worded = np.flatnonzero(np.diff(words_before))
-    first_words = words_before[worded]
-    sentences = hash_runs(words.hashes, np.diff(words_before)[worded])
+    starts = breaks[np.flatnonzero(np.diff(np.searchsorted(words.starts, breaks)))]
+    if settings.part_words:
+        cuts = _inner_cuts(words, np.searchsorted(words.starts, starts), settings.part_words)
+        starts = np.sort(np.concatenate([starts, words.starts[cuts]]))
+    first_words = np.searchsorted(words.starts, starts)
+    sentences = hash_runs(words.hashes, np.diff(first_words, append=len(words.hashes)))
     rows, sizes = words.rows[first_words], np.add.reduceat(words.ends - words.starts, first_words)
+    # What has no words, such as a blank line, goes with the sentence before it.
+    ends = np.minimum(np.append(starts, len(joined))[1:], offsets[rows + 1])
 
     first, last = _shortest_spans(sizes, settings)
     in_one_text = rows[first] == rows[last]
@@ -126,8 +148,8 @@ def _spans(texts: pa.Array, settings: SpanSettings) -> pa.ListArray:
     again[np.unique(hashes + mix(rows.astype(np.uint64)), return_index=True)[1]] = False
     spans = {
         "hash": hashes.view(np.int64),
-        "start": (breaks[worded[first]] - offsets[rows]).astype(np.int32),
-        "end": (breaks[worded[last] + 1] - offsets[rows]).astype(np.int32),
+        "start": (starts[first] - offsets[rows]).astype(np.int32),
+        "end": (ends[last] - offsets[rows]).astype(np.int32),
         "again": again,
     }
     bounds = np.searchsorted(rows, np.arange(len(offsets))).astype(np.int32)

@@ -3,20 +3,20 @@
 import random
 import re
 
-from seismolake.llm.sentence_dedup import remove_repeated_spans
+from seismolake.llm.sentence_dedup import SpanSettings, remove_repeated_spans
 from tests.compare import rows
-from tests.llm.corpus import documents, prose, sentence
+from tests.llm.corpus import documents, prose, sentence, words
 
 
 def brute_force(texts):
     seen, cleaned = set(), []
     for sentences in texts:
-        words, removed = [tuple(re.findall(r"\w+", each.lower())) for each in sentences], set()
-        for first in range(len(words)):
-            for end in range(first + 1, len(words) + 1):
-                run = tuple(words[first:end])
+        split, removed = [tuple(re.findall(r"\w+", each.lower())) for each in sentences], set()
+        for first in range(len(split)):
+            for end in range(first + 1, len(split) + 1):
+                run = tuple(split[first:end])
                 size = sum(len(word.encode()) for each in run for word in each)
-                if (len(run) >= 3 and size >= 64 or size >= 128) and run in seen:
+                if (len(run) >= 3 and size >= 64 or size >= 96) and run in seen:
                     removed.update(range(first, end))
                 seen.add(run)
         cleaned.append("".join(each for n, each in enumerate(sentences) if n not in removed))
@@ -34,12 +34,25 @@ def test_exactly_the_sentences_of_non_first_runs_are_removed(spark):
             sentences += [sentence(rng), *pool[start : start + rng.randint(0, 5)]]
         texts.append([each + rng.choice(" \n") for each in sentences * rng.choice([1, 1, 1, 2])])
     table = documents(spark, enumerate(map("".join, texts)))
-    assert rows(remove_repeated_spans(table)) == [
+    assert rows(remove_repeated_spans(table, SpanSettings(part_words=None))) == [
         (n, text, len("".join(texts[n])) - len(text), text != "".join(texts[n]))
         for n, text in enumerate(brute_force(texts))
     ]
 
 
+def test_passages_of_over_fifty_words_are_found_in_mid_sentence_and_without_stops(spark):
+    rng = random.Random(19)
+    passages = [words(rng, 51, "bb") for _ in range(100)]
+    passages += [prose(rng, 20, "bb").split()[:51] for _ in range(100)]
+    hosts = [(words(rng, 30), passage, words(rng, 30)) for passage in passages * 2]
+    texts = [" ".join(before + passage + after) for before, passage, after in hosts]
+    cleaned = rows(remove_repeated_spans(documents(spark, enumerate(texts))), "doc_id", "text")
+    changed = [text != texts[n] for n, text in cleaned]
+    assert not any(changed[:200]) and sum(changed[200:]) >= 196
+    for (before, _, after), (_, text) in zip(hosts, cleaned):
+        assert text.startswith(" ".join(before)) and text.endswith(" ".join(after))
+
+
 def test_odd_rows(spark):
     rng = random.Random(9)
     passage, other, long_text = prose(rng, 6), prose(rng, 6), prose(rng, 20_000)
