@@ -32,10 +32,11 @@ def found(spark, vectors, **settings):
     return rows(dedup_embeddings(table, PivotSettings(**settings)))
 
 
-@pytest.mark.parametrize("width", [64, 384])
-def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark, width):
+@pytest.mark.parametrize(("width", "topic_weight"), [(64, 0), (384, 0), (64, 1.3)])
+def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark, width, topic_weight):
     rng = np.random.default_rng(1)
-    centres = unit(rng.normal(size=(2000, width)))
+    topics = np.tile(rng.normal(size=(5, width)), (400, 1))
+    centres = unit(rng.normal(size=(2000, width)) + topic_weight * topics)
     partners = at_cosine(rng, centres[:600], 0.9001), at_cosine(rng, centres[600:900], 0.8999)
     vectors = np.vstack([centres, *partners])
     links, true_links = np.array([found(spark, vectors), brute_force(vectors)])[:, :, 1]
