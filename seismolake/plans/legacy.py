@@ -83,9 +83,10 @@ def append_gold(
 
 def _once_per_appending_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:
     """Repeat a row for each run that finds it in silver and starts before its time."""
-    last_start = F.least(event_date(F.unix_millis("time") - 1), F.lit(max(runs, default=None)))
+    latest_possible = event_date(F.unix_millis("time") - 1)
+    last_start = F.least(latest_possible, F.lit(max(runs, default=None)))
     return (
-        silver.where(F.col("run_date") <= last_start)
+        silver.where(latest_possible.isNotNull() & (F.col("run_date") <= last_start))
         .withColumn("start", F.explode(F.sequence("run_date", last_start)))
         .where(in_runs(runs, "start"))
     )

@@ -153,7 +153,7 @@ def test_a_replayed_basic_run_equals_a_fresh_one(spark, root):
 
 
 def test_a_legacy_replay_removes_the_copies_of_reruns(spark, root, countries):
-    answers = responses(spark, response(1, DAY_1, payload(feature("a"))))
+    answers = responses(spark, response(1, DAY_1, payload(feature("a"), feature("b", time=2**62))))
     for _ in range(2):
         legacy.run_legacy(answers, countries, root, [DAY_1])
     assert read_layer(spark, LegacyLake(root).gold).count() == 3
