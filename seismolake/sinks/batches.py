@@ -5,15 +5,15 @@ that is offered again is either rewritten or, once marked, left alone. So a rest
 nor repeats rows, and what a batch writes grows with the batch, not with the table.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake import schemas, storage
-from seismolake.layout import Layer, in_runs
+from seismolake.layout import Layer
 from seismolake.operators.ranking import first_per_group
 from seismolake.sources.layers import read_folders
 
@@ -86,13 +86,10 @@ class BatchLog:
             self._write(self._read(newest).hint("rebalance"), merged)
             spans[-self._merge_after :] = [merged]
 
-    def read(
-        self, first: int = 0, before: int = _NO_LIMIT, days: Iterable[date] | None = None
-    ) -> DataFrame:
-        """Read a range of the finished batches, or all. With ``days``, no other day is opened."""
+    def read(self, first: int = 0, before: int = _NO_LIMIT) -> DataFrame:
+        """Read a range of the finished batches, or all of them."""
         spans = [span for span in self.spans() if span.last >= first and span.first < before]
-        rows = self._read(spans).where(F.col("batch").between(first, before - 1))
-        return rows if days is None else rows.where(in_runs(days, self._day))
+        return self._read(spans).where(F.col("batch").between(first, before - 1))
 
     def size_bytes(self, first: int) -> int:
         """Return the size of the folders that hold the batches from ``first`` on."""
@@ -133,11 +130,13 @@ class KeyedTable:
         self._columns = schemas.names(schema)
         self._combine = combine
         self._compact_after = compact_after
+        self._path = path
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, day, merge_after=None)
-        # Every snapshot starts a log of its own, so that no merge rewrites what is already folded.
-        self._changes_after = lambda snapshot: BatchLog(
-            spark, f"{path}/changes/from_{snapshot + 1}", f"{schema}, removed boolean", day
-        )
+        self._change_log = partial(BatchLog, spark, schema=f"{schema}, removed boolean", day=day)
+
+    def _changes_after(self, snapshot: int) -> BatchLog:
+        """Every snapshot starts a log of its own, so no merge rewrites what is already folded."""
+        return self._change_log(f"{self._path}/changes/from_{snapshot + 1}")
 
     def _snapshot(self, before: int = _NO_LIMIT) -> int:
         """Return the batch of the latest snapshot, or -1 if there is none."""
@@ -148,13 +147,16 @@ class KeyedTable:
         snapshot = self._snapshot()
         return max((s.last for s in self._changes_after(snapshot).spans()), default=snapshot) + 1
 
-    def read(self, before: int = _NO_LIMIT, days: Sequence[date] | None = None) -> DataFrame:
-        """Return the table as it is, or as it was before a batch; whole, or for some days."""
+    def read(self, before: int = _NO_LIMIT, only: Column | str = "true") -> DataFrame:
+        """Return the table as it is, or as it was before a batch.
+
+        ``only`` is a condition on the keys. Files that it rules out are skipped.
+        """
         snapshot = self._snapshot(before)
-        changes = self._changes_after(snapshot).read(before=before, days=days)
+        changes = self._changes_after(snapshot).read(before=before).where(only)
         if snapshot < 0:
             return self._resolved(changes)
-        stored = self._snapshots.read(snapshot, snapshot + 1, days)
+        stored = self._snapshots.read(snapshot, snapshot + 1).where(only)
         # As a struct, null keys match. With few changes, the snapshot isn't even shuffled.
         changed = changes.select(F.struct(*self._keys).alias("changed_key"))
         matching = changed, F.struct(*self._keys) == F.col("changed_key")

@@ -171,7 +171,7 @@ class SwarmSessions(UpdatingJob):
     def apply(self, changes: DataFrame, batch: int) -> None:
         cell = list(self._CELL)
         slots = changes.where("event_id IS NULL").drop("event_id", "known", "fresh")
-        stored = self._bursts.read(batch).where(self._near(slots)).join(slots, cell, "left_semi")
+        stored = self._bursts.read(batch, only=self._near(slots)).join(slots, cell, "left_semi")
         arrived = slots.join(self._bookings(changes), [*cell, "slot"], "left")
         pieces = stored.unionByName(arrived, allowMissingColumns=True)
         with cached(with_island(pieces, cell, "first_ms", "last_ms", self._gap_ms)) as joined:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.significance import HIGH_SIG
 from seismolake.functions.times import event_date, millis_to_ts
-from seismolake.layout import runs_of
+from seismolake.layout import in_runs, runs_of
 from seismolake.operators.enrich import enrich
 from seismolake.operators.filters import valid_reports
 from seismolake.operators.flatten import flatten
@@ -123,7 +123,7 @@ class RevisedKpis(UpdatingJob):
 
         touched = changes.selectExpr("explode(days) AS event_date").distinct()
         kpis = (
-            self._events.read(days=runs_of(touched, "event_date"))
+            self._events.read(only=in_runs(runs_of(touched, "event_date"), "event_date"))
             .groupBy(*KPI_KEYS)
             .agg(
                 F.expr("count(*) AS event_count"),

@@ -110,7 +110,7 @@ def test_a_log_merges_its_folders_and_keeps_every_batch(spark, root):
         log.append(frame(spark, [(batch, day)], "n bigint, day date"), batch)
     assert log.spans() == [Span(0, 8), Span(9, 9)] and len(log.superseded_folders()) == 12
     assert rows(log.read()) == [(n, day, n) for n, day in enumerate(days)]
-    assert rows(log.read(first=2, before=7, days=[DAY_2]), "n") == [(3,), (5,)]
+    assert rows(log.read(first=2, before=4), "n") == [(2,), (3,)]
 
 
 def test_a_combining_table_adds_each_batch_once_through_compactions(spark, root):
