@@ -1,11 +1,16 @@
 """Finding a document's row again after a shuffle, and storing results that took large shuffles."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.session import overriding
 from seismolake.storage import materialize
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def row_key(documents: DataFrame, id_col: str, text_col: str) -> Column:
     """Return a join key that only rows with the same id and text share. Nulls match in it."""
@@ -20,6 +25,7 @@ def keyed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def materialize_and_release(frame: DataFrame) -> DataFrame:
     """Materialize a frame, and have Spark free the shuffle files behind it at once."""
-    releasing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overriding(frame.sparkSession, releasing):
-        return materialize(frame.select("*"))  # the setting is read when a frame is made
+    # The setting is read when a frame is made, so other work in the session is left alone.
+    with _CHANGING_SETTINGS, overriding(frame.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        releasing = frame.select("*")
+    return materialize(releasing)
