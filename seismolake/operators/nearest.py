@@ -25,13 +25,12 @@ def _cell_id(lat: str, lon: str, size: str) -> str:
 
 def _with_cell(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataFrame:
     """Add the lists of each row's cell; ``place_ids`` is null for a row that is off the globe."""
-    # A row tries its cell at every size, and exactly one of these is in the index.
+    # A row tries its cell at the sizes that occur around it, and exactly one is in the index.
     # Rows off the globe borrow the cell of (0, 0), so that the join keeps them.
     located = f"abs({lat}) <= 90 AND abs({lon}) <= 180"
-    tried = f"if({located}, {_cell_id(lat, lon, 'cell_size')}, {_cell_id('0', '0', 'cell_size')})"
-    sizes = ", ".join(f"{size}D" for size in index.cell_sizes)
-    sized = frame.selectExpr("*", f"explode(array({sizes})) AS cell_size")
-    tries = sized.selectExpr("*", f"{tried} AS cell_id")
+    spot = f"if({located}, {lat}, 0)", f"if({located}, {lon}, 0)"
+    sized = frame.selectExpr("*", f"explode({index.sizes_at(*spot)}) AS cell_size")
+    tries = sized.selectExpr("*", f"{_cell_id(*spot, 'cell_size')} AS cell_id")
 
     own_id = f"{_cell_id('south', 'west', 'size')} AS cell_id"
     if index.outline is not None:
@@ -41,7 +40,7 @@ def _with_cell(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataF
 
 
 def _with_place_id(frame: DataFrame, index: PlaceIndex, lat: str, lon: str) -> DataFrame:
-    if not index.cell_sizes:
+    if not index.size_map.any():
         return frame.withColumn("place_id", F.lit(None).cast("bigint"))
     distances = F.zip_with("plats", "plons", partial(index.metric.distance, F.col(lat), F.col(lon)))
     # Lists are in order of id, so the first least distance also settles ties.

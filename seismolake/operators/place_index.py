@@ -5,7 +5,7 @@ places that can be among the nearest for some point in it.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,10 @@ from seismolake.storage import materialize_measured
 # Cutting stops at about 400 m, however many places are left.
 _SMALLEST_DEGREES = 4.0**-4
 
+# The globe in squares of this size, as rows and columns, for noting which cell sizes occur where.
+_SQUARE_DEGREES = 4
+_SQUARES = (180 // _SQUARE_DEGREES + 1, 360 // _SQUARE_DEGREES + 1)
+
 Embedding = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -48,13 +52,14 @@ class PlaceIndex:
 
     A cell has ``south``, ``west``, ``size`` and the lists ``place_ids``, ``plats`` and ``plons``
     in order of id. Where only the lists are too large to broadcast, ``outline`` has the cells
-    without them, so that a row can find its cell before it is shuffled.
+    without them, so that a row can find its cell before it is shuffled. ``size_map`` has, for
+    each square of the globe, a bit for every size of cell that occurs in it.
     """
 
     cells: DataFrame
     outline: DataFrame | None
     places: DataFrame
-    cell_sizes: Sequence[float]
+    size_map: np.ndarray
     metric: Metric
     k: int
 
@@ -65,18 +70,35 @@ class PlaceIndex:
         """Store and measure cells that were built from these places with this metric and ``k``."""
         cells, measured = materialize_measured(
             cells,
-            # Sizes are powers of two, so one number has a bit for each that occurs.
-            sizes=F.expr(f"bit_or(int(size / {_SMALLEST_DEGREES}D))"),
+            sizes=F.expr(f"collect_set(array({_square('south', 'west')}, size))"),
             bytes=F.expr("sum(104 + 24 * size(place_ids))"),
             outline_bytes=F.expr("32 * count(*)"),
         )
-        bits = range(measured["sizes"].bit_length())
-        sizes = [_SMALLEST_DEGREES * 2**bit for bit in bits if measured["sizes"] >> bit & 1]
+        sizes = np.zeros(_SQUARES, int)
+        for square, size in measured["sizes"] or ():
+            row, column = divmod(int(square), _SQUARES[1])
+            span = math.ceil(size / _SQUARE_DEGREES)
+            sizes[row : row + span, column : column + span] |= int(size / _SMALLEST_DEGREES)
         outline = None
         if measured["outline_bytes"] <= broadcast_limit(cells.sparkSession) < measured["bytes"]:
             outline = F.broadcast(cells.select("south", "west", "size"))
         return cls(broadcast_if_small(cells, measured["bytes"]), outline, places, sizes, metric, k)
 
+    def sizes_at(self, lat: str, lon: str) -> str:
+        """Return SQL for the sizes that the cell of a point on the globe may have; mostly one."""
+        masks, choice = np.unique(self.size_map, return_inverse=True)
+        lists = (
+            ", ".join(f"{_SMALLEST_DEGREES * 2**bit}D" for bit in range(32) if mask >> bit & 1)
+            for mask in masks
+        )
+        code = f"substr(X'{choice.astype(np.uint8).tobytes().hex()}', {_square(lat, lon)} + 1, 1)"
+        return f"array({', '.join(f'array({sizes})' for sizes in lists)})[ascii(string({code}))]"
+
+
+def _square(lat: str, lon: str) -> str:
+    row, column = (f"int(({axis}) / {_SQUARE_DEGREES})" for axis in (f"{lat} + 90", f"{lon} + 180"))
+    return f"{row} * {_SQUARES[1]} + {column}"
+
 
 def build_place_index(
     places: DataFrame,
