@@ -3,6 +3,10 @@
 A vector is described by its nearest reference points, the pivots, in order. Close vectors see the
 pivots in nearly the same order, so only those that meet in enough of the pivots' inverted lists
 are compared (Téllez, Chávez and Navarro, "Succinct nearest neighbor search", 2013).
+
+A vector is in many lists, so it travels to them as a code of one byte per value, with the distance
+by which that rounding moved it. By the triangle inequality the codes prove most candidates to be
+links or not. Only the vectors of pairs that they leave in doubt follow in full.
 """
 
 import math
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.linking import TILE, deal_into_tiles, least_reachable
+from seismolake.llm.rows import materialize_and_release
 from seismolake.llm.sampling import sample_distinct
 from seismolake.llm.words import steps
 from seismolake.operators.graph import least_nodes
@@ -22,6 +27,12 @@ from seismolake.storage import materialize
 
 _SCORES_AT_ONCE = 1 << 21
 
+# 128 bits that stand in for a vector when copies are matched with their original.
+_DIGEST = "struct(xxhash64(vector) AS low, xxhash64(1, vector) AS high) AS digest"
+
+_SEAT = (*TILE, "block", "id")
+_OUTCOME = ", ".join(f"{name} long" for name in (*_SEAT, "links", "partner", "doubts"))
+
 
 @dataclass(frozen=True)
 class PivotSettings:
@@ -55,27 +66,28 @@ def dedup_embeddings(
     nothing, and vectors of different lengths not with each other. A repeated id counts once, with
     its least usable vector. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = embeddings.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(vector_col).cast("array<double>").alias("vector"),
-    )
+    rows = embeddings.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":  # floats are widened only inside the tasks
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = rows.where(
         "id IS NOT NULL AND exists(vector, x -> x != 0) "
         "AND forall(vector, x -> nvl(abs(x) < double('inf'), false))"
     )
-    vectors = materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
-    distinct = materialize(
+    vectors = materialize_and_release(usable.groupBy("id").agg(F.min("vector").alias("vector")))
+    distinct = materialize_and_release(
         vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     links = _links(build_index(distinct, settings), settings)
 
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     classes = least_reachable(links.selectExpr("id AS a", "partner AS b"))
-    outcomes = distinct.join(counts, "id", "left").join(classes, "id", "left")
+    originals = distinct.selectExpr("id", "copies", _DIGEST)
+    outcomes = originals.join(counts, "id", "left").join(classes, "id", "left")
     outcomes = outcomes.selectExpr(
-        "vector", "nvl(links, 0) + copies - 1 AS links", "nvl(least, id) AS least"
+        "digest", "nvl(links, 0) + copies - 1 AS links", "nvl(least, id) AS least"
     )
-    linked = vectors.join(materialize(outcomes.where("links > 0")), "vector").drop("vector")
+    outcomes = materialize(outcomes.where("links > 0"))
+    linked = vectors.selectExpr("id", _DIGEST).join(outcomes, "digest")
     return (
         rows.select("id")
         .distinct()
@@ -115,10 +127,13 @@ def choose_pivots(vectors: DataFrame, settings: PivotSettings) -> np.ndarray:
 def build_index(vectors: DataFrame, settings: PivotSettings) -> DataFrame:
     """Add each ``vector``'s ``pivots``, nearest first, and the ``ball`` that it lies in, if any.
 
-    A ball reaches half the threshold angle around a pivot, so all its members are linked.
+    A ball reaches half the threshold angle around a pivot, so all its members are linked. ``code``
+    is the vector rounded to bytes; as unit vectors, the two are less than ``error`` apart.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(choose_pivots(vectors, settings))
     ball_cosine = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+    added = {"pivots": "array<int>", "ball": "int", "code": "binary", "error": "float"}
+    schema = vectors.withColumns({name: F.lit(None).cast(added[name]) for name in added}).schema
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = shared.value
@@ -133,10 +148,26 @@ def build_index(vectors: DataFrame, settings: PivotSettings) -> DataFrame:
                 folded = part["vector"].value_lengths().to_numpy() != pivots.shape[1]
                 ball = pa.array(nearest[:, 0], mask=folded | (cosines.max(axis=1) < ball_cosine))
                 ranked = pa.array(list(nearest), pa.list_(pa.int32()))
-                yield part.append_column("pivots", ranked).append_column("ball", ball)
+                columns = [*part.columns, ranked, ball, *_encode(part["vector"])]
+                yield pa.record_batch(columns, names=schema.names)
+
+    return materialize(vectors.mapInArrow(describe, schema))
+
 
-    added = {"pivots": F.lit(None).cast("array<int>"), "ball": F.lit(None).cast("int")}
-    return materialize(vectors.mapInArrow(describe, vectors.withColumns(added).schema))
+def _encode(vectors: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Round directions to a byte per value, and bound the distance by which that moves each."""
+    lengths = vectors.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+
+    def norms(values: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.add.reduceat(values**2, starts))
+
+    values = vectors.flatten().to_numpy().astype(float)
+    values /= np.maximum.reduceat(np.abs(values), starts).repeat(lengths)
+    rounded = np.rint(127 * values)
+    moves = values / norms(values).repeat(lengths) - rounded / norms(rounded).repeat(lengths)
+    codes = [code.tobytes() for code in np.split(rounded.astype(np.int8), starts[1:])]
+    return pa.array(codes, pa.binary()), pa.array((norms(moves) + 1e-6).astype(np.float32))
 
 
 def _links(index: DataFrame, settings: PivotSettings) -> DataFrame:
@@ -156,18 +187,41 @@ def _links(index: DataFrame, settings: PivotSettings) -> DataFrame:
         "1 AS size",
         "nvl(ball != largest, true) AS probe",
     )
-    tiles = deal_into_tiles(members, settings.block_rows).join(index, "id").groupBy(*TILE)
-    compared = tiles.applyInArrow(
-        lambda tile: _compare(tile, settings), "id long, links long, partner long"
-    )
-    return materialize(compared.union(within_balls.selectExpr("id", "total - copies", "partner")))
+
+    def compared(seats: DataFrame, described: DataFrame, compare) -> DataFrame:
+        tiles = seats.select(*_SEAT).join(described, "id").groupBy(*TILE)
+        outcomes = tiles.applyInArrow(lambda tile: compare(tile.sort_by("id"), settings), _OUTCOME)
+        return materialize_and_release(outcomes)
+
+    seats = deal_into_tiles(members, settings.block_rows)
+    screened = compared(seats, index.drop("vector"), _screen)
+    settled = compared(screened.where("doubts > 0"), index, _settle)
+    found = screened.union(settled).where("links > 0").select("id", "links", "partner")
+    return found.union(within_balls.selectExpr("id", "total - copies", "partner"))
 
 
-def _compare(tile: pa.Table, settings: PivotSettings) -> pa.Table:
-    """Verify the candidate pairs in one tile of one inverted list."""
-    tile = tile.sort_by("id")
+def _screen(tile: pa.Table, settings: PivotSettings) -> pa.Table:
+    """Count the links that the codes prove, and the ``doubts`` that they leave."""
+    a, b, proven = _possible_links(tile, settings)
+    return _outcomes(tile, a[proven], b[proven], np.append(a[~proven], b[~proven]))
+
+
+def _settle(tile: pa.Table, settings: PivotSettings) -> pa.Table:
+    """Count the links among the pairs that the codes left in doubt, by their exact cosines."""
+    a, b, proven = _possible_links(tile, settings)
+    a, b = a[~proven], b[~proven]
+    vectors = _rescaled(_matrix(tile["vector"]).astype(float))
+    linked = _cosines(vectors, a, b) >= settings.threshold
+    return _outcomes(tile, a[linked], b[linked], np.empty(0, int))
+
+
+def _possible_links(tile: pa.Table, settings: PivotSettings) -> tuple[np.ndarray, ...]:
+    """Return the candidate pairs of rows that the codes don't rule out, and which they prove.
+
+    Codes are whole numbers, so a pair's verdict is the same whatever else is in the tile.
+    """
     group, low, high = (tile[name][0].as_py() for name in TILE)
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
+    blocks, errors = tile["block"].to_numpy(), tile["error"].to_numpy()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     pivots, balls = _matrix(tile["pivots"]), tile["ball"].fill_null(-1).to_numpy()
 
@@ -175,18 +229,30 @@ def _compare(tile: pa.Table, settings: PivotSettings) -> pa.Table:
     wanted &= (balls[left, None] != balls[right]) | (balls[right] < 0)
     if low == high:
         wanted &= left[:, None] < right
-    rows, columns = wanted.any(axis=1), wanted.any(axis=0)
-    left, right, wanted = left[rows], right[columns], wanted[rows][:, columns]
+    a, b = np.nonzero(wanted)
+    a, b = left[a], right[b]
+
+    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1)
+    distances = np.sqrt(np.maximum(2 - 2 * _cosines(codes.astype(float), a, b), 0))
+    beyond, slack = distances - math.sqrt(2 - 2 * settings.threshold), errors[a] + errors[b]
+    possible = beyond <= slack
+    return a[possible], b[possible], (beyond < -slack)[possible]
+
 
-    vectors = _rescaled(_matrix(tile["vector"]))
+def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Return the cosines of some pairs of rows, from one product of the rows that they name."""
+    (left, row), (right, column) = (np.unique(side, return_inverse=True) for side in (a, b))
     norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-    a, b = np.nonzero(wanted & (cosines >= settings.threshold))
-    a, b = left[a], right[b]
+    return (vectors[left] @ vectors[right].T)[row, column] / (norms[a] * norms[b])
+
+
+def _outcomes(tile: pa.Table, a: np.ndarray, b: np.ndarray, doubtful: np.ndarray) -> pa.Table:
+    """Sum up linked pairs and doubtful rows as one row per member that has either."""
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    partners = ids[least_nodes(a, b, len(ids))]
-    found = {"id": ids, "links": links.astype(np.int64), "partner": partners}
-    return pa.table(found).filter(links > 0)
+    doubts, partners = np.bincount(doubtful, minlength=len(ids)), ids[least_nodes(a, b, len(ids))]
+    found = {"links": links.astype(np.int64), "partner": partners, "doubts": doubts}
+    return pa.table({name: tile[name] for name in _SEAT} | found).filter(links + doubts > 0)
 
 
 def _candidates(

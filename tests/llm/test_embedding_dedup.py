@@ -56,6 +56,18 @@ def test_hot_clusters_copies_and_chains_in_split_lists(spark):
     assert found(spark, vectors, block_rows=32) == brute_force(vectors)
 
 
+@pytest.mark.parametrize("element", ["float", "double"])
+def test_pairs_too_near_the_threshold_for_their_codes_are_counted_exactly_once(spark, element):
+    rng = np.random.default_rng(3)
+    crowd = at_cosine(rng, np.repeat(unit(rng.normal(size=(1, 48))), 120, axis=0), 0.9**0.5)
+    edges = at_cosine(rng, crowd[:20], 0.9 + 1e-9), at_cosine(rng, crowd[20:40], 0.9 - 1e-9)
+    vectors = np.vstack([crowd, *edges]).astype({"float": "f4", "double": "f8"}[element])
+    schema = f"vec_id bigint, embedding array<{element}>"
+    one_list = PivotSettings(max_pivots=1, block_rows=50)
+    result = dedup_embeddings(documents(spark, enumerate(vectors.tolist()), schema), one_list)
+    assert rows(result) == brute_force(vectors.astype(float))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     table = [
