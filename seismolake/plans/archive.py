@@ -19,8 +19,8 @@ _RELATIVE_PATH = r"\A(?!/)[\w/-]*\z"
 def append_to_folders(rows: DataFrame, root: str) -> Layer:
     """Add rows as Parquet files in the folders beneath ``root`` that their ``folder`` names.
 
-    Spark can only write ``column=value`` folders, so one job writes those and the finished files
-    are then moved into place.
+    Spark can only write ``column=value`` folders, so one job writes those and they are then moved
+    into place. A new folder takes one rename, however many files it holds.
     """
     spark = rows.sparkSession
     refusal = F.raise_error(F.concat_ws(" ", F.lit("not a plain relative path:"), "folder"))
@@ -33,7 +33,7 @@ def append_to_folders(rows: DataFrame, root: str) -> Layer:
         for name in storage.list_names(spark, staging):
             if name.startswith("folder="):
                 target = f"{root}/{unquote(name.removeprefix('folder='))}"
-                storage.move_files(spark, f"{staging}/{name}", target)
+                storage.move_folder(spark, f"{staging}/{name}", target)
     return Layer(root, _ROW)
 
 

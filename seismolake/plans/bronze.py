@@ -1,13 +1,15 @@
 """The bronze stage: keep what the feed sent, so that any run can be audited and replayed."""
 
+import posixpath
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake import storage
 from seismolake.functions.json_text import feature_fields, payload_features
 from seismolake.layout import CuratedLake, Layer, checked_runs, in_runs
 from seismolake.operators.payloads import (
@@ -17,7 +19,7 @@ from seismolake.operators.payloads import (
     payload_records,
 )
 from seismolake.sinks.runs import Files, WrittenRuns, for_each_run, run_summary, write_runs
-from seismolake.storage import cached
+from seismolake.sources.layers import read_runs
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def open_responses(
     The verdicts are cached for a ``with`` block, so its outputs share one scan and one parse.
     """
     dated = responses.withColumn("run_date", F.col(run_column))
-    return cached(judge_responses(dated.where(in_runs(run_dates))))
+    return storage.cached(judge_responses(dated.where(in_runs(run_dates))))
 
 
 def write_payloads(opened: DataFrame, layer: Layer, run_dates: Iterable[date]) -> WrittenRuns:
@@ -83,13 +85,24 @@ def land_bronze(
 
 
 def copy_to_dated_paths(spark: SparkSession, features: WrittenRuns, pattern: str) -> None:
-    """Copy each run's feature lines to the path at which older readers look for them."""
+    """Copy each run's feature lines to the path at which older readers look for them.
 
-    def copy(run_date: date) -> None:
-        lines = spark.read.text(features.layer.run_path(run_date))
-        lines.write.mode("overwrite").text(pattern.format(run_date=run_date))
-
-    for_each_run(copy, features.run_dates)
+    One job writes all the runs that have no copy yet, so a backfill of years is a single scan.
+    A run that is empty, or whose copy has to be replaced, takes a job of its own.
+    """
+    paths = {run: pattern.format(run_date=run) for run in features.run_dates}
+    new = [run for run in features.filled_runs if not storage.exists(spark, paths[run])]
+    if new:
+        with storage.staging_folder(spark, posixpath.dirname(paths[new[0]]) or ".") as staging:
+            staged = replace(features.layer, path=staging)
+            write_runs(read_runs(spark, features.layer, new), staged, new, Files.AS_THEY_ARE)
+            for run in new:
+                storage.move_folder(spark, staged.run_path(run), paths[run])
+
+    def overwrite(run: date) -> None:
+        spark.read.text(features.layer.run_path(run)).write.mode("overwrite").text(paths[run])
+
+    for_each_run(overwrite, paths.keys() - new)
 
 
 def landing_report(spark: SparkSession, landing: Landing) -> DataFrame:

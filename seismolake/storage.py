@@ -90,6 +90,17 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
             raise OSError(f"could not move {file.toString()} to {target}")
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Put a freshly written folder in place: by one rename, or file by file if one is there."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        move_files(spark, source, target)
+        return
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Lend a new hidden folder inside ``parent``, and remove that folder afterwards."""

@@ -72,6 +72,26 @@ def test_bronze_keeps_payloads_whole_and_both_layouts_read_alike(spark, root):
         read_features(spark, [DAY_1])
 
 
+def test_dated_copies_of_new_runs_take_one_job_and_a_rerun_replaces_only_its_own(spark, root):
+    lake, context = CuratedLake(root), spark.sparkContext
+
+    def land(event_id, days):
+        answers = (response(n, day, payload(feature(event_id))) for n, day in enumerate(days))
+        return bronze.land_bronze(responses(spark, *answers), lake, days).features
+
+    backfill = land("first", DAYS)
+    context.setLocalProperty("spark.jobGroup.id", root)
+    try:
+        bronze.copy_to_dated_paths(spark, backfill, lake.dated_features)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    bronze.copy_to_dated_paths(spark, land("again", [DAY_2]), lake.dated_features)
+
+    assert len(context.statusTracker().getJobIdsForGroup(root)) == 1
+    copied = read_features(spark, DAYS, dated_pattern=lake.dated_features)
+    assert rows(copied, "run_date", "id") == [(DAY_1, "first"), (DAY_2, "again"), (DAY_3, "first")]
+
+
 def test_the_basic_job_writes_an_ordered_rollup_and_reports_its_counts(spark, root):
     body = payload(
         feature("a", time=None), feature("", time=NOON + DAY_MS), feature(None), feature("b")
@@ -372,6 +392,14 @@ def test_the_archive_lies_in_its_folders_and_survives_migration(spark, root, awk
     assert data_files(folders.path) == files
 
 
+def test_appending_to_old_and_new_archive_folders_loses_nothing(spark, root):
+    for batch in ([("a", "x/y"), ("b", "x/y/")], [("c", "x"), ("d", "x/y"), ("e", "x/y/z")]):
+        folders = archive.append_to_folders(frame(spark, batch, "id string, folder string"), root)
+    assert rows(read_layer(spark, folders, recursive=True), "id") == [(name,) for name in "abcde"]
+    found = {str(path.parent.relative_to(root)) for path in data_files(root)}
+    assert found == {"x", "x/y", "x/y/z"}
+
+
 def test_an_archive_folder_cannot_lead_outside_the_root(spark, root):
     with pytest.raises(PySparkException, match="not a plain relative path"):
         archive.append_to_folders(frame(spark, [("a", "../x")], "id string, folder string"), root)
