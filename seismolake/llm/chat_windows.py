@@ -25,11 +25,11 @@ from seismolake.operators.ordered import slice_in_order, with_running
 from seismolake.operators.sizing import as_lookup
 from seismolake.storage import materialize
 
-_WINDOWS = (
-    "first_turn long, repeated_turns int, text string, "
-    "loss_spans array<struct<start: int, end: int>>, "
-    "input_ids array<int>, loss_mask array<boolean>, over_budget boolean"
+_TEXTS = (
+    "first_turn long, repeated_turns int, out_of int, text string, "
+    "loss_spans array<struct<start: int, end: int>>"
 )
+_WINDOWS = f"{_TEXTS}, input_ids array<int>, loss_mask array<boolean>, over_budget boolean"
 _AUDIT = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, n_windows long"
@@ -60,7 +60,8 @@ def format_conversations(
     has, and the number of ``repeated_turns`` before that. ``loss_spans`` are the characters of its
     ``text`` that the new assistant turns say. ``loss_mask`` marks their tokens in ``input_ids``,
     and the end marker after each, so that a model learns to stop. A turn too long for any window is
-    never cut; its window is ``over_budget``.
+    never cut; its window is ``over_budget``. ``out_of`` is the conversation's number of windows,
+    or null if it fills a segment and so may go on in another task.
 
     A null role or text is empty, and the rows without ``conv_id`` are one conversation. Null turn
     numbers come last, ties are ordered by role and text, and a repeated row is a turn of its own.
@@ -94,16 +95,27 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     ``turns_sha256`` digests "role, line break, text, line break" of each of its ``n_turns``.
     ``loss_sha256`` digests all text under loss, unescaped, which has ``loss_chars`` code points.
-    Its ``n_windows`` have ``formatted_chars`` in all. Windows are streamed, never gathered.
+    Its ``n_windows`` have ``formatted_chars`` in all.
+
+    Windows may come in any order. A conversation that lies whole in one place is digested there,
+    so only the texts of the others are shuffled, and those are streamed, never gathered.
     """
 
-    def audits(rows: Iterable[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_audit(own)}
+    def audit_whole(rows: Iterable[dict]) -> Iterator[dict]:
+        for (conv_id, out_of), own in groupby(rows, itemgetter("conv_id", "out_of")):
+            if out_of and len(own := sorted(own, key=itemgetter("first_turn"))) == out_of:
+                yield {"conv_id": conv_id, **_audit(own)}
+            else:
+                yield from own
+
+    def audit_rest(rows: Iterable[dict]) -> Iterator[dict]:
+        for (conv_id, audited), own in groupby(rows, itemgetter("conv_id", "n_windows")):
+            yield next(own) if audited else {"conv_id": conv_id, **_audit(own)}
 
-    texts = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
-    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_sorted_rows(ordered, audits, _AUDIT)
+    texts = windows.select("conv_id", *StructType.fromDDL(_TEXTS).names)
+    partly = _map_sorted_rows(texts, audit_whole, f"{_TEXTS}, {_AUDIT}")
+    ordered = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_sorted_rows(ordered, audit_rest, _AUDIT)
 
 
 def _map_sorted_rows(frame: DataFrame, transform, added_columns: str) -> DataFrame:
@@ -171,14 +183,15 @@ def _segment_windows(
     position = segment * settings.segment_turns - carried + len(system)
 
     lengths = [len(turn.tokens) for turn in turns]
-    spans = choose_spans(lengths, max(carried - len(system), 0), room, settings)
-    for back, start, end in spans if turns else [(0, 0, 0)]:
+    spans = [*choose_spans(lengths, max(carried - len(system), 0), room, settings)] or [(0, 0, 0)]
+    out_of = len(spans) if segment == 0 and len(rows) < settings.segment_turns else None
+    for back, start, end in spans:
         is_first = segment == 0 and start == 0
         repeated = 0 if is_first else len(system) + start - back
         window = _window(system + turns[back:end], repeated)
         over_budget = len(window["input_ids"]) > settings.max_tokens
         first_turn = 0 if is_first else position + start
-        yield {"first_turn": first_turn, "over_budget": over_budget, **window}
+        yield {"first_turn": first_turn, "out_of": out_of, "over_budget": over_budget, **window}
 
 
 def _window(turns: list[RenderedTurn], repeated: int) -> dict:

@@ -11,6 +11,7 @@ from itertools import compress, groupby
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from seismolake.llm import chat_template as template
 from seismolake.llm.chat_windows import (
@@ -76,6 +77,17 @@ def test_spans_fill_the_budget_and_repeat_only_the_history_that_fits():
     assert list(spans) == [(0, 0, 4), (2, 4, 5), (5, 5, 6), (6, 6, 7)]
 
 
+def test_a_conversation_shorter_than_a_segment_knows_its_number_of_windows(windows, conversations):
+    for conv_id, out_of, count in rows(windows.groupBy("conv_id", "out_of").count()):
+        assert out_of == (count if len(conversations[conv_id]) < SETTINGS.segment_turns else None)
+
+
+@pytest.mark.parametrize("order", ["conv_id, -first_turn", "first_turn, conv_id"])
+def test_the_audit_is_the_same_whether_windows_lie_together_or_apart(windows, order):
+    arranged = windows.coalesce(1).sortWithinPartitions(*map(F.expr, order.split(", ")))
+    assert rows(audit_windows(arranged)) == rows(audit_windows(windows))
+
+
 def test_the_audit_equals_digests_of_the_source(windows, conversations):
     expected = []
     for conv_id, turns in conversations.items():
