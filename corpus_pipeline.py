@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeats keep their ``doc_id``. A source without any words is left out.
     """
-    return mixing.repeat_documents(docs, recipe.mix_plan(docs, mixing.word_count("text")))
+    return mixing.repeat_documents(docs, recipe.mix_plan(recipe.document_sizes(docs)))
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Mixing sources to target weights, by repeating and thinning their documents.
 
-``source_sizes`` adds up each source, ``plan_mix`` turns weights into repetition rates, and
-``repeat_documents`` applies them. Nothing about the sources is collected, so there may be millions.
+``source_sizes`` adds up each source, ``plan_mix`` turns weights into repetition rates,
+``choose_seeds`` picks draws that come close to the targets, and ``repeat_documents`` applies them.
+Nothing about the sources is collected, so there may be millions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +60,39 @@ def plan_mix(sources: DataFrame, total_share: float = 1.0, max_rate: float = 4.0
     return planned.withColumn("rate", F.expr("nvl(try_divide(target, source_size), 0D)"))
 
 
+def _copies(rate: Column, seed: Column, source: Column, doc_id: Column) -> Column:
+    lucky = uniform(seed, source, doc_id) < rate - F.floor(rate)
+    return F.floor(rate).cast("int") + lucky.cast("int")
+
+
+def choose_seeds(
+    documents: DataFrame,
+    plan: DataFrame,
+    size: Column,
+    seeds: Sequence[int] = range(32),
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> DataFrame:
+    """Add to each source of a plan the ``seed`` whose draws come closest to its target.
+
+    Under one fixed seed, the luck of a few long documents can put a small source far off. All the
+    seeds are tried in one aggregation, and a tie goes to the least. A null size is 0, and a source
+    without documents gets the least seed.
+    """
+    rows = documents.select(F.col(source_col), F.col(id_col), size).toDF("source", "id", "size")
+    rates = as_lookup(plan.selectExpr("source AS planned", "rate"))
+
+    def trial(seed: int) -> Column:
+        copies = _copies(F.col("rate"), F.lit(seed), F.col("source"), F.col("id"))
+        miss = F.abs(F.sum(copies * F.col("size")) - F.max("rate") * F.sum("size"))
+        return F.struct(miss.alias("miss"), F.lit(seed).alias("seed"))
+
+    best = F.array_min(F.array(*map(trial, seeds)))["seed"].alias("best")
+    chosen = rows.join(rates, F.expr("source <=> planned")).groupBy("planned").agg(best)
+    seeded = plan.join(chosen, F.expr("source <=> planned"), "left")
+    return seeded.withColumn("seed", F.coalesce("best", F.lit(min(seeds)))).drop("planned", "best")
+
+
 def repeat_documents(
     documents: DataFrame,
     plan: DataFrame,
@@ -67,13 +103,14 @@ def repeat_documents(
     """Emit each row ``floor(rate)`` times, and once more with the fraction as its chance.
 
     The columns stay as they are, whatever their names. The draw is a hash of the seed, the source
-    and the id, so reruns agree, and rows that share those, null included, fare alike. A source
-    that the plan doesn't list is left out. An empty table gives an empty result.
+    and the id, so reruns agree, and rows that share those, null included, fare alike. ``seed`` is
+    for a plan without seeds of its own. A source that the plan doesn't list is left out. An empty
+    table gives an empty result.
     """
-    rates = as_lookup(plan.selectExpr("source AS planned", "rate + 0 AS rate"))
-    source, rate = documents[source_col], rates["rate"]
-    lucky = uniform(F.lit(seed), source, documents[id_col]) < rate - F.floor(rate)
-    copies = F.floor(rate).cast("int") + lucky.cast("int")
+    plan = plan if "seed" in plan.columns else plan.withColumn("seed", F.lit(seed))
+    rates = as_lookup(plan.selectExpr("source AS planned", "rate + 0 AS rate", "seed + 0 AS seed"))
+    source = documents[source_col]
+    copies = _copies(rates["rate"], rates["seed"], source, documents[id_col])
     joined = documents.join(rates, source.eqNullSafe(rates["planned"]))
     repeated = F.struct(documents["*"]).alias("row"), F.explode(F.array_repeat(F.lit(0), copies))
     return joined.select(*repeated).select("row.*")

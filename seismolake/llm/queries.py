@@ -18,7 +18,7 @@ from seismolake.llm.surrogates import replace_personal_data
 from seismolake.llm.tables import read_table
 from seismolake.llm.weighted_minhash import near_duplicate_classes
 from seismolake.operators.sizing import as_lookup
-from seismolake.storage import materialize, scratch_folder
+from seismolake.storage import scratch_folder
 
 SURROGATE_SECRET_SETTING = "spark.seismolake.surrogateSecret"
 _PUBLIC_SECRET = "not a secret"
@@ -86,10 +86,8 @@ def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's ``size``, its source's size and ``target``, and its words ``taken``."""
-    documents = read_table(spark, tables, "documents")
-    size = mixing.word_count("text").alias("size")
-    sized = materialize(documents.select("doc_id", "source", size))
-    plan = recipe.mix_plan(sized, F.col("size"))
+    sized = recipe.document_sizes(read_table(spark, tables, "documents"))
+    plan = recipe.mix_plan(sized)
     mixed = mixing.repeat_documents(sized, plan).withColumn("taken", F.col("size"))
     # Each document is listed once more with nothing taken, so that those left out have a row.
     listed = mixed.unionByName(sized.withColumn("taken", F.lit(0)))

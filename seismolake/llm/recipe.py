@@ -1,8 +1,9 @@
 """The choices that make up the standard training corpus, shared by the queries and the pipeline."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from seismolake.llm import mixing
+from seismolake.storage import materialize
 
 MIN_QUALITY = 0.3
 SHARDS = 24
@@ -17,7 +18,14 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1").select("doc_id")
 
 
-def mix_plan(documents: DataFrame, size: Column) -> DataFrame:
-    """Return each source's size, weight, target and repetition rate."""
-    weighted = mixing.with_cycled_weights(mixing.source_sizes(documents, size), SOURCE_WEIGHTS)
-    return mixing.plan_mix(weighted, MIX_SHARE, MAX_REPEATS)
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """Store each ``doc_id`` and ``source`` with its ``size`` in words, so texts are split once."""
+    size = mixing.word_count("text").alias("size")
+    return materialize(documents.select("doc_id", "source", size))
+
+
+def mix_plan(sized: DataFrame) -> DataFrame:
+    """Turn ``document_sizes`` into each source's size, weight, target, repetition rate and seed."""
+    sources = mixing.with_cycled_weights(mixing.source_sizes(sized, sized["size"]), SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(sources, MIX_SHARE, MAX_REPEATS)
+    return materialize(mixing.choose_seeds(sized, plan, sized["size"]))

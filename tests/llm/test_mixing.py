@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from seismolake.llm import mixing
 from tests.builders import frame
@@ -59,3 +60,21 @@ def test_rows_are_repeated_at_their_rate_and_reruns_agree(spark):
     totals = Counter(source for source, _ in taken)
     assert totals == pytest.approx({source: 2000 * rate for source, rate in rates.items()}, abs=60)
     assert all(abs(copies - rates[source]) < 1 for (source, _), copies in Counter(taken).items())
+
+
+def test_chosen_seeds_bring_small_sources_of_uneven_documents_to_their_targets(spark):
+    names = [*"abcdefghi", None]
+    uneven = [(n, "w " * (n // 10) ** 2, names[n % 10]) for n in range(200)]
+    table = documents(spark, [*uneven, (None, None, "a"), (None, None, "wordless")], SOURCED)
+    rates = [(name, 0.5) for name in (*names, "wordless", "absent")]
+    plan, size = frame(spark, rates, "source string, rate double"), F.length("text")
+    target = sum(n**2 for n in range(20))
+
+    def worst_miss(plan):
+        taken = dict(rows(mixing.source_sizes(mixing.repeat_documents(table, plan), size)))
+        return max(abs(taken[name] / target - 1) for name in names)
+
+    seeded = mixing.choose_seeds(table, plan, size)
+    assert worst_miss(seeded) < 0.05 < 0.25 < worst_miss(plan)
+    assert rows(seeded) == rows(mixing.choose_seeds(table.repartition(7), plan, size))
+    assert {("absent", 0.5, 0), ("wordless", 0.5, 0)} < set(rows(seeded))

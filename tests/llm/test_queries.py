@@ -130,7 +130,7 @@ def test_the_mix_meets_its_targets(joined):
     sources = table.groupby("source").agg({"size": "sum", "taken": "sum", "target": "first"})
     assert list(table["size"]) == [len(text.split()) for text in table.original]
     assert sources.target.sum() == pytest.approx(1.5 * sources["size"].sum())
-    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.25)
+    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.05)
     assert (table.taken <= 2 * table["size"]).all()
 
 
