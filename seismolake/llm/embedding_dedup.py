@@ -4,6 +4,10 @@ A vector is described by its nearest reference points, the pivots, in order. Clo
 pivots in nearly the same order, so only those that meet in enough of the pivots' inverted lists
 are compared (Téllez, Chávez and Navarro, "Succinct nearest neighbor search", 2013).
 
+The pivots are bounded in number, so their lists lengthen with the table. A long list is divided by
+the next pivot that a pair shares. That leaves the candidates the same, and spares a vector from
+meeting the many members with which it has only the list in common.
+
 A vector is in many lists, so it travels to them as a code of one byte per value, with the distance
 by which that rounding moved it. By the triangle inequality the codes prove most candidates to be
 links or not. Only the vectors of pairs that they leave in doubt follow in full.
@@ -15,10 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.linking import TILE, deal_into_tiles, least_reachable
+from seismolake.llm.linking import TILE, deal_into_tiles, least_reachable, meets_own_block
 from seismolake.llm.rows import materialize_and_release
 from seismolake.llm.sampling import sample_distinct
 from seismolake.llm.words import steps
@@ -30,8 +34,8 @@ _SCORES_AT_ONCE = 1 << 21
 # 128 bits that stand in for a vector when copies are matched with their original.
 _DIGEST = "struct(xxhash64(vector) AS low, xxhash64(1, vector) AS high) AS digest"
 
-_SEAT = (*TILE, "block", "id")
-_OUTCOME = ", ".join(f"{name} long" for name in (*_SEAT, "links", "partner", "doubts"))
+_SEAT = (*TILE, "block", "id", "probe")
+_OUTCOME = [f"bigint(NULL) AS {name}" for name in ("links", "partner", "doubts")]
 
 
 @dataclass(frozen=True)
@@ -170,30 +174,83 @@ def _encode(vectors: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pa.array(codes, pa.binary()), pa.array((norms(moves) + 1e-6).astype(np.float32))
 
 
+def inverted_lists(index: DataFrame, settings: PivotSettings) -> DataFrame:
+    """Return each ``id`` once per ``group``, which is one of the ``parts`` of a pivot's ``list``.
+
+    A pair is compared in the list of the least pivot that it shares, and in the part of the next.
+    Members of a list's largest ball need not meet each other; every other member is a ``probe``.
+    """
+
+    def eligible(rank: int) -> str:
+        """Name the pivots that can have this rank among those that a candidate pair shares."""
+        return f"slice(pivots, 1, greatest(size(pivots) - {settings.min_shared}, 0) + {rank})"
+
+    postings = (
+        index.selectExpr("id", "ball", "size(vector) AS width", "sort_array(pivots) AS pivots")
+        .selectExpr("*", f"explode({eligible(1)}) AS list")
+        .selectExpr("*", f"filter({eligible(2)}, other -> other > list) AS later")
+    )
+    by_ball = postings.groupBy("list", "ball").agg(
+        F.count("*").alias("members"), F.sum(F.size("later")).alias("entries")
+    )
+    lists = by_ball.groupBy("list").agg(
+        F.expr("max(struct(members, ball)) FILTER (WHERE ball IS NOT NULL) AS largest"),
+        F.sum("members").alias("members"),
+        F.expr(f"int(ceil(2 * sum(entries) / {settings.block_rows})) AS proposed"),
+    )
+    lists = F.broadcast(materialize(lists))  # one row per pivot at most
+    postings = postings.join(lists, "list").selectExpr("*", "nvl(ball != largest.ball, true) probe")
+    divided = F.broadcast(materialize(_worth_dividing(postings, settings)))
+    return (
+        postings.join(divided, "list", "left")
+        .withColumn("parts", F.expr("nvl(parts, 1)"))
+        .withColumn("part", _parts_named())
+        .selectExpr("struct(width, list, parts, part) AS group", "id", "1 AS size", "probe")
+    )
+
+
+def _parts_named() -> Column:
+    named = "array_distinct(transform(later, other -> other % parts))"
+    return F.expr(f"explode(if(parts > 1, {named}, array(0)))")
+
+
+def _worth_dividing(postings: DataFrame, settings: PivotSettings) -> DataFrame:
+    """Return each ``list`` whose members go to fewer tiles if it is divided, with its ``parts``.
+
+    That is counted, since the members of one cluster would all meet again in each of their parts.
+    """
+
+    def seats(members: Column, probes: Column) -> Column:
+        return members * F.greatest(F.ceil(probes / settings.block_rows) - 1, F.lit(1))
+
+    probes = F.expr("members - nvl(largest.members, 0)")
+    crowded = postings.where((probes > 2 * settings.block_rows) & F.lit(settings.min_shared > 1))
+    whole = seats(F.col("members"), probes).alias("whole")
+    return (
+        crowded.withColumnRenamed("proposed", "parts")
+        .select("list", "parts", "probe", whole, _parts_named().alias("part"))
+        .groupBy("list", "parts", "whole", "part")
+        .agg(seats(F.count("*"), F.count_if("probe")).alias("seats"))
+        .groupBy("list", "parts", "whole")
+        .agg(F.sum("seats").alias("seats"))
+        .where("seats < whole")
+        .select("list", "parts")
+    )
+
+
 def _links(index: DataFrame, settings: PivotSettings) -> DataFrame:
     """Return shares of each ``id``'s ``links``, and enough ``partner``s to span the components."""
     balls = index.where("ball IS NOT NULL").groupBy("ball")
     balls = materialize(balls.agg(F.sum("copies").alias("total"), F.min("id").alias("partner")))
     within_balls = index.join(F.broadcast(balls), "ball")  # one row per pivot at most
 
-    # A pair is compared under the least pivot it shares, which can't be among its last few.
-    listed = f"slice(sort_array(pivots), 1, greatest(size(pivots) - {settings.min_shared} + 1, 1))"
-    postings = index.selectExpr("id", "ball", "size(vector) AS width", f"explode({listed}) AS list")
-    by_ball = postings.where("ball IS NOT NULL").groupBy("list", "ball").count()
-    largest = by_ball.groupBy("list").agg(F.expr("max(struct(count, ball)).ball AS largest"))
-    members = postings.join(F.broadcast(materialize(largest)), "list", "left").selectExpr(
-        "shiftleft(bigint(width), 32) + list AS group",
-        "id",
-        "1 AS size",
-        "nvl(ball != largest, true) AS probe",
-    )
-
     def compared(seats: DataFrame, described: DataFrame, compare) -> DataFrame:
         tiles = seats.select(*_SEAT).join(described, "id").groupBy(*TILE)
-        outcomes = tiles.applyInArrow(lambda tile: compare(tile.sort_by("id"), settings), _OUTCOME)
+        schema = seats.selectExpr(*_SEAT, *_OUTCOME).schema
+        outcomes = tiles.applyInArrow(lambda tile: compare(tile.sort_by("id"), settings), schema)
         return materialize_and_release(outcomes)
 
-    seats = deal_into_tiles(members, settings.block_rows)
+    seats = deal_into_tiles(inverted_lists(index, settings), settings.block_rows)
     screened = compared(seats, index.drop("vector"), _screen)
     settled = compared(screened.where("doubts > 0"), index, _settle)
     found = screened.union(settled).where("links > 0").select("id", "links", "partner")
@@ -222,13 +279,13 @@ def _possible_links(tile: pa.Table, settings: PivotSettings) -> tuple[np.ndarray
     """
     group, low, high = (tile[name][0].as_py() for name in TILE)
     blocks, errors = tile["block"].to_numpy(), tile["error"].to_numpy()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    left, right = (np.flatnonzero((blocks == side) | meets_own_block(tile)) for side in (low, high))
     pivots, balls = _matrix(tile["pivots"]), tile["ball"].fill_null(-1).to_numpy()
 
-    wanted = _candidates(pivots, left, right, group & 0xFFFFFFFF, settings.min_shared)
+    wanted = _candidates(pivots, left, right, group, settings.min_shared)
     wanted &= (balls[left, None] != balls[right]) | (balls[right] < 0)
-    if low == high:
-        wanted &= left[:, None] < right
+    order = blocks * len(tile) + np.arange(len(tile))
+    wanted &= order[left, None] < order[right]
     a, b = np.nonzero(wanted)
     a, b = left[a], right[b]
 
@@ -256,16 +313,23 @@ def _outcomes(tile: pa.Table, a: np.ndarray, b: np.ndarray, doubtful: np.ndarray
 
 
 def _candidates(
-    pivots: np.ndarray, left: np.ndarray, right: np.ndarray, own: int, min_shared: int
+    pivots: np.ndarray, left: np.ndarray, right: np.ndarray, group: dict[str, int], min_shared: int
 ) -> np.ndarray:
-    """Mark the pairs that share enough pivots, none of which is less than the list's ``own``."""
+    """Mark the pairs that share enough pivots, the least of which name this list and this part."""
     named, local = np.unique(pivots, return_inverse=True)
-    nobody = len(named)
+    nobody, own = len(named), group["list"]
     in_list = np.zeros((nobody + 1, len(right)), np.uint8)
     in_list[local[right], np.arange(len(right))[:, None]] = 1
     shared = sum(in_list[column] for column in local[left].T)
     lesser = sum(in_list[column] for column in np.where(pivots < own, local, nobody)[left].T)
-    return (shared >= min(min_shared, pivots.shape[1])) & (lesser == 0)
+    wanted = (shared >= min(min_shared, pivots.shape[1])) & (lesser == 0)
+    if group["parts"] > 1:
+        a, b = np.nonzero(wanted)
+        second = np.full(len(a), nobody)
+        for column in np.where(pivots > own, local, nobody)[left].T:
+            np.minimum(second, column[a], out=second, where=in_list[column[a], b] == 1)
+        wanted[a, b] = named[second] % group["parts"] == group["part"]
+    return wanted
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

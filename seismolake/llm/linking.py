@@ -1,5 +1,7 @@
 """What the two near-duplicate operators share: bounded comparisons, and classes from links."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     member of its group; two members that aren't probes need not meet. A large group is cut into
     blocks of about ``block_size``, and each pair of blocks that must meet is a tile. So a huge
     group with few probes costs in proportion to its size, and no pair of members becomes a row.
+    A block has no tile to itself unless it is the whole group; see ``meets_own_block``.
 
     Returns the members once per tile, with their own ``block`` and the columns of ``TILE``.
     """
@@ -32,7 +35,8 @@ def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     block = """if(probe OR other_blocks = 0,
                   pmod(xxhash64(group, id), probe_blocks),
                   probe_blocks + pmod(xxhash64(group, id), other_blocks))"""
-    partners = "sequence(0, probe_blocks + if(probe, other_blocks, 0) - 1)"
+    partners = f"""if(probe_blocks + other_blocks = 1, array(0L),
+        array_remove(sequence(0, probe_blocks + if(probe, other_blocks, 0) - 1), {block}))"""
     return (
         members.join(materialize(layout), "group")
         .selectExpr(*members.columns, f"{block} AS block", f"explode({partners}) AS partner")
@@ -42,6 +46,12 @@ def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def meets_own_block(tile: pa.Table) -> np.ndarray:
+    """Flag the probes that are to meet the others of their own block here: in its first tile."""
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    return tile["probe"].to_numpy() & (low == 0) & ((block == high) | (high == 1))
+
+
 def least_reachable(links: DataFrame) -> DataFrame:
     """Give each ``id`` that a link ``a``-``b`` joins to another the ``least`` id it can reach."""
     components = materialize(connected_components(links))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.linking import TILE, deal_into_tiles, least_reachable
+from seismolake.llm.linking import TILE, deal_into_tiles, least_reachable, meets_own_block
 from seismolake.llm.rows import materialize_and_release
 from seismolake.llm.shingle_vectors import MinHashSettings, sketched_vectors
 from seismolake.operators.sizing import as_lookup
@@ -128,7 +128,7 @@ def _link_tile(tile: pa.Table, settings: MinHashSettings) -> pa.Table:
     shingles = [np.frombuffer(data, np.uint64) for data in tile["shingles"].to_pylist()]
     weights = [np.frombuffer(data) for data in tile["weights"].to_pylist()]
     totals, waiting = shared + private, np.ones(len(tile), bool)
-    one_block = tile["low_block"][0] == tile["high_block"][0]
+    with_own_block = meets_own_block(tile)
 
     def similar(overlap, x, y):
         return overlap >= settings.least_similarity * (totals[x] + totals[y] - overlap)
@@ -136,8 +136,8 @@ def _link_tile(tile: pa.Table, settings: MinHashSettings) -> pa.Table:
     links = []
     for x in np.flatnonzero(probes):
         waiting[x] = False
-        across = one_block | (blocks != blocks[x])
-        others = np.flatnonzero(waiting & across & (labels != labels[x]))
+        to_meet = with_own_block[x] | (blocks != blocks[x])
+        others = np.flatnonzero(waiting & to_meet & (labels != labels[x]))
         others = others[similar(np.minimum(shared[x], shared[others]), x, others)]
         for y in others[(bands[others] == bands[x]).any(axis=1)]:
             if labels[y] == labels[x]:

@@ -3,7 +3,13 @@
 import numpy as np
 import pytest
 
-from seismolake.llm.embedding_dedup import PivotSettings, dedup_embeddings
+from seismolake.llm.embedding_dedup import (
+    PivotSettings,
+    build_index,
+    dedup_embeddings,
+    inverted_lists,
+)
+from seismolake.llm.linking import deal_into_tiles
 from seismolake.operators.graph import least_nodes
 from tests.compare import rows
 from tests.llm.corpus import documents
@@ -56,6 +62,38 @@ def test_hot_clusters_copies_and_chains_in_split_lists(spark):
     assert found(spark, vectors, block_rows=32) == brute_force(vectors)
 
 
+def lists_of(spark, vectors, **settings):
+    table = documents(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    table, chosen = table.selectExpr("vec_id id", "embedding vector"), PivotSettings(**settings)
+    return inverted_lists(build_index(table, chosen), chosen)
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+def test_dividing_long_lists_changes_no_link(spark, min_shared):
+    rng = np.random.default_rng(4)
+    centres = unit(rng.normal(size=(700, 12)))
+    vectors = np.vstack([centres, at_cosine(rng, centres[:300], 0.9001)])
+    few_pivots = {"max_pivots": 40, "nearest": 5, "min_shared": min_shared}
+    divided = lists_of(spark, vectors, block_rows=32, **few_pivots).where("group.parts > 1")
+    assert divided.isEmpty() == (min_shared == 1)
+    assert found(spark, vectors, block_rows=32, **few_pivots) == found(spark, vectors, **few_pivots)
+
+
+def test_a_vector_goes_to_no_more_tiles_as_the_lists_lengthen(spark):
+    def tiles_per_vector(count):
+        vectors = np.random.default_rng(5).normal(size=(count, 32))
+        lists = lists_of(spark, vectors, max_pivots=128, nearest=5, block_rows=32)
+        return deal_into_tiles(lists, 32).count() / count
+
+    assert tiles_per_vector(16_000) < 1.2 * tiles_per_vector(4_000)
+
+
+def test_the_lists_of_one_loose_cluster_stay_whole(spark):
+    rng = np.random.default_rng(6)
+    cluster = at_cosine(rng, np.repeat(unit(rng.normal(size=(1, 32))), 500, axis=0), 0.8)
+    assert lists_of(spark, cluster, max_pivots=8, block_rows=32).where("group.parts > 1").isEmpty()
+
+
 @pytest.mark.parametrize("element", ["float", "double"])
 def test_pairs_too_near_the_threshold_for_their_codes_are_counted_exactly_once(spark, element):
     rng = np.random.default_rng(3)

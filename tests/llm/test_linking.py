@@ -3,9 +3,8 @@
 from collections import defaultdict
 from itertools import combinations
 
-from seismolake.llm.linking import TILE, deal_into_tiles
+from seismolake.llm.linking import TILE, deal_into_tiles, meets_own_block
 from tests.builders import frame
-from tests.compare import rows
 
 
 def test_probes_meet_all_members_once_in_bounded_tiles(spark):
@@ -13,17 +12,18 @@ def test_probes_meet_all_members_once_in_bounded_tiles(spark):
     dense = [(2, n, 1, True) for n in range(70)]
     idle = [(3, 0, 1, True), (4, 0, 1, False), (4, 1, 1, False)]
     members = frame(spark, hot + dense + idle, "group bigint, id bigint, size int, probe boolean")
-    tiles = defaultdict(list)
-    for *tile, member, block in rows(deal_into_tiles(members, 20), *TILE, "id", "block"):
-        tiles[tuple(tile)].append((member, block))
+    seats, tiles = deal_into_tiles(members, 20).toArrow().sort_by("id"), defaultdict(list)
+    for seat, with_own in zip(seats.to_pylist(), meets_own_block(seats)):
+        tiles[tuple(seat[name] for name in TILE)].append((seat["id"], seat["block"], with_own))
 
     met = [
         (group, a, b)
-        for (group, low, high), held in tiles.items()
-        for (a, block_a), (b, block_b) in combinations(held, 2)
-        if low == high or block_a != block_b
+        for (group, *_), held in tiles.items()
+        for (a, block_a, with_own), (b, block_b, _) in combinations(held, 2)
+        if with_own or block_a != block_b
     ]
     wanted = [(1, a, b) for a in range(3) for b in range(a + 1, 600)]
     assert sorted(met) == wanted + [(2, *pair) for pair in combinations(range(70), 2)]
     assert max(map(len, tiles.values())) < 60
     assert sum(len(held) for tile, held in tiles.items() if tile[0] == 1) < 700
+    assert sum(len(held) for tile, held in tiles.items() if tile[0] == 2) == 3 * 70
