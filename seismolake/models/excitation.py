@@ -1,9 +1,10 @@
 """How much all earlier events raise the rate at each event, in work linear in the events.
 
 The triggering kernel is a mixture of terms. Each spreads an event's power evenly over the tiles
-within one of three distances of it, lets it fade exponentially over one of seven time scales, and
+within one of seven distances of it, lets it fade exponentially over one of seven time scales, and
 has it grow by one of three exponentials of the magnitude. An exponential needs only a running sum
-per tile, so every earlier event counts, from a millisecond ago to the start of the catalogue.
+per tile, so every earlier event counts, from a millisecond ago to the start of the catalogue, and
+from the same spot to the far side of the globe.
 """
 
 import itertools
@@ -21,7 +22,7 @@ from seismolake.functions.vectors import as_lists, decayed_sums
 from seismolake.operators.tiles import Tiling
 from seismolake.storage import materialize
 
-RADII_KM = (4, 16, 64)
+RADII_KM = tuple(4 * 4**n for n in range(7))  # the tiles within the last are the whole globe
 FADING_MS = tuple(60_000 * 10**n for n in range(7))  # from a minute to two years
 MAGNITUDE_SLOPES = (0.5, 1.4, 2.3)
 
@@ -80,12 +81,12 @@ def _rows(events: DataFrame, scale: int) -> DataFrame:
     Only a source has a ``share``, so in order it comes after the events of the same millisecond.
     """
     radius = RADII_KM[scale]
-    tiling, side = Tiling(2 * radius), 2 * radius
+    tiling = Tiling(2 * radius)
     shared = (f"tile * {len(RADII_KM)} + {scale} AS cell", "time_ms", "hash(event_id) AS salt")
-    # A circle as wide as a tile touches four of them.
-    density = (REGIONS.side_km / side) ** 2 / 4
-    sources = tiling.cover(events, radius).selectExpr(
-        *shared, f"{density}D AS share", f"{EXCESS} AS excess", "string(NULL) AS event_id"
+    # Wide and polar tiles are far from square, so only their true area makes a term add up to one.
+    spread = events.withColumn("share", REGIONS.side_km**2 / tiling.covered_km2(radius))
+    sources = tiling.cover(spread, radius).selectExpr(
+        *shared, "share", f"{EXCESS} AS excess", "string(NULL) AS event_id"
     )
     placed = events.withColumn("tile", tiling.tile())
     return sources.union(placed.selectExpr(*shared, "0", "0", "event_id"))

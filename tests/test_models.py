@@ -247,6 +247,40 @@ def test_the_triggering_model_recovers_a_simulated_catalogue(spark, root):
     assert model.converged and model.periods.index.min() < 0
 
 
+def test_distant_followers_of_a_great_event_count_as_triggered(spark):
+    # A made-up year of background, with one great event and followers 200 to 1,500 km from it.
+    rng = np.random.default_rng(3)
+    features = [
+        feature(f"background-{n}", *rng.uniform(-2, 2, 2), time=time, mag=2.5)
+        for n, time in enumerate(NOON + rng.integers(-180 * DAY_MS, 180 * DAY_MS, 300))
+    ]
+    features.append(feature("great", 0.0, 0.0, mag=8.0))
+    for n, spot in enumerate([(1.8, 0.0), (-1.8, 0.0), (0.0, 3.6), (0.0, -13.5)], 1):
+        features.append(feature(f"follower-{n}", *spot, time=NOON + n * 20_000, mag=2.5))
+    excitations = triggering.measure_excitations(catalogue(spark, features))
+    model = triggering.fit_triggering(excitations)
+    scored = triggering.background_probabilities(model, excitations)
+    chances = pd.Series(dict(rows(scored, "event_id", "background_probability")))
+    assert chances.filter(like="follower").max() < 0.01
+    assert chances.filter(like="background").mean() > 0.9
+
+
+def test_an_event_reaches_the_whole_globe_and_wide_terms_add_up_to_one(spark):
+    count = 4000
+    lats = np.degrees(np.arcsin((2 * np.arange(count) + 1) / count - 1))
+    lons = np.arange(count) * 137.50776 % 360 - 180
+    evenly = [feature(f"{n}", lons[n], lats[n], time=NOON + 1) for n in range(count)]
+    events = catalogue(spark, [feature("source", 170.0, 60.0, mag=3.0), *evenly])
+    excited = excitation.with_excitation(events).where("event_id != 'source'")
+    found = np.array([levels for _, levels in rows(excited, "event_id", "excitation")])
+    assert len(found) == count and found.any(axis=1).all()
+
+    regions = 510.1e6 / excitation.REGIONS.side_km**2
+    for levels, (radius_km, fading_ms, _) in zip(found.T, excitation.TERMS):
+        if radius_km > 1000:
+            assert levels.mean() * regions * fading_ms / DAY_MS == pytest.approx(1, rel=0.05)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_excitation_sums_all_strictly_earlier_events_across_slices(spark):
     rng = np.random.default_rng(4)
