@@ -186,13 +186,15 @@ INVENTORS: dict[str, Callable[[Column, Draw], Column]] = {
 def mention_pattern(text: Column) -> Column:
     """Return the pattern of all mentions in a text.
 
-    A person is recognised by a title, or by a listed given name before a capitalised word. Each
-    word of such a name is then a mention wherever it stands in that text, also on its own.
+    A person is recognised by a title, or by a listed given name before a capitalised word. The
+    name is the whole run of capitalised words, up to the title of another person. Each of its
+    words is then a mention wherever it stands in that text, also on its own.
     """
     titled = rf"(?:{TITLES.replace(' ', '|')})\.? "
     introduced = rf"(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME})"
     could_start = rf"{_WORD_START}(?=[\p{{L}}-]{{2,14}}+\.? \p{{Lu}})"
-    person = rf"{could_start}(?:(?:{titled}){{1,3}}|{introduced})({_NAME}(?: {_NAME}){{0,2}})"
+    name = rf"{_NAME}(?: (?!{titled}{_NAME}){_NAME})*+"
+    person = rf"{could_start}(?:(?:{titled}){{1,3}}|{introduced})({name})"
     words = F.split(F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " "), " ")
     longest_first = F.sort_array(F.array_distinct(F.array_remove(words, "")), asc=False)
 

@@ -90,6 +90,20 @@ def test_names_keep_gender_script_and_family(texts):
     assert not {she, stem, he} & {"Ольга", "Выдум", "Иван"}
 
 
+def test_every_word_of_a_long_name_is_replaced(spark):
+    # The people are made up for the test.
+    originals = [
+        "Dr. Juan Carlos Quillfeather Ostrander came. Then Ostrander left.",
+        "Anna Maria Elena Thistlewood Mrs. Pemberwick",
+        "Dr. " + "Quillfeather " * 5000 + "Ostrander",
+    ]
+    table = replace_personal_data(documents(spark, enumerate(originals)), "secret")
+    four, adjacent, endless = (text for _, text in rows(table, "doc_id", "text"))
+    assert re.fullmatch(r"Dr\. \w+ \w+ \w+ (\w+) came\. Then \1 left\.", four)
+    assert re.fullmatch(r"(\w+ ){4}Mrs\. \w+", adjacent)
+    assert not re.search("Quillfeather|Ostrander|Thistlewood|Pemberwick", four + adjacent + endless)
+
+
 def test_odd_rows(replaced, texts):
     assert all((name, TEXTS[name], 0, []) in replaced for name in ("clean", "empty", "null"))
     assert texts["long"] == f"{CLEAN} {texts['email'][4:-6]}"
