@@ -8,12 +8,14 @@ from going negative, where a model would overfit it (Kiryo, Niu, du Plessis and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.functions.vectors import as_lists
 from seismolake.llm.sampling import sample_distinct
 from seismolake.llm.text_features import SHAPE_FEATURES, WORD_FEATURES, text_features
 from seismolake.llm.words import pieces
@@ -27,13 +29,20 @@ _WIDTH = SHAPE_FEATURES * len(_STEPS) + WORD_FEATURES + 1
 @dataclass(frozen=True)
 class QualitySettings:
     sample_rows: int = 10_000
-    """The fit uses at most so many trusted documents, and as many unlabelled ones."""
+    """The weights are fitted to at most so many trusted documents, and as many unlabelled ones."""
     prior: float | None = None
     """The share of good documents among the unlabelled ones. None has it estimated."""
     passes: int = 200
     seed: int = 0
 
 
+class _Sample(NamedTuple):
+    """Some documents' hashed ids, and their ``text_features``."""
+
+    keys: np.ndarray
+    features: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model over ``text_features``."""
@@ -54,19 +63,23 @@ class QualityModel:
     ) -> "QualityModel":
         """Learn from the documents whose ids are in ``trusted``, and from all as unlabelled.
 
+        The features' medians and spreads and the prior come from every row of ``documents``; only
+        the weights are fitted to a sample.
+
         Ids only choose the sample. Rows without one are never in it, and a repeated one counts
         once. With fewer than two trusted documents nothing is learnt, and every text scores 0.5.
         """
         texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         good, mixed = _sampled_features(texts, trusted.select(F.col(id_col).alias("id")), settings)
-        if len(good) < 2:
+        if len(good.keys) < 2:
             return cls(np.zeros(SHAPE_FEATURES), np.ones(SHAPE_FEATURES), np.zeros(_WIDTH), 0.5)
 
-        shapes = mixed[:, :SHAPE_FEATURES]
-        centres, spreads = np.median(shapes, axis=0), shapes.std(axis=0) + np.float32(0.01)
-        good, mixed = _inputs(good, centres, spreads), _inputs(mixed, centres, spreads)
-        prior = settings.prior or estimate_prior(good, mixed, settings.passes // 2)
-        return cls(centres, spreads, minimise_risk(good, mixed, prior, settings.passes), prior)
+        centres, spreads = _shape_statistics(texts)
+        prior = settings.prior or estimate_prior(
+            texts, good, mixed, centres, spreads, settings.passes // 2
+        )
+        inputs = (_inputs(sample.features, centres, spreads) for sample in (good, mixed))
+        return cls(centres, spreads, minimise_risk(*inputs, prior, settings.passes), prior)
 
     def score(self, text: Column | str) -> Column:
         """Score whole texts from 0 for bad to 1 for good. Null scores as the empty text does."""
@@ -76,8 +89,7 @@ class QualityModel:
             for texts in batches:
                 features = (text_features(p["text"]) for p in pieces([pa.table({"text": texts})]))
                 inputs = (_inputs(part, self.centres, self.spreads) for part in features)
-                # Summed row by row, a score doesn't depend on the batch that a text comes in.
-                margins = [(part * self.weights.astype(float)).sum(axis=1) for part in inputs]
+                margins = [_margins(part, self.weights) for part in inputs]
                 yield pa.array(_sigmoid(np.concatenate([[], *margins])))
 
         return scores(text)
@@ -85,7 +97,7 @@ class QualityModel:
 
 def _sampled_features(
     texts: DataFrame, trusted: DataFrame, settings: QualitySettings
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[_Sample, _Sample]:
     """Return the features of a sample of the trusted documents, and of a sample of all."""
     ids = texts.select("id").dropna()
     present = ids.join(trusted, "id", "left_semi")
@@ -106,8 +118,50 @@ def _sampled_features(
     table = table.sort_by("order")
     features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32)
     features = features.reshape(-1, SHAPE_FEATURES + WORD_FEATURES)
-    is_good = table["good"].to_numpy()
-    return features[is_good], features[~is_good]
+    keys, is_good = table["order"].to_numpy(), table["good"].to_numpy()
+    return _Sample(keys[is_good], features[is_good]), _Sample(keys[~is_good], features[~is_good])
+
+
+def _shape_statistics(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return each shape feature's exact median and its spread, over all texts."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            values = text_features(piece["text"])[:, :SHAPE_FEATURES].ravel()
+            widths = np.full(len(piece), SHAPE_FEATURES)
+            columns = [as_lists(values, widths), as_lists(values.view(np.int32), widths)]
+            yield pa.record_batch(columns, ["shape", "bits"])
+
+    schema = "shape array<float>, bits array<int>"
+    shapes = materialize(texts.select("text").mapInArrow(describe, schema))
+    deviations = shapes.agg(*(F.stddev_pop(F.col("shape")[n]) for n in range(SHAPE_FEATURES)))
+    medians = _medians(shapes.select(F.posexplode("bits").alias("feature", "bits")))
+    return medians, np.array(deviations.first(), np.float32) + np.float32(0.01)
+
+
+def _medians(values: DataFrame) -> np.ndarray:
+    """Return the median of each ``feature``, from the ``bits`` of its 32-bit floats.
+
+    No feature is negative, so the bits sort as the values do. Counts by the upper 16 bits show
+    where the middle lies, and only there are single values counted. So the size of what is
+    collected is bounded, however many texts there are.
+    """
+
+    def middles(key: Column) -> np.ndarray:
+        """Return each feature's lower and upper middle key."""
+        counts = values.groupBy("feature", key.alias("key")).count().toArrow().sort_by("key")
+        features, keys, sizes = (column.to_numpy() for column in counts.columns)
+        found = []
+        for feature in range(SHAPE_FEATURES):
+            ends = np.cumsum(sizes[features == feature])
+            ranks = [(ends[-1] - 1) // 2, ends[-1] // 2]
+            found.append(keys[features == feature][np.searchsorted(ends, ranks, side="right")])
+        return np.array(found, np.int32)
+
+    rounded = F.col("bits").bitwiseAND(~0xFFFF)
+    in_middle = rounded.isin(np.unique(middles(rounded)).tolist())
+    exact = middles(F.when(in_middle, F.col("bits")).otherwise(rounded))
+    return exact.view(np.float32).mean(axis=1)
 
 
 def _inputs(features: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
@@ -117,6 +171,11 @@ def _inputs(features: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> n
     return np.hstack([passed, features[:, SHAPE_FEATURES:], np.ones_like(features[:, :1])])
 
 
+def _margins(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    # Summed row by row, a score doesn't depend on the batch that a text comes in.
+    return (inputs * weights.astype(float)).sum(axis=1)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
@@ -145,20 +204,40 @@ def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float, passes: int
     return weights
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray, passes: int) -> float:
-    """Estimate the share of good rows in the mixture, from scores of rows held out of a pilot fit.
+def estimate_prior(
+    texts: DataFrame,
+    good: _Sample,
+    mixed: _Sample,
+    centres: np.ndarray,
+    spreads: np.ndarray,
+    passes: int,
+) -> float:
+    """Estimate the share of good rows in all texts, from scores of rows held out of a pilot fit.
 
     Above a high enough score nearly all rows are good, so the share of the mixture there, over the
     share of the good rows, is the prior. The cut with the least upper confidence bound is taken
     (Garg and others, "Mixture proportion estimation and PU learning", 2021).
     """
-    pilots = [minimise_risk(good[half::2], mixed[half::2], 0.5, passes) for half in (1, 0)]
-    on_good, on_mixed = (
-        np.sort(np.concatenate([rows[half::2] @ pilot for half, pilot in enumerate(pilots)]))
-        for rows in (good, mixed)
+    trusted, unlabelled = (_inputs(sample.features, centres, spreads) for sample in (good, mixed))
+    pilots = np.array(
+        [minimise_risk(trusted[half::2], unlabelled[half::2], 0.5, passes) for half in (1, 0)]
     )
-    good_above = 1 - np.searchsorted(on_good, on_good) / len(good)
-    mixed_above = 1 - np.searchsorted(on_mixed, on_good) / len(mixed)
-    noise = 1 / np.sqrt(len(good)) + 1 / np.sqrt(len(mixed))
+    cuts = np.sort(np.concatenate([_margins(trusted[half::2], pilots[half]) for half in (0, 1)]))
+    # A sampled row is scored by the pilot of the other half. Any other row is new to both.
+    half_of = {key: n % 2 for sample in (good, mixed) for n, key in enumerate(sample.keys.tolist())}
+
+    def cuts_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            halves = [half_of.get(key, key % 2) for key in piece["key"].to_pylist()]
+            inputs = _inputs(text_features(piece["text"]), centres, spreads)
+            reached = np.searchsorted(cuts, _margins(inputs, pilots[halves]), side="right")
+            yield pa.record_batch({"reached": reached})
+
+    keyed = texts.select(F.xxhash64("id").alias("key"), "text")
+    counts = keyed.mapInArrow(cuts_reached, "reached long").groupBy("reached").count().toArrow()
+    histogram = np.bincount(counts["reached"].to_numpy(), counts["count"].to_numpy(), len(cuts) + 1)
+    good_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
+    mixed_above = 1 - np.cumsum(histogram)[:-1] / histogram.sum()
+    noise = 1 / np.sqrt(len(cuts)) + 1 / np.sqrt(histogram.sum())
     cut = np.argmin((mixed_above + noise) / good_above)
     return float(np.clip(mixed_above[cut] / good_above[cut], 0.01, 0.99))

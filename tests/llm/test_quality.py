@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from seismolake.llm.quality import QualityModel, QualitySettings
+from seismolake.llm.sampling import sample_distinct
+from seismolake.llm.text_features import SHAPE_FEATURES, text_features
 from tests.compare import rows
 from tests.llm.corpus import documents, prose, words
 
@@ -39,6 +43,22 @@ def test_the_prior_is_recovered_and_new_texts_are_told_apart(spark, good_share):
     assert 0 <= of_null == of_empty <= 1
 
 
+@pytest.mark.parametrize("unnamed", [[], [None, "kalo", "kalo"]])
+def test_statistics_and_prior_come_from_all_documents_not_from_the_sample(spark, unnamed):
+    rng, settings = random.Random(14), QualitySettings(sample_rows=400)
+    drawn = sample_distinct(spark.range(2000), settings.sample_rows, settings.seed + 1)
+    # Three quarters of the sample are good, but only 15% of all documents.
+    good = {n for (n,) in rows(drawn)[:300]}
+    texts = [prose(rng, rng.randint(2, 40)) if n in good else junk(rng) for n in range(2000)]
+    table = documents(spark, [*enumerate(texts), *((None, text) for text in unnamed)])
+    model = QualityModel.fit(table, table.where(table.doc_id.isin(good)), settings)
+
+    shapes = text_features(pa.array(texts + unnamed))[:, :SHAPE_FEATURES]
+    assert model.prior == pytest.approx(0.15, abs=0.03)
+    np.testing.assert_array_equal(model.centres, np.median(shapes, axis=0))
+    np.testing.assert_allclose(model.spreads, shapes.std(axis=0, dtype=float) + 0.01, rtol=1e-6)
+
+
 def test_without_trusted_documents_every_text_scores_a_half(spark):
     model = QualityModel.fit(documents(spark, [(1, "kalo")]), spark.range(5, 9).toDF("doc_id"))
     assert scores(spark, model, ["kalo", None]) == [0.5, 0.5]
