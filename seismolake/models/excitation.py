@@ -8,17 +8,19 @@ from the same spot to the far side of the globe.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
-from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from seismolake.functions.times import DAY_MS
 from seismolake.functions.vectors import as_lists, decayed_sums
+from seismolake.operators.sizing import parallelism
 from seismolake.operators.tiles import Tiling
 from seismolake.storage import materialize
 
@@ -35,107 +37,185 @@ REGIONS = Tiling(80)
 # An event's magnitude above 3, which sets its power to trigger. One without any counts as a 2.
 EXCESS = "least(greatest(nvl(mag, 2), -3), 10) - 3"
 
-_ORDER = ("cell", "time_ms", "share", "salt")
+_TILINGS = [Tiling(2 * radius) for radius in RADII_KM]
 
+# A cell is a tile of one of the tilings. Its level is the faded power of the events that have
+# reached it, per time scale and magnitude slope.
+_LEVEL_SHAPE = (len(FADING_MS), len(MAGNITUDE_SLOPES))
+_LEVEL_TYPE = pa.binary(8 * math.prod(_LEVEL_SHAPE))
+_LEVELS = "slice int, cell bigint, time_ms bigint, level binary"
 
-class _Level(NamedTuple):
-    """A tile's faded powers at some time, per time scale and magnitude slope."""
+_BATCH_ROWS = 4096
 
-    cell: int = -1
-    time_ms: int = 0
-    powers: np.ndarray = np.zeros((len(FADING_MS), len(MAGNITUDE_SLOPES)))
 
-    def then(self, later: "_Level") -> "_Level":
-        """Add what later rows gave, if they are of the same tile."""
-        if later.cell != self.cell:
-            return later
-        faded = self.powers * _fading(later.time_ms - self.time_ms)
-        return later._replace(powers=later.powers + faded)
-
-
-def with_excitation(events: DataFrame) -> DataFrame:
+def with_excitation(events: DataFrame, slice_events: int = 50_000) -> DataFrame:
     """Add ``excitation``: per term, the rate at which earlier events of unit weight trigger here.
 
-    Sources and events are sorted by tile and time and cut into even slices, so a busy tile is
-    shared among tasks. What it gathered in earlier slices is carried in from their last levels.
+    Time is cut into even slices of up to about ``slice_events`` events, so a busy tile is shared
+    among tasks. Events are spread over their tiles only inside a task. What passes from earlier
+    slices to later ones is one level per slice and tile, however many events the tile has.
     """
-    rows = reduce(DataFrame.union, (_rows(events, scale) for scale in range(len(RADII_KM))))
-    ordered = rows.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    sliced = materialize(ordered.drop("salt").withColumn("slice", F.spark_partition_id()))
-    schema = "slice int, cell bigint, time_ms bigint, powers array<array<double>>"
-    carried, level = {}, _Level()
-    for number, cell, time_ms, powers in sorted(sliced.mapInArrow(_last_level, schema).collect()):
-        carried[number], level = level, level.then(_Level(cell, time_ms, np.array(powers)))
-
-    levels = sliced.mapInArrow(
-        lambda batches: _levels_at_events(batches, carried),
-        "event_id string, scale bigint, levels array<float>",
+    cores = parallelism(events)
+    slices = cores * max(1, math.ceil(events.count() / (cores * slice_events)))
+    # As a source, an event comes after all events of its millisecond, wherever a slice ends.
+    rows = events.selectExpr(
+        "*", f"double({EXCESS}) AS excess", "explode(array(false, true)) AS is_source"
+    )
+    ranged = rows.repartitionByRange(slices, "time_ms", "is_source", F.hash("event_id"))
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    carried = (
+        sliced.select("slice", "time_ms", "latitude", "longitude", "excess", "is_source")
+        .mapInArrow(_added_levels, f"{_LEVELS}, has_events boolean")
+        .repartition(slices, "cell")
+        .sortWithinPartitions("cell", "slice")
+        .mapInArrow(_earlier_levels, _LEVELS)
     )
-    by_scale = "flatten(sort_array(collect_list(struct(scale, levels))).levels) AS excitation"
-    return events.join(levels.groupBy("event_id").agg(F.expr(by_scale)), "event_id")
 
+    names = events.columns
+    schema = events.selectExpr("*", "CAST(NULL AS array<float>) AS excitation").schema
+    arrow_schema = to_arrow_schema(schema)
 
-def _rows(events: DataFrame, scale: int) -> DataFrame:
-    """Put each event in its own tile, and as a source in all the tiles within reach.
+    def excite(rows: pa.Table, carried: pa.Table) -> pa.Table:
+        placed, sources = _by_role(rows)
+        excitation = _excitation(placed, sources, carried)
+        return pa.table([*placed.select(names).columns, excitation], schema=arrow_schema)
 
-    Only a source has a ``share``, so in order it comes after the events of the same millisecond.
-    """
-    radius = RADII_KM[scale]
-    tiling = Tiling(2 * radius)
-    shared = (f"tile * {len(RADII_KM)} + {scale} AS cell", "time_ms", "hash(event_id) AS salt")
-    # Wide and polar tiles are far from square, so only their true area makes a term add up to one.
-    spread = events.withColumn("share", REGIONS.side_km**2 / tiling.covered_km2(radius))
-    sources = tiling.cover(spread, radius).selectExpr(
-        *shared, "share", f"{EXCESS} AS excess", "string(NULL) AS event_id"
+    own, earlier = (
+        frame.repartitionById(slices, "slice").groupBy("slice") for frame in (sliced, carried)
     )
-    placed = events.withColumn("tile", tiling.tile())
-    return sources.union(placed.selectExpr(*shared, "0", "0", "event_id"))
+    return own.cogroup(earlier).applyInArrow(excite, schema)
 
 
-def _fading(elapsed_ms: np.ndarray | int) -> np.ndarray:
-    return np.exp(-np.divide.outer(elapsed_ms, FADING_MS))[..., None]
+def _columns(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
 
-def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return each row's cell, time and power by magnitude slope."""
-    names = ("cell", "time_ms", "share", "excess")
-    cells, times, share, excess = (batch[name].to_numpy() for name in names)
-    return cells, times, (share[:, None] * np.exp(np.outer(excess, MAGNITUDE_SLOPES)))[:, None]
+def _by_role(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Split a slice into the events that are excited and the sources, both in order of time."""
+    rows, is_source = rows.sort_by("time_ms"), pc.field("is_source")
+    return rows.filter(~is_source), rows.filter(is_source)
 
 
-def _last_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up what a slice adds to the tile in which it ends."""
-    level, number = _Level(), None
-    for batch in batches:
-        cells, number = batch["cell"].to_numpy(), batch["slice"][:1]
-        cells, times, powers = _columns(batch.slice(np.searchsorted(cells, cells[-1])))
-        at_end = (powers * _fading(times[-1] - times)).sum(axis=0)
-        level = level.then(_Level(cells[-1], times[-1], at_end))
-    if number is not None:
-        last = {"cell": [level.cell], "time_ms": [level.time_ms], "powers": [level.powers.tolist()]}
-        yield pa.record_batch({"slice": number, **last})
-
-
-def _levels_at_events(
-    batches: Iterator[pa.RecordBatch], carried: dict[int, _Level]
-) -> Iterator[pa.RecordBatch]:
-    level, per_day = None, DAY_MS / np.array(FADING_MS)[:, None]
+def _own_cells(events: pa.Table, scale: int) -> np.ndarray:
+    tiles = _TILINGS[scale].tile_array(*_columns(events, "latitude", "longitude"))
+    return tiles * len(RADII_KM) + scale
+
+
+def _reached_cells(sources: pa.Table, scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair the sources with all cells in reach: return rows, cells and shares of the power."""
+    lat, lon = _columns(sources, "latitude", "longitude")
+    rows, tiles, km2 = _TILINGS[scale].cover_arrays(lat, lon, RADII_KM[scale])
+    # Wide and polar tiles are far from square, so only their true area makes a term add up to one.
+    return rows, tiles * len(RADII_KM) + scale, REGIONS.side_km**2 / km2
+
+
+def _powers(sources: pa.Table) -> np.ndarray:
+    """Return one row per magnitude slope."""
+    return np.exp(np.outer(MAGNITUDE_SLOPES, sources["excess"].to_numpy()))
+
+
+def _fading(elapsed_ms: np.ndarray) -> np.ndarray:
+    """Return one row per time scale."""
+    return np.exp(elapsed_ms / -np.array(FADING_MS)[:, None])
+
+
+def _as_bytes(levels: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(levels.tobytes())]
+    return pa.Array.from_buffers(_LEVEL_TYPE, len(levels), buffers).cast(pa.binary())
+
+
+def _levels(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(*_columns(rows, "level"))).reshape(-1, *_LEVEL_SHAPE)
+
+
+def _added_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up what a slice has added to each cell by its end, and mark where it has events."""
+    if not (batches := list(batches)):
+        return
+    rows = pa.Table.from_batches(batches)
+    events, sources = _by_role(rows)
+    end_ms = pc.max(rows["time_ms"]).as_py()
+    left = _fading(end_ms - sources["time_ms"].to_numpy())[:, None] * _powers(sources)
+    for scale in range(len(RADII_KM)):
+        own, (source, reached, share) = _own_cells(events, scale), _reached_cells(sources, scale)
+        cells, place = np.unique(np.concatenate([own, reached]), return_inverse=True)
+        own, reached = np.split(place, [len(own)])
+        added = np.empty((*_LEVEL_SHAPE, len(cells)))
+        for term in np.ndindex(_LEVEL_SHAPE):
+            added[term] = np.bincount(reached, left[term][source] * share, len(cells))
+        levels = {
+            "slice": pa.repeat(rows["slice"][0], len(cells)),
+            "cell": cells,
+            "time_ms": np.full(len(cells), end_ms),
+            "level": _as_bytes(np.moveaxis(added, -1, 0)),
+            "has_events": np.bincount(own, minlength=len(cells)) > 0,
+        }
+        yield from pa.table(levels).to_batches(_BATCH_ROWS)
+
+
+def _earlier_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run through each cell's slices, and tell those with events in it the level before them."""
+    cells, times, levels = [-1], [0], np.zeros((1, *_LEVEL_SHAPE))
     for batch in batches:
-        level = level or carried[batch["slice"][0].as_py()]
-        cells, times, powers = _columns(batch)
-        goes_on = np.diff(cells, prepend=level.cell) == 0
-        fading = _fading(np.where(goes_on, np.diff(times, prepend=level.time_ms), np.inf))
-        powers = np.repeat(powers, len(FADING_MS), axis=1)
-        powers[0] += level.powers * fading[0]
-        levels = decayed_sums(powers, fading)
-        level = _Level(cells[-1], times[-1], levels[-1])
-
-        asking = batch["share"].to_numpy() == 0
-        rates = (levels[asking] * per_day).astype(np.float32)
+        # The last row of the batch before goes first, as its cell may go on.
+        cells = np.concatenate([cells[-1:], batch["cell"]])
+        times = np.concatenate([times[-1:], batch["time_ms"]])
+        goes_on = np.diff(cells) == 0
+        fading = _fading(np.append(np.inf, np.where(goes_on, np.diff(times), np.inf)))
+        levels = decayed_sums(np.concatenate([levels[-1:], _levels(batch)]), fading.T[..., None])
+
+        slices, has_events = _columns(batch, "slice", "has_events")
+        wanted = np.flatnonzero(goes_on & has_events)
         yield pa.record_batch(
             {
-                "event_id": batch["event_id"].filter(asking),
-                "scale": cells[asking] % len(RADII_KM),
-                "levels": as_lists(rates.ravel(), np.full(len(rates), level.powers.size)),
+                "slice": slices[wanted],
+                "cell": cells[wanted],
+                "time_ms": times[wanted],
+                "level": _as_bytes(levels[wanted]),
             }
         )
+
+
+def _excitation(events: pa.Table, sources: pa.Table, carried: pa.Table) -> pa.ChunkedArray:
+    """Give a slice's events their rates, from its sources and the levels carried into it."""
+    rates = np.empty((len(events), len(RADII_KM), *_LEVEL_SHAPE), np.float32)
+    scales = carried["cell"].to_numpy() % len(RADII_KM)
+    for scale in range(len(RADII_KM)):
+        order, found = _rates_by_cell(events, sources, carried.filter(scales == scale), scale)
+        rates[order, scale] = found
+    batches = np.split(rates, range(_BATCH_ROWS, len(rates), _BATCH_ROWS))
+    return pa.chunked_array(
+        as_lists(batch.ravel(), np.full(len(batch), len(TERMS))) for batch in batches
+    )
+
+
+def _rates_by_cell(
+    events: pa.Table, sources: pa.Table, carried: pa.Table, scale: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort events by their cell in one tiling. Return that order, and their rates in it."""
+    event_ms, source_ms = events["time_ms"].to_numpy(), sources["time_ms"].to_numpy()
+    count, cells = len(events), _own_cells(events, scale)
+    order = np.argsort(cells, kind="stable")
+    cells, times = cells[order], event_ms[order]
+    between = _fading(np.where(np.diff(cells, prepend=-1), np.inf, np.diff(times, prepend=0)))
+
+    # Power is handed to the next event in its cell, and a running sum takes it on from there.
+    source, reached, share = _reached_cells(sources, scale)
+    first_later = np.searchsorted(event_ms, source_ms, "right")
+    heir = np.searchsorted(cells * count + order, reached * count + first_later[source])
+    found = np.append(cells, -1)[heir] == reached
+    source, heir, share = source[found], heir[found], share[found]
+    handed = _powers(sources).take(source, axis=1) * share
+    faded = _fading(times[heir] - source_ms[source])
+
+    old_cells, old_ms = _columns(carried, "cell", "time_ms")
+    first = np.searchsorted(cells, old_cells)
+    left = np.moveaxis(_levels(carried), 0, -1) * _fading(times[first] - old_ms)[:, None]
+
+    rates = np.empty((*_LEVEL_SHAPE, count), np.float32)
+    for pace, slope in np.ndindex(_LEVEL_SHAPE):
+        gains = np.zeros(count)
+        gains[first] = left[pace, slope]
+        gains += np.bincount(heir, faded[pace] * handed[slope], count)
+        rates[pace, slope] = decayed_sums(gains, between[pace]) * (DAY_MS / FADING_MS[pace])
+    return order, np.moveaxis(rates, -1, 0)

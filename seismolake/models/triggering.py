@@ -13,11 +13,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.times import DAY_MS
-from seismolake.functions.vectors import decayed_sums
+from seismolake.functions.vectors import as_lists, decayed_sums
 from seismolake.models.excitation import (
     EXCESS,
     FADING_MS,
@@ -31,11 +32,19 @@ from seismolake.models.excitation import (
 from seismolake.storage import materialize
 
 _PERIOD_DAYS = 30
+_LEAST_RATE = 1e-30
 
 # Triggering that fades over months looks just like background. This prior settles the doubt for
 # the background, by making the offspring of terms slower than a few days up to 30% dearer.
 _PRICES = np.array([1 + 0.3 * fading_ms / (fading_ms + 3 * DAY_MS) for _, fading_ms, _ in TERMS])
 
+# Every pass of the fit reads all events, and a few wide rows cost far less than many narrow ones.
+_BLOCK_EVENTS = 512
+_BLOCKS = (
+    "event_id array<string>, time_ms array<bigint>, mag array<double>, "
+    "region array<bigint>, period array<bigint>, excitation binary"
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -53,13 +62,14 @@ class TriggeringModel:
     periods: pd.Series
     converged: bool = False
 
-    def rates(self, excited: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def rates(self, blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Return each event's background rate and triggered rate."""
         share, per_day = (
-            values.reindex(excited[name].to_numpy(), fill_value=0).to_numpy()
+            values.reindex(blocks[name].flatten().to_numpy(), fill_value=0).to_numpy()
             for values, name in ((self.regions, "region"), (self.periods, "period"))
         )
-        return share * per_day + 1e-30, _excitation(excited) @ self.offspring
+        triggered = [_matrix(packed.as_py()) @ self.offspring for packed in blocks["excitation"]]
+        return share * per_day + _LEAST_RATE, np.concatenate(triggered)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the kernel and the two factors of the background as three Parquet tables."""
@@ -81,20 +91,33 @@ class TriggeringModel:
         return cls(kernel["offspring"].to_numpy(), regions, periods, kernel["converged"].all())
 
 
-def _excitation(excited: pa.RecordBatch) -> np.ndarray:
-    return excited["excitation"].flatten().to_numpy().reshape(-1, len(TERMS))
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = range(0, len(batch), _BLOCK_EVENTS)
+        counts = np.diff([*starts, len(batch)])
+        matrix = batch["excitation"].flatten().to_numpy().reshape(-1, len(TERMS))
+        packed = [matrix[start : start + _BLOCK_EVENTS].tobytes() for start in starts]
+        names = batch.drop_columns("excitation").column_names
+        lists = {name: as_lists(batch[name], counts) for name in names}
+        yield pa.record_batch({**lists, "excitation": pa.array(packed, pa.binary())})
+
+
+def _matrix(packed: bytes) -> np.ndarray:
+    """Unpack a block's excitation, with a row per event and a column per term."""
+    return np.frombuffer(packed, np.float32).reshape(-1, len(TERMS)).astype(float)
 
 
 @dataclass(frozen=True)
 class Excitations:
     """A catalogue as the model sees it.
 
-    ``events`` has each event's ``region``, ``period`` and ``excitation`` per term. The catalogue
+    Each row of ``blocks`` holds some hundreds of events: lists of their ids, times, magnitudes,
+    regions and periods, and their ``excitation`` per term as the bytes of a matrix. The catalogue
     is taken to cover the days on which it has any event, which ``days`` counts per period.
     ``exposure`` is, per term, the triggering power of all events that falls on those days.
     """
 
-    events: DataFrame
+    blocks: DataFrame
     exposure: np.ndarray
     days: pd.Series
 
@@ -104,9 +127,11 @@ def measure_excitations(events: DataFrame) -> Excitations:
     events = materialize(events.select("event_id", "time_ms", "latitude", "longitude", "mag"))
     period = F.expr(f"floor(time_ms / {_PERIOD_DAYS * DAY_MS})")
     excited = with_excitation(events).withColumns({"region": REGIONS.tile(), "period": period})
+    columns = ("string(event_id)", "bigint(time_ms)", "double(mag)", "region", "period")
+    blocks = excited.selectExpr(*columns, "excitation").mapInArrow(_as_blocks, _BLOCKS)
     days, exposure = _exposure(events)
     per_period = pd.Series(days // _PERIOD_DAYS).value_counts().sort_index()
-    return Excitations(materialize(excited.drop("latitude", "longitude")), exposure, per_period)
+    return Excitations(materialize(blocks), exposure, per_period)
 
 
 def _exposure(events: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -139,11 +164,9 @@ def fit_triggering(
 
     A fit that runs out of passes first is logged, and its model says that it has not converged.
     """
-    events, days = excitations.events.select("region", "period", "excitation"), excitations.days
-    regions, periods = (
-        events.groupBy(name).count().toArrow().to_pandas().set_index(name)["count"].sort_index()
-        for name in ("region", "period")
-    )
+    blocks, days = excitations.blocks, excitations.days
+    regions, periods = _events_per(blocks, "region"), _events_per(blocks, "period")
+    arrays = _as_arrays(blocks, regions.index, periods.index)
     exposure, count = np.maximum(excitations.exposure, 1e-9) * _PRICES, regions.sum()
 
     def model_for(shares: np.ndarray) -> TriggeringModel:
@@ -153,21 +176,42 @@ def fit_triggering(
         return TriggeringModel(by_term / exposure, in_space, by_period / days)
 
     def improve(shares: np.ndarray) -> tuple[np.ndarray, float]:
-        found = _attribute(events, model_for(shares))
+        better, log_rate = _attribute(arrays, model_for(shares))
         expected = shares[: len(TERMS)].sum() + shares[-len(periods) :].sum()
-        better = np.concatenate([found["term"], found["region"], found["period"]])
-        return better, (found["log_rate"].item() - expected) / count
+        return better, (log_rate - expected) / count
 
     # The first guess is that half of the events are spontaneous, and all terms matter alike.
     shares = np.concatenate([np.full(len(TERMS), count / len(TERMS)), regions, periods]) / 2
     converged = True
     if count:
-        shares, converged = _fixed_point(improve, shares, tolerance, max_passes)
+        arrays.persist(StorageLevel.DISK_ONLY)
+        try:
+            shares, converged = _fixed_point(improve, shares, tolerance, max_passes)
+        finally:
+            arrays.unpersist()
     if not converged:
         logger.warning("the triggering model has not converged after %d passes", max_passes)
     return replace(model_for(shares), converged=converged)
 
 
+def _events_per(blocks: DataFrame, name: str) -> pd.Series:
+    counts = blocks.select(F.explode(name).alias(name)).groupBy(name).count()
+    return counts.toArrow().to_pandas().set_index(name)["count"].sort_index()
+
+
+def _as_arrays(blocks: DataFrame, regions: pd.Index, periods: pd.Index) -> RDD:
+    """Return per block its events' places among the regions and periods, and their excitation.
+
+    Unlike a cached frame, a cached RDD reaches Python without being converted on every pass.
+    """
+
+    def arrays(block: Row) -> tuple[np.ndarray, np.ndarray, bytes]:
+        region, period, packed = block
+        return regions.searchsorted(region), periods.searchsorted(period), packed
+
+    return blocks.select("region", "period", "excitation").rdd.map(arrays)
+
+
 def _fixed_point(
     improve: Callable[[np.ndarray], tuple[np.ndarray, float]],
     start: np.ndarray,
@@ -196,26 +240,30 @@ def _fixed_point(
     return start, False
 
 
-def _attribute(events: DataFrame, model: TriggeringModel) -> pd.Series:
-    """Share all events out among the kernel's terms and the regions' and periods' backgrounds."""
+def _attribute(arrays: RDD, model: TriggeringModel) -> tuple[np.ndarray, float]:
+    """Share all events out among the kernel's terms and the regions' and periods' backgrounds.
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            steady, triggered = model.rates(batch)
-            rate = steady + triggered
-            parts = {
-                "term": (np.arange(len(TERMS)), (1 / rate) @ _excitation(batch) * model.offspring),
-                "log_rate": ([0], [np.log(rate).sum()]),
-            }
-            for part in ("region", "period"):
-                keys, key_of = np.unique(batch[part].to_numpy(), return_inverse=True)
-                parts[part] = keys, np.bincount(key_of, steady / rate)
-            for part, (keys, values) in parts.items():
-                yield pa.record_batch({"part": [part] * len(keys), "key": keys, "value": values})
-
-    sums = events.mapInArrow(partial_sums, "part string, key bigint, value double")
-    totals = sums.groupBy("part", "key").agg(F.sum("value").alias("value")).toArrow().to_pandas()
-    return totals.set_index(["part", "key"])["value"].sort_index()
+    Return the shares in that order, and the sum of the logarithms of the events' rates.
+    """
+    offspring, share, per_day = model.offspring, model.regions.to_numpy(), model.periods.to_numpy()
+
+    def partial_sums(blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
+        by_term, by_region, by_period = map(np.zeros_like, (offspring, share, per_day))
+        log_rate = 0.0
+        for region, period, packed in blocks:
+            steady, excitation = share[region] * per_day[period] + _LEAST_RATE, _matrix(packed)
+            rate = steady + excitation @ offspring
+            by_term += (1 / rate) @ excitation
+            np.add.at(by_region, region, steady / rate)
+            np.add.at(by_period, period, steady / rate)
+            log_rate += np.log(rate).sum()
+        yield np.concatenate([by_term * offspring, by_region, by_period, [log_rate]])
+
+    # Each task hands in a sum per region, so their number must not grow with the events.
+    cores = arrays.context.defaultParallelism
+    sums = arrays.coalesce(cores).mapPartitions(partial_sums)
+    totals = sums.treeReduce(np.add, depth=1 if cores <= 64 else 2)
+    return totals[:-1], totals[-1]
 
 
 def background_probabilities(model: TriggeringModel, excitations: Excitations) -> DataFrame:
@@ -224,14 +272,13 @@ def background_probabilities(model: TriggeringModel, excitations: Excitations) -
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             steady, triggered = model.rates(batch)
-            scored = batch.select(["event_id", "time_ms", "mag"])
-            scored = scored.append_column("background_rate", pa.array(steady))
-            yield scored.append_column("triggered_rate", pa.array(triggered))
+            events = {name: batch[name].flatten() for name in ("event_id", "time_ms", "mag")}
+            yield pa.record_batch(events | {"background_rate": steady, "triggered_rate": triggered})
 
     schema = (
         "event_id string, time_ms bigint, mag double, background_rate double, triggered_rate double"
     )
-    return excitations.events.mapInArrow(score, schema).selectExpr(
+    return excitations.blocks.mapInArrow(score, schema).selectExpr(
         "event_id",
         "timestamp_millis(time_ms) AS event_ts",
         "mag",

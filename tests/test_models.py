@@ -16,8 +16,10 @@ from seismolake.models import events as event_models
 from seismolake.models import excitation, suspects, triggering, zones
 from seismolake.models.forecast import forecast_daily_counts
 from seismolake.operators.filters import DateWindow
+from seismolake.operators.tiles import Tiling
 from seismolake.queries import inputs, seismicity
 from seismolake.sources.layers import read_layer
+from seismolake.storage import materialize
 from tests import awkward
 from tests.builders import DAY_1, DAY_2, NOON, arrow_table, catalogue, feature, record
 from tests.compare import ask, rows
@@ -296,6 +298,57 @@ def test_excitation_sums_all_strictly_earlier_events_across_slices(spark):
         np.testing.assert_allclose(levels / levels.max(), expected / expected.max(), atol=1e-6)
 
 
+def swarms(spark, count):
+    """Make up swarms by the poles, the antimeridian and (0, 0). A third share one millisecond."""
+    rng = np.random.default_rng(5)
+    centres = rng.choice([(0.0, 0.0), (180.0, -17.0), (40.0, 89.9), (-100.0, -90.0)], count)
+    spots = rng.normal(centres, 10 ** rng.uniform(-2, 1.5, (count, 1))).clip((-180, -90), (180, 90))
+    delays = (rng.integers(-1, 2, count) * 10 ** rng.uniform(0, 11, count)).astype(int)
+    features = [
+        feature(f"{n:04}", *spots[n], time=NOON + delays[n], mag=rng.uniform(0, 7))
+        for n in range(count)
+    ]
+    return catalogue(spark, features)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_excitation_equals_the_sum_over_all_pairs_in_reach(spark):
+    events = swarms(spark, 240).withColumn("event_ts", F.timestamp_millis("time_ms"))
+    excited = excitation.with_excitation(events, slice_events=15)
+    assert excited.columns == [*events.columns, "excitation"]
+    found = np.array([levels for _, levels in rows(excited, "event_id", "excitation")])
+
+    expected = []
+    for radius_km in excitation.RADII_KM:
+        tiling = Tiling(2 * radius_km)
+        sources = tiling.cover(events.withColumn("km2", tiling.covered_km2(radius_km)), radius_km)
+        sources = sources.selectExpr("tile", "km2", "mag", "time_ms AS source_ms").toPandas()
+        placed = events.select("event_id", "time_ms", tiling.tile().alias("tile")).toPandas()
+        pairs = placed.merge(sources)
+        delay = np.where(pairs.time_ms > pairs.source_ms, pairs.time_ms - pairs.source_ms, np.inf)
+        for fading_ms in excitation.FADING_MS:
+            for slope in excitation.MAGNITUDE_SLOPES:
+                power = np.exp(slope * (pairs.mag - 3) - delay / fading_ms) * DAY_MS / fading_ms
+                rate = power * excitation.REGIONS.side_km**2 / pairs.km2
+                expected.append(rate.groupby(pairs.event_id).sum())
+    np.testing.assert_allclose(found.T, expected, rtol=1e-6, atol=1e-37)
+
+
+def test_the_triggering_model_stores_few_rows_per_event(spark, monkeypatch):
+    stored = []
+
+    def recording(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    for module in (excitation, triggering):
+        monkeypatch.setattr(module, "materialize", recording)
+    triggering.measure_excitations(swarms(spark, 5000))
+    *earlier, read_by_every_pass = (frame.count() for frame in stored)
+    assert sum(earlier) <= 3 * 5000
+    assert read_by_every_pass <= 5000 / 20
+
+
 @pytest.mark.parametrize(
     ("query", "is_sound"),
     [
